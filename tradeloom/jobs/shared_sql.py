@@ -167,5 +167,5 @@ def statement(select: str, **own_views: str) -> str:
     for name, view in reversed({**_VIEWS, **own_views}.items()):
         if re.search(rf"\b{name}\b", text):
             definitions.insert(0, f"{name} AS ({view})")
-            text += view
+            text += f" {view}"
     return f"WITH RECURSIVE {', '.join(definitions)} {select}" if definitions else select

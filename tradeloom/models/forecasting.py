@@ -15,37 +15,50 @@ MAX_TREND_YEARS = 20
 # With fewer past steps than this per term, the last value is a safer forecast than a fitted one.
 MIN_STEPS_PER_TERM = 5
 
-_TERMS = ("intercept", "to_mean", "to_recent_mean", "trend_years")
+# A year counts as at most this far from its flow's median, in logarithms, so that one doubled download or
+# mistyped value does not set the level.
+MAX_DEVIATION = 1.25
+
+_TERMS = ("intercept", "last_deviation", "trend_years")
 
 
 def forecast_flows(imports: DataFrame, year: int) -> DataFrame:
     """Each flow seen before ``year``, with its ``last_value``, its ``forecast_value`` and its ``actual_value``.
 
-    The log change from the last value is regressed on the distances to the flow's mean and to its mean of three
-    observations, which say how much of a swing lasts, and on the years since the middle of its history. Only
-    steps that end before ``year`` are fitted; the actual value is there to judge the forecast.
+    A flow's level is a robust mean of its past logarithms. The next value's distance from it is regressed on the
+    last value's, which says how much of a swing lasts, and on the years since the middle of the flow's history.
+    Only steps that end before ``year`` are fitted; the actual value is there to judge the forecast.
     """
-    history, log_value = Window.partitionBy(*FLOW).orderBy("year"), F.col("log_value")
-    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
-    flows = total_by(imports.where(F.col("year") <= year), "year", *FLOW).withColumn("log_value", F.ln("trade_value"))
+    history = Window.partitionBy(*FLOW).orderBy("year")
     next_year = F.lead("year", 1, year).over(history)
-    steps = flows.select(
+    # After the aggregation a flow has one row per year, which bounds the list of its past values.
+    flows = total_by(imports.where(F.col("year") <= year), "year", *FLOW).select(
         "*",
         next_year.alias("next_year"),
         F.lead("trade_value").over(history).alias("next_value"),
-        F.lit(1.0).alias("intercept"),
-        (F.avg(log_value).over(so_far) - log_value).alias("to_mean"),
-        (F.avg(log_value).over(history.rowsBetween(-2, 0)) - log_value).alias("to_recent_mean"),
-        F.least(next_year - F.avg("year").over(so_far), F.lit(MAX_TREND_YEARS)).alias("trend_years"),
+        F.sort_array(F.collect_list(F.ln("trade_value")).over(history)).alias("past"),
+        F.least(next_year - F.avg("year").over(history), F.lit(MAX_TREND_YEARS)).alias("trend_years"),
+    )
+    deviations = f"aggregate(past, 0d, (total, value) -> total + {_clipped('value - median')})"
+    steps = materialize(
+        flows.where(F.col("year") < year)
+        .withColumn("median", F.expr("(past[(size(past) - 1) DIV 2] + past[size(past) DIV 2]) / 2"))
+        .withColumn("level", F.expr(f"median + {deviations} / size(past)"))
+        .withColumns({"intercept": F.lit(1.0), "last_deviation": F.expr(_clipped("ln(trade_value) - level"))})
+        .drop("past", "median")
     )
-    steps = materialize(steps.where(F.col("year") < year))
 
-    gram = gram_matrix(steps.where(F.col("next_year") < year), [*_TERMS, "ln(next_value) - log_value"])
-    has_enough = gram[0, 0] >= MIN_STEPS_PER_TERM * len(_TERMS)
-    coefficients = np.nan_to_num(least_squares(gram)) if has_enough else np.zeros(len(_TERMS))
+    gram = gram_matrix(steps.where(F.col("next_year") < year), [*_TERMS, _clipped("ln(next_value) - level")])
+    forecast = F.col("trade_value")
+    if gram[0, 0] >= MIN_STEPS_PER_TERM * len(_TERMS):
+        forecast = bounded_exp(F.col("level") + F.expr(linear_index(_TERMS, np.nan_to_num(least_squares(gram)))))
     return steps.where(F.col("next_year") == year).select(
         *FLOW,
         F.col("trade_value").alias("last_value"),
         F.col("next_value").alias("actual_value"),
-        bounded_exp(log_value + F.expr(linear_index(_TERMS, coefficients))).alias("forecast_value"),
+        forecast.alias("forecast_value"),
     )
+
+
+def _clipped(deviation: str) -> str:
+    return f"greatest(-{MAX_DEVIATION}d, least({MAX_DEVIATION}d, {deviation}))"

@@ -81,7 +81,7 @@ def pact_effects(imports: DataFrame, raw_gravity: DataFrame) -> DataFrame:
         for position, (phase, in_phase, value, error) in enumerate(zip(PHASES, absorbed.scale, coefficients, errors), 1)
     ]
     schema = "term string, position int, phase_obs bigint, n_obs bigint, coefficient double, std_error double"
-    return literal_frame(imports.sparkSession, rows, schema).selectExpr(
+    return literal_frame(imports.sparkSession, rows if absorbed.n_obs else [], schema).selectExpr(
         "*",
         "expm1(coefficient) AS trade_change",
         f"expm1(coefficient - {_NORMAL_97_5}d * std_error) AS change_low",

@@ -86,8 +86,11 @@ def _batch_moments(values: np.ndarray) -> _Moments:
     present, values = present[:, order], np.where(present, values, 0.0)[:, order]
     starts = np.flatnonzero(np.r_[True, (present[:, 1:] != present[:, :-1]).any(axis=0)])
     sizes = np.diff(starts, append=values.shape[1])
-    means = np.add.reduceat(values, starts, axis=1) / sizes
-    centred = values - np.repeat(means, sizes, axis=1)
+    # Measuring from each variable's value nearest to zero keeps the digits in which large means differ.
+    origin = np.take_along_axis(values, np.where(present, np.abs(values), np.inf).argmin(axis=1)[:, None], axis=1)
+    offsets = (values - origin) * present
+    means = np.add.reduceat(offsets, starts, axis=1) / sizes
+    centred = offsets - np.repeat(means, sizes, axis=1)
 
     has = present[:, starts].T
     has_both = has[:, :, None] & has[:, None, :]
@@ -102,7 +105,9 @@ def _batch_moments(values: np.ndarray) -> _Moments:
         )
     )
     return between._replace(
-        products=between.products + centred @ centred.T, squares=between.squares + centred**2 @ present.T
+        mean=between.mean + origin,
+        products=between.products + centred @ centred.T,
+        squares=between.squares + centred**2 @ present.T,
     )
 
 

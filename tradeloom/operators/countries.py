@@ -1,9 +1,13 @@
 """The table that ties three-letter country codes to the numeric codes under which trade is reported."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.config import distinct_entries, is_all
 from tradeloom.functions.text import strip, zero_pad
+from tradeloom.plans.frames import literal_frame
 
 
 def clean_mapping(mapping: DataFrame) -> DataFrame:
@@ -24,3 +28,20 @@ def country_codes(builtin: DataFrame, mapping: DataFrame | None = None) -> DataF
         return codes
     extra = clean_mapping(mapping).join(codes, "iso3", "left_anti")
     return codes.unionByName(extra.withColumn("source", F.lit("mapping")))
+
+
+def select_reporters(codes: DataFrame, reporters: Sequence[str]) -> DataFrame:
+    """The ``reporter_code`` of each listed country that has one, whatever the case of its entry."""
+    listed = codes if is_all(reporters) else codes.where(F.col("iso3").isin(_upper_cased(reporters)))
+    return listed.selectExpr("country_code AS reporter_code")
+
+
+def select_economies(codes: DataFrame, reporters: Sequence[str], partners: Sequence[str]) -> DataFrame:
+    """Each ``economy`` in either list, known or not; a wildcard adds all known ones. Some may come twice."""
+    entries = [[code] for code in _upper_cased([*reporters, *partners]) if code != "ALL"]
+    listed = literal_frame(codes.sparkSession, entries, "economy string")
+    return listed.union(codes.select("iso3")) if is_all(reporters) or is_all(partners) else listed
+
+
+def _upper_cased(entries: Sequence[str]) -> list[str]:
+    return [entry.upper() for entry in distinct_entries(entries)]

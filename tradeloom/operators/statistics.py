@@ -102,4 +102,4 @@ def _describe_by_histograms(rows: DataFrame, groups: DataFrame, sort_limit: int)
     cells = rows.join(groups, _GROUP).select("group_id", F.posexplode(F.array(*columns)).alias("variable", "value"))
     figures = describe_series(cells.where(is_finite("value")).select(series, "value"), QUARTILES, sort_limit)
     wanted = groups.withColumn("variable", F.explode(F.lit(list(range(len(columns)))))).withColumn("series", series)
-    return wanted.join(figures, "series", "left").fillna(0, ["count"])
+    return wanted.join(figures, "series", "left").fillna(0, ["count"]).drop("series", "group_id")

@@ -5,9 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.config import DEFAULT_GRAVITY, DEFAULT_SERIES
+from tradeloom.config import ALL, DEFAULT_GRAVITY, DEFAULT_SERIES
 from tradeloom.functions.names import require_columns
-from tradeloom.operators.countries import country_codes
+from tradeloom.operators.countries import country_codes, select_reporters
 from tradeloom.operators.flows import import_lines
 from tradeloom.operators.gravity import collapse_gravity
 from tradeloom.operators.indicators import plain_names, wide_indicators
@@ -68,7 +68,7 @@ class DataFolder:
 
     @cached_property
     def all_reporters(self) -> DataFrame:
-        return self.codes.selectExpr("country_code AS reporter_code")
+        return select_reporters(self.codes, ALL)
 
     @cached_property
     def raw_gravity(self) -> DataFrame:

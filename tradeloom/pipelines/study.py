@@ -13,6 +13,7 @@ from tradeloom.config import Study, distinct_entries, is_all
 from tradeloom.functions.names import quoted
 from tradeloom.functions.pairs import PAIR
 from tradeloom.operators import studies
+from tradeloom.operators.countries import select_economies, select_reporters
 from tradeloom.operators.gravity import choose_variables
 from tradeloom.operators.indicators import labelled_names, select_values, wide_indicators
 from tradeloom.operators.panel import trade_panel
@@ -69,11 +70,17 @@ def run_stored_studies(data: DataFolder, output_dir: str) -> dict[int, StudyOutp
     # Each variable is collapsed on its own, so one table with all of them serves every study.
     all_variables = distinct_entries(name for names in variables.values() for name in names)
     folders = {study_id: f"{output_dir}/study_{study_id}" for study_id in stored}
+    economies = materialize(studies.economies(configs, data.codes))
+
+    def start(study_id: int) -> Saved:
+        countries = economies.where(F.col("study_id") == study_id)
+        return save_indicators(data, stored[study_id], folders[study_id], countries)
+
     yearly, all_gravity, *indicators = concurrently(
         data.spark,
         partial(_save_yearly_trade_of_all, data, configs, list(stored), f"{output_dir}/trade_by_year"),
         lambda: materialize(data.gravity(all_variables)) if all_variables else None,
-        *(partial(save_indicators, data, study, folders[study_id]) for study_id, study in stored.items()),
+        *(partial(start, study_id) for study_id in stored),
     )
 
     def finish(study_id: int, saved_indicators: Saved) -> StudyOutputs:
@@ -84,9 +91,10 @@ def run_stored_studies(data: DataFolder, output_dir: str) -> dict[int, StudyOutp
     return dict(zip(stored, finished))
 
 
-def save_indicators(data: DataFolder, study: Study, output_dir: str) -> Saved:
-    """Save the study's series for its countries and years, one row per country and year."""
-    countries = studies.economies(study_lists(data.spark, study), data.codes)
+def save_indicators(data: DataFolder, study: Study, output_dir: str, countries: DataFrame | None = None) -> Saved:
+    """Save the study's series, one row per country and year; ``countries`` if they are already resolved."""
+    if countries is None:
+        countries = select_economies(data.codes, study.reporters, study.partners)
     names = labelled_names(study.series, None if study.use_codes else data.catalog)
     wide = wide_indicators(select_values(data.indicator_values, study.years, countries), names)
     return save(wide, f"{output_dir}/indicators", study.file_format)
@@ -94,12 +102,11 @@ def save_indicators(data: DataFolder, study: Study, output_dir: str) -> Saved:
 
 def save_yearly_trade(data: DataFolder, study: Study, output_dir: str) -> Saved:
     """Save the study's slice for its reporters and all partners, one dataset per year that has rows."""
-    lists = study_lists(data.spark, study)
     if not is_all(study.reporters):
-        for row in studies.reporters_without_code(lists, data.codes).collect():
+        for row in studies.reporters_without_code(study_lists(data.spark, study), data.codes).collect():
             log.warning("Skipping the reporter %r, which has no numeric code", row.reporter)
     trade = data.table("trade_flows", as_stored=True)
-    loaded = load_trade(trade, study.years, studies.reporter_codes(lists, data.codes), study.trade_slice)
+    loaded = load_trade(trade, study.years, select_reporters(data.codes, study.reporters), study.trade_slice)
     if study.max_records is not None:
         loaded = cap_slices(loaded, study.max_records).selectExpr(*map(quoted, loaded.columns))
     return save_by_year(loaded, f"{output_dir}/trade_{_level_name(study)}_by_year", study.file_format)

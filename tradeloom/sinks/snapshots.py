@@ -15,17 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.plans.frames import literal_frame
-from tradeloom.plans.workspace import cached
 from tradeloom.sources.filesystem import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def replace_by_key(key: list[str]) -> Combine:
-    """Let each changed row take the place of the saved row with its non-null key, or be added."""
-    return lambda saved, changes: saved.join(changes, key, "left_anti").unionByName(changes)
-
-
 @dataclass(frozen=True)
 class _Snapshot:
     version: int
@@ -55,23 +49,16 @@ class SnapshotTable:
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` falls into by ``combine(their saved rows, changes)``.
 
-        A stream passes its ``batch_id``, so that a batch replayed after a stop is not merged twice.
+        ``changes`` is read more than once. A stream passes its ``batch_id``, so that a batch that is replayed
+        after a stop is not merged twice.
         """
         last = self._required()
         if batch_id is not None and batch_id <= last.batch_id:
-            # A stream commits its state only for batches that were read to the end.
-            changes.write.format("noop").mode("append").save()
-        elif not last.folders:
-            self._commit(last, combine(self._read(last, set()), changes), set(), batch_id)
-        else:
-            with cached(changes):
-                parts = changes.selectExpr(last.partition_by).distinct().collect()
-                if touched := {f"part={part}" for (part,) in parts}:
-                    self._commit(last, combine(self._read(last, touched), changes), touched, batch_id)
-
-    def batch_merger(self, combine: Combine) -> Callable[[DataFrame, int], None]:
-        """A function for ``foreachBatch`` that merges each batch exactly once."""
-        return lambda batch, batch_id: self.merge(batch, combine, batch_id)
+            return
+        touched = set()
+        if last.folders:
+            touched = {f"part={part}" for (part,) in changes.selectExpr(last.partition_by).distinct().collect()}
+        self._commit(last, combine(self._read(last, touched), changes), touched, batch_id)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, for a retention job to delete between merges."""

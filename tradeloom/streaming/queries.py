@@ -51,6 +51,10 @@ def start_merging(
     """
     table = SnapshotTable(changes.sparkSession, f"{folder}/table")
     table.create(schema or changes.schema, partition_by)
-    writer = stream_writer(changes, folder, every).outputMode(mode)
-    query = writer.foreachBatch(lambda batch, batch_id: table.merge(batch, combine, batch_id)).start()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The output of an aggregation updates the state as it is read, so it must be read exactly once.
+        table.merge(batch if mode == "append" else materialize(batch), combine, batch_id)
+
+    query = stream_writer(changes, folder, every).outputMode(mode).foreachBatch(merge).start()
     return RunningStream(query, table.read)
