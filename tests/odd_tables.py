@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from tradeloom.config import GDP, POPULATION
 
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 0.125]
-CODES = [None, "", " ", "NA", "xuv", " XUV", "XUV\n", "XUV ", "W00", "ÉTA", "A-B", "ALL", "\U0001f30d"]
+CODES = [None, "", " ", "NA", "xuv", " XUV", "XUV\n", "XUV\u00a0", "W00", "ÉTA", "A-B", "ALL", "\U0001f30d"]
 YEARS = [None, "", "2015.0", "\t2016\n", "2.017e3", "+2018", "02019", "2015.5", "2015d", "0x7df", "3e9", "-3", "２０１５"]
 CELLS = [None, "", "NA", " 7 ", "7\n", ".5", "5.", "1e999", "-0", "1", "1.0", "Infinity", "1f", "1,250", 'a "b"', "٣"]
 TEXTS = [None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", '"', "#x", "NA"]
@@ -42,7 +42,7 @@ JUNK = {
         "obs_value": NUMBERS,
     },
     "indicator_catalog": {"series": [None, GDP, POPULATION], "description": [*TEXTS, "Year", "a.b `c`"]},
-    "country_mapping": {"iso3": CODES, "country_code": [None, "", " ", "7", "\t1234 ", "129"]},
+    "country_mapping": {"iso3": CODES, "country_code": [None, "", "\u2003", "7", "\t1234\u00a0", "129"]},
     "trade_chunks": {"csv_text": [None, "", "\n\n", "period\n2015\n\n2016,1\n"]},
 }
 

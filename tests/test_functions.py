@@ -51,7 +51,7 @@ def test_padding_keeps_long_codes_whole(spark):
 
 
 def test_strip_removes_unicode_space_at_the_ends_only(spark):
-    expected = {"\t a b\xa0\n": "a b", " ": ""}
+    expected = {"\t a b\xa0\n": "a b", "\u2003": ""}
     assert evaluate(spark, strip, expected) == expected
 
 

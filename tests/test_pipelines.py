@@ -143,8 +143,8 @@ def test_csv_is_conventional_and_loses_nothing(spark, output):
 
 def test_every_row_is_either_accepted_or_set_aside(spark, odd_dir, output):
     broken = validate_trade(spark, odd_dir, str(output))
-    accepted, set_aside = (spark.read.parquet(f"{output}/{name}") for name in ("accepted", "set_aside"))
-    assert_same(accepted.union(set_aside.drop("reasons")), DataFolder(spark, odd_dir).trade)
+    accepted, set_aside = (spark.read.parquet(f"{output}/validated/status={name}") for name in ("accepted", "set_aside"))
+    assert_same(accepted.union(set_aside).drop("reasons"), DataFolder(spark, odd_dir).trade)
     assert accepted.join(broken, "row_id").isEmpty()
 
 

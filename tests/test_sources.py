@@ -80,7 +80,7 @@ def test_callers_can_declare_further_fields(spark):
 
 def test_chunks_are_read_by_their_own_headers(spark):
     files = [
-        '﻿cmdCode,period,cmdDesc,year\r\n01, 2015.0 ,"a, ""b""\nc",1999\r\n\r\n02,2016\r\n03,,"",2000',
+        '\ufeffcmdCode,period,cmdDesc,year\r\n01, 2015.0 ,"a, ""b""\nc",1999\r\n\r\n02,2016\r\n03,,"",2000',
         "\nisReported,year,qty,PERIOD\nTRUE,2017,n/a,1\nyes,x,1e2,1\nfalse,1,1,1,1\n",
         "period\n",
         None,
@@ -99,7 +99,7 @@ def test_chunks_are_read_by_their_own_headers(spark):
 def test_sample_chunks_match_the_standard_library(spark, sample_dir, tmp_path):
     records, ragged = [], []
     for chunk in pq.read_table(f"{sample_dir}/trade_chunks.parquet").sort_by("chunk_id").to_pylist():
-        lines = [line for line in csv.reader(io.StringIO((chunk["csv_text"] or "").lstrip("﻿"), newline="")) if line]
+        lines = [line for line in csv.reader(io.StringIO((chunk["csv_text"] or "").lstrip("\ufeff"), newline="")) if line]
         for number, line in enumerate(lines[1:], 1):
             cells = dict(zip(lines[0], line))
             texts = (cells.get(name) or None for name in ("reporterISO", "partnerISO", "cmdCode", "cmdDesc"))

@@ -38,14 +38,16 @@ def values():
 def test_statistics_are_exact_for_any_group_size(spark, values, sort_limit):
     keys, variables = ["key", "year"], list(values.columns[2:])
     frame = spark.createDataFrame(pa.table(values)).repartition(5)
-    found = {tuple(row[:3]): row[3:] for row in describe(frame, keys, variables, sort_limit=sort_limit).collect()}
+    families = [["ulps"], ["ties", "constant", "missing"]]
+    described = describe(frame, keys, variables, repetitive=families, sort_limit=sort_limit).collect()
+    found = {tuple(row[:3]): row[3:] for row in described}
     expected = {
         (key, str(group), name): rows[name].describe().to_numpy()
         for key in keys
         for group, rows in values.replace(np.inf, np.nan).groupby(key)
         for name in variables
     }
-    assert found.keys() == expected.keys()
+    assert found.keys() == expected.keys() and len(described) == len(expected)
     for series, figures in expected.items():
         assert [value is None for value in found[series]] == list(np.isnan(figures)), series
         np.testing.assert_allclose(np.array(found[series], float), figures, rtol=1e-9, atol=1e-15, err_msg=str(series))

@@ -1,7 +1,5 @@
 """Checks that find bad rows, mismatched codes and incomplete downloads before they reach a model."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,29 +9,26 @@ from tradeloom.operators.gravity import conflicting_values
 from tradeloom.operators.prices import price_outliers
 from tradeloom.operators.trade import annual_rows
 from tradeloom.pipelines.inputs import DataFolder
-from tradeloom.plans.parallel import concurrently
 from tradeloom.plans.sizing import spread
-from tradeloom.plans.workspace import cached, output_folder
+from tradeloom.plans.workspace import output_folder
 from tradeloom.sinks.datasets import save
 
 
 def validate_trade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save clean trade rows as accepted and the others apart, and return each rule that a row breaks."""
-    data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
-    trade = spread(data.table("trade_flows", as_stored=True), "row_id")
-    with cached(validation.with_reasons(trade, data.codes)) as checked:
-        _, set_aside = concurrently(
-            spark,
-            partial(save, checked.where("size(reasons) = 0").drop("reasons"), f"{folder}/accepted"),
-            partial(save, checked.where("size(reasons) > 0"), f"{folder}/set_aside"),
-        )
-    return set_aside.read().select("row_id", F.explode("reasons").alias("reason"))
+    """Check downloaded trade rows before they enter a panel, and return each rule that a row breaks.
+
+    One write saves clean rows under ``status=accepted``, and the others with their reasons under ``status=set_aside``.
+    """
+    data, path = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/validated"
+    checked = validation.with_reasons(data.table("trade_flows", as_stored=True), data.codes)
+    status = F.when(F.size("reasons") == 0, "accepted").otherwise("set_aside")
+    saved = save(checked.withColumn("status", status), path, partition_by=["status"])
+    return saved.read().where("status = 'set_aside'").select("row_id", F.explode("reasons").alias("reason"))
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, by year and reporter, the rows and value that a gravity model would lose to missing data."""
-    data = DataFolder(spark, data_dir)
-    return coverage.model_coverage(data.panel(data.trade))
+    return coverage.model_coverage(DataFolder(spark, data_dir).panel())
 
 
 def country_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:

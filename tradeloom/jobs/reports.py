@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.config import Study
 from tradeloom.operators import coverage, sketches
 from tradeloom.operators.correlations import pairwise_correlations
+from tradeloom.operators.panel import attached_families
 from tradeloom.operators.statistics import describe, numeric_variables, widen
 from tradeloom.operators.trade import annual_rows, with_year
 from tradeloom.pipelines.inputs import DataFolder
-from tradeloom.pipelines.report import STATISTICS_SHEETS, contents, write_report
+from tradeloom.pipelines.report import STATISTICS_SHEETS, contents, describe_panel, write_report
 from tradeloom.pipelines.study import legend
 from tradeloom.plans.workspace import output_folder
 from tradeloom.sinks.datasets import save
@@ -48,8 +49,7 @@ def unique_combos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric panel column by reporter, year and product, in one table that is easy to chart."""
-    panel = DataFolder(spark, data_dir).panel()
-    return describe(panel, list(STATISTICS_SHEETS.values()), numeric_variables(panel))
+    return describe_panel(DataFolder(spark, data_dir).panel(), list(STATISTICS_SHEETS.values()))
 
 
 def stats_by_reporter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +69,22 @@ def stats_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all numeric panel columns with each other, to spot collinear variables before modelling."""
-    panel = DataFolder(spark, data_dir).panel()
+    data = DataFolder(spark, data_dir)
+    panel = data.panel(data.spread_trade)
     return pairwise_correlations(panel, numeric_variables(panel))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the yearly quartiles of every numeric panel column in a single scan."""
+    """Estimate the yearly quartiles of every numeric panel column while reading each value only once.
+
+    The measures go into sketches. Indicators and pair variables have so few values that counting them is cheaper.
+    """
     panel = DataFolder(spark, data_dir).panel()
-    return sketches.approximate_quartiles(panel, "year", numeric_variables(panel))
+    families = attached_families(panel.columns)
+    attached = [name for family in families for name in family]
+    sketched = sketches.approximate_quartiles(panel, "year", numeric_variables(panel.drop(*attached)))
+    counted = describe(panel, ["year"], attached, repetitive=families).selectExpr("*", "int(group_value) AS year")
+    return sketched.union(counted.select(*sketched.columns))
 
 
 def approx_unique_combos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,5 +95,4 @@ def approx_unique_combos(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _wide_statistics(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     panel = DataFolder(spark, data_dir).panel()
-    variables = numeric_variables(panel)
-    return widen(describe(panel, [key], variables), panel.schema[key], variables)
+    return widen(describe_panel(panel, [key]), panel.schema[key], numeric_variables(panel))

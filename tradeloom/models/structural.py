@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tradeloom.functions.arrays import index_labels, to_matrix
 from tradeloom.models.absorption import absorb
 from tradeloom.models.design import COST_TERMS, COUNTRY_YEAR_EFFECTS, ORDERED_PAIR, coefficient_table, with_cost_terms
-from tradeloom.models.linear import linear_index, sum_arrays
+from tradeloom.models.linear import linear_index
 from tradeloom.models.newton import Evaluation, maximise
 from tradeloom.networks.balancing import MAX_COUNTRIES_PER_TASK, balance_by_joins, matrices_fit
 from tradeloom.networks.scaling import scale_to_totals, two_way_effects
-from tradeloom.plans.frames import apply_to_groups
+from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.workspace import materialize
 
 
@@ -38,20 +38,9 @@ def fit_structural(pairs: DataFrame, *, max_countries: int = MAX_COUNTRIES_PER_T
 
 
 def _evaluate_by_year(cells: DataFrame, coefficients: np.ndarray) -> Evaluation:
-    size = len(COST_TERMS)
-    years = apply_to_groups(
-        cells,
-        ["year"],
-        partial(_evaluate_year, coefficients=coefficients),
-        "value double, gradient array<double>, information array<double>, scale array<double>",
-    )
-    value, gradient, information, scale = years.agg(
-        F.sum(F.coalesce("value", F.lit(-np.inf))),
-        sum_arrays("gradient", size),
-        sum_arrays("information", size * size),
-        sum_arrays("scale", size),
-    ).first()
-    return Evaluation(value, np.array(gradient), np.reshape(information, (size, size)), np.array(scale))
+    schema = "value double, gradient array<double>, information array<array<double>>, scale array<double>"
+    years = apply_to_groups(cells, ["year"], partial(_evaluate_year, coefficients=coefficients), schema).collect()
+    return Evaluation(*(np.array([year[name] for year in years], float).sum(axis=0) for name in Evaluation._fields))
 
 
 def _evaluate_year(cells: pa.Table, coefficients: np.ndarray) -> dict[str, list]:
@@ -69,7 +58,7 @@ def _evaluate_year(cells: pa.Table, coefficients: np.ndarray) -> dict[str, list]
     return {
         "value": [observed[observed > 0] @ np.log(fitted[observed > 0])],
         "gradient": [np.einsum("ij,ijk->k", observed - fitted, net)],
-        "information": [np.einsum("ij,ijk,ijl->kl", fitted, net, net).ravel()],
+        "information": [np.einsum("ij,ijk,ijl->kl", fitted, net, net).tolist()],
         "scale": [(weighted * terms).sum(axis=(0, 1))],
     }
 

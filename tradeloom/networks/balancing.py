@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import index_labels, to_matrix
 from tradeloom.networks.scaling import TOLERANCE, scale_to_totals
-from tradeloom.plans.frames import apply_to_groups
-from tradeloom.plans.sizing import groups_fit
+from tradeloom.plans.groups import apply_to_groups, groups_fit
 from tradeloom.plans.workspace import materialize
 
 # A task holds a year as dense matrices, each of 18 MB for this many countries.

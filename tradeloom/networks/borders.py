@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.gravity import both_directions
-from tradeloom.plans.frames import apply_to_groups, union_by_name
+from tradeloom.plans.frames import union_by_name
+from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.workspace import materialize
 
 # Up to this many borders, every task gets a copy of the map and searches from its own share of the countries.

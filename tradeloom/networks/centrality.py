@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.arrays import index_labels
 from tradeloom.networks import MAX_LINKS_PER_TASK
 from tradeloom.operators.flows import total_by
-from tradeloom.plans.frames import apply_to_groups
-from tradeloom.plans.sizing import groups_fit
+from tradeloom.plans.groups import apply_to_groups, groups_fit
 from tradeloom.plans.workspace import materialize
 
 

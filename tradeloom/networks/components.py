@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import index_labels
 from tradeloom.operators.flows import total_by
-from tradeloom.plans.frames import apply_to_groups
+from tradeloom.plans.groups import apply_to_groups
 
 
 def choice_components(choices: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ aggregation, so no task ever sees more of a series than its bins, and a hundred
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.moments import partial_moments, pool_moments
@@ -23,13 +23,17 @@ _EXPONENT_OFFSET = 1100
 
 
 def describe_series(values: DataFrame, shares: Mapping[str, float], sort_limit: int) -> DataFrame:
-    """Per ``series`` of finite ``value`` rows: its moments, and an interpolated quantile for each named share.
+    """The moments of each ``series``, and an interpolated quantile for each named share.
 
-    A bin of at most ``sort_limit`` values is split into its distinct values, which ends the search in it.
+    A row stands for ``weight`` copies of its finite ``value``. A bin of at most ``sort_limit`` rows is split into
+    its distinct values, which ends the search in it.
     """
     magnitude = (F.log2(F.abs("value")) + _EXPONENT_OFFSET) * BINS_PER_DOUBLING
     coarse_bin = F.coalesce(F.signum("value") * F.floor(magnitude), F.lit(0.0))
-    bins = materialize(values.groupBy("series", coarse_bin.alias("bin")).agg(*partial_moments("value")))
+    # Spark's moments take no weights, so they are computed among rows of equal weight and pooled later.
+    parts = values.groupBy("series", coarse_bin.alias("bin"), "weight").agg(*partial_moments("value"))
+    parts = materialize(parts.withColumns({"rows": F.col("count"), "count": F.col("count") * F.col("weight")}))
+    bins = parts.groupBy("series", "bin").agg(*_bin_summary("rows", "count", "min", "max"))
 
     # A quantile lies between the values at the ranks just below and above its position.
     positions = [(F.col("size") - 1) * share for share in shares.values()]
@@ -49,7 +53,12 @@ def describe_series(values: DataFrame, shares: Mapping[str, float], sort_limit:
         position = (F.col("count") - 1) * share
         lower, upper, weight = F.col("at")[F.floor(position)], F.col("at")[F.ceil(position)], position % 1
         quantiles[name] = F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
-    return pool_moments(bins, ["series"]).join(by_rank, "series").withColumns(quantiles).drop("at")
+    return pool_moments(parts, ["series"]).join(by_rank, "series").withColumns(quantiles).drop("at")
+
+
+def _bin_summary(rows: str, count: str, low: str, high: str) -> list[Column]:
+    summary = (f"sum({rows}) AS rows", f"sum({count}) AS count", f"min({low}) AS min", f"max({high}) AS max")
+    return [F.expr(aggregate) for aggregate in summary]
 
 
 def _bins_with_ranks(bins: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def _bins_with_ranks(bins: DataFrame) -> DataFrame:
     siblings = Window.partitionBy("series", "before").orderBy("min")
     placed = bins.withColumn("before", F.col("before") + F.sum("count").over(siblings) - F.col("count"))
     inside = F.expr("filter(ranks, rank -> rank >= before AND rank < before + count)")
-    holders = placed.select("series", "before", "count", "min", "max", inside.alias("ranks"))
+    holders = placed.select("series", "before", "rows", "min", "max", inside.alias("ranks"))
     return materialize(holders.where("size(ranks) > 0"))
 
 
@@ -65,9 +74,7 @@ def _split(values: DataFrame, parents: DataFrame, sort_limit: int) -> DataFrame:
     """Count the values of each parent bin in narrower bins. Its least and greatest value always part."""
     value, low, high = F.col("value"), F.col("min"), F.col("max")
     equal_width = F.floor((value - low) / (high - low) * BINS_PER_SPLIT)
-    child = F.when(F.col("count") <= sort_limit, value).otherwise(equal_width)
+    child = F.when(F.col("rows") <= sort_limit, value).otherwise(equal_width)
     inside = values.join(parents.drop("ranks"), "series").where(value.between(low, high))
-    children = inside.groupBy("series", "before", child.alias("bin")).agg(
-        F.count("*").alias("count"), F.min(value).alias("min"), F.max(value).alias("max")
-    )
+    children = inside.groupBy("series", "before", child.alias("bin")).agg(*_bin_summary("1", "weight", "value", "value"))
     return children.join(parents.select("series", "before", "ranks"), ["series", "before"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.plans.sizing import lookup
+from tradeloom.plans.workspace import materialize
 
 
 def number_rows(
@@ -20,7 +21,7 @@ def number_rows(
     With a ``limit``, later rows are dropped, and blocks that start beyond it are never shuffled.
     """
     rows = frame.withColumn("_block", F.shiftright(F.col(order).cast("long"), block_bits))
-    blocks = rows.groupBy(*keys, "_block").count().withColumn("_span", F.shiftright("_block", block_bits))
+    blocks = materialize(rows.groupBy(*keys, "_block").count()).withColumn("_span", F.shiftright("_block", block_bits))
     spans = blocks.groupBy(*keys, "_span").agg(F.sum("count").alias("count"))
 
     group, count = Window.partitionBy(*keys), F.col("count")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradeloom.functions.names import quoted
@@ -31,7 +31,7 @@ def newest_records(
     This is an aggregation and not a window, so the copies of a hot record shrink before the shuffle.
     """
     figures = [quoted(name) for name in rows.columns if name not in (*RECORD_KEY, *aggregates)]
-    newest = rows.groupBy(*RECORD_KEY).agg(
+    newest = _by_record(rows).agg(
         F.max_by(F.struct(*figures), F.struct(*order)).alias("_newest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
@@ -50,7 +50,7 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     old = with_year(old).join(lookup(new.select(*SLICE).distinct()), SLICE, "left_semi")
     rows = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
     version = F.struct("fetched_at", "row_id", finite("primary_value").alias("value"))
-    records = rows.groupBy(*RECORD_KEY, "year").agg(
+    records = _by_record(rows, "year").agg(
         *(F.max(F.when(F.col("side") == side, version)).alias(side) for side in ("old", "new"))
     )
     change = (
@@ -69,3 +69,8 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("new.value").alias("new_value"),
     )
     return changes.where("change IS NOT NULL")
+
+
+def _by_record(rows: DataFrame, *more_keys: str) -> GroupedData:
+    """Spark aggregates structs by sorting, and a leading hash settles most comparisons in one step instead of eleven."""
+    return rows.withColumn("_hash", F.xxhash64(*RECORD_KEY)).groupBy("_hash", *RECORD_KEY, *more_keys)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import index_labels, to_matrix
 from tradeloom.operators.flows import total_by
-from tradeloom.plans.frames import apply_to_groups
+from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.workspace import materialize
 
 EXPORTERS_PER_BLOCK = 64

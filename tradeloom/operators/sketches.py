@@ -13,21 +13,22 @@ from tradeloom.operators.statistics import QUARTILES
 
 def approximate_quartiles(frame: DataFrame, key: str, variables: Sequence[str], accuracy: int = 2000) -> DataFrame:
     """Per key and variable: exact count and range, and quartiles whose rank is off by ``count / accuracy`` at most."""
-    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in variables)
-    cells = frame.dropna(subset=[key]).selectExpr(quoted(key), f"posexplode(array({values})) AS (place, value)")
-    summaries = cells.withColumn("value", finite("value")).groupBy(key, "place").agg(
-        F.count("value").alias("count"),
-        F.min("value").alias("min"),
-        F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("quartiles"),
-        F.max("value").alias("max"),
+    places = range(len(variables))
+    values = frame.dropna(subset=[key]).select(quoted(key), *(finite(name).cast("double") for name in variables))
+    shares = ", ".join(map(str, QUARTILES.values()))
+    figures = ", ".join(
+        f"struct(count(v{n}) AS count, min(v{n}) AS min, max(v{n}) AS max, "
+        f"percentile_approx(v{n}, array({shares}), {accuracy}) AS quartiles)"
+        for n in places
     )
-    return summaries.select(
-        key,
+    summaries = values.toDF(key, *(f"v{n}" for n in places)).groupBy(quoted(key)).agg(F.expr(f"array({figures}) AS all"))
+    return summaries.select("*", F.posexplode("all").alias("place", "one")).select(
+        quoted(key),
         F.get(F.lit(list(variables)), "place").alias("variable"),
-        "count",
-        "min",
-        *(F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES)),
-        "max",
+        "one.count",
+        "one.min",
+        *(F.get("one.quartiles", place).alias(name) for place, name in enumerate(QUARTILES)),
+        "one.max",
     )
 
 

@@ -1,6 +1,7 @@
 """Descriptive statistics with exact quartiles, for groups of any size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ from pyspark.sql.types import NumericType, StructField
 from tradeloom.functions.names import quoted
 from tradeloom.functions.numbers import is_finite
 from tradeloom.operators.quantiles import describe_series
-from tradeloom.plans.frames import apply_to_groups
+from tradeloom.plans.frames import literal_array, union_by_name
+from tradeloom.plans.groups import apply_to_groups
+from tradeloom.plans.parallel import concurrently
 from tradeloom.plans.sizing import measured_lookup
 from tradeloom.plans.workspace import materialize
 
@@ -21,7 +24,7 @@ STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
 # The most rows of one group that a task sorts in memory: 2 MB per variable.
 SORT_LIMIT = 250_000
 
-_GROUP = ["grouped_by", "group_value"]
+_GROUP = ["grouped_by", "group_value", "family"]
 
 
 def numeric_variables(frame: DataFrame, identifiers: Sequence[str] = ("row_id",)) -> list[str]:
@@ -31,75 +34,121 @@ def numeric_variables(frame: DataFrame, identifiers: Sequence[str] = ("row_id",)
 
 
 def describe(
-    frame: DataFrame, keys: Sequence[str], variables: Sequence[str], *, sort_limit: int = SORT_LIMIT
+    frame: DataFrame,
+    keys: Sequence[str],
+    variables: Sequence[str],
+    *,
+    repetitive: Sequence[Sequence[str]] = (),
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """``STATISTICS`` of the finite values of each variable, grouped by each of ``keys`` in turn.
 
     One row per ``grouped_by`` (the key's name), ``group_value`` (its non-null value as text) and ``variable``.
-    Group sizes are counted first. A group of up to ``sort_limit`` rows is sorted in one task; a larger one is
-    never brought together, and gets the same exact figures from histograms.
+    Sizes are counted first. A group of up to ``sort_limit`` rows is sorted in one task; a larger one is never
+    brought together, and gets the same exact figures from histograms.
+
+    ``repetitive`` names families of the variables whose values repeat together, as one country's indicators do.
+    They are reduced to counted combinations in one scan, which saves most of the work and changes no result.
     """
-    groups = ", ".join(f"{place}, CAST({quoted(key)} AS STRING)" for place, key in enumerate(keys))
-    values = [f"CAST({quoted(name)} AS DOUBLE) AS v{place}" for place, name in enumerate(variables)]
-    rows = frame.selectExpr(f"stack({len(keys)}, {groups}) AS (grouped_by, group_value)", *values)
-    rows = rows.where("group_value IS NOT NULL")
+    if frame.count() <= sort_limit:
+        return _labelled(_describe_by_sorting(_stacked(frame, keys, [variables])), keys, [variables])
 
-    sizes = rows.groupBy(*_GROUP).count()
-    large = sizes.where(F.col("count") > sort_limit).select(*_GROUP)
-    large = materialize(large.withColumn("group_id", F.monotonically_increasing_id()))
-    if large.isEmpty():
-        described = _describe_by_sorting(rows)
-    else:
-        large = measured_lookup(large)
-        small = _describe_by_sorting(rows.join(large, _GROUP, "left_anti"))
-        described = small.unionByName(_describe_by_histograms(rows, large, sort_limit))
-    return described.select(
-        F.get(F.lit(list(keys)), "grouped_by").alias("grouped_by"),
-        "group_value",
-        F.get(F.lit(list(variables)), "variable").alias("variable"),
-        *STATISTICS,
-    )
+    def describe_rows(families: Sequence[Sequence[str]], tally: bool) -> DataFrame:
+        rows = _stacked(frame, keys, families)
+        if tally:
+            rows = materialize(rows.groupBy(*rows.columns[:-1]).agg(F.count("*").alias("weight")))
+        return _labelled(_describe_any_size(rows, sort_limit), keys, families)
+
+    others = [name for name in variables if not any(name in family for family in repetitive)]
+    steps = [partial(describe_rows, [others], tally=False)] if others else []
+    steps += [partial(describe_rows, repetitive, tally=True)] if repetitive else []
+    return union_by_name(concurrently(frame.sparkSession, *steps))
 
 
 def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> DataFrame:
     """One grouping of ``describe`` with a row per group and a column ``<variable>_<statistic>`` per figure."""
     by_variable = F.map_from_entries(F.collect_list(F.struct("variable", F.struct(*STATISTICS))))
     groups = described.where(F.col("grouped_by") == key.name).groupBy("group_value").agg(by_variable.alias("figures"))
-    in_order = F.transform(F.lit(list(variables)), lambda name: F.col("figures")[name])
+    in_order = F.transform(literal_array(variables), lambda name: F.col("figures")[name])
     listed = groups.select(F.col("group_value").cast(key.dataType).alias("key"), in_order.alias("figures"))
     cells = [f"figures[{place}].{statistic}" for place in range(len(variables)) for statistic in STATISTICS]
     names = [f"{name}_{statistic}" for name in variables for statistic in STATISTICS]
     return listed.selectExpr("key", *cells).toDF(key.name, *names)
 
 
+def _stacked(frame: DataFrame, keys: Sequence[str], families: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row once per key and family: its ``_GROUP``, the family's values as ``v0`` and on, and a ``weight``."""
+    groups = ", ".join(f"{place}, CAST({quoted(key)} AS STRING)" for place, key in enumerate(keys))
+    parts = [
+        frame.selectExpr(
+            f"stack({len(keys)}, {groups}) AS (grouped_by, group_value)",
+            f"{number} AS family",
+            *(f"double({quoted(name) if name else 'NULL'}) AS v{place}" for place, name in enumerate(family)),
+            "1L AS weight",
+        )
+        for number, family in enumerate(_padded(families))
+    ]
+    return union_by_name(parts).where("group_value IS NOT NULL")
+
+
+def _labelled(described: DataFrame, keys: Sequence[str], families: Sequence[Sequence[str]]) -> DataFrame:
+    """Replace the numbers that ``_stacked`` gave to keys and variables by their names."""
+    named = described.select(
+        F.get(literal_array(keys), "grouped_by").alias("grouped_by"),
+        "group_value",
+        F.get(F.get(F.array(*map(literal_array, _padded(families))), "family"), "variable").alias("variable"),
+        *STATISTICS,
+    )
+    return named.where("variable IS NOT NULL")
+
+
+def _padded(families: Sequence[Sequence[str]]) -> list[list[str | None]]:
+    width = max(map(len, families))
+    return [[*family, *[None] * (width - len(family))] for family in families]
+
+
+def _describe_any_size(rows: DataFrame, sort_limit: int) -> DataFrame:
+    large = rows.groupBy(*_GROUP).count().where(F.col("count") > sort_limit)
+    large = materialize(large.select(*_GROUP, F.monotonically_increasing_id().alias("group_id")))
+    if large.isEmpty():
+        return _describe_by_sorting(rows)
+    large = measured_lookup(large)
+    small = _describe_by_sorting(rows.join(large, _GROUP, "left_anti"))
+    return small.unionByName(_describe_by_histograms(rows, large, sort_limit))
+
+
 def _describe_by_sorting(rows: DataFrame) -> DataFrame:
     figures = ", ".join(f"{name} double" for name in STATISTICS[1:])
     return apply_to_groups(rows, _GROUP, _describe_group, f"variable int, count bigint, {figures}")
 
 
 def _describe_group(group: pa.Table) -> dict[str, np.ndarray]:
-    values = np.stack([column.to_numpy() for column in group.columns])
-    is_missing = ~np.isfinite(values)
-    values[is_missing] = np.nan
-    values.sort(axis=1)
-    variable, count = np.arange(len(values)), values.shape[1] - is_missing.sum(axis=1)
-
-    figures = {"variable": variable, "count": count}
-    for name, share in {"min": 0.0, **QUARTILES, "max": 1.0}.items():
-        position = np.maximum(count - 1, 0) * share
-        lower, upper = (values[variable, rank.astype(int)] for rank in (np.floor(position), np.ceil(position)))
-        figures[name] = np.where(lower == upper, lower, lower * (1 - position % 1) + upper * (position % 1))
+    *columns, weight = (column.to_numpy() for column in group.columns)
+    values = np.stack(columns)
+    values[~np.isfinite(values)] = np.inf
+    order, variable = values.argsort(axis=1), np.arange(len(values))
+    values = values[variable[:, None], order]
+    weights = np.where(values < np.inf, weight[order], 0)
+    values[weights == 0] = 0.0
+    ranks = weights.cumsum(axis=1)
+    count = ranks[:, -1]
+
+    shares = {"min": 0.0, **QUARTILES, "max": 1.0}
+    positions = np.outer(count - 1, list(shares.values()))
+    neighbours = np.minimum(np.hstack([np.floor(positions), np.ceil(positions)]).astype(int) + 1, count[:, None])
+    found = [row[below.searchsorted(wanted)] for row, below, wanted in zip(values, ranks, neighbours)]
+    lower, upper = np.hsplit(np.where(count[:, None] > 0, found, np.nan), 2)
+    quantiles = np.where(lower == upper, lower, lower * (1 - positions % 1) + upper * (positions % 1))
     with np.errstate(divide="ignore", invalid="ignore"):
-        figures["mean"] = np.nansum(values, axis=1) / count
-        variance = np.nansum((values - figures["mean"][:, None]) ** 2, axis=1) / (count - 1)
-    figures["std"] = np.select([count < 2, figures["min"] == figures["max"]], [np.nan, 0.0], np.sqrt(variance))
-    return figures
+        mean = np.where(lower[:, 0] == upper[:, -1], lower[:, 0], (weights * values).sum(axis=1) / count)
+        std = np.sqrt((weights * (values - mean[:, None]) ** 2).sum(axis=1) / (count - 1))
+    return {"variable": variable, "count": count, "mean": mean, "std": std, **dict(zip(shares, quantiles.T))}
 
 
 def _describe_by_histograms(rows: DataFrame, groups: DataFrame, sort_limit: int) -> DataFrame:
-    columns = rows.columns[len(_GROUP) :]
+    columns = rows.columns[len(_GROUP) : -1]
     series = (F.col("group_id") * len(columns) + F.col("variable")).alias("series")
-    cells = rows.join(groups, _GROUP).select("group_id", F.posexplode(F.array(*columns)).alias("variable", "value"))
-    figures = describe_series(cells.where(is_finite("value")).select(series, "value"), QUARTILES, sort_limit)
-    wanted = groups.withColumn("variable", F.explode(F.lit(list(range(len(columns)))))).withColumn("series", series)
+    cells = rows.join(groups, _GROUP).select("*", F.posexplode(F.array(*columns)).alias("variable", "value"))
+    figures = describe_series(cells.where(is_finite("value")).select(series, "value", "weight"), QUARTILES, sort_limit)
+    wanted = groups.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS variable").select("*", series)
     return wanted.join(figures, "series", "left").fillna(0, ["count"]).drop("series", "group_id")

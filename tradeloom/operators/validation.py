@@ -25,7 +25,8 @@ def with_reasons(trade: DataFrame, codes: DataFrame) -> DataFrame:
     # group of copies of any size is spread over all tasks.
     content = [quoted(name) for name in trade.columns if name not in ("row_id", "fetched_at")]
     firsts = trade.groupBy(*content).agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS _is_first")
-    rows = trade.join(firsts, "row_id", "left")
+    # Nearly every row is a first one, however small two columns look to the optimizer: this is no broadcast.
+    rows = trade.join(firsts.hint("merge"), "row_id", "left")
     known = lookup(codes.select("iso3", F.lit(True)))
     for role in ("reporter", "partner"):
         rows = rows.join(known.toDF(f"{role}_iso", f"_known_{role}"), f"{role}_iso", "left")

@@ -44,6 +44,11 @@ class DataFolder:
     def trade(self) -> DataFrame:
         return self.table("trade_flows")
 
+    @cached_property
+    def spread_trade(self) -> DataFrame:
+        """The trade rows, for jobs that do much work on each."""
+        return spread(self.trade, "row_id")
+
     @cached_property
     def imports(self) -> DataFrame:
         return import_lines(self.trade)
@@ -98,7 +103,7 @@ class DataFolder:
         variables: Sequence[str] = DEFAULT_GRAVITY,
     ) -> DataFrame:
         """The given trade rows, or else all of them, with both countries' indicators and the pair's variables."""
-        rows = spread(self.trade, "row_id") if trade is None else trade
+        rows = self.trade if trade is None else trade
         return trade_panel(rows, self.indicators(series), self.gravity_if_available(variables))
 
     def square_panel(self) -> DataFrame:

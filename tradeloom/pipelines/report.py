@@ -1,12 +1,13 @@
 """The nine tables that describe a panel's coverage, gaps and distributions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import coverage
+from tradeloom.operators.panel import attached_families
 from tradeloom.operators.statistics import describe, numeric_variables, widen
 from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.parallel import concurrently
@@ -59,7 +60,7 @@ def write_report(panel: DataFrame, legend: DataFrame, folder: str, file_format:
         keys = {name: key for name, key in STATISTICS_SHEETS.items() if key in columns}
         variables = numeric_variables(panel)
         if keys and variables:
-            described = materialize(describe(panel, list(keys.values()), variables))
+            described = materialize(describe_panel(panel, list(keys.values())))
             tables = {name: widen(described, panel.schema[key], variables).orderBy(key) for name, key in keys.items()}
             concurrently(spark, *(partial(save_sheet, name, table) for name, table in tables.items()))
 
@@ -70,6 +71,12 @@ def write_report(panel: DataFrame, legend: DataFrame, folder: str, file_format:
     return report
 
 
+def describe_panel(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The statistics of all numeric columns of a panel, in long form."""
+    variables = numeric_variables(panel)
+    return describe(panel, keys, variables, repetitive=attached_families(variables))
+
+
 def contents(spark: SparkSession, report: dict[str, Saved]) -> DataFrame:
     """The ``sheet`` name, ``position`` and ``row_count`` of each table of a report."""
     rows = ((name, SHEETS.index(name) + 1, table.rows) for name, table in report.items())

@@ -1,6 +1,6 @@
 """Small building blocks for DataFrame plans."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
@@ -18,6 +18,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: St
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def literal_array(texts: Iterable[str | None]) -> Column:
+    """A constant array of strings, which keeps that type when it is empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames whose columns differ in set and order. Absent columns are null and repeats stay."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -31,24 +36,3 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = [column.alias(name) for name, column in columns.items()]
     return frame.select("*", F.inline(F.array(F.struct(*fields))))
-
-
-def apply_to_groups(
-    frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Mapping[str, Any]], schema: str
-) -> DataFrame:
-    """Run a NumPy function on each group, which the caller has shown to fit one task.
-
-    ``function`` gets the group's rows without the keys, and returns an array for each column of ``schema``, in
-    which NaN stands for null. The result has the keys in front.
-    """
-    keys, result = list(keys), StructType.fromDDL(schema)
-    fields = to_arrow_schema(result)
-
-    def apply(group: pa.Table) -> pa.Table:
-        arrays = function(group.drop_columns(keys))
-        columns = [pa.array(arrays[field.name], field.type, from_pandas=True) for field in fields]
-        labels = [pa.repeat(group[key][0], len(columns[0])) for key in keys]
-        return pa.table(labels + columns, names=keys + fields.names)
-
-    labelled = StructType([StructField(key, frame.schema[key].dataType) for key in keys] + result.fields)
-    return frame.groupBy(*keys).applyInArrow(apply, labelled)

@@ -1,7 +1,5 @@
 """Size checks that decide between a cheap plan for small data and a general one for the rest."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
@@ -54,11 +52,6 @@ def _field_bytes(field: StructField) -> str:
     return f"16 + 4 * coalesce(octet_length(CAST({name} AS STRING)), 0)"
 
 
-def groups_fit(frame: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
-    """Whether every group of ``frame`` is small enough to hand to one task."""
-    return frame.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
-
-
 def spread(source: DataFrame, *keys: Column | str) -> DataFrame:
     """Share a small source among the cores ahead of costly per-row work, such as parsing or encoding.
 

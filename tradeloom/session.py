@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report compiles more than the default 100 classes, and the next study's report needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than planning a wide panel.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -53,10 +53,10 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType, file_format
     return stored.selectExpr(*map(quoted, schema.names))
 
 
-def save(frame: DataFrame, path: str, file_format: str = "parquet") -> Saved:
+def save(frame: DataFrame, path: str, file_format: str = "parquet", *, partition_by: Iterable[str] = ()) -> Saved:
     """Save a frame in place of an earlier dataset. Its rows are counted as they are written."""
     written = Observation()
-    _writer(frame.observe(written, F.count("*").alias("rows")), file_format).save(path)
+    _writer(frame.observe(written, F.count("*").alias("rows")), file_format).partitionBy(*partition_by).save(path)
     return Saved(frame.sparkSession, path, frame.schema, file_format, written.get["rows"])
 
 
