@@ -16,7 +16,9 @@ NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 0.125]
 CODES = [None, "", " ", "NA", "xuv", " XUV", "XUV\n", "XUV\u00a0", "W00", "ÉTA", "A-B", "ALL", "\U0001f30d"]
 YEARS = [None, "", "2015.0", "\t2016\n", "2.017e3", "+2018", "02019", "2015.5", "2015d", "0x7df", "3e9", "-3", "２０１５"]
 CELLS = [None, "", "NA", " 7 ", "7\n", ".5", "5.", "1e999", "-0", "1", "1.0", "Infinity", "1f", "1,250", 'a "b"', "٣"]
-TEXTS = [None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", '"', "#x", "NA"]
+TEXTS = [
+    None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", '"', "#x", "NA",
+]
 
 _TRADE = {
     **dict.fromkeys(["qty", "net_wgt", "primary_value"], NUMBERS),
@@ -49,8 +51,10 @@ JUNK = {
 _EVERY_YEAR = list(range(2012, 2024))
 ODD_STUDIES = [
     (21, [], [], [], [], [], "AG2", "M", False, True),
-    (22, [None, 2015, 2015], [None, "xuv", "All"], [None, "XOV"], [None, GDP], [None, "line_no"], "TOTAL", "X", True, False),
-    (23, _EVERY_YEAR, ["all"], ["all"], [GDP, GDP.lower(), "", "year"], ["ref_year", "iso3_o", "DIST"], "AG2", "M", False, True),
+    (22, [None, 2015, 2015], [None, "xuv", "All"], [None, "XOV"], [None, GDP], [None, "line_no"],
+     "TOTAL", "X", True, False),
+    (23, _EVERY_YEAR, ["all"], ["all"], [GDP, GDP.lower(), "", "year"], ["ref_year", "iso3_o", "DIST"],
+     "AG2", "M", False, True),
     (24, _EVERY_YEAR, ["all", "all"], ["all", None], [POPULATION], ["all", "all"], "AG6", "M", False, True),
     (25, _EVERY_YEAR, ["XUV"], ["all"], [], ["contig"], "AG6", "M", False, True),
 ]

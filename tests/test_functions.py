@@ -20,6 +20,10 @@ from tradeloom.plans.frames import literal_frame
 generated = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
+def texts_from(pieces, max_pieces):
+    return st.lists(st.lists(st.sampled_from(pieces), max_size=max_pieces).map("".join), min_size=60)
+
+
 def evaluate(spark, expression, texts):
     frame = literal_frame(spark, ([text] for text in texts), "text string")
     return dict(frame.select("text", expression(F.col("text"))).collect())
@@ -73,16 +77,17 @@ def test_names_that_differ_only_in_case_are_numbered():
 
 
 @generated
-@given(st.lists(st.lists(st.sampled_from(["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "$1"]), max_size=9), min_size=60))
-def test_csv_is_split_like_the_standard_library_does(spark, pieces):
+@given(texts_from(["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "$1"], max_pieces=9))
+def test_csv_is_split_like_the_standard_library_does(spark, texts):
     def parse(text):
         try:
             return [row for row in csv.reader(io.StringIO(text, newline=""), strict=True) if row]
         except csv.Error:
             return None
 
-    expected = {text: rows for text in map("".join, pieces) if (rows := parse(text)) is not None}
-    assert evaluate(spark, lambda text: F.transform(csv_lines(text), lambda line: csv_fields(line)), expected) == expected
+    expected = {text: rows for text in texts if (rows := parse(text)) is not None}
+    found = evaluate(spark, lambda text: F.transform(csv_lines(text), csv_fields), expected)
+    assert found == expected
 
 
 def test_a_long_quoted_field_does_not_overflow_the_stack(spark):
@@ -91,8 +96,8 @@ def test_a_long_quoted_field_does_not_overflow_the_stack(spark):
 
 
 @generated
-@given(st.lists(st.lists(st.sampled_from(["[", "]", "{", "}", ",", '"a":', '"a"', "1", " ", "null", "[]", "{}"]), max_size=5), min_size=60))
-def test_json_is_judged_like_the_standard_library_does(spark, pieces):
+@given(texts_from(["[", "]", "{", "}", ",", '"a":', '"a"', "1", " ", "null", "[]", "{}"], max_pieces=5))
+def test_json_is_judged_like_the_standard_library_does(spark, texts):
     def is_valid(text):
         try:
             json.loads(text)
@@ -100,5 +105,5 @@ def test_json_is_judged_like_the_standard_library_does(spark, pieces):
             return False
         return True
 
-    expected = {text: is_valid(text) for text in map("".join, pieces)}
+    expected = {text: is_valid(text) for text in texts}
     assert evaluate(spark, is_json, expected) == expected

@@ -108,7 +108,8 @@ def test_the_bootstrap_is_repeatable_and_survives_a_rare_term(pairs):
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "odd_dir"])
 def test_three_way_effects_match_dummy_variables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    flows = statement("SELECT * FROM product_flows JOIN directed_gravity ON origin = exporter AND destination = importer")
+    matches = "origin = exporter AND destination = importer"
+    flows = statement(f"SELECT * FROM product_flows JOIN directed_gravity ON {matches}")
     rows = with_terms(sql_frame(flows, data_dir), gdp=False)
     design = with_dummies(rows, [*COUNTRY_YEAR_EFFECTS, ["cmd_code"]])
     coefficients, _, rank, _ = np.linalg.lstsq(design, np.log(rows.trade_value))
@@ -181,7 +182,8 @@ def test_link_probabilities_come_from_earlier_years(spark, data_dir):
         curvature = design.T * chance * (1 - chance) @ design
         coefficients += np.linalg.solve(curvature, design.T @ ((history.trade_value > 0) - chance))
     found = models.trade_link_model(spark, data_dir).toPandas().sort_values(["exporter", "importer"])
-    np.testing.assert_allclose(found.probability, 1 / (1 + np.exp(-wanted[list(CLASSIC_TERMS)] @ coefficients)), rtol=1e-8)
+    expected = 1 / (1 + np.exp(-wanted[list(CLASSIC_TERMS)] @ coefficients))
+    np.testing.assert_allclose(found.probability, expected, rtol=1e-8)
     assert list(found.trades) == list(wanted.trade_value > 0)
 
 
@@ -216,10 +218,12 @@ def test_estimated_weights_halve_the_error_of_one_common_price(spark, data_dir):
 
 
 def test_an_unseen_product_takes_the_price_of_its_nearest_family(spark):
-    known = [(2020, "AAA", "BBB", code, price) for code, price in {"010101": 2.0, "020101": 8.0, "030101": 32.0}.items()]
+    prices = {"010101": 2.0, "020101": 8.0, "030101": 32.0}
+    known = [(2020, "AAA", "BBB", code, price) for code, price in prices.items()]
     wanted = [(2023, "CCC", "BBB", code, 64.0) for code in ("010199", "039999", "999999")]
     imports = imports_frame(spark, known + wanted).withColumn("net_wgt", F.lit(1.0))
-    assert [weight for _, weight in rows_of(estimate_weights(imports, 2023), "cmd_code", "predicted_wgt")] == pytest.approx([32, 2, 8])
+    weights = dict(rows_of(estimate_weights(imports, 2023), "cmd_code", "predicted_wgt"))
+    assert weights == pytest.approx({"010199": 32, "039999": 2, "999999": 8})
 
 
 def test_forecasts_beat_the_last_value(spark, data_dir):
@@ -227,9 +231,11 @@ def test_forecasts_beat_the_last_value(spark, data_dir):
     key = ["exporter", "importer", "cmd_code"]
     found = models.forecast_trade(spark, data_dir).toPandas().set_index(key).sort_index()
     np.testing.assert_allclose(found.last_value, flows.query("year < 2023").groupby(key).trade_value.last())
-    np.testing.assert_allclose(found.actual_value, flows.query("year == 2023").set_index(key).trade_value.reindex(found.index))
+    actual = flows.query("year == 2023").set_index(key).trade_value
+    np.testing.assert_allclose(found.actual_value, actual.reindex(found.index))
     assert (np.isfinite(found.forecast_value) & (found.forecast_value > 0)).all()
-    errors = [np.sqrt((np.log(found[name] / found.actual_value) ** 2).mean()) for name in ("forecast_value", "last_value")]
+    misses = [np.log(found[name] / found.actual_value) for name in ("forecast_value", "last_value")]
+    errors = [np.sqrt((miss**2).mean()) for miss in misses]
     assert errors[0] <= 0.98 * errors[1]
 
 

@@ -45,7 +45,7 @@ def test_centrality_by_joins_is_the_same(spark):
 def test_a_bloc_spans_a_chain_of_any_length(spark):
     chain = np.random.default_rng(3).permutation(CODES[2:]).tolist()
     flows = [(2015, supplier, buyer, "010101", 2.0) for buyer, supplier in itertools.pairwise(chain)]
-    flows += [(2015, "AAA", "AAB", "010101", 1.0), (2015, "AAB", "AAA", "010101", 1.0), (2015, "FFF", "AAA", "010101", 1.0)]
+    flows += [(2015, *link, "010101", 1.0) for link in [("AAA", "AAB"), ("AAB", "AAA"), ("FFF", "AAA")]]
     blocs = supply_blocs(imports_frame(spark, flows))
     assert rows_of(blocs.groupBy("bloc", "bloc_size").count()) == [("AAA", 2, 2), ("AAC", len(chain), len(chain))]
 
@@ -56,7 +56,8 @@ def test_borders_are_counted_the_short_way_around_a_ring(spark, size, max_copied
     pairs = [(*sorted(two), 1.0) for two in itertools.pairwise([*ring, ring[0]])]
     pairs += [("x", "y", 1.0), ("x", "x", 1.0), ("AAA", "x", 0.0), ("AAA", "y", None)]
     gravity = literal_frame(spark, pairs, "country_a string, country_b string, contig double")
-    expected = [(ring[a], ring[b], min(abs(a - b), size - abs(a - b))) for a, b in itertools.permutations(range(size), 2)]
+    places = itertools.permutations(range(size), 2)
+    expected = [(ring[a], ring[b], min(abs(a - b), size - abs(a - b))) for a, b in places]
     assert rows_of(border_counts(gravity, max_copied=max_copied)) == [*expected, ("x", "y", 1), ("y", "x", 1)]
 
 
@@ -86,8 +87,10 @@ def test_balanced_trade_meets_every_total(spark, request, folder):
 
 def test_balancing_by_joins_is_the_same(spark):
     draw = np.random.default_rng(4)
-    rows = [(2015, a, b, draw.random() * (a != "AAA"), 1 + draw.random()) for a, b in itertools.permutations(CODES[:7], 2)]
-    pairs = literal_frame(spark, rows, "year int, exporter string, importer string, trade_value double, distw_harmonic double")
+    links = itertools.permutations(CODES[:7], 2)
+    rows = [(2015, a, b, draw.random() * (a != "AAA"), 1 + draw.random()) for a, b in links]
+    schema = "year int, exporter string, importer string, trade_value double, distw_harmonic double"
+    pairs = literal_frame(spark, rows, schema)
     factors = ("exporter_factor", "importer_factor")
     assert_same(distance_only_trade(pairs, max_countries=0).drop(*factors), distance_only_trade(pairs).drop(*factors))
 
@@ -140,5 +143,6 @@ def test_communities_are_followed_through_a_merger_and_a_split(spark, max_links)
 
 def test_sample_communities_trade_more_inside_than_expected(spark, sample_dir):
     members = networks.trade_communities(spark, sample_dir)
-    assert rows_of(members, "year", "country") == rows_of(networks.trade_centrality(spark, sample_dir), "year", "country")
+    traders = networks.trade_centrality(spark, sample_dir)
+    assert rows_of(members, "year", "country") == rows_of(traders, "year", "country")
     assert members.where("community_size > 1 AND internal_share <= expected_share").isEmpty()

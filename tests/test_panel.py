@@ -151,18 +151,21 @@ def test_an_empty_panel_gets_no_report(panel, legend, tmp_path):
 def test_a_label_that_would_name_two_columns_gives_way_to_the_code(spark):
     lines = [(GDP, "Old"), (GDP, "Output"), (POPULATION, "People"), (POPULATION, None)]
     lines += [("A", "Same"), ("B", "same"), ("C", "Year"), ("D", "A")]
-    catalog = literal_frame(spark, [(n, *line) for n, line in enumerate(lines)], "line_no long, series string, description string")
+    schema = "line_no long, series string, description string"
+    catalog = literal_frame(spark, [(number, *line) for number, line in enumerate(lines)], schema)
     names = labelled_names([GDP, POPULATION, "A", "B", "C", "D", "E"], catalog)
     assert list(names.values()) == ["Output", POPULATION, "A", "B", "C", "D", "E"]
 
 
 def test_partners_are_compared_as_typed(trade):
-    assert [keep_partners(trade, partners).count() for partners in (["USA"], ["usa"], ALL, ["all", "USA"], [])] == [3, 0, 8, 3, 0]
+    expected = {("USA",): 3, ("usa",): 0, ALL: 8, ("all", "USA"): 3, (): 0}
+    assert {partners: keep_partners(trade, partners).count() for partners in expected} == expected
     assert keep_partners(trade.drop("partner_iso"), ["USA"]).count() == 8
 
 
 def test_a_slice_can_name_several_codes_or_none(spark):
-    rows = trade_frame(spark, {"cmd_code": "01"}, {"cmd_code": "TOTAL", "flow_code": "X"}, {}, {"cmd_code": "01", "mot_code": "9"})
+    changes = [{"cmd_code": "01"}, {"cmd_code": "TOTAL", "flow_code": "X"}, {}, {"cmd_code": "01", "mot_code": "9"}]
+    rows = trade_frame(spark, *changes)
     assert rows_of(select_slice(rows, TradeSlice(["AG2", "TOTAL"], None)), "row_id") == [(1,), (2,)]
     assert rows_of(select_slice(rows.drop("mot_code"), TradeSlice()), "row_id") == [(1,), (4,)]
 

@@ -37,7 +37,8 @@ def data_dir(tmp_path):
     folder = tmp_path / "data"
     changes = [{}, {"partner_iso": "W00"}, {"ref_period": "2016.0", "reporter_code": "1"}, {"reporter_code": "002"}]
     write_rows(folder / "trade_flows.parquet", trade_rows(*({"cmd_code": "01", **change} for change in changes)), TRADE)
-    (folder / "indicator_values.csv").write_text(f"economy,time_code,series,obs_value\nAAA,YR2015,{GDP},4\nBBB,YR2015,{GDP},9\n")
+    values = f"economy,time_code,series,obs_value\nAAA,YR2015,{GDP},4\nBBB,YR2015,{GDP},9\n"
+    (folder / "indicator_values.csv").write_text(values)
     (folder / "indicator_catalog.csv").write_text(f'series,description\n{GDP},"Output, in $"\n')
     (folder / "builtin_countries.csv").write_text("iso3,country_code\nAAA,001\nBBB,002\n")
     (folder / "gravity_raw.csv").write_text("iso3_o,iso3_d,contig\nBBB,AAA,1\n")
@@ -121,7 +122,9 @@ def test_the_command_line_runs_studies_and_jobs(spark, data_dir, output, tmp_pat
     assert "gravity_ppml" in printed
 
 
-@pytest.mark.parametrize("settings", [{"reporters": "all"}, {"years": 2015}, {"file_format": "xlsx"}, {"max_records": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"reporters": "all"}, {"years": 2015}, {"file_format": "xlsx"}, {"max_records": 0}]
+)
 def test_mistyped_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Study.from_dict(settings)
@@ -143,14 +146,16 @@ def test_csv_is_conventional_and_loses_nothing(spark, output):
 
 def test_every_row_is_either_accepted_or_set_aside(spark, odd_dir, output):
     broken = validate_trade(spark, odd_dir, str(output))
-    accepted, set_aside = (spark.read.parquet(f"{output}/validated/status={name}") for name in ("accepted", "set_aside"))
+    accepted = spark.read.parquet(f"{output}/validated/status=accepted")
+    set_aside = spark.read.parquet(f"{output}/validated/status=set_aside")
     assert_same(accepted.union(set_aside).drop("reasons"), DataFolder(spark, odd_dir).trade)
     assert accepted.join(broken, "row_id").isEmpty()
 
 
 def test_a_restart_keeps_finished_years_and_redoes_a_half_written_one(spark, output, monkeypatch):
     bodies = {2014: "[]", 2015: "[{}, {}]", 2016: "[{}]", 2017: "[{}]"}
-    answers = literal_frame(spark, [(year, year, "001", START, body) for year, body in bodies.items()] * 2, TABLES["trade_responses"])
+    deliveries = [(year, year, "001", START, body) for year, body in bodies.items()] * 2
+    answers = literal_frame(spark, deliveries, TABLES["trade_responses"])
     collection = YearlyCollection(answers, str(output))
     assert collection.load(max_years=2) == [2016, 2017]
     finished = data_files(output / "request_year=2015")
@@ -172,7 +177,8 @@ def stop(*_):
 
 
 def test_a_stopped_merge_leaves_the_table_whole_and_can_be_repeated(spark, output, monkeypatch):
-    old = with_source(trade_frame(spark, {"ref_period": "2014"}, {"fetched_at": hours(5)}, {"partner_iso": None}), "old")
+    saved_rows = [{"ref_period": "2014"}, {"fetched_at": hours(5)}, {"partner_iso": None}]
+    old = with_source(trade_frame(spark, *saved_rows), "old")
     new = with_source(trade_frame(spark, {"partner_iso": None}, {}, {"ref_period": None}), "new")
     table = upsert_download(str(output), old)
     before = table.read()
@@ -189,12 +195,13 @@ def test_a_stopped_merge_leaves_the_table_whole_and_can_be_repeated(spark, outpu
         assert rows_of(table.read(), "source", "row_id") == [("new", 1), ("new", 3), ("old", 1), ("old", 2)]
     assert_same(before, old)
     files = table.read().inputFiles()
-    assert [name for name in files if "part=2014" in name] == [name for name in before.inputFiles() if "part=2014" in name]
+    assert {name.split("/")[-2] for name in set(files) & set(before.inputFiles())} == {"part=2014"}
     assert table.superseded() and not any(folder in name for folder in table.superseded() for name in files)
 
 
 def test_a_refresh_touches_only_the_years_with_a_fresh_slice(spark, output):
-    saved = trade_frame(spark, {"ref_period": "2014"}, {}, {"cmd_code": "02"}, {"reporter_iso": "CCC"}, {"reporter_iso": None})
+    changes = [{"ref_period": "2014"}, {}, {"cmd_code": "02"}, {"reporter_iso": "CCC"}, {"reporter_iso": None}]
+    saved = trade_frame(spark, *changes)
     fresh = trade_frame(spark, {"row_id": 11}, {"row_id": 12, "ref_period": "2014", "reporter_iso": None})
     save_by_year(with_year(saved), str(output))
     untouched = data_files(output / "year=2014")

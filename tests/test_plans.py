@@ -17,6 +17,7 @@ from tradeloom.operators.ranking import number_rows
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans import sizing
 from tradeloom.plans.frames import literal_frame
+from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tradeloom.sources.responses import flat_records, parse_responses
 
@@ -57,6 +58,19 @@ def test_a_lookup_is_broadcast_only_within_its_limit(large_inputs, plan_of):
     assert "Broadcast" not in plan_of(facts.join(sizing.measured_lookup(table, 100_000), "id", "left"))
 
 
+def test_a_query_on_trade_columns_skips_the_lookups(large_inputs, tiny_dir, plan_of):
+    assert "Join" not in plan_of(whole_panel(large_inputs, tiny_dir).groupBy("year", "cmd_code").count())
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_groups_stay_whole_across_batches(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    rows = session.range(300).selectExpr("string(int(sqrt(id))) AS a", "id % 2 AS b", "id")
+    sums = apply_to_groups(rows, ["a", "b"], lambda group: {"total": [group["id"].to_numpy().sum()]}, "total long")
+    assert_same(sums, rows.groupBy("a", "b").agg(F.sum("id").alias("total")))
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(top_partners(spark, tiny_dir))
     pushed, columns = (re.search(f"{name}: (.*)", plan)[1] for name in ("PushedFilters", "ReadSchema"))
@@ -73,7 +87,7 @@ def test_a_body_is_not_parsed_again_for_each_use(spark, tiny_dir, plan_of):
 def test_rows_are_numbered_like_one_big_window_would(spark, block_bits):
     draw = np.random.default_rng(9)
     ids = [-(2**63), 2**63 - 1, *draw.choice(np.arange(-600, 600), 500, replace=False), *draw.integers(2**62, size=50)]
-    frame = literal_frame(spark, [(draw.choice(["hot", "hot", "a", "b"]), value) for value in ids], "key string, id long")
+    frame = literal_frame(spark, zip(draw.choice(["hot", "hot", "a", "b"], len(ids)), ids), "key string, id long")
     group = Window.partitionBy("key")
     expected = frame.withColumns(
         {"group_rows": F.count("*").over(group), "position": F.row_number().over(group.orderBy("id")).cast("long")}

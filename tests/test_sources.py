@@ -12,9 +12,11 @@ from tradeloom.jobs.ingestion import union_trade_chunks
 from tradeloom.plans.frames import literal_frame, union_by_name
 from tradeloom.sources.chunks import chunk_lines, chunk_records, ragged_lines
 from tradeloom.sources.csv_files import read_ordered_csv
+from tradeloom.sources.downloads import read_chunk_files, read_response_files
+from tradeloom.sources.response_fields import discover_fields, field_counts
 from tradeloom.sources.responses import Field, flat_records, flat_schema, parse_responses, rejects
 from tradeloom.sources.schemas import TABLES
-from tradeloom.sources.tables import Unavailable, read_optional, read_table
+from tradeloom.sources.tables import Unavailable, read_as_stored, read_optional, read_table
 
 
 def responses(spark, bodies):
@@ -58,7 +60,8 @@ def test_each_kind_of_bad_body_gets_its_reason(spark, fields):
 def test_a_field_of_the_wrong_type_spoils_only_itself(spark):
     body = """
         {"count": 3, "dataset": [
-          {"quantity": {"unit": {"code": 8}, "amount": " 2.5 "}, "period": 2015, "primaryValue": 1e3, "isReported": true},
+          {"quantity": {"unit": {"code": 8}, "amount": " 2.5 "}, "period": 2015, "primaryValue": 1e3,
+           "isReported": true},
           {"isReported": "true", "quantity": [1], "primaryValue": "n/a", "period": {"y": [2015, "a"]}},
           {}]}
     """
@@ -72,10 +75,25 @@ def test_a_field_of_the_wrong_type_spoils_only_itself(spark):
     assert records.schema.simpleString() == flat_schema().simpleString()
 
 
-def test_callers_can_declare_further_fields(spark):
-    fields = [Field("cif.value", "cif.value", "number")]
-    records = flat_records(parse_responses(responses(spark, ['[{"cif": {"value": 2}}]']), fields), fields)
-    assert records.first()["cif.value"] == 2.0
+def test_undeclared_fields_are_counted_and_can_be_kept(spark):
+    bodies = [
+        '[{"period": 2015, "cif": {"value": 2}, "tags": [1]}, {"period": "2015", "cif": 7, "quantity": null}]',
+        '{"dataset": [{"cif": {"value": 2.5}, "tags": "a"}]}',
+        '{"error": "quota"}',
+    ]
+    answers = responses(spark, bodies)
+    assert rows_of(field_counts(answers)) == [
+        ("cif", "number", 1, False),
+        ("cif.value", "number", 2, False),
+        ("period", "number", 1, True),
+        ("period", "text", 1, True),
+        ("quantity", "null", 1, True),
+        ("tags", "list", 1, False),
+        ("tags", "text", 1, False),
+    ]
+    fields = discover_fields(answers)
+    records = flat_records(parse_responses(answers, fields), fields)
+    assert rows_of(records, "tags", "`cif.value`") == [("[1]", 2.0), ("a", 2.5), (None, None)]
 
 
 def test_chunks_are_read_by_their_own_headers(spark):
@@ -99,7 +117,8 @@ def test_chunks_are_read_by_their_own_headers(spark):
 def test_sample_chunks_match_the_standard_library(spark, sample_dir, tmp_path):
     records, ragged = [], []
     for chunk in pq.read_table(f"{sample_dir}/trade_chunks.parquet").sort_by("chunk_id").to_pylist():
-        lines = [line for line in csv.reader(io.StringIO((chunk["csv_text"] or "").lstrip("\ufeff"), newline="")) if line]
+        text = (chunk["csv_text"] or "").removeprefix("\ufeff")
+        lines = [line for line in csv.reader(io.StringIO(text, newline="")) if line]
         for number, line in enumerate(lines[1:], 1):
             cells = dict(zip(lines[0], line))
             texts = (cells.get(name) or None for name in ("reporterISO", "partnerISO", "cmdCode", "cmdDesc"))
@@ -115,7 +134,8 @@ def test_sample_chunks_match_the_standard_library(spark, sample_dir, tmp_path):
 
 
 def test_frames_with_different_columns_are_appended_by_name(spark):
-    frames = [literal_frame(spark, [(1, "01")] * 2, "a int, b string"), literal_frame(spark, [(3, "02")], "c int, b string")]
+    first = literal_frame(spark, [(1, "01")] * 2, "a int, b string")
+    frames = [first, literal_frame(spark, [(3, "02")], "c int, b string")]
     assert rows_of(union_by_name(frames)) == [(1, "01", None), (1, "01", None), (None, "02", 3)]
 
 
@@ -155,6 +175,26 @@ def test_the_packaged_codes_override_a_csv_sheet(spark, tmp_path):
     assert [codes[iso] for iso in ("THA", "USA", "XAA", "XBB")] == ["764", "842", "009", "1234"]
 
 
-def test_csv_trade_keeps_leading_zeros_and_unknown_columns(spark, tmp_path):
-    (tmp_path / "trade_flows.csv").write_text("cmd_code,primary_value,remark\n01,1.5,007\n02,1d,\n")
-    assert rows_of(read_table(spark, str(tmp_path), "trade_flows", as_stored=True)) == [("01", 1.5, "007"), ("02", None, None)]
+def test_csv_trade_may_use_the_service_names_and_further_columns(spark, tmp_path):
+    (tmp_path / "trade_flows.csv").write_text("cmdCode,primaryValue,remark\n01,1.5,007\n02,1d,\n")
+    trade = read_as_stored(spark, str(tmp_path), "trade_flows")
+    assert trade.columns == ["cmd_code", "primary_value", "remark"]
+    assert rows_of(trade) == [("01", 1.5, "007"), ("02", None, None)]
+    with pytest.raises(ValueError, match="row_id"):
+        read_table(spark, str(tmp_path), "trade_flows")
+
+
+def test_downloaded_files_become_responses_and_chunks(spark, tmp_path):
+    request = tmp_path / "answers" / "request_year=2015" / "reporter_code=004"
+    request.mkdir(parents=True)
+    (request / "first.json").write_text('{"dataset":\n[{"cmdCode": "01"}]}')
+    (request / "second.json").write_text('[{"cmdCode": "02"}]')
+    records = flat_records(parse_responses(read_response_files(spark, f"{tmp_path}/answers")))
+    assert rows_of(records, "request_year", "request_reporter_code", "cmd_code") == [
+        (2015, "004", "01"),
+        (2015, "004", "02"),
+    ]
+    (tmp_path / "a.csv").write_text("period,cmdCode\n2015,01\n")
+    (tmp_path / "b.csv").write_text("cmdCode,year\n02,2016\n")
+    lines = chunk_lines(read_chunk_files(spark, f"{tmp_path}/*.csv"))
+    assert rows_of(chunk_records(lines), "year", "cmd_code") == [(2015, "01"), (2016, "02")]

@@ -57,7 +57,8 @@ def test_a_revision_settles_an_alert_and_a_late_old_version_does_not(spark, tmp_
         ({"primary_value": 20.0, "fetched_at": hours(1)}, [(10.0, 21.0)]),
         ({"primary_value": 10.5, "fetched_at": hours(9000)}, []),
     ]
-    running = start_mirror_alerts(stream_table(spark, str(tmp_path), "trade_flows"), f"{tmp_path}/alerts", "50 milliseconds")
+    trade = stream_table(spark, str(tmp_path), "trade_flows")
+    running = start_mirror_alerts(trade, f"{tmp_path}/alerts", "50 milliseconds")
     try:
         for number, (row, expected) in enumerate(arrivals):
             write_rows(tmp_path / "arriving", trade_rows({"row_id": number, **row}), TRADE)

@@ -28,7 +28,9 @@ from tradeloom.pipelines.study import run_study
 from tradeloom.session import build_session
 from tradeloom.sinks.datasets import save
 
-JOB_MODULES = (studies, collection, ingestion, panels, reports, maintenance, quality, measures, networks, models, streams)
+JOB_MODULES = (
+    studies, collection, ingestion, panels, reports, maintenance, quality, measures, networks, models, streams,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -89,6 +91,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _run_study(options: argparse.Namespace) -> None:
     outputs = run_study(DataFolder(build_session(), options.data), options.config, options.output)
-    for saved in (outputs.indicators, outputs.yearly_trade, outputs.merged_trade, outputs.panel, *outputs.report.values()):
+    datasets = [outputs.indicators, outputs.yearly_trade, outputs.merged_trade, outputs.panel]
+    for saved in (*datasets, *outputs.report.values()):
         if saved:
             print(f"{saved.rows:>15,} rows in {saved.path}")

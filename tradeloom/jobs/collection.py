@@ -34,7 +34,8 @@ def collapse_gravity_file(spark: SparkSession, path: str, multiline: bool = Fals
 
     Set ``multiline`` if cells hold line breaks. An absent or unreadable file is logged and gives no rows.
     """
-    return _collapsed_or_empty(spark, read_optional_file(spark, path, "gravity_raw", multiline=multiline), CATALOG_VARIABLES)
+    raw = read_optional_file(spark, path, "gravity_raw", multiline=multiline)
+    return _collapsed_or_empty(spark, raw, CATALOG_VARIABLES)
 
 
 def collect_indicators(

@@ -13,6 +13,7 @@ from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans.sizing import spread
 from tradeloom.plans.workspace import output_folder
 from tradeloom.sinks.datasets import save
+from tradeloom.sources.response_fields import field_counts
 from tradeloom.sources.responses import (
     REQUEST_COLUMNS,
     distinct_responses,
@@ -26,7 +27,8 @@ from tradeloom.sources.tables import read_table
 def ingest_trade_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the service's JSON answers into trade rows, and set failed and empty answers aside."""
     folder = output_folder(spark, output_dir)
-    records, _ = save_responses(distinct_responses(_responses(spark, data_dir)), f"{folder}/records", f"{folder}/rejected")
+    responses = distinct_responses(_responses(spark, data_dir))
+    records, _ = save_responses(responses, f"{folder}/records", f"{folder}/rejected")
     return records.read().drop(*REQUEST_COLUMNS)
 
 
@@ -36,6 +38,11 @@ def rejected_responses(spark: SparkSession, data_dir: str, output_dir: str | Non
     return save(rejected, f"{output_folder(spark, output_dir)}/rejected").read().drop("fetched_at", "body")
 
 
+def response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields and kinds of value in the service's records, to notice what flattening would leave out."""
+    return field_counts(distinct_responses(_responses(spark, data_dir)))
+
+
 def resume_collection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_sitting: int = 1
 ) -> DataFrame:

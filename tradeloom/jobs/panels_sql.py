@@ -7,7 +7,8 @@ from tradeloom.sources.schemas import RECORD_KEY
 
 PANEL = statement("SELECT * FROM full_panel")
 
-_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in (*RECORD_KEY, "reporter_code", "cmd_desc") if name != "ref_period")
+_TEXT_COLUMNS = [name for name in (*RECORD_KEY, "reporter_code", "cmd_desc") if name != "ref_period"]
+_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in _TEXT_COLUMNS)
 
 PANEL_FROM_CSV = statement(f"SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM full_panel")
 
@@ -46,7 +47,10 @@ def _last_known(name: str, series: str, role: str) -> str:
         WHERE series = '{series}' AND country_iso = {role}_iso AND obs_value IS NOT NULL
           AND v.year BETWEEN 1000 AND 9999 AND v.year <= t.year
     """
-    return f"(SELECT arg_max(obs_value, v.year) {earlier}) AS {name}_{role}, (SELECT max(v.year) {earlier}) AS {name}_{role}_year"
+    return f"""
+        (SELECT arg_max(obs_value, v.year) {earlier}) AS {name}_{role},
+        (SELECT max(v.year) {earlier}) AS {name}_{role}_year
+    """
 
 
 LAST_KNOWN_INDICATORS = statement(f"""

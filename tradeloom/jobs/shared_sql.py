@@ -50,7 +50,9 @@ def collapsed_pairs(variables: Iterable[str], key: str) -> str:
 def enriched(trade: str, indicators: str = "default_indicators", leading: str = "") -> str:
     """The panel of a view that has the trade columns and ``year``."""
     by_role = ", ".join(
-        f"{role}.{plain(series)} AS {plain(series)}_{role}" for role in ("reporter", "partner") for series in DEFAULT_SERIES
+        f"{role}.{plain(series)} AS {plain(series)}_{role}"
+        for role in ("reporter", "partner")
+        for series in DEFAULT_SERIES
     )
     return f"""
         SELECT {leading} row_id, type_code, freq_code, cl_code, t.year, reporter_code, reporter_iso, flow_code,

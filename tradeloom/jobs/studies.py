@@ -7,7 +7,8 @@ from tradeloom.operators import studies
 from tradeloom.operators.indicators import INDICATOR_KEY, plain_names
 from tradeloom.operators.panel import rename_indicators
 from tradeloom.pipelines.inputs import DataFolder
-from tradeloom.pipelines.study import run_stored_studies, run_study
+from tradeloom.pipelines.stored_studies import run_stored_studies
+from tradeloom.pipelines.study import run_study
 from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.sizing import spread
 from tradeloom.plans.workspace import output_folder

@@ -141,5 +141,6 @@ def _conjugate_gradients(multiply: Multiply, diagonal: np.ndarray, targets: np.n
         step = np.divide(error, (direction * image).sum(axis=0), out=np.zeros(len(error)), where=is_open)
         solution, residual = solution + step * direction, residual - step * image
         previous, error = error, (residual * residual / diagonal).sum(axis=0)
-        direction = residual / diagonal + np.divide(error, previous, out=np.zeros(len(error)), where=is_open) * direction
+        momentum = np.divide(error, previous, out=np.zeros(len(error)), where=is_open)
+        direction = residual / diagonal + momentum * direction
     raise ArithmeticError(f"The fixed effects did not converge in {_MAX_ITERATIONS} iterations")

@@ -43,7 +43,8 @@ def link_probabilities(pairs: DataFrame, year: int) -> DataFrame:
     coefficients = maximise(partial(_evaluate, history, LOGIT, CLASSIC_TERMS), np.zeros(len(CLASSIC_TERMS)))
     if coefficients is None:
         return observations.limit(0).selectExpr(*ORDERED_PAIR, "trades", "double(NULL) AS probability")
-    scored = observations.where(F.col("year") == year).withColumn("index", F.expr(linear_index(CLASSIC_TERMS, coefficients)))
+    index = F.expr(linear_index(CLASSIC_TERMS, coefficients))
+    scored = observations.where(F.col("year") == year).withColumn("index", index)
     return scored.selectExpr(*ORDERED_PAIR, "trades", f"{LOGIT.mean} AS probability")
 
 

@@ -67,7 +67,8 @@ def bootstrap_term(pairs: DataFrame, term: str = "ln_distance", replicates: int
 
     numbered = number_rows(clusters.withColumn("sample", F.lit(0)), ["sample"], "code").select("position", "sums")
     draws = spark.range(replicates * count).select(
-        (F.col("id") % replicates).alias("replicate"), (F.pmod(F.xxhash64("id", F.lit(seed)), count) + 1).alias("position")
+        (F.col("id") % replicates).alias("replicate"),
+        (F.pmod(F.xxhash64("id", F.lit(seed)), count) + 1).alias("position"),
     )
     samples = draws.join(measured_lookup(numbered), "position").groupBy("replicate").agg(added).collect()
     estimates = np.array([least_squares(symmetric(sums))[place] for _, sums in sorted(samples)])

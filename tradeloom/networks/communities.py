@@ -134,7 +134,8 @@ def _merge_best_matches(links: DataFrame) -> DataFrame:
     best = gains.groupBy("year", "country").agg(F.expr("min_by(other, struct(-gain, other)) AS other"))
     mutual = best.intersect(best.select("year", "other", "country"))
     nodes = links.select("year", F.explode(F.array("exporter", "importer")).alias("country")).distinct()
-    return nodes.join(mutual, ["year", "country"], "left").selectExpr("year", "country", "least(country, other) AS label")
+    matched = nodes.join(mutual, ["year", "country"], "left")
+    return matched.selectExpr("year", "country", "least(country, other) AS label")
 
 
 def _divide_year(links: pa.Table) -> dict[str, np.ndarray]:

@@ -37,7 +37,9 @@ def scale_to_totals(weights: np.ndarray, observed: np.ndarray) -> Scaling:
     return Scaling(row_factors, column_factors, fitted)
 
 
-def two_way_effects(weights: np.ndarray, row_sums: np.ndarray, column_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def two_way_effects(
+    weights: np.ndarray, row_sums: np.ndarray, column_sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Row and column effects whose sum, weighted by ``weights``, adds up to the given sums.
 
     The sums have a column for each variable. Rows and columns without weight get the effect 0.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.config import DEFAULT_GRAVITY, DEFAULT_YEARS
 from tradeloom.functions.names import quoted
+from tradeloom.plans.workspace import materialize
 
 COMBINATION = ("reporter_iso", "partner_iso", "cmd_code")
 
@@ -18,7 +19,8 @@ def reporters_per_year(panel: DataFrame) -> DataFrame:
 
 def reporter_year_matrix(panel: DataFrame) -> DataFrame:
     """Row counts with a row per reporter and a column per observed year, 0 where there is none."""
-    counts = _dated(panel).where("reporter_iso IS NOT NULL").groupBy("reporter_iso").pivot("year").count()
+    cells = materialize(_dated(panel).where("reporter_iso IS NOT NULL").groupBy("reporter_iso", "year").count())
+    counts = cells.groupBy("reporter_iso").pivot("year").sum("count")
     years = map(quoted, counts.columns[1:])
     return counts.selectExpr("reporter_iso", *(f"coalesce({year}, 0) AS {year}" for year in years))
 

@@ -43,7 +43,7 @@ def trade_panel(trade: DataFrame, indicators: DataFrame, gravity: DataFrame | No
 def add_indicators(rows: DataFrame, indicators: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Add each role's indicators for the row's year, as ``<indicator>_<role>``."""
     names = [name for name in indicators.columns if name not in INDICATOR_KEY]
-    table = lookup(indicators.selectExpr(*INDICATOR_KEY, *map(quoted, names)))
+    table = lookup(indicators.selectExpr(*INDICATOR_KEY, *map(quoted, names)), INDICATOR_KEY)
     for role, country in roles.items():
         rows = _attach(rows, table.toDF(country, "year", *(f"{name}_{role}" for name in names)), [country, "year"])
     return rows
@@ -66,7 +66,7 @@ def add_gravity(
     rows: DataFrame, gravity: DataFrame, first: str = "exporter", second: str = "importer"
 ) -> DataFrame:
     """Add the variables of the pair that two columns name, in either order."""
-    return _attach(rows.withColumns(unordered_pair(first, second)), lookup(gravity), PAIR).drop(*PAIR)
+    return _attach(rows.withColumns(unordered_pair(first, second)), lookup(gravity, PAIR), PAIR).drop(*PAIR)
 
 
 def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -76,5 +76,6 @@ def _split(values: DataFrame, parents: DataFrame, sort_limit: int) -> DataFrame:
     equal_width = F.floor((value - low) / (high - low) * BINS_PER_SPLIT)
     child = F.when(F.col("rows") <= sort_limit, value).otherwise(equal_width)
     inside = values.join(parents.drop("ranks"), "series").where(value.between(low, high))
-    children = inside.groupBy("series", "before", child.alias("bin")).agg(*_bin_summary("1", "weight", "value", "value"))
+    summary = _bin_summary(rows="1", count="weight", low="value", high="value")
+    children = inside.groupBy("series", "before", child.alias("bin")).agg(*summary)
     return children.join(parents.select("series", "before", "ranks"), ["series", "before"])

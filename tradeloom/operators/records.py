@@ -72,5 +72,5 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _by_record(rows: DataFrame, *more_keys: str) -> GroupedData:
-    """Spark aggregates structs by sorting, and a leading hash settles most comparisons in one step instead of eleven."""
+    """Spark aggregates structs by sorting, and a leading hash settles most comparisons without the eleven keys."""
     return rows.withColumn("_hash", F.xxhash64(*RECORD_KEY)).groupBy("_hash", *RECORD_KEY, *more_keys)

@@ -21,7 +21,8 @@ def approximate_quartiles(frame: DataFrame, key: str, variables: Sequence[str],
         f"percentile_approx(v{n}, array({shares}), {accuracy}) AS quartiles)"
         for n in places
     )
-    summaries = values.toDF(key, *(f"v{n}" for n in places)).groupBy(quoted(key)).agg(F.expr(f"array({figures}) AS all"))
+    groups = values.toDF(key, *(f"v{n}" for n in places)).groupBy(quoted(key))
+    summaries = groups.agg(F.expr(f"array({figures}) AS all"))
     return summaries.select("*", F.posexplode("all").alias("place", "one")).select(
         quoted(key),
         F.get(F.lit(list(variables)), "place").alias("variable"),

@@ -15,7 +15,7 @@ from tradeloom.operators.quantiles import describe_series
 from tradeloom.plans.frames import literal_array, union_by_name
 from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.parallel import concurrently
-from tradeloom.plans.sizing import measured_lookup
+from tradeloom.plans.sizing import has_more_rows, measured_lookup
 from tradeloom.plans.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -50,7 +50,7 @@ def describe(
     ``repetitive`` names families of the variables whose values repeat together, as one country's indicators do.
     They are reduced to counted combinations in one scan, which saves most of the work and changes no result.
     """
-    if frame.count() <= sort_limit:
+    if not has_more_rows(frame, sort_limit):
         return _labelled(_describe_by_sorting(_stacked(frame, keys, [variables])), keys, [variables])
 
     def describe_rows(families: Sequence[Sequence[str]], tally: bool) -> DataFrame:

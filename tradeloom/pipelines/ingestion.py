@@ -1,5 +1,6 @@
 """Saving the trade service's answers as flat rows, in one go or in sittings that can stop and resume."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,26 @@ from tradeloom.plans.workspace import cached
 from tradeloom.sinks.datasets import Saved, read_dataset, save, save_by_year
 from tradeloom.sources.chunks import chunk_lines, chunk_records, ragged_lines
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.responses import distinct_responses, flat_records, flat_schema, parse_responses, rejects
+from tradeloom.sources.responses import (
+    RECORD_FIELDS,
+    Field,
+    distinct_responses,
+    flat_records,
+    flat_schema,
+    parse_responses,
+    rejects,
+)
 
 
-def save_responses(responses: DataFrame, records_path: str, rejects_path: str) -> list[Saved]:
+def save_responses(
+    responses: DataFrame, records_path: str, rejects_path: str, fields: Sequence[Field] = RECORD_FIELDS
+) -> list[Saved]:
     """Parse distinct answers once; save their records by request year, and the answers without any apart."""
-    parsed = parse_responses(responses).withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
+    parsed = parse_responses(responses, fields).withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
     with cached(parsed):
         return concurrently(
             responses.sparkSession,
-            partial(save_by_year, flat_records(parsed), records_path, year="request_year"),
+            partial(save_by_year, flat_records(parsed, fields), records_path, year="request_year"),
             partial(save, rejects(parsed), rejects_path),
         )
 

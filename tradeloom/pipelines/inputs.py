@@ -14,7 +14,7 @@ from tradeloom.operators.indicators import plain_names, wide_indicators
 from tradeloom.operators.panel import pair_panel, square_pairs, trade_panel
 from tradeloom.plans.sizing import spread
 from tradeloom.sources.standard_codes import standard_codes
-from tradeloom.sources.tables import OptionalTable, available, read_optional, read_table
+from tradeloom.sources.tables import OptionalTable, available, read_as_stored, read_optional, read_table
 
 
 class DataFolder:
@@ -29,10 +29,10 @@ class DataFolder:
         self._tables: dict[str, OptionalTable] = dict(tables)
 
     def table(self, name: str, *, as_stored: bool = False) -> DataFrame:
-        """A table that must be there."""
+        """A table that must be there, in its declared layout or with the columns that its files have."""
         if name in self._tables:
             return self._tables[name]
-        return read_table(self.spark, self.path, name, as_stored=as_stored)
+        return (read_as_stored if as_stored else read_table)(self.spark, self.path, name)
 
     def optional(self, name: str) -> OptionalTable:
         """A table that may be absent or unreadable."""

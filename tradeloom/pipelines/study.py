@@ -2,29 +2,24 @@
 
 import logging
 import re
-from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tradeloom.config import Study, distinct_entries, is_all
+from tradeloom.config import Study, is_all
 from tradeloom.functions.names import quoted
 from tradeloom.functions.pairs import PAIR
 from tradeloom.operators import studies
 from tradeloom.operators.countries import select_economies, select_reporters
-from tradeloom.operators.gravity import choose_variables
 from tradeloom.operators.indicators import labelled_names, select_values, wide_indicators
 from tradeloom.operators.panel import trade_panel
 from tradeloom.operators.trade import cap_slices, keep_partners, load_trade
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.report import write_report
 from tradeloom.plans.parallel import concurrently
-from tradeloom.plans.workspace import materialize
-from tradeloom.sinks.datasets import Saved, replace_partitions, save, save_by_year
-from tradeloom.sources.configs import study_from_row, study_lists
-from tradeloom.sources.tables import available
+from tradeloom.sinks.datasets import Saved, save, save_by_year
+from tradeloom.sources.configs import study_lists
 
 log = logging.getLogger(__name__)
 
@@ -52,43 +47,7 @@ def run_study(data: DataFolder, study: Study, output_dir: str) -> StudyOutputs:
         partial(save_yearly_trade, data, study, output_dir),
     )
     gravity = data.gravity_if_available(study.gravity_variables) if study.merge_data else None
-    return _merge_and_report(data, study, output_dir, indicators, yearly, gravity)
-
-
-def run_stored_studies(data: DataFolder, output_dir: str) -> dict[int, StudyOutputs]:
-    """Run every row of ``study_configs``, sharing one scan of the trade table and one of the pair data.
-
-    Yearly trade goes to ``trade_by_year/study_id=<id>``, and a study's other outputs to ``study_<id>``.
-    """
-    configs = data.table("study_configs")
-    stored = {row.study_id: study_from_row(row) for row in configs.collect()}
-    raw_gravity = available(data.optional("gravity_raw"))
-    variables = {
-        study_id: choose_variables(raw_gravity, study.gravity_variables) if raw_gravity and study.merge_data else []
-        for study_id, study in stored.items()
-    }
-    # Each variable is collapsed on its own, so one table with all of them serves every study.
-    all_variables = distinct_entries(name for names in variables.values() for name in names)
-    folders = {study_id: f"{output_dir}/study_{study_id}" for study_id in stored}
-    economies = materialize(studies.economies(configs, data.codes))
-
-    def start(study_id: int) -> Saved:
-        countries = economies.where(F.col("study_id") == study_id)
-        return save_indicators(data, stored[study_id], folders[study_id], countries)
-
-    yearly, all_gravity, *indicators = concurrently(
-        data.spark,
-        partial(_save_yearly_trade_of_all, data, configs, list(stored), f"{output_dir}/trade_by_year"),
-        lambda: materialize(data.gravity(all_variables)) if all_variables else None,
-        *(partial(start, study_id) for study_id in stored),
-    )
-
-    def finish(study_id: int, saved_indicators: Saved) -> StudyOutputs:
-        gravity = all_gravity.select(*PAIR, *map(quoted, variables[study_id])) if variables[study_id] else None
-        return _merge_and_report(data, stored[study_id], folders[study_id], saved_indicators, yearly[study_id], gravity)
-
-    finished = concurrently(data.spark, *(partial(finish, *step) for step in zip(stored, indicators)))
-    return dict(zip(stored, finished))
+    return merge_and_report(data, study, output_dir, indicators, yearly, gravity)
 
 
 def save_indicators(data: DataFolder, study: Study, output_dir: str, countries: DataFrame | None = None) -> Saved:
@@ -120,47 +79,23 @@ def save_merged_trade(yearly: Saved, study: Study, output_dir: str) -> Saved | N
     return save(merged, f"{output_dir}/trade_{_level_name(study)}_merged", study.file_format)
 
 
-def legend(data: DataFolder, study: Study) -> DataFrame:
-    """The ``series`` and ``description`` rows of the study's report."""
-    lines = studies.legends(study_lists(data.spark, study), data.optional("indicator_catalog"))
-    return lines.orderBy("position").select("series", "description")
-
-
-def _merge_and_report(
+def merge_and_report(
     data: DataFolder, study: Study, output_dir: str, indicators: Saved, yearly: Saved, gravity: DataFrame | None
 ) -> StudyOutputs:
+    """From saved indicators and yearly trade, save the merged trade and, if any is left, the panel and report."""
     merged = save_merged_trade(yearly, study, output_dir)
-    if not (study.merge_data and merged and merged.rows):
+    if not study.merge_data or merged is None or not merged.rows:
         return StudyOutputs(indicators, yearly, merged)
     panel = save(trade_panel(merged.read(), indicators.read(), gravity), f"{output_dir}/panel", study.file_format)
     report = write_report(panel.read(), legend(data, study), f"{output_dir}/report", study.file_format)
-    variables = tuple(gravity.columns[len(PAIR) :]) if gravity else ()
+    variables = () if gravity is None else tuple(gravity.drop(*PAIR).columns)
     return StudyOutputs(indicators, yearly, merged, panel, variables, report)
 
 
-def _save_yearly_trade_of_all(data: DataFolder, configs: DataFrame, ids: list[int], path: str) -> dict[int, Saved]:
-    loaded, written = studies.loaded_trade(configs, data.table("trade_flows", as_stored=True), data.codes), Observation()
-    partitions = ["study_id", "year"]
-    # Rebalancing gives each dataset few files, and lets adaptive execution split those that are large.
-    balanced = loaded.hint("rebalance", *partitions)
-    replace_partitions(balanced.observe(written, F.collect_set(F.concat_ws("/", *partitions)).alias("all")), path, partitions)
-
-    rows_by_year = defaultdict(dict)
-    for study_id, year, rows in data.spark.read.schema(loaded.schema).parquet(path).groupBy(*partitions).count().collect():
-        if f"{study_id}/{year}" in written.get["all"]:
-            rows_by_year[study_id][year] = rows
-    schema = loaded.drop("study_id").schema
-    return {
-        study_id: Saved(
-            data.spark,
-            f"{path}/study_id={study_id}",
-            schema,
-            "parquet",
-            rows=sum(rows_by_year[study_id].values()),
-            years=tuple(sorted(rows_by_year[study_id])),
-        )
-        for study_id in ids
-    }
+def legend(data: DataFolder, study: Study) -> DataFrame:
+    """The ``series`` and ``description`` rows of the study's report."""
+    lines = studies.legends(study_lists(data.spark, study), data.optional("indicator_catalog"))
+    return lines.orderBy("position").select("series", "description")
 
 
 def _level_name(study: Study) -> str:

@@ -1,5 +1,7 @@
 """Size checks that decide between a cheap plan for small data and a general one for the rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
@@ -23,24 +25,32 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def lookup(table: DataFrame) -> DataFrame:
+def has_more_rows(frame: DataFrame, count: int) -> bool:
+    """Whether a frame has more than ``count`` rows. Unlike ``isEmpty``, it reads only as many splits as that takes."""
+    return bool(frame.select().offset(count).take(1))
+
+
+def lookup(table: DataFrame, unique_by: Sequence[str] = ()) -> DataFrame:
     """Prepare the small side of a join so that the large side need not be shuffled.
 
     Spark estimates an aggregate by the size of its input, so it would plan a shuffle of the whole trade table
     to meet a few thousand country pairs. A table that does not already look small is therefore measured.
     """
-    return table if estimated_bytes(table) <= AUTO_BROADCAST_BYTES else measured_lookup(table)
+    return table if estimated_bytes(table) <= AUTO_BROADCAST_BYTES else measured_lookup(table, unique_by=unique_by)
 
 
-def measured_lookup(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def measured_lookup(table: DataFrame, limit: int = BROADCAST_BYTES, *, unique_by: Sequence[str] = ()) -> DataFrame:
     """Compute a join side once, and mark it for broadcast if its rows take at most ``limit`` bytes.
 
-    A larger one is joined by shuffle, in which adaptive execution splits the partitions of hot keys.
+    A larger one is joined by shuffle, in which adaptive execution splits the partitions of hot keys. Knowing the
+    key that it is ``unique_by`` lets Spark skip a left join to it in queries that use none of its columns.
     """
     table = materialize(table)
     row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema)])
     size = table.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    if size > limit:
+        return table.hint("merge")
+    return F.broadcast(table.dropDuplicates(list(unique_by)) if unique_by else table)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -35,6 +35,7 @@ class Saved:
     file_format: str
     rows: int
     years: tuple[int, ...] = ()
+    year_column: str = "year"
 
     def read(self) -> DataFrame:
         """Everything now stored at ``path``, including years that earlier runs saved."""
@@ -42,7 +43,7 @@ class Saved:
 
     def read_written(self) -> DataFrame:
         """Of a dataset saved by year, only the years that this write saved."""
-        return self.read().where(F.col("year").isin(*self.years))
+        return self.read().where(F.col(self.year_column).isin(*self.years))
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -64,12 +65,31 @@ def save_by_year(frame: DataFrame, path: str, file_format: str = "parquet", *, y
     """Save one dataset per year. A year with rows replaces its dataset, and all other years stay as they are."""
     written = Observation()
     observed = frame.observe(written, F.count("*").alias("rows"), F.collect_set(year).alias("years"))
-    replace_partitions(observed, path, [year], file_format)
+    _replace_partitions(observed, path, [year], file_format)
     years = tuple(sorted(written.get["years"]))
-    return Saved(frame.sparkSession, path, frame.schema, file_format, written.get["rows"], years)
+    return Saved(frame.sparkSession, path, frame.schema, file_format, written.get["rows"], years, year)
 
 
-def replace_partitions(frame: DataFrame, path: str, by: Iterable[str], file_format: str = "parquet") -> None:
+def save_many_by_year(frame: DataFrame, path: str, owner: str, owners: Iterable[int]) -> dict[int, Saved]:
+    """``save_by_year`` into ``<path>/<owner>=<value>`` for each value of the ``owner`` column, in one write."""
+    spark, partitions, observation = frame.sparkSession, [owner, "year"], Observation()
+    label = F.concat_ws("/", *partitions)
+    # Rebalancing gives each dataset few files, and lets adaptive execution split those that are large.
+    observed = frame.hint("rebalance", *partitions).observe(observation, F.collect_set(label).alias("written"))
+    _replace_partitions(observed, path, partitions, "parquet")
+
+    written = read_dataset(spark, path, frame.schema).where(label.isin(list(observation.get["written"])))
+    rows: dict[int, dict[int, int]] = {value: {} for value in owners}
+    for value, year, count in sorted(written.groupBy(*partitions).count().collect()):
+        rows[value][year] = count
+    schema = frame.drop(owner).schema
+    return {
+        value: Saved(spark, f"{path}/{owner}={value}", schema, "parquet", sum(by_year.values()), tuple(by_year))
+        for value, by_year in rows.items()
+    }
+
+
+def _replace_partitions(frame: DataFrame, path: str, by: Iterable[str], file_format: str) -> None:
     """Replace the partitions that ``frame`` has rows for, once all of its tasks have succeeded."""
     _writer(frame, file_format).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
 

@@ -35,6 +35,8 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._root = Location(spark, path)
+        self._log = self._root / "snapshots"
+        self._seen: _Snapshot | None = None
 
     def create(self, schema: StructType, partition_by: str = "0") -> None:
         """Start an empty table, unless there is one. ``partition_by`` is SQL for a non-null integer with few values."""
@@ -71,9 +73,11 @@ class SnapshotTable:
         ]
 
     def _current(self) -> _Snapshot | None:
-        log = self._root / "snapshots"
-        names = [name for name in log.names() if name.endswith(".json")]
-        return _Snapshot(**json.loads((log / names[-1]).read_text())) if names else None
+        """The newest snapshot. The folder is listed only if there is one that this object has not seen."""
+        if self._seen is None or (self._log / _file_name(self._seen.version + 1)).exists():
+            names = [name for name in self._log.names() if name.endswith(".json")]
+            self._seen = _Snapshot(**json.loads((self._log / names[-1]).read_text())) if names else None
+        return self._seen
 
     def _required(self) -> _Snapshot:
         snapshot = self._current()
@@ -100,4 +104,9 @@ class SnapshotTable:
         self._publish(_Snapshot(version, batch_id, last.partition_by, last.schema, folders))
 
     def _publish(self, snapshot: _Snapshot) -> None:
-        (self._root / "snapshots").publish(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
+        self._log.publish(_file_name(snapshot.version), json.dumps(asdict(snapshot)))
+        self._seen = snapshot
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"

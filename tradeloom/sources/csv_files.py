@@ -16,6 +16,11 @@ _LINES_PER_TASK = 1 << 33
 _SPLIT_PLACES = 1 << 30
 
 
+def read_text_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+    """Read CSV with every column as text. Files whose headers differ are an error, and not matched by position."""
+    return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+
+
 def read_ordered_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """Read CSV with every column as text, behind a ``line_no`` that rises in file order but has gaps.
 
@@ -23,7 +28,7 @@ def read_ordered_csv(spark: SparkSession, path: str, *, multiline: bool = False)
     splits in an order of its own, so the number comes from each split's file and offset; this needs neither a
     shuffle nor a second pass. Set ``multiline`` if cells hold line breaks; single files are then not split.
     """
-    lines = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    lines = read_text_csv(spark, path, multiline=multiline)
     files = sorted(re.sub(_URI_SCHEME, "", uri) for uri in lines.inputFiles())
     places_per_file = _SPLIT_PLACES // max(len(files), 1)
     first_places = literal_frame(

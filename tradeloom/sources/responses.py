@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 from tradeloom.functions.json_text import is_json, parse_json, string_field
 from tradeloom.functions.names import quoted
@@ -53,6 +53,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
+    """``parse_bodies`` with records that have the declared fields. All other fields are skipped unread."""
+    return parse_bodies(responses, _record_schema(fields))
+
+
+def parse_bodies(responses: DataFrame, record_type: DataType) -> DataFrame:
     """Add each body's ``records`` and its ``outcome``.
 
     The outcome is ``ok`` for a good body with records and ``empty`` for one without. Other bodies have null
@@ -60,7 +65,7 @@ def parse_responses(responses: DataFrame, fields: Sequence[Field] = RECORD_FIELD
     """
     body, records = F.col("body"), F.col("records")
     enveloped = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"dataset":'), body, F.lit("}"))).otherwise(body)
-    envelope = StructType().add("dataset", ArrayType(_record_schema(fields)))
+    envelope = StructType().add("dataset", ArrayType(record_type))
     parsed = with_costly_columns(
         responses, is_json=is_json(body), records=parse_json(enveloped, envelope)["dataset"]
     )
@@ -131,5 +136,5 @@ def _record_schema(fields: Sequence[Field]) -> StructType:
 
 
 def _field_value(field: Field) -> Column:
-    value = F.col(f"record.{field.path}")
+    value = F.col(".".join(map(quoted, ["record", *field.path.split(".")])))
     return decimal_number(value) if field.kind == "number" else value

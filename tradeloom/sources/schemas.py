@@ -7,6 +7,27 @@ TRADE = """
     net_wgt double, primary_value double, is_reported boolean, fetched_at timestamp
 """
 
+# The trade service's own column names, which are accepted in place of those above.
+SERVICE_NAMES = {
+    "typeCode": "type_code",
+    "freqCode": "freq_code",
+    "clCode": "cl_code",
+    "period": "ref_period",
+    "reporterCode": "reporter_code",
+    "reporterISO": "reporter_iso",
+    "flowCode": "flow_code",
+    "partnerISO": "partner_iso",
+    "partner2Code": "partner2_code",
+    "cmdCode": "cmd_code",
+    "cmdDesc": "cmd_desc",
+    "customsCode": "customs_code",
+    "motCode": "mot_code",
+    "qtyUnitCode": "qty_unit_code",
+    "netWgt": "net_wgt",
+    "primaryValue": "primary_value",
+    "isReported": "is_reported",
+}
+
 TABLES = {
     "trade_flows": TRADE,
     "trade_refetches": TRADE,

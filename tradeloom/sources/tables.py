@@ -11,9 +11,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tradeloom.functions.names import require_columns
 from tradeloom.functions.numbers import decimal_number
-from tradeloom.sources.csv_files import read_ordered_csv
+from tradeloom.sources.csv_files import read_ordered_csv, read_text_csv
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.schemas import OPTIONAL_TABLES, TABLES
+from tradeloom.sources.schemas import OPTIONAL_TABLES, SERVICE_NAMES, TABLES
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +39,24 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not Location(spark, parquet).exists() and Location(spark, csv).exists() else parquet
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False) -> DataFrame:
-    """A required table in its declared layout.
-
-    With ``as_stored`` it has the columns that its files have, more or fewer, and only their types are declared.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A required table in its declared layout."""
     path, declared = table_path(spark, data_dir, name), StructType.fromDDL(TABLES[name])
-    if path.endswith(".csv"):
-        stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    elif as_stored:
-        stored = spark.read.parquet(path)
-    else:
+    if path.endswith(".parquet"):
         return spark.read.schema(declared).parquet(path)
-    found = {field.name: field.dataType for field in stored.schema}
-    typed = stored.withColumns(
-        {field.name: _convert(field) for field in declared if found.get(field.name, field.dataType) != field.dataType}
-    )
-    return typed if as_stored else typed.select(*declared.names)
+    stored = read_as_stored(spark, data_dir, name)
+    require_columns(stored, declared.names, path)
+    return stored.select(*declared.names)
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A required table with the columns that its files have. Known ones get their declared names and types."""
+    path = table_path(spark, data_dir, name)
+    stored = spark.read.parquet(path) if path.endswith(".parquet") else read_text_csv(spark, path)
+    stored = stored.toDF(*(SERVICE_NAMES.get(column, column) for column in stored.columns))
+    types = {field.name: field.dataType for field in stored.schema}
+    known = [field for field in StructType.fromDDL(TABLES[name]) if field.name in types]
+    return stored.withColumns({field.name: _convert(field) for field in known if field.dataType != types[field.name]})
 
 
 def _convert(field: StructField) -> Column:

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tradeloom.operators.panel import trade_panel
-from tradeloom.plans.parallel import concurrently
 from tradeloom.plans.workspace import materialize
 from tradeloom.sinks.datasets import read_dataset
 from tradeloom.streaming.queries import RunningStream, stream_writer
@@ -19,7 +18,6 @@ def start_panel(
     The lookups are computed once, at the start, and not for every batch.
     """
     spark, path = trade.sparkSession, f"{folder}/panel"
-    lookups = concurrently(spark, partial(materialize, indicators), lambda: None if gravity is None else materialize(gravity))
-    panel = trade_panel(trade, *lookups)
+    panel = trade_panel(trade, materialize(indicators), None if gravity is None else materialize(gravity))
     query = stream_writer(panel, folder, every).start(path, "parquet")
     return RunningStream(query, partial(read_dataset, spark, path, panel.schema))
