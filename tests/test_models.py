@@ -135,6 +135,14 @@ def test_poisson_coefficients(spark, data_dir):
     assert set(found.n_obs) == {len(rows)}
 
 
+def test_an_outlier_among_the_zeros_does_not_hide_the_maximum(pairs):
+    mistyped = pairs.withColumn("contig", F.expr("if(trade_value = 0 AND exporter = 'AAA', 5000, contig)"))
+    mistyped = mistyped.withColumn("trade_value", F.expr("trade_value * (1 + contig)"))
+    rows = with_terms(mistyped.toPandas(), gdp=True)
+    expected = poisson_fit(rows[list(CLASSIC_TERMS)].to_numpy(), rows.trade_value.to_numpy())
+    np.testing.assert_allclose(by_term(fit_poisson(mistyped), CLASSIC_TERMS).coefficient, expected, rtol=1e-6)
+
+
 def test_structural_coefficients_match_dummy_variables(spark, odd_dir):
     rows = with_terms(sql_frame(SQUARE_PANEL, odd_dir), gdp=False)
     sells, buys = (rows.groupby(list(keys)).trade_value.transform("sum") > 0 for keys in COUNTRY_YEAR_EFFECTS)

@@ -50,25 +50,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="the folder that holds the input tables")
-    folders.add_argument("--output", required=True, help="the folder to save datasets in")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", required=True, help="the folder that holds the input tables")
+    common.add_argument("--output", required=True, help="the folder to save datasets in")
+    common.add_argument("--conf", action="append", default=[], type=_read_setting, help="a Spark setting as key=value")
 
     parser = argparse.ArgumentParser(prog="tradeloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="show what each job does").set_defaults(run=_list_jobs)
 
-    job = commands.add_parser("job", parents=[folders], help="run one job and save its result")
+    job = commands.add_parser("job", parents=[common], help="run one job and save its result")
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="the format of the result")
     job.set_defaults(run=_run_job)
 
-    study = commands.add_parser("study", parents=[folders], help="run a whole study")
+    study = commands.add_parser("study", parents=[common], help="run a whole study")
     study.add_argument("config", type=_read_study, help="a JSON file with the fields of tradeloom.Study")
     study.set_defaults(run=_run_study)
     return parser
 
 
+def _read_setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form key=value")
+    return key, value
+
+
 def _read_study(path: str) -> Study:
     try:
         return Study.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -82,15 +90,16 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.name]
+    spark, job = build_session(settings=dict(options.conf)), all_jobs()[options.name]
     saves_datasets = "output_dir" in inspect.signature(job).parameters
-    result = job(build_session(), options.data, **({"output_dir": options.output} if saves_datasets else {}))
+    result = job(spark, options.data, **({"output_dir": options.output} if saves_datasets else {}))
     saved = save(result, f"{options.output}/results/{options.name}", options.format)
     print(f"{saved.rows:>15,} rows in {saved.path}")
 
 
 def _run_study(options: argparse.Namespace) -> None:
-    outputs = run_study(DataFolder(build_session(), options.data), options.config, options.output)
+    data = DataFolder(build_session(settings=dict(options.conf)), options.data)
+    outputs = run_study(data, options.config, options.output)
     datasets = [outputs.indicators, outputs.yearly_trade, outputs.merged_trade, outputs.panel]
     for saved in (*datasets, *outputs.report.values()):
         if saved:

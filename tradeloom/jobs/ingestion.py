@@ -70,10 +70,11 @@ def retry_plan(spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAUL
 
 def union_trade_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append downloaded CSV files whose columns differ into one table, and set ill-fitting lines aside."""
-    folder, chunks = output_folder(spark, output_dir), spread(read_table(spark, data_dir, "trade_chunks"), "chunk_id")
+    folder = output_folder(spark, output_dir)
+    chunks = spread(read_table(spark, data_dir, "trade_chunks"), "chunk_id", run_length=1)
     records, _ = save_chunks(chunks, f"{folder}/chunk_records", f"{folder}/ragged_lines")
     return records.read()
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "trade_responses"), "response_id")
+    return spread(read_table(spark, data_dir, "trade_responses"), "response_id", run_length=1)

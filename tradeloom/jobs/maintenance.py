@@ -43,4 +43,4 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _annual_download(data: DataFolder, name: str) -> DataFrame:
-    return spread(annual_rows(with_source(data.table(name), name)), "year")
+    return annual_rows(with_source(spread(data.table(name), "row_id"), name))

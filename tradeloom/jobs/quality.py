@@ -44,7 +44,7 @@ def country_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gravity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where collapsing the pair data to one value hides differences between years or directions."""
-    return conflicting_values(spread(DataFolder(spark, data_dir).raw_gravity, "iso3_o", "iso3_d"))
+    return conflicting_values(spread(DataFolder(spark, data_dir).raw_gravity, "line_no"))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

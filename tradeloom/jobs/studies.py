@@ -89,7 +89,7 @@ def study_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_gravity_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each study's pair variables, with the number of country pairs for which each has a value."""
     data = DataFolder(spark, data_dir)
-    return studies.selected_variables(data.table("study_configs"), spread(data.raw_gravity, "iso3_o", "iso3_d"))
+    return studies.selected_variables(data.table("study_configs"), spread(data.raw_gravity, "line_no"))
 
 
 def indicator_legend(spark: SparkSession, data_dir: str) -> DataFrame:

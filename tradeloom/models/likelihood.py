@@ -29,10 +29,14 @@ LOGIT = Family("1 / (1 + exp(-index))", "mean * (1 - mean)", "y * index - greate
 def fit_poisson(pairs: DataFrame) -> DataFrame:
     """Trade in levels on log GDPs and trade costs, after Santos Silva and Tenreyro. Empty without a maximum."""
     observations = materialize(with_classic_terms(pairs).selectExpr(*CLASSIC_TERMS, "trade_value AS y"))
-    # Least squares in logarithms, weighted by trade, is the Newton step from a perfect fit and lands nearby.
     n_obs, products = observations.agg(F.count("*"), cross_products([*CLASSIC_TERMS, "ln(y)"], "y")).first()
-    start = np.nan_to_num(least_squares(symmetric(products)))
-    coefficients = maximise(partial(_evaluate, observations, POISSON, CLASSIC_TERMS), start) if n_obs else None
+    gram, evaluate, coefficients = symmetric(products), partial(_evaluate, observations, POISSON, CLASSIC_TERMS), None
+    if total := gram[0, 0]:
+        # Least squares in logarithms, weighted by trade, is the Newton step from a perfect fit and lands nearby.
+        coefficients = maximise(evaluate, np.nan_to_num(least_squares(gram)))
+        if coefficients is None:
+            # That start ignores the zeros, and an outlier among them can swamp all other observations.
+            coefficients = maximise(evaluate, np.r_[np.log(total / n_obs), np.zeros(len(CLASSIC_TERMS) - 1)])
     return coefficient_table(pairs.sparkSession, CLASSIC_TERMS, coefficients, n_obs)
 
 

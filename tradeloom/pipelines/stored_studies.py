@@ -6,14 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.config import Study, distinct_entries
+from tradeloom.config import Study
 from tradeloom.functions.names import quoted
 from tradeloom.functions.pairs import PAIR
-from tradeloom.operators.gravity import choose_variables
+from tradeloom.operators.gravity import choose_variables, collapse_gravity
 from tradeloom.operators.studies import economies, loaded_trade
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.study import StudyOutputs, merge_and_report, save_indicators
 from tradeloom.plans.parallel import concurrently
+from tradeloom.plans.sizing import spread
 from tradeloom.plans.workspace import materialize
 from tradeloom.sinks.datasets import Saved, save_many_by_year
 from tradeloom.sources.configs import study_from_row
@@ -54,5 +55,6 @@ def _gravity(data: DataFolder, studies: Mapping[int, Study]) -> dict[int, DataFr
     }
     if not chosen:
         return {}
-    collapsed = materialize(data.gravity(distinct_entries(name for names in chosen.values() for name in names)))
+    wanted = [name for names in chosen.values() for name in names]
+    collapsed = materialize(collapse_gravity(spread(raw, "line_no"), wanted))
     return {study_id: collapsed.select(*PAIR, *map(quoted, names)) for study_id, names in chosen.items()}

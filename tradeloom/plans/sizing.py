@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -62,11 +62,14 @@ def _field_bytes(field: StructField) -> str:
     return f"16 + 4 * coalesce(octet_length(CAST({name} AS STRING)), 0)"
 
 
-def spread(source: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(source: DataFrame, row_number: str, run_length: int = 512) -> DataFrame:
     """Share a small source among the cores ahead of costly per-row work, such as parsing or encoding.
 
+    Rows are dealt in runs of their unique ``row_number``, which keeps neighbours together and knows no hot key.
     A source of more than one row group is already read in parallel, and is returned without a shuffle.
     """
     size = estimated_bytes(source)
     tasks = min(source.sparkSession.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)
-    return source.repartition(tasks, *keys) if tasks > 1 and size <= ROW_GROUP_BYTES else source
+    if tasks <= 1 or size > ROW_GROUP_BYTES:
+        return source
+    return source.repartition(tasks, F.expr(f"{row_number} DIV {run_length}") if run_length > 1 else row_number)

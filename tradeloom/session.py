@@ -1,34 +1,40 @@
-"""A Spark session with the settings that suit the jobs. Any other session works too."""
+"""A Spark session with the settings that suit the jobs. Any other session works too, and is left as it is."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These take effect only if they are given before Spark starts.
+STARTUP_SETTINGS = {
     "spark.app.name": "tradeloom",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report compiles more than the default 100 classes, and the next study's report needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than planning a wide panel.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to any value that the cluster or the caller has set.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets longer methods, which makes scanning a 41-column panel five times as slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A lookup too large to broadcast is joined by shuffle, where one country can hold a third of the rows.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep state per response and per product flow, more than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A report compiles more than the default 100 classes, and the next study's report needs the same ones.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression takes longer than planning a wide panel.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` take precedence over ``DEFAULT_SETTINGS``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. ``settings`` take precedence over all of the above."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
