@@ -34,7 +34,7 @@ def ingest_trade_responses(spark: SparkSession, data_dir: str, output_dir: str |
 
 def rejected_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report why each answer without records gave none, and save those answers with their raw bodies."""
-    rejected = distinct_responses(rejects(parse_responses(_responses(spark, data_dir), fields=())))
+    rejected = distinct_responses(rejects(parse_responses(spread(_responses(spark, data_dir)), fields=())))
     return save(rejected, f"{output_folder(spark, output_dir)}/rejected").read().drop("fetched_at", "body")
 
 
@@ -51,7 +51,7 @@ def resume_collection(
     The first sitting stops after ``first_sitting`` years, so that a wrong setup fails early and cheaply. The
     second starts afresh from what it finds in the folder, exactly as a restart after a failure does.
     """
-    responses, path = read_table(spark, data_dir, "trade_responses"), f"{output_folder(spark, output_dir)}/records"
+    responses, path = _responses(spark, data_dir), f"{output_folder(spark, output_dir)}/records"
     YearlyCollection(responses, path).load(max_years=first_sitting)
     restarted = YearlyCollection(responses, path)
     restarted.load()
@@ -65,16 +65,16 @@ def resume_collection(
 def retry_plan(spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Find the years and reporters that still lack a usable answer, and batch them for the next download."""
     requested = requests(years, DataFolder(spark, data_dir).all_reporters)
-    return open_requests(requested, response_outcomes(_responses(spark, data_dir)))
+    return open_requests(requested, response_outcomes(spread(_responses(spark, data_dir))))
 
 
 def union_trade_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append downloaded CSV files whose columns differ into one table, and set ill-fitting lines aside."""
     folder = output_folder(spark, output_dir)
-    chunks = spread(read_table(spark, data_dir, "trade_chunks"), "chunk_id", run_length=1)
+    chunks = spread(read_table(spark, data_dir, "trade_chunks"))
     records, _ = save_chunks(chunks, f"{folder}/chunk_records", f"{folder}/ragged_lines")
     return records.read()
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "trade_responses"), "response_id", run_length=1)
+    return read_table(spark, data_dir, "trade_responses")

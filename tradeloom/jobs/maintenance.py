@@ -17,7 +17,7 @@ def rerun_years(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Save annual trade by year, then let each year of the later download replace its whole dataset."""
     data, path = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/trade_by_year"
     for name in DOWNLOADS:
-        saved = save_by_year(_annual_download(data, name), path)
+        saved = save_by_year(annual_rows(_download(data, name)), path)
     return saved.read().select("source", "year", *data.trade.columns)
 
 
@@ -25,14 +25,14 @@ def upsert_trade(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Merge both downloads into a saved table in which each record holds its newest figures."""
     data, path = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/trade_records"
     for name in DOWNLOADS:
-        table = upsert_download(path, with_source(data.table(name), name))
+        table = upsert_download(path, _download(data, name))
     return table.read()
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the annual panel by year, then replace the years and reporters that were downloaded again."""
     data, path = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/panel_by_year"
-    first, later = (data.panel(_annual_download(data, name)) for name in DOWNLOADS)
+    first, later = (data.panel(annual_rows(_download(data, name))) for name in DOWNLOADS)
     save_by_year(first, path)
     return replace_slices(path, later).read()
 
@@ -42,5 +42,5 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions(*map(DataFolder(spark, data_dir).table, DOWNLOADS))
 
 
-def _annual_download(data: DataFolder, name: str) -> DataFrame:
-    return annual_rows(with_source(spread(data.table(name), "row_id"), name))
+def _download(data: DataFolder, name: str) -> DataFrame:
+    return with_source(spread(data.table(name), "row_id"), name)

@@ -75,7 +75,7 @@ def panel_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the yearly quartiles of every numeric panel column while reading each value only once.
+    """Estimate the yearly quartiles of every numeric panel column, without the repeated scans of exact ones.
 
     The measures go into sketches. Indicators and pair variables have so few values that counting them is cheaper.
     """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.pipelines.inputs import DataFolder
+from tradeloom.plans.sizing import estimated_bytes, spread
 from tradeloom.plans.workspace import output_folder
 from tradeloom.sources.responses import REQUEST_COLUMNS
 from tradeloom.sources.tables import stream_table
@@ -26,14 +27,13 @@ def stream_download_health(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add indicators and pair variables to trade rows as they arrive, and append them to the panel."""
-    data, trade = DataFolder(spark, data_dir), stream_table(spark, data_dir, "trade_flows")
-    folder = _folder(spark, output_dir, "panel")
-    return start_panel(trade, data.indicators(), data.gravity_if_available(), folder).finish()
+    data, folder = DataFolder(spark, data_dir), _folder(spark, output_dir, "panel")
+    return start_panel(_spread_trade(data), data.indicators(), data.gravity_if_available(), folder).finish()
 
 
 def stream_latest_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest version of every trade record while downloads repeat and arrive out of order."""
-    trade = stream_table(spark, data_dir, "trade_flows")
+    trade = _spread_trade(DataFolder(spark, data_dir))
     return start_latest_records(trade, _folder(spark, output_dir, "latest_records")).finish()
 
 
@@ -49,5 +49,9 @@ def stream_mirror_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     return start_mirror_alerts(trade, _folder(spark, output_dir, "mirror_alerts")).finish()
 
 
+def _spread_trade(data: DataFolder) -> DataFrame:
+    return spread(stream_table(data.spark, data.path, "trade_flows"), "row_id", size=estimated_bytes(data.trade))
+
+
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_folder(spark, output_dir)}/{name}_stream"

@@ -1,7 +1,6 @@
 """Descriptive statistics with exact quartiles, for groups of any size."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from tradeloom.operators.quantiles import describe_series
 from tradeloom.plans.frames import literal_array, union_by_name
 from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.parallel import concurrently
-from tradeloom.plans.sizing import has_more_rows, measured_lookup
+from tradeloom.plans.sizing import measured_lookup
 from tradeloom.plans.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -48,21 +47,25 @@ def describe(
     brought together, and gets the same exact figures from histograms.
 
     ``repetitive`` names families of the variables whose values repeat together, as one country's indicators do.
-    They are reduced to counted combinations in one scan, which saves most of the work and changes no result.
+    In large groups they are first reduced to counted combinations, which saves most of the work.
     """
-    if not has_more_rows(frame, sort_limit):
-        return _labelled(_describe_by_sorting(_stacked(frame, keys, [variables])), keys, [variables])
+    rows = _stacked(frame, keys, [variables])
+    large = _large_groups(rows, sort_limit)
+    if large is None or not repetitive:
+        return _labelled(_describe_rows(rows, large, sort_limit), keys, [variables])
+    small = _labelled(_describe_by_sorting(rows.join(large, _GROUP, "left_anti")), keys, [variables])
+    others = [name for name in variables if not any(name in family for family in repetitive)]
 
-    def describe_rows(families: Sequence[Sequence[str]], tally: bool) -> DataFrame:
-        rows = _stacked(frame, keys, families)
-        if tally:
-            rows = materialize(rows.groupBy(*rows.columns[:-1]).agg(F.count("*").alias("weight")))
-        return _labelled(_describe_any_size(rows, sort_limit), keys, families)
+    def describe_repetitive() -> DataFrame:
+        repeats = _stacked(frame, keys, repetitive).join(large, ["grouped_by", "group_value"], "left_semi")
+        tallies = materialize(repeats.groupBy(*repeats.columns[:-1]).agg(F.count("*").alias("weight")))
+        return _labelled(_describe_rows(tallies, _large_groups(tallies, sort_limit), sort_limit), keys, repetitive)
 
-    others = [name for name in variables if not any(name in family for family in repetitive)]
-    steps = [partial(describe_rows, [others], tally=False)] if others else []
-    steps += [partial(describe_rows, repetitive, tally=True)] if repetitive else []
-    return union_by_name(concurrently(frame.sparkSession, *steps))
+    def describe_others() -> DataFrame:
+        return _labelled(_describe_by_histograms(_stacked(frame, keys, [others]), large, sort_limit), keys, [others])
+
+    steps = [describe_repetitive, describe_others] if others else [describe_repetitive]
+    return union_by_name([small, *concurrently(frame.sparkSession, *steps)])
 
 
 def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> DataFrame:
@@ -107,12 +110,16 @@ def _padded(families: Sequence[Sequence[str]]) -> list[list[str | None]]:
     return [[*family, *[None] * (width - len(family))] for family in families]
 
 
-def _describe_any_size(rows: DataFrame, sort_limit: int) -> DataFrame:
+def _large_groups(rows: DataFrame, sort_limit: int) -> DataFrame | None:
+    """The groups that are too large to sort, each with a ``group_id``, ready to be joined; ``None`` if none is."""
     large = rows.groupBy(*_GROUP).count().where(F.col("count") > sort_limit)
     large = materialize(large.select(*_GROUP, F.monotonically_increasing_id().alias("group_id")))
-    if large.isEmpty():
+    return None if large.isEmpty() else measured_lookup(large)
+
+
+def _describe_rows(rows: DataFrame, large: DataFrame | None, sort_limit: int) -> DataFrame:
+    if large is None:
         return _describe_by_sorting(rows)
-    large = measured_lookup(large)
     small = _describe_by_sorting(rows.join(large, _GROUP, "left_anti"))
     return small.unionByName(_describe_by_histograms(rows, large, sort_limit))
 
@@ -123,6 +130,7 @@ def _describe_by_sorting(rows: DataFrame) -> DataFrame:
 
 
 def _describe_group(group: pa.Table) -> dict[str, np.ndarray]:
+    """Sort each variable with its missing values last and weightless, and read ranks off the summed weights."""
     *columns, weight = (column.to_numpy() for column in group.columns)
     values = np.stack(columns)
     values[~np.isfinite(values)] = np.inf

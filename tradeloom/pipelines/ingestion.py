@@ -1,13 +1,11 @@
 """Saving the trade service's answers as flat rows, in one go or in sittings that can stop and resume."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.plans.parallel import concurrently
-from tradeloom.plans.workspace import cached
+from tradeloom.plans.workspace import materialize
 from tradeloom.sinks.datasets import Saved, read_dataset, save, save_by_year
 from tradeloom.sources.chunks import chunk_lines, chunk_records, ragged_lines
 from tradeloom.sources.filesystem import Location
@@ -24,25 +22,18 @@ from tradeloom.sources.responses import (
 
 def save_responses(
     responses: DataFrame, records_path: str, rejects_path: str, fields: Sequence[Field] = RECORD_FIELDS
-) -> list[Saved]:
+) -> tuple[Saved, Saved]:
     """Parse distinct answers once; save their records by request year, and the answers without any apart."""
-    parsed = parse_responses(responses, fields).withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
-    with cached(parsed):
-        return concurrently(
-            responses.sparkSession,
-            partial(save_by_year, flat_records(parsed, fields), records_path, year="request_year"),
-            partial(save, rejects(parsed), rejects_path),
-        )
+    rejected_body = F.when(F.col("outcome") != "ok", F.col("body"))
+    parsed = materialize(parse_responses(responses, fields).withColumn("body", rejected_body))
+    records = save_by_year(flat_records(parsed, fields), records_path, year="request_year")
+    return records, save(rejects(parsed), rejects_path)
 
 
-def save_chunks(chunks: DataFrame, records_path: str, ragged_path: str) -> list[Saved]:
-    """Split downloaded CSV files once; save their records as one table, and ill-fitting lines apart."""
-    with cached(chunk_lines(chunks)) as lines:
-        return concurrently(
-            chunks.sparkSession,
-            partial(save, chunk_records(lines), records_path),
-            partial(save, ragged_lines(lines), ragged_path),
-        )
+def save_chunks(chunks: DataFrame, records_path: str, ragged_path: str) -> tuple[Saved, Saved]:
+    """Parse downloaded CSV files once; save their records as one table, and ill-fitting lines apart."""
+    lines = materialize(chunk_lines(chunks))
+    return save(chunk_records(lines), records_path), save(ragged_lines(lines), ragged_path)
 
 
 class YearlyCollection:

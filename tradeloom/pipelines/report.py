@@ -11,7 +11,7 @@ from tradeloom.operators.panel import attached_families
 from tradeloom.operators.statistics import describe, numeric_variables, widen
 from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.parallel import concurrently
-from tradeloom.plans.sizing import has_more_rows
+from tradeloom.plans.sizing import has_rows
 from tradeloom.plans.workspace import materialize
 from tradeloom.sinks.datasets import Saved, save
 
@@ -46,7 +46,7 @@ def write_report(panel: DataFrame, legend: DataFrame, folder: str, file_format:
     A table whose columns the panel lacks is left out, and an empty panel gets no report.
     """
     spark, columns = panel.sparkSession, set(panel.columns)
-    if not has_more_rows(panel, 0):
+    if not has_rows(panel):
         return {}
     saved: dict[str, Saved] = {}
 

@@ -18,6 +18,7 @@ BROADCAST_BYTES = 128 * MEBIBYTE
 # A Parquet file up to this size is usually a single row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * MEBIBYTE
 SPREAD_TASK_BYTES = MEBIBYTE // 8
+SPREAD_RUN_ROWS = 512
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -25,9 +26,9 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def has_more_rows(frame: DataFrame, count: int) -> bool:
-    """Whether a frame has more than ``count`` rows. Unlike ``isEmpty``, it reads only as many splits as that takes."""
-    return bool(frame.select().offset(count).take(1))
+def has_rows(frame: DataFrame) -> bool:
+    """Whether a frame has a row. ``isEmpty`` starts a task for every split, and this stops at the first row."""
+    return bool(frame.select().take(1))
 
 
 def lookup(table: DataFrame, unique_by: Sequence[str] = ()) -> DataFrame:
@@ -62,14 +63,16 @@ def _field_bytes(field: StructField) -> str:
     return f"16 + 4 * coalesce(octet_length(CAST({name} AS STRING)), 0)"
 
 
-def spread(source: DataFrame, row_number: str, run_length: int = 512) -> DataFrame:
-    """Share a small source among the cores ahead of costly per-row work, such as parsing or encoding.
+def spread(source: DataFrame, row_number: str | None = None, *, size: int | None = None) -> DataFrame:
+    """Share a small source evenly among the cores ahead of costly per-row work, such as parsing or encoding.
 
-    Rows are dealt in runs of their unique ``row_number``, which keeps neighbours together and knows no hot key.
+    Rows are dealt one by one, or in runs of a unique ``row_number``, which keeps similar neighbours together.
     A source of more than one row group is already read in parallel, and is returned without a shuffle.
+    A stream has no estimate of its own, and needs the ``size`` of its files.
     """
-    size = estimated_bytes(source)
+    size = estimated_bytes(source) if size is None else size
     tasks = min(source.sparkSession.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)
     if tasks <= 1 or size > ROW_GROUP_BYTES:
         return source
-    return source.repartition(tasks, F.expr(f"{row_number} DIV {run_length}") if run_length > 1 else row_number)
+    runs = [F.expr(f"{quoted(row_number)} DIV {SPREAD_RUN_ROWS}")] if row_number else []
+    return source.repartition(tasks, *runs)

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +33,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the actions inside the block. It keeps its lineage, so lost blocks are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

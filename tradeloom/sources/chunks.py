@@ -7,21 +7,26 @@ from tradeloom.functions.csv_text import csv_fields, csv_lines
 from tradeloom.functions.numbers import decimal_number, whole_number
 from tradeloom.plans.frames import with_costly_columns
 
+_DIAGNOSIS = ("file_name", "expected_fields", "found_fields", "line")
+
 
 def chunk_lines(chunks: DataFrame) -> DataFrame:
-    """One row per data line of each ``csv_text``, numbered from 1, with its ``fields`` and its ``header``."""
+    """One row per data line of each ``csv_text``, numbered from 1 and read by that file's own header.
+
+    A column that a file lacks is null. ``line`` keeps the text only of lines with a wrong number of fields.
+    """
     files = with_costly_columns(chunks, lines=csv_lines(F.col("csv_text")))
     headed = with_costly_columns(files, header=csv_fields(F.get("lines", 0)))
     lines = headed.select("chunk_id", "file_name", "header", F.posexplode("lines").alias("record_no", "line"))
-    return with_costly_columns(lines.where(F.col("record_no") > 0), fields=csv_fields(F.col("line")))
-
-
-def chunk_records(lines: DataFrame) -> DataFrame:
-    """The lines that fit their header, in one common layout. A column that a file lacks is null."""
-    period = F.when(F.array_contains("header", "period"), _cell("period")).otherwise(_cell("year"))
-    whole_lines = with_costly_columns(lines.where(_fits_header()), period=period, flag=_cell("isReported"))
-    flag = F.col("flag")
-    return whole_lines.select(
+    split = with_costly_columns(lines.where(F.col("record_no") > 0), fields=csv_fields(F.col("line")))
+    cells = split.withColumns(
+        {
+            "period": F.when(F.array_contains("header", "period"), _cell("period")).otherwise(_cell("year")),
+            **{name: _cell(name) for name in ("qty", "netWgt", "primaryValue", "isReported")},
+        }
+    )
+    flag = F.col("isReported")
+    return cells.select(
         "chunk_id",
         "record_no",
         _cell("typeCode").alias("type_code"),
@@ -33,27 +38,25 @@ def chunk_records(lines: DataFrame) -> DataFrame:
         _cell("partnerISO").alias("partner_iso"),
         _cell("cmdCode").alias("cmd_code"),
         _cell("cmdDesc").alias("cmd_desc"),
-        decimal_number(_cell("qty")).alias("qty"),
-        decimal_number(_cell("netWgt")).alias("net_wgt"),
-        decimal_number(_cell("primaryValue")).alias("primary_value"),
+        decimal_number("qty").alias("qty"),
+        decimal_number("netWgt").alias("net_wgt"),
+        decimal_number("primaryValue").alias("primary_value"),
         F.when(flag.rlike(r"(?i)\A(?:true|false)\z"), flag.try_cast("boolean")).alias("is_reported"),
-    )
-
-
-def ragged_lines(lines: DataFrame) -> DataFrame:
-    """The lines with more or fewer fields than their header, as they were written."""
-    return lines.where(~_fits_header()).select(
-        "chunk_id",
         "file_name",
-        "record_no",
         F.size("header").alias("expected_fields"),
         F.size("fields").alias("found_fields"),
-        "line",
+        F.when(F.size("fields") != F.size("header"), F.col("line")).alias("line"),
     )
 
 
-def _fits_header() -> Column:
-    return F.size("fields") == F.size("header")
+def chunk_records(lines: DataFrame) -> DataFrame:
+    """The ``chunk_lines`` that fit their header, in one common layout."""
+    return lines.where("found_fields = expected_fields").drop(*_DIAGNOSIS)
+
+
+def ragged_lines(lines: DataFrame) -> DataFrame:
+    """The ``chunk_lines`` with more or fewer fields than their header, as they were written."""
+    return lines.where("found_fields != expected_fields").select("chunk_id", "record_no", *_DIAGNOSIS)
 
 
 def _cell(name: str) -> Column:

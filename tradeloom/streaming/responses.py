@@ -1,15 +1,29 @@
-"""Flattening and watching the trade service's answers as they land. The state is the ids already seen."""
+"""Flattening and watching the trade service's answers as they land.
+
+An answer may come again at any time, so all ids have to be remembered. They are kept as Parquet and not in the
+state store, whose deduplication would shuffle every copy of a much-repeated answer, body and all, to one task.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeloom.pipelines.ingestion import save_responses
-from tradeloom.sinks.datasets import read_dataset
+from tradeloom.plans.sizing import measured_lookup
+from tradeloom.plans.workspace import materialize
+from tradeloom.sinks.datasets import read_dataset, save
+from tradeloom.sinks.snapshots import SnapshotTable
 from tradeloom.sources.responses import distinct_responses, flat_schema, response_outcomes
-from tradeloom.streaming.queries import RunningStream, start_merging, stream_writer
+from tradeloom.streaming.queries import RunningStream, stream_writer
 
+_HEALTH_COUNTS = {
+    "ok_responses": "count_if(outcome = 'ok')",
+    "empty_responses": "count_if(outcome = 'empty')",
+    "failed_responses": "count_if(outcome NOT IN ('ok', 'empty'))",
+    "records": "sum(record_count)",
+}
 _THIRTY_DAYS = "unix_seconds(hour_start) DIV (30 * 24 * 3600)"
 
 
@@ -20,30 +34,41 @@ def start_ingestion(responses: DataFrame, folder: str, every: str | None = None)
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        save_responses(batch, f"{folder}/records/batch_id={batch_id}", f"{folder}/rejected/batch_id={batch_id}")
+        answers = distinct_responses(_unseen(batch, batch_id, folder))
+        save_responses(answers, f"{folder}/records/batch_id={batch_id}", f"{folder}/rejected/batch_id={batch_id}")
 
-    query = stream_writer(distinct_responses(responses), folder, every).foreachBatch(write).start()
+    query = stream_writer(responses, folder, every).foreachBatch(write).start()
     return RunningStream(query, partial(read_dataset, responses.sparkSession, f"{folder}/records", flat_schema()))
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Per UTC hour, the answers that brought records, were empty or failed, and the records that they brought."""
     hours = response_outcomes(responses).groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"))
-    return hours.agg(
-        F.expr("count_if(outcome = 'ok') AS ok_responses"),
-        F.expr("count_if(outcome = 'empty') AS empty_responses"),
-        F.expr("count_if(outcome NOT IN ('ok', 'empty')) AS failed_responses"),
-        F.sum("record_count").alias("records"),
-    )
+    return hours.agg(*(F.expr(count).alias(name) for name, count in _HEALTH_COUNTS.items()))
 
 
 def start_health(responses: DataFrame, folder: str, every: str | None = None) -> RunningStream:
-    """Keep a table equal to the ``hourly_health`` of all answers so far."""
+    """Keep ``<folder>/table`` equal to the ``hourly_health`` of all answers so far."""
+    table = SnapshotTable(responses.sparkSession, f"{folder}/table")
+    table.create(hourly_health(responses).schema, _THIRTY_DAYS)
+
+    def add(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in _HEALTH_COUNTS)
+        return saved.unionByName(arrived).groupBy("hour_start").agg(*sums)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(materialize(hourly_health(_unseen(batch, batch_id, folder))), add, batch_id)
+
+    return RunningStream(stream_writer(responses, folder, every).foreachBatch(merge).start(), table.read)
 
-    def combine(saved: DataFrame, changed: DataFrame) -> DataFrame:
-        # An hour's counts only ever rise, so the greater of the saved and the new figure is the current one.
-        counts = [F.max(name).alias(name) for name in changed.columns if name != "hour_start"]
-        return saved.unionByName(changed).groupBy("hour_start").agg(*counts)
 
-    hours = hourly_health(responses)
-    return start_merging(hours, folder, every, mode="update", combine=combine, partition_by=_THIRTY_DAYS)
+def _unseen(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Note a batch's ids in ``<folder>/seen``, and return its rows whose id no earlier batch had."""
+    ids = save(batch.select("response_id").distinct(), f"{folder}/seen/batch_id={batch_id}").read()
+    if batch_id == 0:
+        return batch
+    seen = read_dataset(batch.sparkSession, f"{folder}/seen", StructType.fromDDL("response_id long, batch_id long"))
+    # Ids mostly rise with time, so the batch's range lets the scan skip most of the earlier files.
+    low, high = ids.agg(F.min("response_id"), F.max("response_id")).first()
+    earlier = seen.where((F.col("batch_id") < batch_id) & F.col("response_id").between(low, high))
+    return batch.join(measured_lookup(earlier.join(ids, "response_id", "left_semi")), "response_id", "left_anti")
