@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import dynamics, geography, structure
+from tradeloom.operators import dynamics, geography, prices, structure
 from tradeloom.operators.flows import product_lines
 from tradeloom.operators.similarity import product_mix_similarity
 from tradeloom.pipelines.inputs import DataFolder
@@ -55,6 +55,11 @@ def real_trade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.real_growth(data.imports, data.indicator_values)
 
 
+def import_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each importer's yearly change in imports into prices and volumes, from values per kilogram."""
+    return prices.price_and_volume(DataFolder(spark, data_dir).imports)
+
+
 def growth_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each country pair's yearly change in trade into new, lost and continuing products."""
     return dynamics.product_margins(DataFolder(spark, data_dir).imports)

@@ -78,6 +78,25 @@ REAL_GROWTH = statement(
     """,
 )
 
+PRICE_AND_VOLUME = statement(
+    """
+    SELECT year, importer, count(*) AS matched_flows, sum(value) / max(weighed) AS matched_share,
+           sum(value) / sum(old_value) AS value_factor, product((price / old_price) ^ share) AS price_factor,
+           value_factor / price_factor AS volume_factor
+    FROM (SELECT *, (value / sum(value) OVER market + old_value / sum(old_value) OVER market) / 2 AS share
+          FROM priced
+          JOIN (SELECT year + 1 AS year, exporter, importer, cmd_code, value AS old_value, price AS old_price
+                FROM priced) USING (year, exporter, importer, cmd_code)
+          WHERE price / old_price BETWEEN 0.25 AND 4 WINDOW market AS (PARTITION BY year, importer))
+    GROUP BY year, importer
+    """,
+    priced="""
+        SELECT year, exporter, importer, cmd_code, sum(primary_value) AS value, value / sum(net_wgt) AS price,
+               sum(sum(primary_value)) OVER (PARTITION BY year, importer) AS weighed
+        FROM import_lines WHERE isfinite(net_wgt) AND net_wgt > 0 GROUP BY year, exporter, importer, cmd_code
+    """,
+)
+
 PRODUCT_MARGINS = statement("""
     SELECT year, importer, exporter, count(*) FILTER (earlier IS NULL) AS new_products,
            count(*) FILTER (trade_value IS NULL) AS lost_products, count(trade_value * earlier) AS kept_products,

@@ -67,6 +67,11 @@ def mirror_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.importers_against_exporters(product_lines(DataFolder(spark, data_dir).trade))
 
 
+def reconcile_mirror_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the two reports of each flow into one value, trusting the country that agrees with others more."""
+    return reconciliation.reconciled_flows(product_lines(DataFolder(spark, data_dir).trade))
+
+
 def unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag imports whose value per kilogram is over ten times, or under a tenth of, their product's median."""
     return price_outliers(DataFolder(spark, data_dir).imports)

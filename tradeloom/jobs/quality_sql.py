@@ -107,13 +107,40 @@ WORLD_AGAINST_PARTNERS = statement("""
     WHERE world_value IS NOT NULL
 """)
 
-IMPORTERS_AGAINST_EXPORTERS = statement("""
-    SELECT *, import_value / export_value AS ratio, coalesce(import_value, export_value) AS best_value,
-           if(import_value IS NULL, 'exporter', if(export_value IS NULL, 'importer', 'both')) AS reported_by
-    FROM (SELECT * RENAME (trade_value AS import_value) FROM product_flows)
+_BOTH_REPORTS = """
+    SELECT * FROM (SELECT * RENAME (trade_value AS import_value) FROM product_flows)
     FULL JOIN (SELECT year, exporter, importer, cmd_code, sum(primary_value) AS export_value
                FROM product_lines WHERE flow_code = 'X' GROUP BY ALL) USING (year, exporter, importer, cmd_code)
-""")
+"""
+
+IMPORTERS_AGAINST_EXPORTERS = statement(
+    """
+    SELECT *, import_value / export_value AS ratio, coalesce(import_value, export_value) AS best_value,
+           if(import_value IS NULL, 'exporter', if(export_value IS NULL, 'importer', 'both')) AS reported_by
+    FROM both_reports
+    """,
+    both_reports=_BOTH_REPORTS,
+)
+
+RECONCILED_FLOWS = statement(
+    """
+    SELECT year, exporter, importer, cmd_code, import_value, export_value, markup,
+           CASE WHEN export_value IS NULL THEN 1 WHEN import_value IS NULL THEN 0
+                WHEN as_importer + as_exporter = 0 THEN 0.5
+                ELSE (1 / as_importer) / (1 / as_importer + 1 / as_exporter) END AS importer_weight,
+           coalesce(exp(importer_weight * ln(import_value / markup) + (1 - importer_weight) * ln(export_value)),
+                    import_value / markup, export_value) AS reconciled_value
+    FROM (SELECT *, (sum(miss) OVER buyer + 10 * avg(miss) OVER ()) / (count(miss) OVER buyer + 10) AS as_importer,
+                 (sum(miss) OVER seller + 10 * avg(miss) OVER ()) / (count(miss) OVER seller + 10) AS as_exporter
+          FROM misses WINDOW buyer AS (PARTITION BY importer), seller AS (PARTITION BY exporter))
+    """,
+    both_reports=_BOTH_REPORTS,
+    misses="""
+        SELECT *, exp(coalesce(avg(gap) OVER (), 0)) AS markup, (gap - avg(gap) OVER ()) ^ 2 AS miss
+        FROM (SELECT *, ln(import_value / export_value) AS uncut, if(abs(uncut) > 2, 2 * sign(uncut), uncut) AS gap
+              FROM both_reports)
+    """,
+)
 
 PRICE_OUTLIERS = statement("""
     SELECT row_id, year, exporter, importer, cmd_code, primary_value / net_wgt AS unit_value,

@@ -1,6 +1,6 @@
-"""Value per kilogram, which exposes weights and values that were keyed in the wrong unit."""
+"""Value per kilogram: the nearest thing to a price in trade data, and a way to spot wrong units."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numbers import is_positive
@@ -20,3 +20,32 @@ def price_outliers(imports: DataFrame, factor: float = 10.0, min_rows: int = 5)
         *priced.columns, "median_unit_value", "try_divide(unit_value, median_unit_value) AS ratio"
     )
     return compared.where(~F.col("ratio").between(1 / factor, factor))
+
+
+def price_and_volume(imports: DataFrame, max_change: float = 4.0) -> DataFrame:
+    """Each importer's change from the year before, as a ``price_factor`` times a ``volume_factor``.
+
+    The price factor is a Törnqvist index of the flows that have a weight in both years. A flow whose value per
+    kilogram moves by more than ``max_change`` shows a change of unit or of quality, and is not matched.
+    ``matched_share`` is the part of the year's weighed imports that the factors describe.
+    """
+    flows = imports.where(is_positive("net_wgt")).groupBy("year", *FLOW).agg(
+        F.sum("primary_value").alias("value"), F.expr("sum(primary_value) / sum(net_wgt) AS price")
+    )
+    history = Window.partitionBy(*FLOW).orderBy("year")
+    change = F.try_divide("price", F.lag("price").over(history))
+    is_matched = (F.lag("year").over(history) + 1 == F.col("year")) & change.between(1 / max_change, max_change)
+    steps = flows.withColumns(
+        {
+            "log_change": F.ln(change),
+            "now": F.when(is_matched, F.col("value")),
+            "before": F.when(is_matched, F.lag("value").over(history)),
+        }
+    )
+    markets = steps.groupBy("year", "importer").agg(
+        F.count("now").alias("matched_flows"),
+        F.expr("sum(now) / sum(value) AS matched_share"),
+        F.expr("sum(now) / sum(before) AS value_factor"),
+        F.expr("exp((sum(now * log_change) / sum(now) + sum(before * log_change) / sum(before)) / 2) AS price_factor"),
+    )
+    return markets.where("matched_flows > 0").withColumn("volume_factor", F.expr("value_factor / price_factor"))

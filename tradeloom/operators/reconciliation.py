@@ -10,6 +10,8 @@ from tradeloom.functions.numbers import is_finite
 from tradeloom.functions.text import chapter_of
 from tradeloom.operators.flows import FLOW, both_directions_by
 from tradeloom.operators.trade import select_slice, with_year
+from tradeloom.plans.sizing import lookup
+from tradeloom.plans.workspace import materialize
 
 
 def chapters_against_lines(trade: DataFrame, tolerance: float = 0.5) -> DataFrame:
@@ -54,6 +56,35 @@ def importers_against_exporters(lines: DataFrame) -> DataFrame:
     )
 
 
+def reconciled_flows(lines: DataFrame, max_gap: float = 2.0, prior_flows: int = 10) -> DataFrame:
+    """One ``reconciled_value`` per product flow, at exporter prices, that weighs each report by its reliability.
+
+    Imports include freight and insurance, so they are divided by the ``markup``, the geometric mean of imports
+    over exports in all flows that both sides report. What is left of the log gaps, each cut off at ``max_gap``,
+    gives every country a variance as importer and as exporter, drawn towards the overall variance as if by
+    ``prior_flows`` more flows. ``importer_weight`` is the importer's inverse-variance weight in a geometric mean.
+    """
+    flows = materialize(both_directions_by(lines, "year", *FLOW))
+    gap = F.greatest(F.least(F.ln("import_value") - F.ln("export_value"), F.lit(max_gap)), F.lit(-max_gap))
+    gaps = flows.dropna().select("exporter", "importer", gap.alias("gap"))
+    mean, variance = (figure or 0.0 for figure in gaps.agg(F.avg("gap"), F.var_pop("gap")).first())
+
+    own_variance = (F.sum((F.col("gap") - mean) ** 2) + prior_flows * variance) / (F.count("*") + prior_flows)
+    rated = flows
+    for role in ("importer", "exporter"):
+        rated = rated.join(lookup(gaps.groupBy(role).agg(own_variance.alias(f"{role}_variance"))), role, "left")
+    weight = """
+        CASE WHEN export_value IS NULL THEN 1 WHEN import_value IS NULL THEN 0
+             ELSE coalesce(try_divide(exporter_variance, importer_variance + exporter_variance), 0.5) END
+    """
+    weighted = rated.fillna(variance, ["importer_variance", "exporter_variance"]).select(
+        *flows.columns, F.exp(F.lit(mean)).alias("markup"), F.expr(weight).alias("importer_weight")
+    )
+    imported = F.expr("coalesce(pow(import_value / markup, importer_weight), 1)")
+    exported = F.expr("coalesce(pow(export_value, 1 - importer_weight), 1)")
+    return weighted.withColumn("reconciled_value", imported * exported)
+
+
 def _valued_rows(trade: DataFrame, levels: Choice, key: Sequence[str]) -> DataFrame:
     rows = select_slice(trade, TradeSlice(cmd_level=levels, flow_code=None)).where(is_finite("primary_value"))
     return with_year(rows).dropna(subset=list(key))

@@ -11,8 +11,7 @@ from tradeloom.plans.workspace import materialize
 
 MEBIBYTE = 1 << 20
 
-# Up to this estimate Spark broadcasts a join side by itself, unless the session says otherwise.
-AUTO_BROADCAST_BYTES = 10 * MEBIBYTE
+# The largest measured size of a table that is copied to every executor.
 BROADCAST_BYTES = 128 * MEBIBYTE
 
 # A Parquet file up to this size is usually a single row group, which only one task can read.
@@ -35,9 +34,11 @@ def lookup(table: DataFrame, unique_by: Sequence[str] = ()) -> DataFrame:
     """Prepare the small side of a join so that the large side need not be shuffled.
 
     Spark estimates an aggregate by the size of its input, so it would plan a shuffle of the whole trade table
-    to meet a few thousand country pairs. A table that does not already look small is therefore measured.
+    to meet a few thousand country pairs. A table that Spark would not broadcast by itself is therefore measured.
     """
-    return table if estimated_bytes(table) <= AUTO_BROADCAST_BYTES else measured_lookup(table, unique_by=unique_by)
+    if estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return table
+    return measured_lookup(table, unique_by=unique_by)
 
 
 def measured_lookup(table: DataFrame, limit: int = BROADCAST_BYTES, *, unique_by: Sequence[str] = ()) -> DataFrame:
