@@ -12,6 +12,7 @@ from tradeloom import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, for which quick compilation pays and thorough compilation does not.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

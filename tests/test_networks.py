@@ -89,6 +89,8 @@ def test_balancing_by_joins_is_the_same(spark):
     draw = np.random.default_rng(4)
     links = itertools.permutations(CODES[:7], 2)
     rows = [(2015, a, b, draw.random() * (a != "AAA"), 1 + draw.random()) for a, b in links]
+    # In this year the totals leave no room for the pair that does not trade.
+    rows += [(2016, "AAA", "BBB", 5.0, 1.0), (2016, "AAA", "DDD", 0.0, 1.0), (2016, "CCC", "DDD", 3.0, 2.0)]
     schema = "year int, exporter string, importer string, trade_value double, distw_harmonic double"
     pairs = literal_frame(spark, rows, schema)
     factors = ("exporter_factor", "importer_factor")

@@ -199,6 +199,15 @@ def test_a_stopped_merge_leaves_the_table_whole_and_can_be_repeated(spark, outpu
     assert table.superseded() and not any(folder in name for folder in table.superseded() for name in files)
 
 
+def test_a_merge_into_a_large_table_rewrites_only_its_own_reporters(spark, output, monkeypatch):
+    monkeypatch.setattr("tradeloom.operators.records.BYTES_PER_REPORTER_BUCKET", 1)
+    monkeypatch.setattr("tradeloom.sinks.snapshots.REBALANCE_BYTES", 0)
+    rows = [{"reporter_iso": iso, "cmd_code": str(code)} for iso in ("AAA", "CCC", None) for code in range(20)]
+    before = set(upsert_download(str(output), trade_frame(spark, *rows)).read().inputFiles())
+    after = upsert_download(str(output), trade_frame(spark, {"cmd_code": "7"}, {"cmd_code": "new"})).read()
+    assert (len(before), len(before & set(after.inputFiles())), after.count()) == (3, 2, 61)
+
+
 def test_a_refresh_touches_only_the_years_with_a_fresh_slice(spark, output):
     changes = [{"ref_period": "2014"}, {}, {"cmd_code": "02"}, {"reporter_iso": "CCC"}, {"reporter_iso": None}]
     saved = trade_frame(spark, *changes)

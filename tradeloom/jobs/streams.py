@@ -33,8 +33,8 @@ def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def stream_latest_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest version of every trade record while downloads repeat and arrive out of order."""
-    trade = _spread_trade(DataFolder(spark, data_dir))
-    return start_latest_records(trade, _folder(spark, output_dir, "latest_records")).finish()
+    data, folder = DataFolder(spark, data_dir), _folder(spark, output_dir, "latest_records")
+    return start_latest_records(_spread_trade(data), folder, expected_bytes=estimated_bytes(data.trade)).finish()
 
 
 def stream_coverage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

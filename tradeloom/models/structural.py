@@ -16,7 +16,7 @@ from tradeloom.models.absorption import absorb
 from tradeloom.models.design import COST_TERMS, COUNTRY_YEAR_EFFECTS, ORDERED_PAIR, coefficient_table, with_cost_terms
 from tradeloom.models.linear import linear_index
 from tradeloom.models.newton import Evaluation, maximise
-from tradeloom.networks.balancing import MAX_COUNTRIES_PER_TASK, balance_by_joins, matrices_fit
+from tradeloom.networks.balancing import MAX_COUNTRIES_PER_TASK, balance_by_joins, matrices_fit, with_feasibility
 from tradeloom.networks.scaling import scale_to_totals, two_way_effects
 from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.workspace import materialize
@@ -32,8 +32,11 @@ def fit_structural(pairs: DataFrame, *, max_countries: int = MAX_COUNTRIES_PER_T
     cells = materialize(costs.withColumn("is_active", F.least(*totals) > 0).where("is_active").drop("is_active"))
     n_obs, coefficients = cells.count(), None
     if n_obs:
-        evaluate = _evaluate_by_year if matrices_fit(cells, max_countries) else _evaluate_by_joins
-        coefficients = maximise(partial(evaluate, cells), np.zeros(len(COST_TERMS)))
+        if matrices_fit(cells, max_countries):
+            evaluate = partial(_evaluate_by_year, cells)
+        else:
+            evaluate = partial(_evaluate_by_joins, with_feasibility(cells).where("is_feasible"))
+        coefficients = maximise(evaluate, np.zeros(len(COST_TERMS)))
     return coefficient_table(pairs.sparkSession, COST_TERMS, coefficients, n_obs)
 
 

@@ -14,8 +14,19 @@ from tradeloom.sources.schemas import RECORD_KEY
 # What a download replaces as a whole.
 SLICE = ["year", "reporter_iso"]
 
-# SQL for the calendar year of a record's period, or 0. Downloads come year by year, so they touch few of these.
-CALENDAR_YEAR = "coalesce(try_cast(left(ltrim(ref_period), 4) AS INT), 0)"
+# A table gets one bucket of reporters for this many bytes, up to about one bucket per country.
+BYTES_PER_REPORTER_BUCKET = 32 << 30
+MAX_REPORTER_BUCKETS = 256
+
+
+def record_partitions(table_bytes: int = 0) -> str:
+    """SQL that partitions a table of records of some expected size by calendar year and bucket of reporters.
+
+    Downloads come by year and reporter, so a merge rewrites little more than what was downloaded again.
+    """
+    buckets = min(1 + table_bytes // BYTES_PER_REPORTER_BUCKET, MAX_REPORTER_BUCKETS)
+    year = "coalesce(try_cast(nullif(regexp_extract(ref_period, '[0-9]{4}', 0), '') AS INT), 0)"
+    return f"{year} + 10000 * pmod(hash(reporter_iso), {buckets})"
 
 
 def with_source(rows: DataFrame, source: str) -> DataFrame:

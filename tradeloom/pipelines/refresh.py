@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.records import CALENDAR_YEAR, SLICE, merge_download
-from tradeloom.plans.sizing import lookup
+from tradeloom.operators.records import SLICE, merge_download, record_partitions
+from tradeloom.plans.sizing import estimated_bytes, lookup
 from tradeloom.plans.workspace import materialize
 from tradeloom.sinks.datasets import Saved, read_dataset, save_by_year
 from tradeloom.sinks.snapshots import SnapshotTable
 
 
-def upsert_download(path: str, download: DataFrame, partition_by: str = CALENDAR_YEAR) -> SnapshotTable:
+def upsert_download(path: str, download: DataFrame) -> SnapshotTable:
     """Merge a download into a table with one row per record, which holds that record's newest figures.
 
     Only the partitions that the download has rows for are rewritten, and repeating a merge changes nothing.
     """
     table = SnapshotTable(download.sparkSession, path)
-    table.create(download.schema, partition_by)
+    table.create(download.schema, record_partitions(estimated_bytes(download)))
     table.merge(download, merge_download)
     return table
 

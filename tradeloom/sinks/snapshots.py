@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.plans.frames import literal_frame
+from tradeloom.plans.sizing import estimated_bytes
 from tradeloom.sources.filesystem import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A larger write is first shuffled by partition, since each of its many tasks would leave a file in every one.
+REBALANCE_BYTES = 4 << 30
+
 
 @dataclass(frozen=True)
 class _Snapshot:
@@ -97,7 +101,10 @@ class SnapshotTable:
         version = last.version + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         target = self._root / f"data/{folder}"
-        rows.withColumn("part", F.expr(last.partition_by)).write.partitionBy("part").parquet(target.path)
+        placed = rows.withColumn("part", F.expr(last.partition_by))
+        if estimated_bytes(rows) > REBALANCE_BYTES:
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(target.path)
         folders = {part: kept for part, kept in last.folders.items() if part not in replaced}
         folders |= {part: folder for part in target.names() if part.startswith("part=")}
         batch_id = last.batch_id if batch_id is None else batch_id

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.flows import FLOW, product_lines
-from tradeloom.operators.records import CALENDAR_YEAR, newest_records
+from tradeloom.operators.records import newest_records, record_partitions
 from tradeloom.streaming.queries import RunningStream, start_merging
 
 _SIDES = {"import_value": "M", "export_value": "X"}
 
 
 def start_latest_records(
-    trade: DataFrame, folder: str, every: str | None = None, *, partition_by: str = CALENDAR_YEAR
+    trade: DataFrame, folder: str, every: str | None = None, *, expected_bytes: int = 0
 ) -> RunningStream:
     """Keep a table of each record's newest row, with its number of ``versions`` and its ``first_fetched_at``.
 
     The table is as large as the trade data, so it serves as the state itself and no state store repeats it.
+    ``expected_bytes``, the size that it will grow to, decides on the first start how finely it is partitioned.
     """
 
     def combine(saved: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -23,6 +24,7 @@ def start_latest_records(
         return newest_records(both, versions=F.sum("versions"), first_fetched_at=F.min("first_fetched_at"))
 
     rows = trade.selectExpr("*", "1L AS versions", "fetched_at AS first_fetched_at")
+    partition_by = record_partitions(expected_bytes)
     return start_merging(rows, folder, every, mode="append", combine=combine, partition_by=partition_by)
 
 
