@@ -1,6 +1,7 @@
 """Building small inputs and comparing results. Every country, product and figure in the tests is made up."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +67,17 @@ def data_files(folder: Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
 
 
+def run_ahead(request: pytest.FixtureRequest, run: Callable[..., DataFrame]) -> Iterator[dict[str, Future]]:
+    """Compute ``run(**parameters)`` for each selected test of a module, by test id, a few at a time.
+
+    A tiny Spark job keeps little more than one core busy, so this shortens a sweep over all jobs.
+    """
+    pool = ThreadPoolExecutor(4)
+    tests = [item for item in request.session.items if item.module is request.module]
+    yield {test.nodeid: pool.submit(lambda case: run(**case).toArrow(), test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -77,10 +90,9 @@ def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
     return sql_result(statement, data_dir).to_pandas()
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; floating-point numbers agree up to a relative tolerance."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
     assert found.num_rows == wanted.num_rows
     found, wanted = _sorted(found), _sorted(wanted)

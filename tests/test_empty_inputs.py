@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import run_ahead
 from tradeloom.cli import all_jobs
 from tradeloom.sources.schemas import OPTIONAL_TABLES, TABLES
 
@@ -20,9 +21,16 @@ def empty_dir(tiny_dir, tmp_path_factory):
         table = pq.read_table(f"{tiny_dir}/{name}.parquet")
         is_setting = name in ("study_configs", "builtin_countries")
         pq.write_table(table if is_setting else table.slice(0, 0), folder / f"{name}.parquet")
+    (folder / "header_only.csv").write_text("iso3_o,iso3_d,dist\n")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    paths = {"collapse_gravity_file": f"{empty_dir}/header_only.csv"}
+    yield from run_ahead(request, lambda name: all_jobs()[name](spark, paths.get(name, empty_dir)))
+
+
 @pytest.mark.parametrize("name", all_jobs())
-def test_a_job_on_empty_tables(spark, empty_dir, name):
-    assert bool(all_jobs()[name](spark, empty_dir).collect()) == (name in WITH_ROWS)
+def test_a_job_on_empty_tables(results, request, name):
+    assert (results[request.node.nodeid].result().num_rows > 0) == (name in WITH_ROWS)
