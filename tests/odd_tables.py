@@ -43,7 +43,7 @@ JUNK = {
         "series": [None, GDP.lower()],
         "obs_value": NUMBERS,
     },
-    "indicator_catalog": {"series": [None, GDP, POPULATION], "description": [*TEXTS, "Year", "a.b `c`"]},
+    "indicator_catalog": {"series": [None, GDP, POPULATION], "description": [*TEXTS, "Year", "a.b `c` ${d}"]},
     "country_mapping": {"iso3": CODES, "country_code": [None, "", "\u2003", "7", "\t1234\u00a0", "129"]},
     "trade_chunks": {"csv_text": [None, "", "\n\n", "period\n2015\n\n2016,1\n"]},
 }

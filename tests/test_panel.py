@@ -16,7 +16,7 @@ from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.report import SHEETS, write_report
 from tradeloom.plans.frames import literal_frame
 
-LABEL = 'GDP, "now" (`$`.)'
+LABEL = 'GDP, "now" (`$`.) ${unit}'
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,7 @@ def test_trade_rows_are_read_once_and_never_shuffled(large_inputs, tiny_dir, pla
 
 
 def test_a_lookup_is_broadcast_only_within_its_limit(large_inputs, plan_of):
-    facts, table = large_inputs.range(1000), large_inputs.range(100).withColumn("text", F.repeat(F.lit("x"), 1000))
+    facts, table = large_inputs.range(1000), large_inputs.range(100).withColumn("${a}", F.repeat(F.lit("x"), 1000))
     assert "BroadcastHashJoin" in plan_of(facts.join(sizing.measured_lookup(table, 200_000), "id", "left"))
     assert "Broadcast" not in plan_of(facts.join(sizing.measured_lookup(table, 100_000), "id", "left"))
 

@@ -1,6 +1,6 @@
 """Column names that come from data: series codes hold dots, and labels can hold anything."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def by_position(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns as ``v0``, ``v1`` and so on, for SQL text, in which Spark expands even a quoted ``${name}``."""
+    return frame.select(*map(quoted, names)).toDF(*(f"v{place}" for place in range(len(names))))
+
+
 def unique_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
     """Number the names that Spark, which ignores case, could not tell from an earlier or reserved one."""
     taken = {"", *(name.lower() for name in reserved)}

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.names import quoted
+from tradeloom.functions.names import by_position
 from tradeloom.plans.frames import literal_frame
 
 
@@ -40,7 +40,7 @@ def pairwise_correlations(frame: DataFrame, variables: Sequence[str]) -> DataFra
     It is null where either variable is constant on those rows.
     """
     names = sorted(variables)
-    values = frame.selectExpr(*(f"CAST({quoted(name)} AS DOUBLE) AS v{place}" for place, name in enumerate(names)))
+    values = by_position(frame, names).selectExpr(*(f"double(v{place})" for place in range(len(names))))
     parts = values.mapInArrow(_condense, _SCHEMA).where("n > 0")
 
     pair = Window.partitionBy("pair")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.config import DEFAULT_GRAVITY, DEFAULT_YEARS
-from tradeloom.functions.names import quoted
+from tradeloom.functions.names import by_position, quoted
 from tradeloom.plans.workspace import materialize
 
 COMBINATION = ("reporter_iso", "partner_iso", "cmd_code")
@@ -34,13 +34,14 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
 
 def missing_per_year(panel: DataFrame, never_null: Sequence[str] = ("row_id", "fetched_at")) -> DataFrame:
     """Per year, the number of nulls and NaNs in every other column, under that column's name."""
-    counts = []
-    for name, kind in panel.dtypes:
-        if name not in ("year", *never_null):
-            column = quoted(name)
-            is_nan = f" OR isnan({column})" if kind in ("double", "float") else ""
-            counts.append(F.expr(f"count_if({column} IS NULL{is_nan}) AS {column}"))
-    return _dated(panel).groupBy("year").agg(*counts) if counts else _dated(panel).select("year").distinct()
+    kinds = {name: kind for name, kind in panel.dtypes if name not in ("year", *never_null)}
+    if not kinds:
+        return _dated(panel).select("year").distinct()
+    counts = [
+        F.expr(f"count_if(v{n} IS NULL OR isnan(v{n}))" if kind in ("double", "float") else f"count_if(v{n} IS NULL)")
+        for n, kind in enumerate(kinds.values(), 1)
+    ]
+    return by_position(_dated(panel), ["year", *kinds]).groupBy("v0").agg(*counts).toDF("year", *kinds)
 
 
 def rows_per_product(panel: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def trade_panel(trade: DataFrame, indicators: DataFrame, gravity: DataFrame | No
     """
     names = list(dict.fromkeys("year" if name == "ref_period" else name for name in trade.columns))
     measures = {name: finite(name) for name, kind in trade.dtypes if kind in ("double", "float")}
-    rows = with_year(trade.withColumns(measures)).selectExpr(*map(quoted, names))
+    rows = with_year(trade.withColumns(measures)).select(*map(quoted, names))
     panel = add_indicators(rows, indicators, REPORTING_ROLES)
     return panel if gravity is None else add_gravity(panel, gravity, *REPORTING_ROLES.values())
 
@@ -43,7 +43,7 @@ def trade_panel(trade: DataFrame, indicators: DataFrame, gravity: DataFrame | No
 def add_indicators(rows: DataFrame, indicators: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Add each role's indicators for the row's year, as ``<indicator>_<role>``."""
     names = [name for name in indicators.columns if name not in INDICATOR_KEY]
-    table = lookup(indicators.selectExpr(*INDICATOR_KEY, *map(quoted, names)), INDICATOR_KEY)
+    table = lookup(indicators.select(*INDICATOR_KEY, *map(quoted, names)), INDICATOR_KEY)
     for role, country in roles.items():
         rows = _attach(rows, table.toDF(country, "year", *(f"{name}_{role}" for name in names)), [country, "year"])
     return rows
@@ -74,7 +74,7 @@ def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     taken = {name.lower() for name in rows.columns}
     if clashes := [name for name in added if name.lower() in taken]:
         raise ValueError(f"The rows already have columns named {', '.join(clashes)}")
-    return rows.join(table, list(keys), "left").selectExpr(*map(quoted, rows.columns + added))
+    return rows.join(table, list(keys), "left").select(*map(quoted, rows.columns + added))
 
 
 def square_pairs(imports: DataFrame) -> DataFrame:
@@ -165,4 +165,4 @@ def sample_pairs(trade: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame
     ranked = pairs.withColumns({"draw": F.row_number().over(shuffled), "partners": F.count("*").over(partners)})
     quota = F.ceil(F.col("partners") / one_in)
     chosen = ranked.where(F.col("draw") <= quota).select(*key, (F.col("partners") / quota).alias("sample_weight"))
-    return trade.join(lookup(chosen), key).selectExpr(*map(quoted, trade.columns), "sample_weight")
+    return trade.join(lookup(chosen), key).select(*map(quoted, trade.columns), "sample_weight")

@@ -46,7 +46,7 @@ def newest_records(
         F.max_by(F.struct(*figures), F.struct(*order)).alias("_newest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return newest.select(*RECORD_KEY, "_newest.*", *aggregates).selectExpr(*map(quoted, rows.columns))
+    return newest.select(*RECORD_KEY, "_newest.*", *aggregates).select(*map(quoted, rows.columns))
 
 
 def merge_download(saved: DataFrame, download: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Descriptive statistics with exact quartiles, for groups of any size."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from tradeloom.functions.names import quoted
+from tradeloom.config import distinct_entries
+from tradeloom.functions.names import by_position
 from tradeloom.functions.numbers import is_finite
 from tradeloom.operators.quantiles import describe_series
 from tradeloom.plans.frames import literal_array, union_by_name
@@ -80,13 +82,15 @@ def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> D
 
 
 def _stacked(frame: DataFrame, keys: Sequence[str], families: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row once per key and family: its ``_GROUP``, the family's values as ``v0`` and on, and a ``weight``."""
-    groups = ", ".join(f"{place}, CAST({quoted(key)} AS STRING)" for place, key in enumerate(keys))
+    """Each row once per key and family: its ``_GROUP``, the family's values, and a ``weight``."""
+    names = distinct_entries(chain(keys, *families))
+    source, sql = by_position(frame, names), {name: f"v{place}" for place, name in enumerate(names)}
+    groups = ", ".join(f"{place}, string({sql[key]})" for place, key in enumerate(keys))
     parts = [
-        frame.selectExpr(
+        source.selectExpr(
             f"stack({len(keys)}, {groups}) AS (grouped_by, group_value)",
             f"{number} AS family",
-            *(f"double({quoted(name) if name else 'NULL'}) AS v{place}" for place, name in enumerate(family)),
+            *(f"double({sql.get(name, 'NULL')}) AS value{place}" for place, name in enumerate(family)),
             "1L AS weight",
         )
         for number, family in enumerate(_padded(families))

@@ -83,7 +83,7 @@ def loaded_trade(studies: DataFrame, trade: DataFrame, codes: DataFrame) -> Data
     is_at_level = F.when(F.col("_digits").isNull(), product == F.col("_level")).otherwise(
         (F.length(product) == F.col("_digits")) & product.rlike(r"\A[0-9]*\z")
     )
-    return matched.where(is_at_level).selectExpr(*map(quoted, rows.columns), "study_id")
+    return matched.where(is_at_level).select(*map(quoted, rows.columns), "study_id")
 
 
 def keep_study_partners(loaded: DataFrame, studies: DataFrame) -> DataFrame:

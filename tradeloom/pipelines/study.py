@@ -67,7 +67,7 @@ def save_yearly_trade(data: DataFolder, study: Study, output_dir: str) -> Saved:
     trade = data.table("trade_flows", as_stored=True)
     loaded = load_trade(trade, study.years, select_reporters(data.codes, study.reporters), study.trade_slice)
     if study.max_records is not None:
-        loaded = cap_slices(loaded, study.max_records).selectExpr(*map(quoted, loaded.columns))
+        loaded = cap_slices(loaded, study.max_records).select(*map(quoted, loaded.columns))
     return save_by_year(loaded, f"{output_dir}/trade_{_level_name(study)}_by_year", study.file_format)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tradeloom.functions.names import quoted
+from tradeloom.functions.names import by_position, quoted
 from tradeloom.plans.workspace import materialize
 
 MEBIBYTE = 1 << 20
@@ -48,20 +48,20 @@ def measured_lookup(table: DataFrame, limit: int = BROADCAST_BYTES, *, unique_by
     key that it is ``unique_by`` lets Spark skip a left join to it in queries that use none of its columns.
     """
     table = materialize(table)
-    row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema)])
-    size = table.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
+    cells = by_position(table, table.columns)
+    row_bytes = " + ".join(["16L", *map(_field_bytes, cells.schema)])
+    size = cells.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
     if size > limit:
         return table.hint("merge")
     return F.broadcast(table.dropDuplicates(list(unique_by)) if unique_by else table)
 
 
 def _field_bytes(field: StructField) -> str:
-    name = quoted(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"16 + coalesce(octet_length({name}), 0)"
+        return f"16 + coalesce(octet_length({field.name}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8"
-    return f"16 + 4 * coalesce(octet_length(CAST({name} AS STRING)), 0)"
+    return f"16 + 4 * coalesce(octet_length(CAST({field.name} AS STRING)), 0)"
 
 
 def spread(source: DataFrame, row_number: str | None = None, *, size: int | None = None) -> DataFrame:

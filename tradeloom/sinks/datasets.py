@@ -51,7 +51,7 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType, file_format
     if not Location(spark, path).exists():
         return literal_frame(spark, [], schema)
     stored = spark.read.schema(schema).options(**_READ_OPTIONS[file_format]).load(path, format=file_format)
-    return stored.selectExpr(*map(quoted, schema.names))
+    return stored.select(*map(quoted, schema.names))
 
 
 def save(frame: DataFrame, path: str, file_format: str = "parquet", *, partition_by: Iterable[str] = ()) -> Saved:
