@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tradeloom.functions.names import by_position, quoted
 from tradeloom.plans.workspace import materialize
@@ -48,20 +48,28 @@ def measured_lookup(table: DataFrame, limit: int = BROADCAST_BYTES, *, unique_by
     key that it is ``unique_by`` lets Spark skip a left join to it in queries that use none of its columns.
     """
     table = materialize(table)
-    cells = by_position(table, table.columns)
-    row_bytes = " + ".join(["16L", *map(_field_bytes, cells.schema)])
-    size = cells.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
-    if size > limit:
+    if measured_bytes(table) > limit:
         return table.hint("merge")
     return F.broadcast(table.dropDuplicates(list(unique_by)) if unique_by else table)
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"16 + coalesce(octet_length({field.name}), 0)"
-    if isinstance(field.dataType, AtomicType):
+def measured_bytes(table: DataFrame) -> int:
+    """The size that a table's rows take in memory, from a scan of all of them."""
+    cells = by_position(table, table.columns)
+    row_bytes = " + ".join(["16L", *(_value_bytes(field.name, field.dataType) for field in cells.schema)])
+    return cells.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
+
+
+def _value_bytes(name: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({name}), 0)"
+    if isinstance(kind, AtomicType):
         return "8"
-    return f"16 + 4 * coalesce(octet_length(CAST({field.name} AS STRING)), 0)"
+    if isinstance(kind, StructType) and all(isinstance(field.dataType, NumericType) for field in kind):
+        return str(16 + 8 * len(kind))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24 + 8 * coalesce(array_size({name}), 0)"
+    return f"16 + 4 * coalesce(octet_length(CAST({name} AS STRING)), 0)"
 
 
 def spread(source: DataFrame, row_number: str | None = None, *, size: int | None = None) -> DataFrame:

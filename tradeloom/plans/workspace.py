@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +40,34 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function that writes a frame as Parquet in the shared folder and returns the written table.
+
+    Unlike a checkpoint, such a table is compressed, can be read column by column and has a size that the planner
+    knows. The tables are removed when the block ends, so a result that outlives it has to be materialized.
+    """
+    with Location(spark, shared_folder(spark)).temporary_folder() as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            path = f"{folder.path}/{uuid.uuid4().hex}"
+            with _shuffle_files_released(spark):
+                frame.write.parquet(path, compression="zstd")
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield store
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, and not at some later garbage collection."""
+    already_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    if not already_on:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not already_on:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)

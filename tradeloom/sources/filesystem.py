@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """A new folder in this one, which is removed with its content when the block ends."""
+        folder = self / f"tradeloom-scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._hadoop_path)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._hadoop_path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:
