@@ -1,10 +1,11 @@
 """Ready-made jobs that apply one operator, with its production settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import bpe, decontamination, quality, sharding, toxicity
+from tradeloom.llm import bpe, decontamination, line_dedup, pii, quality, sharding, simhash, toxicity
 from tradeloom.llm.documents import whole_text
+from tradeloom.llm.spans import IDENTIFIER_KINDS
 from tradeloom.plans.sizing import spread
 
 TOKENIZER = "word_bpe_49k.json"
@@ -74,3 +75,37 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_documents(read_documents(spark, data_dir))
     first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
     return judged.select(*first, "rule_failed", "source", "host_failure_rate", "host_rejected")
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds identifiers or words that reveal one, with counts and digests but without values."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.sanitise(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, IDENTIFIER_KINDS),
+        F.sha2(listed(of_kinds(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count("term"),
+        F.sha2("sanitised", 256).alias("sanitised_sha256"),
+    )
