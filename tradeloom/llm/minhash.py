@@ -73,9 +73,9 @@ def with_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _permutation(band: int, row: int, similarity: Similarity) -> tuple[int, int]:
-    """Each band orders by other bits of the hash, and its rows start at different parts of their range."""
-    part = 2**64 // similarity.rows
-    return 48 * band // similarity.bands, row * part + random.Random(f"{band}/{row}").getrandbits(64) % part - 2**63
+    """The shift and the mask. Each permutation orders by other leading bits of the hash."""
+    number = band * similarity.rows + row
+    return 48 * number // (similarity.bands * similarity.rows), random.Random(f"{band}/{row}").getrandbits(64) - 2**63
 
 
 def link_similar(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> Forest:
