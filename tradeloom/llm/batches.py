@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tradeloom.functions.names import quoted
+from tradeloom.functions.names import as_column
 
 # The bytes of text, or the tokens, that are worked on at once. A longer row is not cut.
 SLICE_SIZE = 1 << 19
@@ -32,16 +32,18 @@ def map_slices(
     types = to_arrow_schema(added).types
     kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in added.names]
     shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(function))
+    # mapInArrow cannot take every column name, so columns travel under their numbers.
+    numbers = {name: f"column_{place}" for place, name in enumerate(dict.fromkeys([*kept, source]))}
+    result = StructType([*(StructField(numbers[name], rows.schema[name].dataType) for name in kept), *added])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = cloudpickle.loads(shipped.value)
-        for batch in batches:
-            for part in _slices(batch, source):
-                results = [pa.array(values, kind) for values, kind in zip(compute(part[source]), types, strict=True)]
-                yield pa.record_batch([*part.select(kept).columns, *results], names=[*kept, *added.names])
+        for part in (part for batch in batches for part in _slices(batch, numbers[source])):
+            arrays = [pa.array(*typed) for typed in zip(compute(part[numbers[source]]), types, strict=True)]
+            yield pa.record_batch([*part.columns[: len(kept)], *arrays], names=result.names)
 
-    needed = rows.select(*map(quoted, dict.fromkeys([*kept, source])))
-    return needed.mapInArrow(extend, StructType([*(rows.schema[name] for name in kept), *added]))
+    needed = rows.select(*(as_column(name).alias(number) for name, number in numbers.items()))
+    return needed.mapInArrow(extend, result).toDF(*kept, *added.names)
 
 
 def _slices(batch: pa.RecordBatch, source: str) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,10 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tradeloom.functions.names import as_column
-from tradeloom.llm.documents import packed, unpacked
+from tradeloom.functions.names import as_column, by_position
 
 Shards = int | Sequence[float] | Mapping[int, float]
 
@@ -49,19 +48,22 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id", seed:
     block starts where the blocks before it end. Rows must be comparable, so they cannot hold maps.
     """
     blocks = 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = packed(records, shard_of(key, shards, seed)).groupBy("key", "row").agg(F.count("*").alias("copies"))
-    rows = rows.withColumn("order", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row"), 32))
+    names = [name for name in records.columns if name.lower() not in ("shard", "slot")]
+    cells = by_position(records.withColumn("shard", shard_of(key, shards, seed)), [*names, "shard"])
+    *values, shard = cells.columns
+    rows = cells.groupBy(F.col(shard).alias("shard"), *values).agg(F.count("*").alias("copies"))
+    rows = rows.withColumn("order", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 32))
     rows = rows.withColumn("block", F.shiftright(F.col("order") * blocks, 32))
 
-    def preceding(amount: str, window: Window) -> Column:
+    def preceding(amount: str, window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
 
-    sizes = rows.groupBy("key", "block").agg(F.sum("copies").alias("size"))
-    starts = sizes.select("key", "block", preceding("size", Window.partitionBy("key").orderBy("block")).alias("start"))
-    in_block = preceding("copies", Window.partitionBy("key", "block").orderBy("order", "row"))
-    numbered = rows.withColumn("offset", in_block).join(starts, ["key", "block"])
+    sizes = rows.groupBy("shard", "block").agg(F.sum("copies").alias("size"))
+    starts = sizes.withColumn("start", preceding("size", Window.partitionBy("shard").orderBy("block")))
+    in_block = preceding("copies", Window.partitionBy("shard", "block").orderBy("order", *values))
+    numbered = rows.withColumn("offset", in_block).join(starts, ["shard", "block"])
     slot = F.col("start") + F.col("offset") + F.col("copy")
-    return unpacked(_each_copy(numbered), shard=F.col("key"), slot=slot)
+    return _each_copy(numbered).select(*values, "shard", slot).toDF(*names, "shard", "slot")
 
 
 def _each_copy(rows: DataFrame, run: int = 1 << 16) -> DataFrame:
