@@ -50,15 +50,15 @@ def test_a_bloc_spans_a_chain_of_any_length(spark):
     assert rows_of(blocs.groupBy("bloc", "bloc_size").count()) == [("AAA", 2, 2), ("AAC", len(chain), len(chain))]
 
 
-@pytest.mark.parametrize(("size", "max_copied"), [(150, 1000), (9, 0)], ids=["copied_map", "joins"])
-def test_borders_are_counted_the_short_way_around_a_ring(spark, size, max_copied):
+@pytest.mark.parametrize("size", [9, 24])
+def test_borders_are_counted_the_short_way_around_a_ring(spark, size):
     ring = CODES[:size]
     pairs = [(*sorted(two), 1.0) for two in itertools.pairwise([*ring, ring[0]])]
     pairs += [("x", "y", 1.0), ("x", "x", 1.0), ("AAA", "x", 0.0), ("AAA", "y", None)]
     gravity = literal_frame(spark, pairs, "country_a string, country_b string, contig double")
     places = itertools.permutations(range(size), 2)
     expected = [(ring[a], ring[b], min(abs(a - b), size - abs(a - b))) for a, b in places]
-    assert rows_of(border_counts(gravity, max_copied=max_copied)) == [*expected, ("x", "y", 1), ("y", "x", 1)]
+    assert rows_of(border_counts(gravity)) == [*expected, ("x", "y", 1), ("y", "x", 1)]
 
 
 def test_complexity_by_joins_is_the_same(spark, tiny_dir):
@@ -85,16 +85,25 @@ def test_balanced_trade_meets_every_total(spark, request, folder):
         assert (np.sign(countries[f"{side}_factor"].first()) == np.sign(countries.trade_value.sum())).all()
 
 
-def test_balancing_by_joins_is_the_same(spark):
+def test_the_factors_give_the_fitted_values_even_where_the_totals_leave_no_room(spark):
     draw = np.random.default_rng(4)
     links = itertools.permutations(CODES[:7], 2)
     rows = [(2015, a, b, draw.random() * (a != "AAA"), 1 + draw.random()) for a, b in links]
     # In this year the totals leave no room for the pair that does not trade.
     rows += [(2016, "AAA", "BBB", 5.0, 1.0), (2016, "AAA", "DDD", 0.0, 1.0), (2016, "CCC", "DDD", 3.0, 2.0)]
+    # In this one they leave almost none.
+    tight = zip(itertools.permutations(CODES[:3], 2), [5.0, 3.0, 4.0, 1e-7, 2.0, 0.0])
+    rows += [(2017, *link, value, 1.0) for link, value in tight]
     schema = "year int, exporter string, importer string, trade_value double, distw_harmonic double"
     pairs = literal_frame(spark, rows, schema)
-    factors = ("exporter_factor", "importer_factor")
-    assert_same(distance_only_trade(pairs, max_countries=0).drop(*factors), distance_only_trade(pairs).drop(*factors))
+    cells = distance_only_trade(pairs).toPandas()
+    product = cells.exporter_factor * cells.importer_factor / cells.distw_harmonic
+    np.testing.assert_allclose(cells.fitted_value, product, rtol=1e-12, atol=1e-20)
+    for side in ("exporter", "importer"):
+        countries = cells.groupby(["year", side])
+        np.testing.assert_allclose(countries.fitted_value.sum(), countries.trade_value.sum(), rtol=1e-10)
+    with pytest.raises(ValueError, match="max_countries"):
+        distance_only_trade(pairs, max_countries=6)
 
 
 @pytest.mark.parametrize("slack", [0.0, 1e-7])
@@ -119,8 +128,7 @@ def test_sparse_and_lopsided_matrices_are_scaled():
             np.testing.assert_allclose(fitted.sum(axis), observed.sum(axis), rtol=1e-10)
 
 
-@pytest.mark.parametrize("max_links", [1000, 50, 0], ids=["in_tasks", "shrunk_first", "joins"])
-def test_communities_are_followed_through_a_merger_and_a_split(spark, max_links):
+def test_communities_are_followed_through_a_merger_and_a_split(spark):
     north, south, east = CODES[:4], CODES[4:7], CODES[7:12]
     history = {2015: [north, south, east], 2016: [north + south, east], 2017: [north, south, east]}
     flows = [
@@ -128,7 +136,9 @@ def test_communities_are_followed_through_a_merger_and_a_split(spark, max_links)
         for year, groups in history.items()
         for a, b in itertools.permutations(CODES[:12], 2)
     ]
-    result = community_history(imports_frame(spark, flows), max_links=max_links)
+    with pytest.raises(ValueError, match="max_links"):
+        community_history(imports_frame(spark, flows), max_links=50)
+    result = community_history(imports_frame(spark, flows))
     first_north, first_south, first_east = (f"2015-{group[0]}" for group in history[2015])
     assert rows_of(result.groupBy("year", "community", "previous_community", "event", "community_size").count()) == [
         (2015, first_north, None, "new", 4, 4),

@@ -5,21 +5,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numbers import bounded_exp
-from tradeloom.models.linear import gram_matrix, least_squares, linear_index
+from tradeloom.models.linear import gram_matrix, linear_index
 from tradeloom.operators.flows import FLOW, total_by
 from tradeloom.plans.workspace import materialize
 
 # A trend is not carried further than this, however old a flow's history is.
 MAX_TREND_YEARS = 20
 
-# With fewer past steps than this per term, the last value is a safer forecast than a fitted one.
-MIN_STEPS_PER_TERM = 5
+# The fit is shrunk towards these coefficients, which weigh as much as this many past steps. So a short history
+# still gives a sound forecast: no drift, and a swing of which half lasts.
+PRIOR = {"intercept": 0.0, "last_deviation": 0.5, "trend_years": 0.0}
+PRIOR_STEPS = 5
 
 # A year counts as at most this far from its flow's median, in logarithms, so that one doubled download or
 # mistyped value does not set the level.
 MAX_DEVIATION = 1.25
 
-_TERMS = ("intercept", "last_deviation", "trend_years")
+_TERMS = tuple(PRIOR)
 
 
 def forecast_flows(imports: DataFrame, year: int) -> DataFrame:
@@ -49,9 +51,10 @@ def forecast_flows(imports: DataFrame, year: int) -> DataFrame:
     )
 
     gram = gram_matrix(steps.where(F.col("next_year") < year), [*_TERMS, _clipped("ln(next_value) - level")])
-    forecast = F.col("trade_value")
-    if gram[0, 0] >= MIN_STEPS_PER_TERM * len(_TERMS):
-        forecast = bounded_exp(F.col("level") + F.expr(linear_index(_TERMS, np.nan_to_num(least_squares(gram)))))
+    typical_squares = np.diag(gram)[:-1] / max(gram[0, 0], 1)
+    penalty = PRIOR_STEPS * np.maximum(typical_squares, 1e-6)
+    coefficients = np.linalg.solve(gram[:-1, :-1] + np.diag(penalty), gram[:-1, -1] + penalty * list(PRIOR.values()))
+    forecast = bounded_exp(F.col("level") + F.expr(linear_index(_TERMS, coefficients)))
     return steps.where(F.col("next_year") == year).select(
         *FLOW,
         F.col("trade_value").alias("last_value"),

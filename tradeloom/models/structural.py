@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import index_labels, to_matrix
-from tradeloom.models.absorption import absorb
 from tradeloom.models.design import COST_TERMS, COUNTRY_YEAR_EFFECTS, ORDERED_PAIR, coefficient_table, with_cost_terms
-from tradeloom.models.linear import linear_index
 from tradeloom.models.newton import Evaluation, maximise
-from tradeloom.networks.balancing import MAX_COUNTRIES_PER_TASK, balance_by_joins, matrices_fit, with_feasibility
+from tradeloom.networks.balancing import MAX_COUNTRIES_PER_TASK, require_matrices_fit
 from tradeloom.networks.scaling import scale_to_totals, two_way_effects
 from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.workspace import materialize
@@ -32,11 +30,8 @@ def fit_structural(pairs: DataFrame, *, max_countries: int = MAX_COUNTRIES_PER_T
     cells = materialize(costs.withColumn("is_active", F.least(*totals) > 0).where("is_active").drop("is_active"))
     n_obs, coefficients = cells.count(), None
     if n_obs:
-        if matrices_fit(cells, max_countries):
-            evaluate = partial(_evaluate_by_year, cells)
-        else:
-            evaluate = partial(_evaluate_by_joins, with_feasibility(cells).where("is_feasible"))
-        coefficients = maximise(evaluate, np.zeros(len(COST_TERMS)))
+        require_matrices_fit(cells, max_countries)
+        coefficients = maximise(partial(_evaluate_by_year, cells), np.zeros(len(COST_TERMS)))
     return coefficient_table(pairs.sparkSession, COST_TERMS, coefficients, n_obs)
 
 
@@ -64,14 +59,3 @@ def _evaluate_year(cells: pa.Table, coefficients: np.ndarray) -> dict[str, list]
         "information": [np.einsum("ij,ijk,ijl->kl", fitted, net, net).tolist()],
         "scale": [(weighted * terms).sum(axis=(0, 1))],
     }
-
-
-def _evaluate_by_joins(cells: DataFrame, coefficients: np.ndarray) -> Evaluation:
-    weight = F.exp(F.expr(linear_index(COST_TERMS, coefficients)))
-    fitted = materialize(balance_by_joins(cells.withColumn("weight", weight)))
-    value, *gradient = fitted.agg(
-        F.expr("sum(trade_value * ln(fitted_value))"),
-        *(F.expr(f"sum((trade_value - fitted_value) * {term})") for term in COST_TERMS),
-    ).first()
-    absorbed = absorb(fitted, COUNTRY_YEAR_EFFECTS, COST_TERMS, weight="fitted_value")
-    return Evaluation(value, np.array(gradient), absorbed.gram, absorbed.scale)

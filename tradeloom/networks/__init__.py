@@ -2,7 +2,9 @@
 
 Spark first sums the trade rows to links, whose number depends on the countries and products and not on the size
 of the trade table. The links are then counted. Where a year's network fits one task, the years are solved side
-by side with NumPy, which takes milliseconds per iteration. A larger network is solved by repeated joins.
+by side with NumPy, which takes milliseconds per iteration. Centrality and complexity give the same result for
+a larger network by repeated joins. Communities and balancing have one method each, and refuse a network beyond
+their limit, which lies far above the number of real countries.
 """
 
 MAX_LINKS_PER_TASK = 2_000_000

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import index_labels, to_matrix
-from tradeloom.networks.scaling import TOLERANCE, scale_to_totals
+from tradeloom.networks.scaling import scale_to_totals
 from tradeloom.plans.groups import apply_to_groups, groups_fit
 from tradeloom.plans.workspace import materialize
 
-# A task holds a year as dense matrices, each of 18 MB for this many countries.
-MAX_COUNTRIES_PER_TASK = 1500
+# A task holds a year as dense matrices, each of 72 MB for this many countries.
+MAX_COUNTRIES_PER_TASK = 3000
 
-_MAX_SWEEPS = 2000
 _FITTED = ("exporter_factor", "importer_factor", "fitted_value")
 
 
@@ -21,71 +20,16 @@ def distance_only_trade(pairs: DataFrame, *, max_countries: int = MAX_COUNTRIES_
     """The pairs with a positive distance, with trade fitted as two country factors over that distance."""
     columns = ["year", "exporter", "importer", "trade_value", "distw_harmonic"]
     cells = materialize(pairs.where("distw_harmonic > 0").selectExpr(*columns, "1 / distw_harmonic AS weight"))
-    if not matrices_fit(cells, max_countries):
-        usable = with_feasibility(cells).withColumn("weight", F.expr("if(is_feasible, weight, 0)"))
-        return balance_by_joins(usable).select(*columns, *_FITTED)
+    require_matrices_fit(cells, max_countries)
     numbers = ", ".join(f"{name} double" for name in (*columns[3:], *_FITTED))
     return apply_to_groups(cells, ["year"], _balance_year, f"exporter string, importer string, {numbers}")
 
 
-def matrices_fit(cells: DataFrame, max_countries: int) -> bool:
-    """Whether every year has few enough countries for one task to hold its matrix."""
+def require_matrices_fit(cells: DataFrame, max_countries: int) -> None:
+    """Refuse a year with more countries than one task has been allowed to hold the matrix of."""
     countries = cells.select("year", F.explode(F.array("exporter", "importer"))).distinct()
-    return groups_fit(countries, ["year"], max_countries)
-
-
-def with_feasibility(cells: DataFrame) -> DataFrame:
-    """Add ``is_feasible``, which is false for cells that the totals force to zero and that would stall the scaling.
-
-    Trade can move into any cell and out of one that has some, so a cell is feasible if it lies on a cycle of such
-    moves. Moves whose two ends are reached from, or lead to, different least countries lie on none.
-    """
-    seller, buyer = "'from ' || exporter", "'to ' || importer"
-    into = cells.selectExpr("year", f"{seller} AS source", f"{buyer} AS target")
-    moves = materialize(into.union(cells.where("trade_value > 0").selectExpr("year", buyer, seller)))
-    count, previous = moves.count(), None
-    while count != previous:
-        moves = _pruned_and_reversed(_pruned_and_reversed(moves))
-        count, previous = moves.count(), count
-    cyclic = moves.withColumn("is_feasible", F.lit(True))
-    named = cells.selectExpr("*", f"{seller} AS source", f"{buyer} AS target")
-    flagged = named.join(cyclic, ["year", "source", "target"], "left").fillna(False, ["is_feasible"])
-    return materialize(flagged.drop("source", "target"))
-
-
-def balance_by_joins(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Add both factors and ``fitted_value`` to cells with a ``weight``, scaling exporters and importers in turn."""
-    importers = cells.selectExpr("year", "importer", "1d AS importer_factor").distinct()
-    for _ in range(_MAX_SWEEPS):
-        exporters = _rescale(cells, importers, "exporter", "importer")
-        previous = importers.withColumnRenamed("importer_factor", "previous")
-        importers = materialize(_rescale(cells, exporters, "importer", "exporter"))
-        moved = F.abs(F.col("importer_factor") - F.col("previous")) > tolerance * F.col("previous")
-        if importers.join(previous, ["year", "importer"]).where(moved).isEmpty():
-            fitted = cells.join(exporters, ["year", "exporter"]).join(importers, ["year", "importer"])
-            return fitted.withColumn("fitted_value", F.expr("exporter_factor * importer_factor * weight"))
-    raise ArithmeticError(f"The totals were not met after {_MAX_SWEEPS} sweeps")
-
-
-def _pruned_and_reversed(moves: DataFrame) -> DataFrame:
-    """Spread the least name along the moves, and turn around those that have the same one at both ends."""
-    nodes = moves.selectExpr("year", "explode(array(source, target)) AS node").distinct()
-    least = nodes.selectExpr("*", "node AS label")
-    while True:
-        offers = moves.join(least.toDF("year", "source", "label"), ["year", "source"])
-        both = least.selectExpr("*", "label AS own").union(offers.selectExpr("year", "target", "label", "NULL"))
-        step = materialize(both.groupBy("year", "node").agg(F.min("label").alias("label"), F.max("own").alias("own")))
-        least = step.drop("own")
-        if step.where("label != own").isEmpty():
-            break
-    at_source = moves.join(least.toDF("year", "source", "label"), ["year", "source"])
-    kept = at_source.join(least.toDF("year", "target", "label"), ["year", "target", "label"], "left_semi")
-    return materialize(kept.selectExpr("year", "target AS source", "source AS target"))
-
-
-def _rescale(cells: DataFrame, factors: DataFrame, side: str, other: str) -> DataFrame:
-    factor = f"coalesce(try_divide(sum(trade_value), sum(weight * {other}_factor)), 0) AS {side}_factor"
-    return cells.join(factors, ["year", other]).groupBy("year", side).agg(F.expr(factor))
+    if not groups_fit(countries, ["year"], max_countries):
+        raise ValueError(f"A year has over {max_countries:,} countries; check their codes, or raise max_countries")
 
 
 def _balance_year(cells: pa.Table) -> dict[str, np.ndarray]:

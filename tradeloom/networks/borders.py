@@ -1,58 +1,25 @@
-"""The fewest land borders between any two countries, by breadth-first search from every country."""
+"""The fewest land borders between any two countries, by a breadth-first search from all countries at once."""
 
-import math
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.gravity import both_directions
 from tradeloom.plans.frames import union_by_name
-from tradeloom.plans.groups import apply_to_groups
+from tradeloom.plans.sizing import has_rows, measured_lookup
 from tradeloom.plans.workspace import materialize
 
-# Up to this many borders, every task gets a copy of the map and searches from its own share of the countries.
-MAX_COPIED_BORDERS = 20_000
-ORIGINS_PER_TASK = 64
-
 _PATH = ["origin", "destination"]
 
 
-def border_counts(gravity: DataFrame, *, max_copied: int = MAX_COPIED_BORDERS) -> DataFrame:
+def border_counts(gravity: DataFrame) -> DataFrame:
     """``borders`` for each ordered pair of countries that a chain of neighbours connects."""
     neighbours = materialize(both_directions(gravity.where("contig = 1")).select(*_PATH))
-    size = neighbours.count()
-    if size > max_copied:
-        return _search_by_joins(neighbours)
-    # No more countries than borders can have a neighbour, so this many tasks cover them all.
-    tasks = F.sequence(F.lit(0), F.lit(math.ceil(size / ORIGINS_PER_TASK) - 1))
-    copies = neighbours.withColumn("task", F.explode(tasks)).withColumn("first", F.col("task") * ORIGINS_PER_TASK)
-    return apply_to_groups(copies, ["task"], _search, "origin string, destination string, borders int").drop("task")
-
-
-def _search(borders: pa.Table) -> dict[str, list]:
-    neighbours = defaultdict(set)
-    for origin, destination in zip(borders["origin"].to_pylist(), borders["destination"].to_pylist()):
-        neighbours[origin].add(destination)
-    first = borders["first"][0].as_py()
-    paths = {"origin": [], "destination": [], "borders": []}
-    for origin in sorted(neighbours)[first : first + ORIGINS_PER_TASK]:
-        reached, frontier, steps = {origin}, neighbours[origin], 1
-        while frontier:
-            paths["origin"] += [origin] * len(frontier)
-            paths["destination"] += frontier
-            paths["borders"] += [steps] * len(frontier)
-            reached |= frontier
-            frontier, steps = set().union(*(neighbours[country] for country in frontier)) - reached, steps + 1
-    return paths
-
-
-def _search_by_joins(neighbours: DataFrame) -> DataFrame:
-    rings = [neighbours.selectExpr("origin", "origin AS destination"), neighbours]
-    while not rings[-1].isEmpty():
-        further = rings[-1].toDF("origin", "via").join(neighbours.toDF("via", "destination"), "via")
+    steps = measured_lookup(neighbours.toDF("via", "destination"))
+    rings = [neighbours]
+    while has_rows(rings[-1]):
+        further = rings[-1].toDF("origin", "via").join(steps, "via").where("origin != destination")
         # Borders run both ways, so a step leads at most one ring back.
-        unseen = further.select(*_PATH).distinct().join(union_by_name(rings[-2:]), _PATH, "left_anti")
-        rings.append(materialize(unseen))
-    return union_by_name(ring.withColumn("borders", F.lit(steps)) for steps, ring in enumerate(rings[1:], 1))
+        reached = union_by_name([further, *rings[-2:]]).groupBy(*_PATH)
+        unseen = reached.agg(F.every(F.col("via").isNotNull()).alias("is_new")).where("is_new")
+        rings.append(materialize(unseen.select(*_PATH)))
+    return union_by_name(ring.withColumn("borders", F.lit(count)) for count, ring in enumerate(rings, 1))

@@ -34,21 +34,12 @@ def community_history(imports: DataFrame, *, max_links: int = MAX_LINKS_PER_TASK
 def yearly_communities(links: DataFrame, max_links: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """Each ``year`` and ``country`` with the ``label`` of its community, which is one member's code.
 
-    A network too large for one task is first shrunk with joins, by merging countries that prefer each other.
+    A year's links, at most one per pair of countries, are divided in one task. ``max_links`` guards that task's
+    memory: a larger network is refused, and never divided by another method.
     """
-    levels = []
-    while not groups_fit(links, ["year"], max_links):
-        levels.append(materialize(_merge_best_matches(links)))
-        if levels[-1].where("country != label").isEmpty():
-            break
-        links = materialize(_between_groups(links, levels[-1]))
-    else:
-        levels.append(apply_to_groups(links, ["year"], _divide_year, "country string, label string"))
-    members = levels[0]
-    for level in levels[1:]:
-        joined = members.toDF("year", "country", "via").join(level.toDF("year", "via", "label"), ["year", "via"])
-        members = joined.drop("via")
-    return members
+    if not groups_fit(links, ["year"], max_links):
+        raise ValueError(f"A year has over {max_links:,} trade links; check the country codes, or raise max_links")
+    return apply_to_groups(links, ["year"], _divide_year, "country string, label string")
 
 
 def follow_communities(members: DataFrame) -> DataFrame:
@@ -115,29 +106,6 @@ def _cohesion(links: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _merge_best_matches(links: DataFrame) -> DataFrame:
-    """Label two nodes alike if merging them gains modularity, and more than any other merge of either."""
-    sold = links.groupBy("year", "exporter").agg(F.sum("trade_value").alias("sold"))
-    bought = links.groupBy("year", "importer").agg(F.sum("trade_value").alias("bought"))
-    markets = bought.withColumn("market_share", F.expr("bought / sum(bought) OVER (PARTITION BY year)"))
-    # Each link also appears reversed and empty, so that a direction without trade counts against a merge.
-    directions = links.where("exporter != importer").selectExpr(
-        "year", "stack(2, exporter, importer, trade_value, importer, exporter, 0d) AS (exporter, importer, value)"
-    )
-    values = directions.groupBy("year", "exporter", "importer").agg(F.sum("value").alias("value"))
-    excess = values.join(sold, ["year", "exporter"], "left").join(markets, ["year", "importer"], "left").selectExpr(
-        "year",
-        "stack(2, exporter, importer, importer, exporter) AS (country, other)",
-        "value - coalesce(sold * market_share, 0) AS gain",
-    )
-    gains = excess.groupBy("year", "country", "other").agg(F.sum("gain").alias("gain")).where("gain > 0")
-    best = gains.groupBy("year", "country").agg(F.expr("min_by(other, struct(-gain, other)) AS other"))
-    mutual = best.intersect(best.select("year", "other", "country"))
-    nodes = links.select("year", F.explode(F.array("exporter", "importer")).alias("country")).distinct()
-    matched = nodes.join(mutual, ["year", "country"], "left")
-    return matched.selectExpr("year", "country", "least(country, other) AS label")
-
-
 def _divide_year(links: pa.Table) -> dict[str, np.ndarray]:
     links = links.sort_by([("exporter", "ascending"), ("importer", "ascending")])
     countries, exporter, importer = index_labels(links["exporter"], links["importer"])

@@ -1,11 +1,9 @@
 """Running NumPy functions on groups of rows whose size is bounded or has been checked."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,42 +18,18 @@ def groups_fit(frame: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
 def apply_to_groups(
     frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Mapping[str, Any]], schema: str
 ) -> DataFrame:
-    """Run ``function`` on the rows of each group with non-null ``keys``, and put the keys in front of its result.
+    """``applyInArrow``, with the keys taken off each group and put in front of its result.
 
-    ``function`` gets the rows without the keys, and returns an array for each column of ``schema``, in which NaN
-    stands for null. Unlike with ``applyInArrow``, many small groups travel to Python in one batch.
+    ``function`` returns an array for each column of ``schema``, in which NaN stands for null.
     """
     keys, result = list(keys), StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_groups(batches, keys):
-            rows, sizes = table.drop_columns(keys), np.diff(starts, append=len(table))
-            outputs = [function(rows.slice(start, size)) for start, size in zip(starts, sizes)]
-            labelled = table.select(keys).take(np.repeat(starts, [len(out[fields[0].name]) for out in outputs]))
-            for field in fields:
-                arrays = [pa.array(out[field.name], field.type, from_pandas=True) for out in outputs]
-                labelled = labelled.append_column(field, pa.concat_arrays(arrays))
-            yield from labelled.to_batches()
-
-    # A leading hash lets the sort tell most rows apart without comparing their keys.
-    grouped = frame.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys)
+    def apply(group: pa.Table) -> pa.Table:
+        output = function(group.drop_columns(keys).combine_chunks())
+        columns = [pa.array(output[field.name], field.type, from_pandas=True) for field in fields]
+        labels = [pa.repeat(group[key][0], len(columns[0])) for key in keys]
+        return pa.table(labels + columns, names=keys + fields.names)
+
     key_fields = [StructField(key, frame.schema[key].dataType) for key in keys]
-    return grouped.mapInArrow(apply, StructType(key_fields + result.fields))
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Cut batches of grouped rows at the ends of groups; each table comes with the first row of each group."""
-    held, starts = None, [0]
-    for batch in filter(len, batches):
-        table = pa.Table.from_batches([batch])
-        last_seen = 0 if held is None else len(held) - 1
-        held = table if held is None else pa.concat_tables([held, table])
-        fresh = held.slice(last_seen)
-        differs = [pc.not_equal(fresh[key][1:], fresh[key][:-1]).to_numpy() for key in keys]
-        starts += (np.flatnonzero(np.any(differs, axis=0)) + last_seen + 1).tolist()
-        if len(starts) > 1:
-            yield held.slice(0, starts[-1]).combine_chunks(), starts[:-1]
-            held, starts = held.slice(starts[-1]), [0]
-    if held is not None:
-        yield held.combine_chunks(), starts
+    return frame.groupBy(*keys).applyInArrow(apply, StructType(key_fields + result.fields))
