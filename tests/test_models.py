@@ -118,12 +118,22 @@ def test_three_way_effects_match_dummy_variables(spark, request, folder):
     assert models.gravity_fixed_effects(spark, data_dir).collect() == (expected if is_unique else [])
 
 
-def test_absorbing_without_collecting_the_links_is_the_same(pairs):
-    arguments = (pairs, COUNTRY_YEAR_EFFECTS, ["contig", "trade_value"])
-    collected, distributed = absorb(*arguments), absorb(*arguments, max_links=0)
-    np.testing.assert_allclose(distributed.gram, collected.gram, rtol=1e-9)
-    residuals = distributed.residuals().select("contig", "trade_value").toPandas()
-    np.testing.assert_allclose(residuals.T @ residuals, collected.gram, rtol=1e-9)
+def test_absorbing_collects_nothing_but_sums(pairs, monkeypatch):
+    rows, collect, sizes = pairs.toPandas().assign(ln_distance=0.0), type(pairs).collect, []
+
+    def counted_collect(frame):
+        sizes.append(len(found := collect(frame)))
+        return found
+
+    effects, columns = [("exporter", "importer"), *COUNTRY_YEAR_EFFECTS], ["contig", "trade_value"]
+    with monkeypatch.context() as patch:
+        patch.setattr(type(pairs), "collect", counted_collect)
+        patch.setattr(type(pairs), "toArrow", None)
+        absorbed = absorb(pairs, effects, columns)
+    assert max(sizes) == 1
+    dummies = with_dummies(rows, effects)[:, len(COST_TERMS) :]
+    residuals = rows[columns] - dummies @ np.linalg.lstsq(dummies, rows[columns])[0]
+    np.testing.assert_allclose(absorbed.gram, residuals.T @ residuals, rtol=1e-9)
 
 
 def test_poisson_coefficients(spark, data_dir):
@@ -153,10 +163,6 @@ def test_structural_coefficients_match_dummy_variables(spark, odd_dir):
     assert set(found.n_obs) == {len(rows)}
 
 
-def test_the_structural_model_by_joins_is_the_same(pairs):
-    assert_same(fit_structural(pairs, max_countries=0), fit_structural(pairs), tolerance=1e-7)
-
-
 @pytest.mark.parametrize("fit", [fit_classic, bootstrap_term, fit_with_effects, fit_poisson, fit_structural])
 @pytest.mark.parametrize("contig", ["0d", "1d", "1 - comlang_off"])
 def test_collinear_terms_give_no_rows(pairs, fit, contig):
@@ -247,6 +253,13 @@ def test_forecasts_beat_the_last_value(spark, data_dir):
     assert errors[0] <= 0.98 * errors[1]
 
 
+def test_a_short_history_is_forecast_by_the_model_too(spark):
+    values = {2020: 100.0, 2021: 100.0, 2022: 300.0, 2023: 100.0}
+    imports = imports_frame(spark, [(year, "AAA", "BBB", "010101", value) for year, value in values.items()])
+    (found,) = forecast_flows(imports, 2023).collect()
+    assert abs(np.log(found.forecast_value / 100)) < 0.98 * np.log(found.last_value / 100)
+
+
 def test_forecasts_use_nothing_from_their_own_year(spark, tiny_dir):
     imports = DataFolder(spark, tiny_dir).imports
     blind, full = (forecast_flows(rows, 2020).drop("actual_value") for rows in (imports.where("year < 2020"), imports))

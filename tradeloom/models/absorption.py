@@ -1,146 +1,95 @@
 """Partialling many fixed effects out of a regression, without a column for each.
 
 By the Frisch-Waugh-Lovell theorem it is enough to regress every column on the effects and keep the residuals.
-The normal equations of those regressions are sparse: Spark sums the weight of each group, and the weight that
-each two groups share, and conjugate gradients solve them.
+The normal equations of those regressions are sparse: they hold the number of rows that each two groups share.
+Conjugate gradients solve them with every vector in a DataFrame, so only two sums per column are ever collected.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Sequence
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.models.linear import cross_products, symmetric
-from tradeloom.plans.parallel import concurrently
-from tradeloom.plans.sizing import lookup
-from tradeloom.plans.workspace import materialize
+from tradeloom.plans.sizing import BROADCAST_BYTES
+from tradeloom.plans.workspace import Store, materialize, scratch_tables
 
-# Up to this many shared weights are collected, about 60 MB. Beyond it, every iteration is a Spark aggregation.
-MAX_COLLECTED_LINKS = 2_000_000
-
-TOLERANCE = 1e-10
+# Sums of products of the residuals are off by only the square of this.
+TOLERANCE = 1e-7
 _MAX_ITERATIONS = 10_000
 
-Multiply = Callable[[np.ndarray], np.ndarray]
-
 
-@dataclass(frozen=True)
-class Absorbed:
-    """Columns net of the effects: their ``gram`` matrix, and in ``scale`` their sums of squares before."""
+class Absorbed(NamedTuple):
+    """Columns net of the effects: their rows, their ``gram`` matrix, and in ``scale`` their sums of squares before."""
 
+    residuals: DataFrame
     n_obs: int
     gram: np.ndarray
     scale: np.ndarray
-    rows: DataFrame
-    labels: Sequence[str]
-    effects: pa.Table
-
-    def residuals(self) -> DataFrame:
-        """The rows with each column replaced by its residual."""
-        columns, rows = self.effects.column_names[1:], self.rows
-        effects = lookup(rows.sparkSession.createDataFrame(self.effects))
-        for label in self.labels:
-            fitted = [f"_fitted_{name}" for name in columns]
-            net = {name: F.col(name) - F.col(effect) for name, effect in zip(columns, fitted)}
-            rows = rows.join(effects.toDF(label, *fitted), label).withColumns(net).drop(label, *fitted)
-        return rows
 
 
 def absorb(
-    observations: DataFrame,
-    effects: Sequence[Sequence[str]],
-    columns: Sequence[str],
-    *,
-    weight: str = "1d",
-    keep: Sequence[str] = (),
-    max_links: int = MAX_COLLECTED_LINKS,
+    observations: DataFrame, effects: Sequence[Sequence[str]], columns: Sequence[str], *, keep: Sequence[str] = ()
 ) -> Absorbed:
-    """Remove two or more sets of effects, each given by its non-null key columns, from ``columns``.
+    """Remove several sets of effects, each given by its non-null key columns, from ``columns``.
 
     ``keep`` names further columns that the residuals should carry.
     """
     labels = [f"_group_{place}" for place in range(len(effects))]
     named = [F.concat_ws("|", F.lit(place), *keys).alias(labels[place]) for place, keys in enumerate(effects)]
-    rows = materialize(observations.select(*named, *keep, *columns, F.expr(f"{weight} AS _weight")))
-
-    totals = rows.withColumn("label", F.explode(F.array(*labels))).groupBy("label").agg(
-        F.sum("_weight").alias("_weight"), *(F.expr(f"sum(_weight * {name}) AS {name}") for name in columns)
-    )
-    ends = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations(labels, 2)))
-    shared = rows.select(F.inline(ends), "_weight").groupBy("a", "b").agg(F.sum("_weight").alias("_weight"))
-    (n_obs, products), groups, links = concurrently(
-        rows.sparkSession,
-        rows.agg(F.count("*"), cross_products(columns, "_weight")).first,
-        totals.toArrow,
-        lambda: materialize(shared),
-    )
-
-    own_weight, sums = groups["_weight"].to_numpy()[:, None], _matrix(groups, columns)
-    multiplier = _collected_multiplier if links.count() <= max_links else _distributed_multiplier
-    shared_weight = multiplier(links, groups["label"].combine_chunks())
-    fitted = _conjugate_gradients(lambda vectors: own_weight * vectors + shared_weight(vectors), own_weight, sums)
-
-    # This form is off by only the square of the solver's error.
-    explained = sums.T @ fitted + fitted.T @ (sums - own_weight * fitted - shared_weight(fitted))
-    gram = symmetric(products)
-    table = pa.table({"label": groups["label"], **dict(zip(columns, fitted.T))})
-    return Absorbed(n_obs, gram - explained, np.diag(gram), rows, labels, table)
-
-
-def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in columns])
-
-
-def _collected_multiplier(links: DataFrame, labels: pa.Array) -> Multiply:
-    table = links.toArrow()
-    a, b = (pc.index_in(table[end], labels).to_numpy().astype(np.intp) for end in "ab")
-    weight, size = table["_weight"].to_numpy(), len(labels)
-
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        return np.column_stack(
-            [np.bincount(a, weight * v[b], size) + np.bincount(b, weight * v[a], size) for v in vectors.T.copy()]
+    with scratch_tables(observations.sparkSession) as store:
+        rows = store(observations.select(*named, *keep, *columns))
+        n_obs, before = rows.agg(F.count("*"), cross_products(columns)).first()
+        fitted = _fit_effects(rows, labels, columns, store)
+        for label in labels:
+            net = {name: F.col(name) - F.col("_effect")[place] for place, name in enumerate(columns)}
+            rows = rows.join(fitted.toDF(label, "_effect"), label).withColumns(net).drop(label, "_effect")
+        residuals = materialize(rows)
+    gram = symmetric(residuals.agg(cross_products(columns)).first()[0])
+    return Absorbed(residuals, n_obs, gram, np.diag(symmetric(before)))
+
+
+def _fit_effects(rows: DataFrame, labels: Sequence[str], columns: Sequence[str], store: Store) -> DataFrame:
+    """Each group's ``label`` and ``effect`` on every column, marked for the join that suits their counted number.
+
+    This is the form of Chronopoulos and Gear, which takes one product with the matrix per step. Vectors are kept
+    divided by the size of their group: ``gap`` is the mean residual in it, and ``image`` the matrix times that.
+    """
+    places = range(len(columns))
+    ends = F.array(*(F.struct(F.col(a).alias("label"), F.col(b).alias("other")) for a, b in product(labels, labels)))
+    matrix = store(rows.select(F.inline(ends)).groupBy("label", "other").agg(F.count("*").alias("shared")))
+    members = rows.withColumn("label", F.explode(F.array(*labels))).groupBy("label")
+    state = store(members.agg(F.count("*").alias("size"), F.array(*map(F.avg, columns)).alias("gap")))
+    strategy = "broadcast" if state.count() * (96 + 8 * len(columns)) <= BROADCAST_BYTES else "merge"
+    state = state.withColumns(dict.fromkeys(["effect", "direction", "change"], F.lit([0.0] * len(columns))))
+
+    def sums(term: str) -> Column:
+        return F.expr(f"array({', '.join(f'coalesce(sum({term.format(place)}), 0)' for place in places)})")
+
+    goal, previous, step = None, np.full(len(columns), np.inf), np.ones(len(columns))
+    for _ in range(_MAX_ITERATIONS):
+        gaps = state.selectExpr("label AS other", "gap").hint(strategy)
+        images = matrix.join(gaps, "other").groupBy("label").agg(sums("shared * gap[{}]").alias("image"))
+        state = store(images.join(state.hint(strategy), "label"))
+        error, curvature = np.array(state.agg(sums("size * gap[{0}] * gap[{0}]"), sums("image[{0}] * gap[{0}]")).first())
+        goal = TOLERANCE**2 * error if goal is None else goal
+        if not (is_open := error > goal).any():
+            return state.select("label", "effect").hint(strategy)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            momentum = np.where(is_open, error / previous, 0)
+            step, previous = np.where(is_open, error / (curvature - momentum * error / step), 0), error
+        image = F.transform("image", lambda total: total / F.col("size"))
+        state = state.withColumns(
+            {"direction": _plus(F.col("gap"), momentum, "direction"), "change": _plus(image, momentum, "change")}
         )
-
-    return multiply
-
-
-def _distributed_multiplier(links: DataFrame, labels: pa.Array) -> Multiply:
-    spark, places = links.sparkSession, np.arange(len(labels))
-    index = lookup(spark.createDataFrame(pa.table({"label": labels, "place": places})))
-    indexed = links.join(index.toDF("a", "i"), "a").join(index.toDF("b", "j"), "b")
-    cells = materialize(indexed.select("i", "j", "_weight")).selectExpr("stack(2, i, j, j, i) AS (i, j)", "_weight")
-
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        names = [f"v{place}" for place in range(vectors.shape[1])]
-        factors = lookup(spark.createDataFrame(pa.table({"j": places, **dict(zip(names, vectors.T))})))
-        products = (F.expr(f"sum(_weight * {name}) AS {name}") for name in names)
-        sums = cells.join(factors, "j").groupBy("i").agg(*products).toArrow()
-        result = np.zeros(vectors.shape)
-        result[sums["i"].to_numpy()] = _matrix(sums, names)
-        return result
-
-    return multiply
+        state = state.withColumns(
+            {"effect": _plus(F.col("effect"), step, "direction"), "gap": _plus(F.col("gap"), -step, "change")}
+        ).drop("image")
+    raise ArithmeticError(f"The fixed effects did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def _conjugate_gradients(multiply: Multiply, diagonal: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Solve a positive semi-definite system for each column of ``targets``, preconditioned by its diagonal."""
-    solution, residual = np.zeros(targets.shape), targets.copy()
-    direction = residual / diagonal
-    error = (residual * direction).sum(axis=0)
-    goal = TOLERANCE**2 * error
-    for _ in range(_MAX_ITERATIONS):
-        is_open = error > goal
-        if not is_open.any():
-            return solution
-        image = multiply(direction)
-        step = np.divide(error, (direction * image).sum(axis=0), out=np.zeros(len(error)), where=is_open)
-        solution, residual = solution + step * direction, residual - step * image
-        previous, error = error, (residual * residual / diagonal).sum(axis=0)
-        momentum = np.divide(error, previous, out=np.zeros(len(error)), where=is_open)
-        direction = residual / diagonal + momentum * direction
-    raise ArithmeticError(f"The fixed effects did not converge in {_MAX_ITERATIONS} iterations")
+def _plus(vector: Column, factors: np.ndarray, other: str) -> Column:
+    return F.transform(vector, lambda value, place: value + F.get(F.lit(factors), place) * F.get(other, place))

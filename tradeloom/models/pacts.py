@@ -73,7 +73,7 @@ def pact_effects(imports: DataFrame, raw_gravity: DataFrame) -> DataFrame:
     columns = [*PHASES, "ln_value"]
     absorbed = absorb(observations, [ORDERED_PAIR, *COUNTRY_YEAR_EFFECTS], columns, keep=ORDERED_PAIR)
     coefficients = least_squares(absorbed.gram, absorbed.scale)
-    errors = clustered_errors(absorbed.residuals(), columns, absorbed.gram, coefficients, ORDERED_PAIR)
+    errors = clustered_errors(absorbed.residuals, columns, absorbed.gram, coefficients, ORDERED_PAIR)
 
     # The sum of squares of a 0/1 term is the number of observations in its phase.
     rows = [
