@@ -48,6 +48,22 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_pa
     assert_same(result, sql_result(STATEMENTS[job], odd_dir))
 
 
+def test_a_small_late_batch_leaves_the_large_files_alone(spark, tmp_path):
+    def land(number: int, changes: list[dict]):
+        rows = trade_rows(*({"row_id": number * 10**6 + place, **change} for place, change in enumerate(changes)))
+        write_rows(tmp_path / "trade_flows.parquet" / f"{number}.parquet", rows, TRADE)
+        return streams.stream_latest_records(spark, str(tmp_path), f"{tmp_path}/output")
+
+    records = [{"cmd_code": str(code), "primary_value": code / 7} for code in range(5000)]
+    large_files = set(land(0, records + records[:1] * 2500).inputFiles())
+    table = land(1, [{"cmd_code": "0", "primary_value": 9.0, "fetched_at": hours(-1)}])
+    assert large_files < set(table.inputFiles())
+    assert rows_of(table.where("cmd_code = '0'"), "primary_value", "versions", "first_fetched_at") == [(0, 2502, hours(-1))]
+    table = land(2, records)
+    assert not large_files & set(table.inputFiles())
+    assert rows_of(table.groupBy("versions").count()) == [(2, 4999), (2503, 1)]
+
+
 def test_a_revision_settles_an_alert_and_a_late_old_version_does_not(spark, tmp_path):
     landing = tmp_path / "trade_flows.parquet"
     landing.mkdir()

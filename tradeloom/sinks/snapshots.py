@@ -8,7 +8,7 @@ and then publishes a small snapshot file that names the current folder of every
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from tradeloom.plans.sizing import estimated_bytes
 from tradeloom.sources.filesystem import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Reduce = Callable[[DataFrame], DataFrame]
+
+# Saved rows are rewritten once the changes appended after them reach this share of their size.
+COMPACTION_SHARE = 0.5
 
 # A larger write is first shuffled by partition, since each of its many tasks would leave a file in every one.
 REBALANCE_BYTES = 4 << 30
@@ -31,13 +35,22 @@ class _Snapshot:
     partition_by: str
     schema: dict
     folders: dict[str, str]
+    appended: dict[str, list[str]] = field(default_factory=dict)
+
+    def layers(self) -> dict[str, list[str]]:
+        """The folders of each partition, the oldest first."""
+        return {part: [folder, *self.appended.get(part, [])] for part, folder in self.folders.items()}
 
 
 class SnapshotTable:
-    """A table with one writer at a time and any number of readers."""
+    """A table with one writer at a time and any number of readers.
+
+    One that takes ``append`` needs ``reduce``, which turns any rows of a key, reduced before or not, into one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, reduce: Reduce | None = None) -> None:
         self._spark = spark
+        self._reduce = reduce
         self._root = Location(spark, path)
         self._log = self._root / "snapshots"
         self._seen: _Snapshot | None = None
@@ -50,7 +63,7 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The table as of the last merge that finished."""
         snapshot = self._required()
-        return self._read(snapshot, set(snapshot.folders))
+        return self._read_reduced(snapshot, snapshot.layers())
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` falls into by ``combine(their saved rows, changes)``.
@@ -64,16 +77,40 @@ class SnapshotTable:
         touched = set()
         if last.folders:
             touched = {f"part={part}" for (part,) in changes.selectExpr(last.partition_by).distinct().collect()}
-        self._commit(last, combine(self._read(last, touched), changes), touched, batch_id)
+        layers = last.layers()
+        saved = self._read_reduced(last, {part: layers.pop(part) for part in touched & layers.keys()})
+        layers |= {part: [folder] for part, folder in self._write(last, combine(saved, changes)).items()}
+        self._commit(last, layers, batch_id)
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Save a batch's reduced rows beside those of their partitions, unless that batch has been saved before.
+
+        Older files are merged with newer ones only when those have grown to a share of their size. So a row is
+        rewritten a logarithmic number of times, and a small batch leaves the large files alone.
+        """
+        last = self._required()
+        if batch_id <= last.batch_id:
+            return
+        layers, due = last.layers(), {}
+        for part, folder in self._write(last, self._reduce(changes)).items():
+            stack = layers[part] = [*layers.get(part, []), folder]
+            sizes = [(self._root / f"data/{layer}/{part}").size() for layer in stack]
+            outgrown = [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= COMPACTION_SHARE * size]
+            if outgrown:
+                layers[part], due[part] = stack[: outgrown[0]], stack[outgrown[0] :]
+        if due:
+            for part, folder in self._write(last, self._reduce(self._read(last, due))).items():
+                layers[part].append(folder)
+        self._commit(last, layers, batch_id)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, for a retention job to delete between merges."""
-        current, data = self._required().folders, self._root / "data"
+        current, data = self._required().layers(), self._root / "data"
         return [
             f"{data.path}/{folder}/{part}"
             for folder in data.names()
             for part in (data / folder).names()
-            if part.startswith("part=") and current.get(part) != folder
+            if part.startswith("part=") and folder not in current.get(part, [])
         ]
 
     def _current(self) -> _Snapshot | None:
@@ -89,26 +126,36 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been created in {self._root.path}")
         return snapshot
 
-    def _read(self, snapshot: _Snapshot, parts: set[str]) -> DataFrame:
+    def _read_reduced(self, snapshot: _Snapshot, layers: dict[str, list[str]]) -> DataFrame:
+        settled = self._read(snapshot, {part: stack for part, stack in layers.items() if len(stack) == 1})
+        if not (pending := {part: stack for part, stack in layers.items() if len(stack) > 1}):
+            return settled
+        if self._reduce is None:
+            raise ValueError(f"{self._root.path} has appended changes, and can only be read with its reduce function")
+        return settled.unionByName(self._reduce(self._read(snapshot, pending)))
+
+    def _read(self, snapshot: _Snapshot, layers: dict[str, list[str]]) -> DataFrame:
         schema = StructType.fromJson(snapshot.schema)
-        saved = sorted(parts & snapshot.folders.keys())
-        paths = [f"{self._root.path}/data/{snapshot.folders[part]}/{part}" for part in saved]
+        paths = [f"{self._root.path}/data/{folder}/{part}" for part in sorted(layers) for folder in layers[part]]
         if not paths:
             return literal_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, last: _Snapshot, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
-        version = last.version + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, last: _Snapshot, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and name that folder for each partition that got some."""
+        folder = f"{last.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         target = self._root / f"data/{folder}"
         placed = rows.withColumn("part", F.expr(last.partition_by))
         if estimated_bytes(rows) > REBALANCE_BYTES:
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(target.path)
-        folders = {part: kept for part, kept in last.folders.items() if part not in replaced}
-        folders |= {part: folder for part in target.names() if part.startswith("part=")}
+        return {part: folder for part in target.names() if part.startswith("part=")}
+
+    def _commit(self, last: _Snapshot, layers: dict[str, list[str]], batch_id: int | None) -> None:
+        folders = {part: stack[0] for part, stack in layers.items()}
+        appended = {part: stack[1:] for part, stack in layers.items() if len(stack) > 1}
         batch_id = last.batch_id if batch_id is None else batch_id
-        self._publish(_Snapshot(version, batch_id, last.partition_by, last.schema, folders))
+        self._publish(replace(last, version=last.version + 1, batch_id=batch_id, folders=folders, appended=appended))
 
     def _publish(self, snapshot: _Snapshot) -> None:
         self._log.publish(_file_name(snapshot.version), json.dumps(asdict(snapshot)))

@@ -31,6 +31,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     @contextmanager
     def temporary_folder(self) -> Iterator["Location"]:
         """A new folder in this one, which is removed with its content when the block ends."""

@@ -1,11 +1,12 @@
 """Keeping the newest version of each record, and the disagreements between the two reports of a flow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.flows import FLOW, product_lines
 from tradeloom.operators.records import newest_records, record_partitions
-from tradeloom.streaming.queries import RunningStream, start_merging
+from tradeloom.sinks.snapshots import SnapshotTable
+from tradeloom.streaming.queries import RunningStream, start_merging, stream_writer
 
 _SIDES = {"import_value": "M", "export_value": "X"}
 
@@ -18,14 +19,19 @@ def start_latest_records(
     The table is as large as the trade data, so it serves as the state itself and no state store repeats it.
     ``expected_bytes``, the size that it will grow to, decides on the first start how finely it is partitioned.
     """
+    rows = trade.selectExpr("*", "1L AS versions", "fetched_at AS first_fetched_at")
+    table = latest_records_table(trade.sparkSession, folder)
+    table.create(rows.schema, record_partitions(expected_bytes))
+    return RunningStream(stream_writer(rows, folder, every).foreachBatch(table.append).start(), table.read)
 
-    def combine(saved: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = saved.unionByName(arrived)
-        return newest_records(both, versions=F.sum("versions"), first_fetched_at=F.min("first_fetched_at"))
 
-    rows = trade.selectExpr("*", "1L AS versions", "fetched_at AS first_fetched_at")
-    partition_by = record_partitions(expected_bytes)
-    return start_merging(rows, folder, every, mode="append", combine=combine, partition_by=partition_by)
+def latest_records_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The table that ``start_latest_records`` keeps in a folder. A batch costs about as much as it brings."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return newest_records(rows, versions=F.sum("versions"), first_fetched_at=F.min("first_fetched_at"))
+
+    return SnapshotTable(spark, f"{folder}/table", reduce)
 
 
 def start_mirror_alerts(
