@@ -10,7 +10,7 @@ from tradeloom.functions.names import quoted, require_columns
 from tradeloom.functions.numbers import is_finite, whole_number
 from tradeloom.functions.text import is_digits, strip
 from tradeloom.plans.frames import union_by_name
-from tradeloom.plans.sizing import lookup
+from tradeloom.plans.sizing import lookup, measured_lookup
 
 CHECKED_COLUMNS = ("row_id", "ref_period", "reporter_iso", "partner_iso", "cmd_code", "primary_value")
 
@@ -21,12 +21,7 @@ REQUESTS_PER_BATCH = 20
 def with_reasons(trade: DataFrame, codes: DataFrame) -> DataFrame:
     """Every trade row with ``reasons``, the list of rules that it breaks. A null breaks its column's rule."""
     require_columns(trade, CHECKED_COLUMNS, "The trade table")
-    # Copies shrink to their first row before the shuffle, and the join back is on the unique row_id, so a
-    # group of copies of any size is spread over all tasks.
-    content = [quoted(name) for name in trade.columns if name not in ("row_id", "fetched_at")]
-    firsts = trade.groupBy(*content).agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS _is_first")
-    # Nearly every row is a first one, however small two columns look to the optimizer: this is no broadcast.
-    rows = trade.join(firsts.hint("merge"), "row_id", "left")
+    rows = _with_first_flag(trade)
     known = lookup(codes.select("iso3", F.lit(True)))
     for role in ("reporter", "partner"):
         rows = rows.join(known.toDF(f"{role}_iso", f"_known_{role}"), f"{role}_iso", "left")
@@ -43,6 +38,21 @@ def with_reasons(trade: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.select(*map(quoted, trade.columns), F.array_compact(F.array(*broken)).alias("reasons"))
 
 
+def _with_first_flag(trade: DataFrame) -> DataFrame:
+    """Add ``_is_first``, which is null for a row that repeats the content of one with a lower ``row_id``.
+
+    Only a hash of each row is shuffled to find the few that may be copies, and only those are compared in full.
+    Copies shrink before either shuffle and are joined back by ``row_id``, so no group of them meets in one task.
+    """
+    content = [quoted(name) for name in trade.columns if name not in ("row_id", "fetched_at")]
+    hashed = trade.withColumn("_hash", F.xxhash64(*content))
+    shared = measured_lookup(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    suspects = hashed.join(shared, "_hash", "left_semi")
+    firsts = suspects.groupBy(*content).agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS _is_first")
+    unique = hashed.join(shared, "_hash", "left_anti").withColumn("_is_first", F.lit(True))
+    return unique.unionByName(suspects.join(firsts.hint("merge"), "row_id", "left"))
+
+
 def count_codes(table: DataFrame, counters: Mapping[str, str]) -> DataFrame:
     """Each ``code`` in some columns of a table, with its rows in each; ``counters`` maps columns to count names."""
     cells = table.select(F.posexplode(F.array(*counters)).alias("place", "code")).where("code IS NOT NULL")
