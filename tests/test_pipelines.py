@@ -15,6 +15,7 @@ from tradeloom.cli import main
 from tradeloom.config import GDP, POPULATION
 from tradeloom.jobs.panels import build_panel
 from tradeloom.jobs.quality import validate_trade
+from tradeloom.jobs.streams import stream_panel
 from tradeloom.jobs.studies import run_trade_study
 from tradeloom.operators.records import with_source
 from tradeloom.operators.studies import CATALOG_FAILED, CODE_USED
@@ -104,6 +105,54 @@ def test_a_study_goes_on_without_its_optional_tables(spark, data_dir, output):
     assert legend(DataFolder(spark, str(output)), STUDY).collect() == [(GDP, CODE_USED), (POPULATION, CODE_USED)]
 
 
+@pytest.mark.parametrize("layout", ["parquet", "csv"])
+def test_trade_and_sheets_are_read_whole_as_other_tools_write_them(spark, data_dir, output, layout):
+    (data_dir / "trade_flows.parquet").unlink()
+    keys = "period int, reporterCode string, reporterISO string, partnerISO string, cmdDesc string"
+    if layout == "parquet":
+        write_rows(data_dir / "trade_flows.parquet/a.parquet", [(2015, "3", "CCC", "BBB", "two\nlines")], keys)
+        later = f"{keys.replace('period int', 'ref_period string')}, netWgt double"
+        write_rows(data_dir / "trade_flows.parquet/b.parquet", [("2016", "3", "CCC", "BBB", "x", 7.0)], later)
+    else:
+        header = "period,reporterCode,reporterISO,partnerISO,cmdDesc,netWgt"
+        (data_dir / "trade_flows.csv").write_text(f'{header}\r\n2015,3,CCC,BBB,"two\nlines",\r\n2016,3,CCC,BBB,x,7\r\n')
+    (data_dir / "gravity_raw.csv").write_text('iso3_o,iso3_d,note,contig\nBBB,CCC,"see\nCCC,BBB,x,0\n",1\n')
+    (data_dir / "country_mapping.csv").write_text("ISO3,CountryCode\nccc,3\n")
+    (data_dir / "indicator_catalog.csv").write_text(f"ID,Description\n{GDP},Output\n")
+
+    jobs = [build_panel, run_trade_study, *([stream_panel] if layout == "parquet" else [])]
+    for job in jobs:
+        panel = job(spark, str(data_dir), str(output))
+        assert rows_of(panel, "year", "cmd_desc", "net_wgt", "ny_gdp_mktp_cd_partner", "contig") == [
+            (2015, "two\nlines", None, 9.0, 1.0),
+            (2016, "x", 7.0, None, 1.0),
+        ]
+    assert "Output" in spark.read.parquet(f"{output}/indicators").columns
+
+
+def test_trade_without_row_ids_can_be_capped_and_left_unmerged(spark, data_dir, output):
+    (data_dir / "trade_flows.parquet").unlink()
+    lines = "".join(f"2015,1,AAA,BBB,{value}\n" for value in (5, 9, 1))
+    (data_dir / "trade_flows.csv").write_text(f"period,reporterCode,reporterISO,partnerISO,primaryValue\n{lines}")
+    for limit, values in ((None, [(1.0,), (5.0,), (9.0,)]), (2, [(5.0,), (9.0,)])):
+        assert run_trade_study(spark, str(data_dir), str(output), Study(merge_data=False, max_records=limit)).isEmpty()
+        assert rows_of(spark.read.parquet(f"{output}/trade_AG2_merged"), "primary_value") == values
+
+
+def test_a_rerun_describes_further_measures_and_leaves_no_old_figures(spark, data_dir, output):
+    def filled_sheets():
+        return {name for name in SHEETS if spark.read.parquet(f"{output}/report/{name}").count()}
+
+    run(spark, data_dir, output)
+    (data_dir / "trade_flows.parquet").unlink()
+    (data_dir / "trade_flows.csv").write_text("period,reporterCode,reporterISO,partnerISO,cif\n2015,1,AAA,BBB,2.5\n")
+    report = run(spark, data_dir, output).report
+    assert rows_of(report["Stats_by_Year"].read(), "cif_mean") == [(2.5,)]
+    assert filled_sheets() == set(report) == set(SHEETS) - {"ProductSummary", "Unique_Combos_Year", "Stats_by_Product"}
+    run(spark, data_dir, output, years=[1999])
+    assert not filled_sheets()
+
+
 def test_empty_trade_writes_no_panel(spark, data_dir, output):
     write_rows(data_dir / "trade_flows.parquet", [], TRADE)
     assert build_panel(spark, str(data_dir), str(output)).isEmpty()

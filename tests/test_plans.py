@@ -8,18 +8,26 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same
+from tests.support import assert_same, rows_of, trade_frame
+from tradeloom import TradeSlice
 from tradeloom.jobs.collection import cap_slice_rows
 from tradeloom.jobs.measures import top_partners
 from tradeloom.jobs.panels import panel_last_known_indicators, panel_yearly_gravity
 from tradeloom.jobs.studies import study_trade
+from tradeloom.operators.countries import select_reporters
 from tradeloom.operators.ranking import number_rows
+from tradeloom.operators.studies import loaded_trade
+from tradeloom.operators.trade import load_trade, with_year
+from tradeloom.operators.validation import with_reasons
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans import sizing
 from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.groups import apply_to_groups
-from tradeloom.plans.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
+from tradeloom.plans.workspace import CHECKPOINT_SETTING, output_folder, scratch_tables, shared_folder
+from tradeloom.sinks.datasets import save_by_year
+from tradeloom.sources.filesystem import Location
 from tradeloom.sources.responses import flat_records, parse_responses
+from tradeloom.sources.schemas import TABLES
 
 
 @pytest.fixture
@@ -78,6 +86,41 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan_of):
     assert "cmd_desc" not in columns and "fetched_at" not in columns
 
 
+@pytest.mark.parametrize("stored_studies", [False, True])
+def test_a_study_skips_other_years_reporters_and_flows(spark, tmp_path, plan_of, stored_studies):
+    changes = [{}, {"ref_period": " 2015 ", "reporter_code": "1"}, {"ref_period": "2015.0", "reporter_code": "01"}]
+    changes += [{"ref_period": "2016"}, {"reporter_code": "0001"}, {"reporter_code": "002"}, {"flow_code": "X"}]
+    save_by_year(with_year(trade_frame(spark, *changes)), f"{tmp_path}/trade_flows.parquet")
+    trade = DataFolder(spark, str(tmp_path)).stored_trade()
+    codes = literal_frame(spark, [("AAA", "001"), ("BBB", "002")], "iso3 string, country_code string")
+    if stored_studies:
+        config = (1, [2015], ["aaa"], ["all"], [], [], "AG6", "M", False, True)
+        loaded = loaded_trade(literal_frame(spark, [config], TABLES["study_configs"]), trade, codes)
+    else:
+        loaded = load_trade(trade, [2015], select_reporters(codes, ["aaa"]), TradeSlice(cmd_level="AG6"))
+    partitions, pushed = (re.search(f"{name}: (.*)", plan_of(loaded))[1] for name in ("PartitionFilters", "PushedFilters"))
+    assert "2015" in partitions
+    assert "In(reporter_code, [001,01,1])" in pushed and "EqualTo(flow_code,M)" in pushed
+    assert rows_of(loaded, "row_id") == [(1,), (2,), (3,)]
+
+
+def test_validation_shuffles_only_the_rows_that_may_be_copies(large_inputs, tiny_dir, capsys):
+    data = DataFolder(large_inputs, tiny_dir)
+    with_reasons(data.trade, data.codes).explain()
+    branches = capsys.readouterr().out.split("FileScan parquet [row_id")[:-1]
+    assert len(branches) == 3
+    assert all("LeftSemi" in branch.rpartition("Exchange hash")[2] for branch in branches if "Exchange hash" in branch)
+
+
+def test_scratch_tables_go_with_their_block_and_leave_the_session_as_it_was(spark):
+    settings = spark.conf.getAll
+    with scratch_tables(spark) as store:
+        (path,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert Location(spark, path).exists()
+    assert not Location(spark, path).exists()
+    assert spark.conf.getAll == settings
+
+
 def test_a_body_is_not_parsed_again_for_each_use(spark, tiny_dir, plan_of):
     plan = plan_of(flat_records(parse_responses(DataFolder(spark, tiny_dir).table("trade_responses"))))
     assert plan.count("from_json") + plan.count("JsonToStructsEvaluator") == 2

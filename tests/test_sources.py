@@ -6,17 +6,19 @@ import io
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import START, rows_of
+from tests.support import START, rows_of, write_rows
 from tradeloom.jobs.collection import collapse_gravity_file, load_country_codes
 from tradeloom.jobs.ingestion import union_trade_chunks
 from tradeloom.plans.frames import literal_frame, union_by_name
+from tradeloom.plans.workspace import scratch_tables
 from tradeloom.sources.chunks import chunk_lines, chunk_records, ragged_lines
 from tradeloom.sources.csv_files import read_ordered_csv
+from tradeloom.sources.download_records import download_records, with_further_fields
 from tradeloom.sources.downloads import read_chunk_files, read_response_files
-from tradeloom.sources.response_fields import discover_fields, field_counts
+from tradeloom.sources.response_fields import field_counts
 from tradeloom.sources.responses import Field, flat_records, flat_schema, parse_responses, rejects
 from tradeloom.sources.schemas import TABLES
-from tradeloom.sources.tables import Unavailable, read_as_stored, read_optional, read_table
+from tradeloom.sources.tables import Unavailable, read_as_stored, read_optional, read_table, stream_table
 
 
 def responses(spark, bodies):
@@ -91,9 +93,19 @@ def test_undeclared_fields_are_counted_and_can_be_kept(spark):
         ("tags", "list", 1, False),
         ("tags", "text", 1, False),
     ]
-    fields = discover_fields(answers)
-    records = flat_records(parse_responses(answers, fields), fields)
-    assert rows_of(records, "tags", "`cif.value`") == [("[1]", 2.0), ("a", 2.5), (None, None)]
+    with scratch_tables(spark) as store:
+        records = with_further_fields(download_records(answers, literal_frame(spark, [], TABLES["trade_chunks"]), store))
+        found = rows_of(records, "tags", "`cif.value`", "cif")
+    assert found == [("[1]", "2", None), ("a", "2.5", None), (None, None, "7")]
+
+
+def test_fields_are_followed_to_any_depth(spark):
+    body = '[{"a": {"b": {"c": {"d": {"e": {"f": 1, "g": {}}, "h": "{\\"x\\": 1}"}}}}}]'
+    assert rows_of(field_counts(responses(spark, [body])), "path", "kind") == [
+        ("a.b.c.d.e.f", "number"),
+        ("a.b.c.d.e.g", "object"),
+        ("a.b.c.d.h", "text"),
+    ]
 
 
 def test_chunks_are_read_by_their_own_headers(spark):
@@ -147,7 +159,7 @@ def test_line_numbers_follow_file_order_across_files_and_splits(spark, tmp_path)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    lines = read_ordered_csv(session, str(folder))
+    lines = read_ordered_csv(session, str(folder), split=True)
     assert lines.rdd.getNumPartitions() > 10
     assert [int(place) for _, place in rows_of(lines)] == list(range(3700))
 
@@ -155,7 +167,7 @@ def test_line_numbers_follow_file_order_across_files_and_splits(spark, tmp_path)
 def test_a_gravity_file_is_collapsed_in_file_order(spark, tmp_path):
     path = tmp_path / "pairs.csv"
     path.write_text('iso3_o,iso3_d,dist,empire,note\nB,A,NA,GBR,"two\nlines"\nA,B," 7\n",,x\nA,B,8,,x\nNA,B,1,,x\n')
-    assert rows_of(collapse_gravity_file(spark, str(path), multiline=True)) == [("A-B", 7.0, None)]
+    assert rows_of(collapse_gravity_file(spark, str(path))) == [("A-B", 7.0, None)]
     assert collapse_gravity_file(spark, str(tmp_path / "absent.csv")).isEmpty()
 
 
@@ -176,12 +188,19 @@ def test_the_packaged_codes_override_a_csv_sheet(spark, tmp_path):
 
 
 def test_csv_trade_may_use_the_service_names_and_further_columns(spark, tmp_path):
-    (tmp_path / "trade_flows.csv").write_text("cmdCode,primaryValue,remark\n01,1.5,007\n02,1d,\n")
+    text = "cmdCode,primaryValue,remark,year,reporterISO,partnerISO\n01,1.5,007,2015,A,B\n02,1d,,2016,A,B\n"
+    (tmp_path / "trade_flows.csv").write_text(text)
     trade = read_as_stored(spark, str(tmp_path), "trade_flows")
-    assert trade.columns == ["cmd_code", "primary_value", "remark"]
-    assert rows_of(trade) == [("01", 1.5, "007"), ("02", None, None)]
-    with pytest.raises(ValueError, match="row_id"):
-        read_table(spark, str(tmp_path), "trade_flows")
+    assert trade.columns == ["cmd_code", "primary_value", "remark", "year", "reporter_iso", "partner_iso"]
+    assert rows_of(trade, *trade.columns[:3]) == [("01", 1.5, "007"), ("02", None, None)]
+    assert rows_of(read_table(spark, str(tmp_path), "trade_flows"), "ref_period") == [("2015",), ("2016",)]
+
+
+@pytest.mark.parametrize("read", [read_table, read_as_stored, stream_table])
+def test_a_missing_key_column_is_an_error(spark, tmp_path, read):
+    write_rows(tmp_path / "trade_flows.parquet", [(2015, "A")], "period int, reporterISO string")
+    with pytest.raises(ValueError, match="partner_iso"):
+        read(spark, str(tmp_path), "trade_flows")
 
 
 def test_downloaded_files_become_responses_and_chunks(spark, tmp_path):

@@ -4,13 +4,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import sql_frame
+from tests.support import assert_same, sql_frame, sql_result
+from tradeloom.jobs import reports_sql
 from tradeloom.jobs.panels_sql import PANEL
-from tradeloom.jobs.reports import approx_quartiles, approx_unique_combos
+from tradeloom.jobs.reports import approx_quartiles, approx_unique_combos, summary_report
+from tradeloom.operators import statistics
 from tradeloom.operators.correlations import pairwise_correlations
 from tradeloom.operators.coverage import COMBINATION
 from tradeloom.operators.statistics import QUARTILES, STATISTICS, describe
+from tradeloom.pipelines.inputs import DataFolder
 
 ROWS = 3000
 
@@ -35,16 +39,17 @@ def values():
 
 
 @pytest.mark.parametrize("sort_limit", [ROWS, 400, 0], ids=["sorted", "mixed", "histograms"])
-def test_statistics_are_exact_for_any_group_size(spark, values, sort_limit):
+def test_statistics_are_exact_for_any_group_size(spark, values, monkeypatch, sort_limit):
+    monkeypatch.setattr(statistics, "SORT_LIMIT", sort_limit)
     keys, variables = ["key", "year"], list(values.columns[2:])
-    frame = spark.createDataFrame(pa.table(values)).repartition(5)
-    families = [["ulps"], ["ties", "constant", "missing"]]
-    described = describe(frame, keys, variables, repetitive=families, sort_limit=sort_limit).collect()
+    weights = 1 + np.arange(ROWS) % 7 // 5 * 2
+    frame = spark.createDataFrame(pa.table(values.assign(copies=weights))).repartition(5)
+    described = describe(frame, keys, variables, weight="copies").collect()
     found = {tuple(row[:3]): row[3:] for row in described}
     expected = {
         (key, str(group), name): rows[name].describe().to_numpy()
         for key in keys
-        for group, rows in values.replace(np.inf, np.nan).groupby(key)
+        for group, rows in values.loc[values.index.repeat(weights)].replace(np.inf, np.nan).groupby(key)
         for name in variables
     }
     assert found.keys() == expected.keys() and len(described) == len(expected)
@@ -55,6 +60,31 @@ def test_statistics_are_exact_for_any_group_size(spark, values, sort_limit):
     assert found["key", "hot", "constant"][STATISTICS.index("std")] == 0
 
 
+def test_a_report_with_large_groups_is_exact_and_reads_the_trade_five_times(spark, tiny_dir, tmp_path, monkeypatch):
+    trade, rows_read = DataFolder(spark, tiny_dir).trade, spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(ids: pa.Array) -> pa.Array:
+        rows_read.add(len(ids))
+        return ids.is_valid()
+
+    monkeypatch.setattr(statistics, "SORT_LIMIT", 150)
+    monkeypatch.setattr(DataFolder, "trade", trade.where(counted.asNondeterministic()("row_id")))
+    summary_report(spark, tiny_dir, str(tmp_path))
+    assert 3 * trade.count() < rows_read.value <= 5 * trade.count()
+    expected = {
+        "Yearly_Reporters": reports_sql.REPORTERS_PER_YEAR,
+        "MissingData": reports_sql.MISSING_PER_YEAR,
+        "ProductSummary": reports_sql.ROWS_PER_PRODUCT,
+        "Unique_Combos_Year": reports_sql.COMBINATIONS_PER_YEAR,
+        "Stats_by_Reporter": reports_sql.STATISTICS_BY_REPORTER,
+        "Stats_by_Year": reports_sql.STATISTICS_BY_YEAR,
+        "Stats_by_Product": reports_sql.STATISTICS_BY_PRODUCT,
+    }
+    for sheet, statement in expected.items():
+        assert_same(spark.read.parquet(f"{tmp_path}/report/{sheet}"), sql_result(statement, tiny_dir))
+
+
 def test_correlations_use_the_rows_that_have_both_values(spark):
     draw = np.random.default_rng(2)
     base, has_gap = draw.normal(size=25_000), draw.random(25_000) < 0.5

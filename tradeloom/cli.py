@@ -23,10 +23,12 @@ from tradeloom.jobs import (
     streams,
     studies,
 )
+from tradeloom.pipelines.downloads import run_download_study
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.study import run_study
 from tradeloom.session import build_session
 from tradeloom.sinks.datasets import save
+from tradeloom.sources.downloads import read_downloads
 
 JOB_MODULES = (
     studies, collection, ingestion, panels, reports, maintenance, quality, measures, networks, models, streams,
@@ -66,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", parents=[common], help="run a whole study")
     study.add_argument("config", type=_read_study, help="a JSON file with the fields of tradeloom.Study")
+    study.add_argument("--downloads", help="take the trade from the JSON and CSV files below this folder")
+    study.add_argument("--split-csv", action="store_true", help="split large CSV files; no cell may hold a line break")
     study.set_defaults(run=_run_study)
     return parser
 
@@ -98,8 +102,10 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _run_study(options: argparse.Namespace) -> None:
-    data = DataFolder(build_session(settings=dict(options.conf)), options.data)
-    outputs = run_study(data, options.config, options.output)
+    spark = build_session(settings=dict(options.conf))
+    downloads = read_downloads(spark, options.downloads) if options.downloads else {}
+    data = DataFolder(spark, options.data, split_csv=options.split_csv, **downloads)
+    outputs = (run_download_study if downloads else run_study)(data, options.config, options.output)
     datasets = [outputs.indicators, outputs.yearly_trade, outputs.merged_trade, outputs.panel]
     for saved in (*datasets, *outputs.report.values()):
         if saved:

@@ -38,6 +38,11 @@ def decimal_number(text: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(number), number)
 
 
+def is_mostly_numeric(text: Column | str) -> Column:
+    """An aggregate: whether more than half of the non-null texts are a ``decimal_number``."""
+    return 2 * F.count(decimal_number(text)) > F.count(as_column(text))
+
+
 def whole_number(text: Column | str) -> Column:
     """Text such as ``"2015"``, ``" 2015 "`` or ``"2015.0"`` as a 32-bit integer; null for ``"2015.5"``."""
     text = as_column(text)

@@ -29,12 +29,13 @@ def prepare_gravity(spark: SparkSession, data_dir: str, variables: Sequence[str]
     return _collapsed_or_empty(spark, DataFolder(spark, data_dir).optional("gravity_raw"), variables)
 
 
-def collapse_gravity_file(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def collapse_gravity_file(spark: SparkSession, path: str, split_csv: bool = False) -> DataFrame:
     """Collapse all 34 catalog variables of a headed CSV file, or a folder of its parts, in file order.
 
-    Set ``multiline`` if cells hold line breaks. An absent or unreadable file is logged and gives no rows.
+    An absent or unreadable file is logged and gives no rows. ``split_csv`` lets several tasks share a file in
+    which no cell holds a line break.
     """
-    raw = read_optional_file(spark, path, "gravity_raw", multiline=multiline)
+    raw = read_optional_file(spark, path, "gravity_raw", split_csv=split_csv)
     return _collapsed_or_empty(spark, raw, CATALOG_VARIABLES)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.config import DEFAULT_YEARS
 from tradeloom.operators.trade import requests
 from tradeloom.operators.validation import open_requests
+from tradeloom.pipelines.downloads import describe_downloads
 from tradeloom.pipelines.ingestion import YearlyCollection, save_chunks, save_responses
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans.sizing import spread
@@ -43,6 +44,11 @@ def response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_counts(distinct_responses(_responses(spark, data_dir)))
 
 
+def describe_download_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every numeric field in the downloads, declared or not, and describe it by reporter, year and product."""
+    return describe_downloads(DataFolder(spark, data_dir))
+
+
 def resume_collection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_sitting: int = 1
 ) -> DataFrame:

@@ -20,7 +20,7 @@ def validate_trade(spark: SparkSession, data_dir: str, output_dir: str | None =
     One write saves clean rows under ``status=accepted``, and the others with their reasons under ``status=set_aside``.
     """
     data, path = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/validated"
-    checked = validation.with_reasons(data.table("trade_flows", as_stored=True), data.codes)
+    checked = validation.with_reasons(data.stored_trade(), data.codes)
     status = F.when(F.size("reasons") == 0, "accepted").otherwise("set_aside")
     saved = save(checked.withColumn("status", status), path, partition_by=["status"])
     return saved.read().where("status = 'set_aside'").select("row_id", F.explode("reasons").alias("reason"))

@@ -5,20 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.config import Study
 from tradeloom.operators import coverage, sketches
 from tradeloom.operators.correlations import pairwise_correlations
-from tradeloom.operators.panel import attached_families
-from tradeloom.operators.statistics import describe, numeric_variables, widen
+from tradeloom.operators.panel import panel_rows
+from tradeloom.operators.profile import PanelProfile
+from tradeloom.operators.statistics import numeric_variables, widen
 from tradeloom.operators.trade import annual_rows, with_year
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.report import STATISTICS_SHEETS, contents, describe_panel, write_report
 from tradeloom.pipelines.study import legend
-from tradeloom.plans.workspace import output_folder
+from tradeloom.plans.workspace import materialize, output_folder, scratch_tables
 from tradeloom.sinks.datasets import save
 
 
 def summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the nine coverage, missing-data and statistics tables of the panel, and list them."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
-    return contents(spark, write_report(data.panel(), legend(data, Study()), f"{folder}/report"))
+    return contents(spark, write_report(*data.panel_tables(), legend(data, Study()), f"{folder}/report"))
 
 
 def yearly_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def unique_combos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric panel column by reporter, year and product, in one table that is easy to chart."""
-    return describe_panel(DataFolder(spark, data_dir).panel(), list(STATISTICS_SHEETS.values()))
+    return describe_panel(*DataFolder(spark, data_dir).panel_tables(), list(STATISTICS_SHEETS.values()))
 
 
 def stats_by_reporter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +80,10 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The measures go into sketches. Indicators and pair variables have so few values that counting them is cheaper.
     """
-    panel = DataFolder(spark, data_dir).panel()
-    families = attached_families(panel.columns)
-    attached = [name for family in families for name in family]
-    sketched = sketches.approximate_quartiles(panel, "year", numeric_variables(panel.drop(*attached)))
-    counted = describe(panel, ["year"], attached, repetitive=families).selectExpr("*", "int(group_value) AS year")
+    trade, *lookups = DataFolder(spark, data_dir).panel_tables()
+    rows = panel_rows(trade)
+    sketched = sketches.approximate_quartiles(rows, "year", numeric_variables(rows))
+    counted = describe_panel(trade, *lookups, ["year"], only_attached=True).selectExpr("*", "int(group_value) AS year")
     return sketched.union(counted.select(*sketched.columns))
 
 
@@ -94,5 +94,6 @@ def approx_unique_combos(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _wide_statistics(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    panel = DataFolder(spark, data_dir).panel()
-    return widen(describe_panel(panel, [key]), panel.schema[key], numeric_variables(panel))
+    with scratch_tables(spark) as store:
+        profile = PanelProfile(*DataFolder(spark, data_dir).panel_tables(), store)
+        return widen(materialize(profile.statistics([key])), profile.counts.schema[key], profile.variables)

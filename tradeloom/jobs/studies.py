@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.config import Study
+from tradeloom.functions.names import quoted
 from tradeloom.operators import studies
 from tradeloom.operators.indicators import INDICATOR_KEY, plain_names
 from tradeloom.operators.panel import rename_indicators
+from tradeloom.pipelines.downloads import run_download_study
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.stored_studies import run_stored_studies
-from tradeloom.pipelines.study import run_study
+from tradeloom.pipelines.study import StudyOutputs, run_study
 from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.sizing import spread
 from tradeloom.plans.workspace import output_folder
+from tradeloom.sources.download_records import RECORD_COLUMNS
 
 
 def run_trade_study(
@@ -22,11 +25,20 @@ def run_trade_study(
     The saved indicator columns carry catalog labels; the returned ones have plain names, which code can rely on.
     """
     data = DataFolder(spark, data_dir)
-    outputs = run_study(data, study, output_folder(spark, output_dir))
-    if outputs.panel is None:
-        return data.panel(data.trade.limit(0), study.series, study.gravity_variables)
-    labels = outputs.indicators.schema.names[len(INDICATOR_KEY) :]
-    return rename_indicators(outputs.panel.read(), labels, plain_names(study.series).values())
+    return _plain_panel(data, study, run_study(data, study, output_folder(spark, output_dir)))
+
+
+def run_study_from_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
+    """Run a study on raw JSON answers and CSV files, from flattening to panel and report, and return the panel.
+
+    The saved panel and the report also hold the fields that are not declared.
+    """
+    data = DataFolder(spark, data_dir)
+    outputs = run_download_study(data, study, output_folder(spark, output_dir))
+    panel = _plain_panel(data, study, outputs)
+    return panel.select(*RECORD_COLUMNS, *map(quoted, panel.columns[len(outputs.yearly_trade.schema) :]))
 
 
 def run_configured_studies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +92,7 @@ def study_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select each study's trade rows by year, reporter, product level, flow and partner, in one scan."""
     data = DataFolder(spark, data_dir)
     configs = data.table("study_configs")
-    return studies.keep_study_partners(studies.loaded_trade(configs, data.trade, data.codes), configs).select(
+    return studies.keep_study_partners(studies.loaded_trade(configs, data.stored_trade(), data.codes), configs).select(
         "study_id", "row_id", "year", "reporter_iso", "partner_iso", "flow_code", "cmd_code", "qty", "net_wgt",
         "primary_value",
     )
@@ -96,3 +108,12 @@ def indicator_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each study's series codes with their descriptions, for the reader of its report."""
     data = DataFolder(spark, data_dir)
     return studies.legends(data.table("study_configs"), data.optional("indicator_catalog"))
+
+
+def _plain_panel(data: DataFolder, study: Study, outputs: StudyOutputs) -> DataFrame:
+    """The saved panel with its indicators under their plain names, or no rows if none was saved."""
+    if outputs.panel is None:
+        no_trade = literal_frame(data.spark, [], outputs.yearly_trade.schema)
+        return data.panel(no_trade, study.series, study.gravity_variables)
+    labels = outputs.indicators.schema.names[len(INDICATOR_KEY) :]
+    return rename_indicators(outputs.panel.read(), labels, plain_names(study.series).values())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.config import DEFAULT_GRAVITY, DEFAULT_YEARS
@@ -10,6 +10,7 @@ from tradeloom.functions.names import by_position, quoted
 from tradeloom.plans.workspace import materialize
 
 COMBINATION = ("reporter_iso", "partner_iso", "cmd_code")
+NEVER_NULL = ("row_id", "fetched_at")
 
 
 def reporters_per_year(panel: DataFrame) -> DataFrame:
@@ -17,9 +18,10 @@ def reporters_per_year(panel: DataFrame) -> DataFrame:
     return _dated(panel).groupBy("year").agg(F.count_distinct("reporter_iso").alias("unique_reporters"))
 
 
-def reporter_year_matrix(panel: DataFrame) -> DataFrame:
-    """Row counts with a row per reporter and a column per observed year, 0 where there is none."""
-    cells = materialize(_dated(panel).where("reporter_iso IS NOT NULL").groupBy("reporter_iso", "year").count())
+def reporter_year_matrix(panel: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Row counts with a row per reporter and a column per observed year. Each row counts ``weight`` times."""
+    reported = _dated(panel).where("reporter_iso IS NOT NULL")
+    cells = materialize(reported.groupBy("reporter_iso", "year").agg(F.sum(F.lit(weight)).alias("count")))
     counts = cells.groupBy("reporter_iso").pivot("year").sum("count")
     years = map(quoted, counts.columns[1:])
     return counts.selectExpr("reporter_iso", *(f"coalesce({year}, 0) AS {year}" for year in years))
@@ -32,7 +34,7 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     return matrix.selectExpr("reporter_iso", f"explode(CAST(map({cells}) AS MAP<INT, BIGINT>)) AS (year, obs_count)")
 
 
-def missing_per_year(panel: DataFrame, never_null: Sequence[str] = ("row_id", "fetched_at")) -> DataFrame:
+def missing_per_year(panel: DataFrame, never_null: Sequence[str] = NEVER_NULL) -> DataFrame:
     """Per year, the number of nulls and NaNs in every other column, under that column's name."""
     kinds = {name: kind for name, kind in panel.dtypes if name not in ("year", *never_null)}
     if not kinds:
@@ -44,10 +46,10 @@ def missing_per_year(panel: DataFrame, never_null: Sequence[str] = ("row_id", "f
     return by_position(_dated(panel), ["year", *kinds]).groupBy("v0").agg(*counts).toDF("year", *kinds)
 
 
-def rows_per_product(panel: DataFrame) -> DataFrame:
-    """The number of rows of each product in each year, repeats included."""
+def rows_per_product(panel: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The number of rows of each product in each year, repeats included. Each row counts ``weight`` times."""
     products = _dated(panel).where("cmd_code IS NOT NULL")
-    return products.groupBy("year", "cmd_code").agg(F.count("*").alias("obs_count"))
+    return products.groupBy("year", "cmd_code").agg(F.sum(F.lit(weight)).alias("obs_count"))
 
 
 def combinations_per_year(panel: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tradeloom.functions.names import quoted
 from tradeloom.functions.numbers import finite, is_finite
 from tradeloom.functions.pairs import PAIR, unordered_pair
 from tradeloom.operators.as_of import as_of_join, with_validity
-from tradeloom.operators.gravity import CATALOG_VARIABLES, yearly_gravity
+from tradeloom.operators.gravity import yearly_gravity
 from tradeloom.operators.indicators import FOUR_DIGIT_YEAR, INDICATOR_KEY, wide_indicators
 from tradeloom.operators.trade import select_slice, with_year
 from tradeloom.plans.sizing import lookup
@@ -33,9 +33,18 @@ def trade_panel(trade: DataFrame, indicators: DataFrame, gravity: DataFrame | No
     ``year`` takes the place of ``ref_period``, non-finite measures become null, and all other trade columns
     pass through. ``trade`` may be a stream.
     """
+    return add_lookups(panel_rows(trade), indicators, gravity)
+
+
+def panel_rows(trade: DataFrame) -> DataFrame:
+    """The trade's own columns of a ``trade_panel``."""
     names = list(dict.fromkeys("year" if name == "ref_period" else name for name in trade.columns))
     measures = {name: finite(name) for name, kind in trade.dtypes if kind in ("double", "float")}
-    rows = with_year(trade.withColumns(measures)).select(*map(quoted, names))
+    return with_year(trade.withColumns(measures)).select(*map(quoted, names))
+
+
+def add_lookups(rows: DataFrame, indicators: DataFrame, gravity: DataFrame | None) -> DataFrame:
+    """Add the other columns of a ``trade_panel`` to any rows with a year, a reporter and a partner."""
     panel = add_indicators(rows, indicators, REPORTING_ROLES)
     return panel if gravity is None else add_gravity(panel, gravity, *REPORTING_ROLES.values())
 
@@ -49,13 +58,6 @@ def add_indicators(rows: DataFrame, indicators: DataFrame, roles: Mapping[str, s
     return rows
 
 
-def attached_families(columns: Sequence[str]) -> list[list[str]]:
-    """Of a ``trade_panel``'s columns, those that came from each lookup, and whose values thus repeat together."""
-    families = [[name for name in columns if name.endswith(f"_{role}")] for role in REPORTING_ROLES]
-    families.append([name for name in columns if name in CATALOG_VARIABLES])
-    return [family for family in families if family]
-
-
 def rename_indicators(panel: DataFrame, old: Iterable[str], new: Iterable[str]) -> DataFrame:
     """Give the indicators of a ``trade_panel`` other names, in both roles."""
     names = {f"{before}_{role}": f"{after}_{role}" for before, after in zip(old, new) for role in REPORTING_ROLES}

@@ -7,13 +7,12 @@ from tradeloom.functions.numbers import is_positive
 from tradeloom.operators.flows import FLOW
 from tradeloom.operators.statistics import describe
 from tradeloom.plans.sizing import lookup
-from tradeloom.plans.workspace import materialize
 
 
 def price_outliers(imports: DataFrame, factor: float = 10.0, min_rows: int = 5) -> DataFrame:
     """The lines whose value per kilogram is more than ``factor`` away from their product's exact median."""
     weighed = imports.where(is_positive("net_wgt"))
-    priced = materialize(weighed.selectExpr("row_id", "year", *FLOW, "primary_value / net_wgt AS unit_value"))
+    priced = weighed.selectExpr("row_id", "year", *FLOW, "primary_value / net_wgt AS unit_value")
     products = describe(priced, ["cmd_code"], ["unit_value"]).where(F.col("count") >= min_rows)
     medians = lookup(products.selectExpr("group_value AS cmd_code", "p50 AS median_unit_value"))
     compared = priced.join(medians, "cmd_code").selectExpr(

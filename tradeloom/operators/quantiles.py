@@ -5,7 +5,7 @@ further pass splits only those bins, until a bin holds a single value. Every pas
 aggregation, so no task ever sees more of a series than its bins, and a hundred billion values take three passes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,14 +48,17 @@ def describe_series(values: DataFrame, shares: Mapping[str, float], sort_limit:
 
     ranked = union_by_name(found).select("series", F.explode("ranks").alias("rank"), "min")
     by_rank = ranked.groupBy("series").agg(F.map_from_entries(F.collect_list(F.struct("rank", "min"))).alias("at"))
-    quantiles = {}
-    for name, share in shares.items():
-        position = (F.col("count") - 1) * share
-        lower, upper, weight = F.col("at")[F.floor(position)], F.col("at")[F.ceil(position)], position % 1
-        quantiles[name] = F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+    quantiles = {name: interpolate(lambda rank: F.col("at")[rank], F.col("count"), at) for name, at in shares.items()}
     return pool_moments(parts, ["series"]).join(by_rank, "series").withColumns(quantiles).drop("at")
 
 
+def interpolate(value_at: Callable[[Column], Column], count: Column, share: float) -> Column:
+    """A quantile of ``count`` values, from the two at the ranks, counted from 0, around its position."""
+    position = (count - 1) * share
+    lower, upper, weight = value_at(F.floor(position)), value_at(F.ceil(position)), position % 1
+    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+
+
 def _bin_summary(rows: str, count: str, low: str, high: str) -> list[Column]:
     summary = (f"sum({rows}) AS rows", f"sum({count}) AS count", f"min({low}) AS min", f"max({high}) AS max")
     return [F.expr(aggregate) for aggregate in summary]

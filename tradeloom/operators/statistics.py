@@ -1,73 +1,82 @@
-"""Descriptive statistics with exact quartiles, for groups of any size."""
+"""Descriptive statistics with exact quartiles, for groups of any size, computed in Spark SQL."""
 
 from collections.abc import Sequence
-from itertools import chain
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from tradeloom.config import distinct_entries
-from tradeloom.functions.names import by_position
+from tradeloom.functions.names import as_column
 from tradeloom.functions.numbers import is_finite
-from tradeloom.operators.quantiles import describe_series
-from tradeloom.plans.frames import literal_array, union_by_name
-from tradeloom.plans.groups import apply_to_groups
-from tradeloom.plans.parallel import concurrently
-from tradeloom.plans.sizing import measured_lookup
+from tradeloom.operators.quantiles import describe_series, interpolate
+from tradeloom.plans.frames import literal_array
+from tradeloom.plans.sizing import has_rows, measured_lookup
 from tradeloom.plans.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
 
-# The most rows of one group that a task sorts in memory: 2 MB per variable.
+# The most rows of one group that a task sorts.
 SORT_LIMIT = 250_000
 
-_GROUP = ["grouped_by", "group_value", "family"]
+GROUP = ["grouped_by", "group_value"]
 
+ROW_IDENTIFIERS = ("row_id", "source_id", "record_no")
 
-def numeric_variables(frame: DataFrame, identifiers: Sequence[str] = ("row_id",)) -> list[str]:
+
+def numeric_variables(frame: DataFrame, identifiers: Sequence[str] = ROW_IDENTIFIERS) -> list[str]:
     """The numeric columns, years and numeric codes included, apart from row identifiers."""
     numeric = [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
     return [name for name in numeric if name not in identifiers]
 
 
-def describe(
-    frame: DataFrame,
-    keys: Sequence[str],
-    variables: Sequence[str],
-    *,
-    repetitive: Sequence[Sequence[str]] = (),
-    sort_limit: int = SORT_LIMIT,
-) -> DataFrame:
+def describe(frame: DataFrame, keys: Sequence[str], variables: Sequence[str], *, weight: str | None = None) -> DataFrame:
     """``STATISTICS`` of the finite values of each variable, grouped by each of ``keys`` in turn.
 
     One row per ``grouped_by`` (the key's name), ``group_value`` (its non-null value as text) and ``variable``.
-    Sizes are counted first. A group of up to ``sort_limit`` rows is sorted in one task; a larger one is never
-    brought together, and gets the same exact figures from histograms.
-
-    ``repetitive`` names families of the variables whose values repeat together, as one country's indicators do.
-    In large groups they are first reduced to counted combinations, which saves most of the work.
+    With ``weight``, each row stands for as many equal rows as that column says.
     """
-    rows = _stacked(frame, keys, [variables])
-    large = _large_groups(rows, sort_limit)
-    if large is None or not repetitive:
-        return _labelled(_describe_rows(rows, large, sort_limit), keys, [variables])
-    small = _labelled(_describe_by_sorting(rows.join(large, _GROUP, "left_anti")), keys, [variables])
-    others = [name for name in variables if not any(name in family for family in repetitive)]
+    tallies = frame.select(each_group(keys), *tally(variables, 0, as_column(weight) if weight else F.lit(1)))
+    return describe_tallies(tallies, tallies.groupBy(*GROUP).agg(F.count("*").alias("rows")), keys, variables)
+
+
+def each_group(keys: Sequence[str]) -> Column:
+    """A generator that repeats a row once per key, with the key's number and its value as ``GROUP``."""
+    groups = [
+        F.struct(F.lit(place).alias("grouped_by"), as_column(key).cast("string").alias("group_value"))
+        for place, key in enumerate(keys)
+    ]
+    return F.inline(F.array(*groups))
 
-    def describe_repetitive() -> DataFrame:
-        repeats = _stacked(frame, keys, repetitive).join(large, ["grouped_by", "group_value"], "left_semi")
-        tallies = materialize(repeats.groupBy(*repeats.columns[:-1]).agg(F.count("*").alias("weight")))
-        return _labelled(_describe_rows(tallies, _large_groups(tallies, sort_limit), sort_limit), keys, repetitive)
 
-    def describe_others() -> DataFrame:
-        return _labelled(_describe_by_histograms(_stacked(frame, keys, [others]), large, sort_limit), keys, [others])
+def tally(variables: Sequence[str], first: int, weight: Column) -> list[Column]:
+    """The ``values`` of some variables, which are numbered from ``first``, and the rows that they stand for."""
+    values = F.array(*(as_column(name).cast("double") for name in variables)).cast("array<double>")
+    return [values.alias("values"), F.lit(first).alias("first"), weight.cast("long").alias("weight")]
 
-    steps = [describe_repetitive, describe_others] if others else [describe_repetitive]
-    return union_by_name([small, *concurrently(frame.sparkSession, *steps)])
+
+def describe_tallies(tallies: DataFrame, sizes: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """``describe`` for rows of ``each_group`` and ``tally``. ``sizes`` bounds the ``rows`` of every group.
+
+    A group of up to ``SORT_LIMIT`` rows is sorted in one task. A larger one is never brought together, and gets
+    the same exact figures from histograms.
+    """
+    groups = materialize(sizes.where("group_value IS NOT NULL").withColumn("group_id", F.monotonically_increasing_id()))
+    small, large = tallies.where("group_value IS NOT NULL"), groups.where(F.col("rows") > SORT_LIMIT)
+    if has_rows(large):
+        large = measured_lookup(large.drop("rows"))
+        by_sorting = _describe_by_sorting(small.join(large, GROUP, "left_anti"))
+        figures = by_sorting.unionByName(_describe_by_histograms(tallies, large, len(variables)))
+    else:
+        figures = _describe_by_sorting(small)
+    wanted = groups.select(*GROUP, F.posexplode(literal_array(variables)).alias("variable", "name"))
+    return wanted.join(figures, [*GROUP, "variable"], "left").select(
+        F.get(literal_array(keys), "grouped_by").alias("grouped_by"),
+        "group_value",
+        F.col("name").alias("variable"),
+        F.zeroifnull("count").alias("count"),
+        *STATISTICS[1:],
+    )
 
 
 def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> DataFrame:
@@ -81,86 +90,42 @@ def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> D
     return listed.selectExpr("key", *cells).toDF(key.name, *names)
 
 
-def _stacked(frame: DataFrame, keys: Sequence[str], families: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row once per key and family: its ``_GROUP``, the family's values, and a ``weight``."""
-    names = distinct_entries(chain(keys, *families))
-    source, sql = by_position(frame, names), {name: f"v{place}" for place, name in enumerate(names)}
-    groups = ", ".join(f"{place}, string({sql[key]})" for place, key in enumerate(keys))
-    parts = [
-        source.selectExpr(
-            f"stack({len(keys)}, {groups}) AS (grouped_by, group_value)",
-            f"{number} AS family",
-            *(f"double({sql.get(name, 'NULL')}) AS value{place}" for place, name in enumerate(family)),
-            "1L AS weight",
-        )
-        for number, family in enumerate(_padded(families))
-    ]
-    return union_by_name(parts).where("group_value IS NOT NULL")
+def _cells(tallies: DataFrame) -> DataFrame:
+    cells = tallies.select("*", F.posexplode("values").alias("place", "value")).where(is_finite("value"))
+    return cells.withColumn("variable", F.col("first") + F.col("place")).drop("values", "first", "place")
+
+
+def _describe_by_sorting(tallies: DataFrame) -> DataFrame:
+    """Tallies travel whole, and are taken apart only in the task that reads ranks off their summed weights."""
+    value, weight = F.col("value"), F.col("weight")
+    # A leading hash lets the sort tell most rows apart without comparing their keys.
+    cells = _cells(tallies.repartition(*GROUP)).withColumn("series", F.xxhash64(*GROUP, "variable"))
+    series = Window.partitionBy("series", *GROUP, "variable").orderBy("value")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = cells.withColumns(
+        {
+            "up_to": F.sum(weight).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "count": F.sum(weight).over(whole),
+            "total": F.sum(weight * value).over(whole),
+        }
+    )
+    count, centre = F.col("count"), F.col("total") / F.col("count")
+    is_constant, squares = F.min(value) == F.max(value), F.sum(weight * (value - centre) * (value - centre))
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("up_to") > rank, value))
+
+    return ranked.groupBy(*GROUP, "variable", "count").agg(
+        F.when(is_constant, F.min(value)).otherwise(F.max(centre)).alias("mean"),
+        F.when(count > 1, F.when(is_constant, 0.0).otherwise(F.sqrt(squares / (count - 1)))).alias("std"),
+        F.min(value).alias("min"),
+        *(interpolate(value_at, count, share).alias(name) for name, share in QUARTILES.items()),
+        F.max(value).alias("max"),
+    )
 
 
-def _labelled(described: DataFrame, keys: Sequence[str], families: Sequence[Sequence[str]]) -> DataFrame:
-    """Replace the numbers that ``_stacked`` gave to keys and variables by their names."""
-    named = described.select(
-        F.get(literal_array(keys), "grouped_by").alias("grouped_by"),
-        "group_value",
-        F.get(F.get(F.array(*map(literal_array, _padded(families))), "family"), "variable").alias("variable"),
-        *STATISTICS,
-    )
-    return named.where("variable IS NOT NULL")
-
-
-def _padded(families: Sequence[Sequence[str]]) -> list[list[str | None]]:
-    width = max(map(len, families))
-    return [[*family, *[None] * (width - len(family))] for family in families]
-
-
-def _large_groups(rows: DataFrame, sort_limit: int) -> DataFrame | None:
-    """The groups that are too large to sort, each with a ``group_id``, ready to be joined; ``None`` if none is."""
-    large = rows.groupBy(*_GROUP).count().where(F.col("count") > sort_limit)
-    large = materialize(large.select(*_GROUP, F.monotonically_increasing_id().alias("group_id")))
-    return None if large.isEmpty() else measured_lookup(large)
-
-
-def _describe_rows(rows: DataFrame, large: DataFrame | None, sort_limit: int) -> DataFrame:
-    if large is None:
-        return _describe_by_sorting(rows)
-    small = _describe_by_sorting(rows.join(large, _GROUP, "left_anti"))
-    return small.unionByName(_describe_by_histograms(rows, large, sort_limit))
-
-
-def _describe_by_sorting(rows: DataFrame) -> DataFrame:
-    figures = ", ".join(f"{name} double" for name in STATISTICS[1:])
-    return apply_to_groups(rows, _GROUP, _describe_group, f"variable int, count bigint, {figures}")
-
-
-def _describe_group(group: pa.Table) -> dict[str, np.ndarray]:
-    """Sort each variable with its missing values last and weightless, and read ranks off the summed weights."""
-    *columns, weight = (column.to_numpy() for column in group.columns)
-    values = np.stack(columns)
-    values[~np.isfinite(values)] = np.inf
-    order, variable = values.argsort(axis=1), np.arange(len(values))
-    values = values[variable[:, None], order]
-    weights = np.where(values < np.inf, weight[order], 0)
-    values[weights == 0] = 0.0
-    ranks = weights.cumsum(axis=1)
-    count = ranks[:, -1]
-
-    shares = {"min": 0.0, **QUARTILES, "max": 1.0}
-    positions = np.outer(count - 1, list(shares.values()))
-    neighbours = np.minimum(np.hstack([np.floor(positions), np.ceil(positions)]).astype(int) + 1, count[:, None])
-    found = [row[below.searchsorted(wanted)] for row, below, wanted in zip(values, ranks, neighbours)]
-    lower, upper = np.hsplit(np.where(count[:, None] > 0, found, np.nan), 2)
-    quantiles = np.where(lower == upper, lower, lower * (1 - positions % 1) + upper * (positions % 1))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mean = np.where(lower[:, 0] == upper[:, -1], lower[:, 0], (weights * values).sum(axis=1) / count)
-        std = np.sqrt((weights * (values - mean[:, None]) ** 2).sum(axis=1) / (count - 1))
-    return {"variable": variable, "count": count, "mean": mean, "std": std, **dict(zip(shares, quantiles.T))}
-
-
-def _describe_by_histograms(rows: DataFrame, groups: DataFrame, sort_limit: int) -> DataFrame:
-    columns = rows.columns[len(_GROUP) : -1]
-    series = (F.col("group_id") * len(columns) + F.col("variable")).alias("series")
-    cells = rows.join(groups, _GROUP).select("*", F.posexplode(F.array(*columns)).alias("variable", "value"))
-    figures = describe_series(cells.where(is_finite("value")).select(series, "value", "weight"), QUARTILES, sort_limit)
-    wanted = groups.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS variable").select("*", series)
-    return wanted.join(figures, "series", "left").fillna(0, ["count"]).drop("series", "group_id")
+def _describe_by_histograms(tallies: DataFrame, groups: DataFrame, width: int) -> DataFrame:
+    series = (F.col("group_id") * width + F.col("variable")).alias("series")
+    figures = describe_series(_cells(tallies.join(groups, GROUP)).select(series, "value", "weight"), QUARTILES, SORT_LIMIT)
+    numbered = figures.selectExpr(f"series DIV {width} AS group_id", f"int(series % {width}) AS variable", *STATISTICS)
+    return numbered.join(groups, "group_id").drop("group_id")

@@ -12,7 +12,7 @@ from tradeloom.functions.names import quoted
 from tradeloom.functions.text import zero_pad
 from tradeloom.operators.gravity import CATALOG_VARIABLES, choose_variables, pairs_with_value, variable_columns
 from tradeloom.operators.indicators import observations, series_labels
-from tradeloom.operators.trade import LEVEL_PATTERN, select_slice, with_year
+from tradeloom.operators.trade import LEVEL_PATTERN, select_requested, select_slice
 from tradeloom.plans.sizing import lookup, measured_lookup
 from tradeloom.sources.tables import OptionalTable, Unavailable
 
@@ -75,10 +75,10 @@ def loaded_trade(studies: DataFrame, trade: DataFrame, codes: DataFrame) -> Data
         digits.alias("_digits"),
         F.explode(F.array_distinct("year_list")).alias("year"),
     )
-    rows = with_year(select_slice(trade, TradeSlice(cmd_level=None, flow_code=None)))
-    matched = rows.withColumn("_code", zero_pad("reporter_code")).join(
-        measured_lookup(requested), ["year", "_code", "flow_code"]
-    )
+    requested = measured_lookup(requested)
+    years, reporters, flows = requested.agg(*map(F.collect_set, ("year", "_code", "flow_code"))).first()
+    rows = select_requested(select_slice(trade, TradeSlice(cmd_level=None, flow_code=flows)), years, reporters)
+    matched = rows.withColumn("_code", zero_pad("reporter_code")).join(requested, ["year", "_code", "flow_code"])
     product = F.col("cmd_code")
     is_at_level = F.when(F.col("_digits").isNull(), product == F.col("_level")).otherwise(
         (F.length(product) == F.col("_digits")) & product.rlike(r"\A[0-9]*\z")

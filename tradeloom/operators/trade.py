@@ -2,7 +2,7 @@
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict
 from functools import reduce
 
@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.config import TradeSlice, distinct_entries, is_all
-from tradeloom.functions.numbers import whole_number
+from tradeloom.functions.numbers import decimal_number, is_mostly_numeric, whole_number
 from tradeloom.functions.text import is_digits, zero_pad
 from tradeloom.operators.ranking import number_rows
-from tradeloom.plans.sizing import lookup
+from tradeloom.sources.download_records import RECORD_COLUMNS
+from tradeloom.sources.schemas import SERVICE_NAMES
 
 # A product level: AG2 stands for all two-digit codes.
 LEVEL_PATTERN = r"AG([0-9]{1,4})"
@@ -56,9 +57,29 @@ def load_trade(
     trade: DataFrame, years: Sequence[int], reporters: DataFrame, trade_slice: TradeSlice = TradeSlice()
 ) -> DataFrame:
     """The rows of a slice, some years and the codes in ``reporters.reporter_code``, for all partners."""
-    rows = with_year(select_slice(trade, trade_slice)).where(F.col("year").isin(distinct_entries(years)))
-    wanted = lookup(reporters.select(F.col("reporter_code").alias("_wanted")))
-    return rows.join(wanted, zero_pad(F.col("reporter_code").cast("string")) == F.col("_wanted"), "left_semi")
+    codes = {code for (code,) in reporters.select("reporter_code").dropna().collect()}
+    return select_requested(select_slice(trade, trade_slice), distinct_entries(years), codes)
+
+
+def select_requested(trade: DataFrame, years: Collection[int], codes: Collection[str]) -> DataFrame:
+    """The rows, with ``year``, of some years and padded reporter codes, by filters that a scan can apply.
+
+    A stored ``year`` column, as in trade saved by year, lets the scan skip the other years, and the period still
+    decides. Each code is listed with its spellings without leading zeros.
+    """
+    if dict(trade.dtypes).get("year") in ("smallint", "int", "bigint"):
+        calendar_years = {*years, *(month // 100 for month in years if month > 9999)}
+        trade = trade.where(F.col("year").isin(sorted(calendar_years)) | F.col("year").isNull())
+    spellings = {code[cut:] for code in codes for cut in range(len(code) + 1) if code[cut:].rjust(3, "0") == code}
+    return with_year(trade.where(F.col("reporter_code").isin(sorted(spellings)))).where(F.col("year").isin(*years))
+
+
+def with_further_measures(trade: DataFrame) -> DataFrame:
+    """Read as numbers the text columns that the library does not know and that mostly hold numbers."""
+    known = {*SERVICE_NAMES.values(), *RECORD_COLUMNS}
+    further = [name for name, kind in trade.dtypes if kind == "string" and name not in known]
+    verdicts = trade.agg(*map(is_mostly_numeric, further)).first() if further else ()
+    return trade.withColumns({name: decimal_number(name) for name, numeric in zip(further, verdicts) if numeric})
 
 
 def keep_partners(trade: DataFrame, partners: Sequence[str]) -> DataFrame:

@@ -21,23 +21,31 @@ class DataFolder:
     """Opens each table when it is first needed.
 
     A table passed by name, as in ``DataFolder(spark, path, trade_flows=frame)``, is used instead of its files.
+    ``split_csv`` promises that no CSV cell holds a line break, so that several tasks can share a large file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **tables: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, split_csv: bool = False, **tables: DataFrame) -> None:
         self.spark = spark
         self.path = path
+        self._split_csv = split_csv
         self._tables: dict[str, OptionalTable] = dict(tables)
 
-    def table(self, name: str, *, as_stored: bool = False) -> DataFrame:
-        """A table that must be there, in its declared layout or with the columns that its files have."""
+    def table(self, name: str) -> DataFrame:
+        """A table that must be there, with its declared columns."""
         if name in self._tables:
             return self._tables[name]
-        return (read_as_stored if as_stored else read_table)(self.spark, self.path, name)
+        return read_table(self.spark, self.path, name, split_csv=self._split_csv)
+
+    def stored_trade(self, *, numbered: bool = False) -> DataFrame:
+        """The trade rows with every column that their files have, and with a ``row_id`` in any case if ``numbered``."""
+        if "trade_flows" in self._tables:
+            return self._tables["trade_flows"]
+        return read_as_stored(self.spark, self.path, "trade_flows", split_csv=self._split_csv, numbered=numbered)
 
     def optional(self, name: str) -> OptionalTable:
         """A table that may be absent or unreadable."""
         if name not in self._tables:
-            self._tables[name] = read_optional(self.spark, self.path, name)
+            self._tables[name] = read_optional(self.spark, self.path, name, split_csv=self._split_csv)
         return self._tables[name]
 
     @cached_property
@@ -106,6 +114,10 @@ class DataFolder:
         rows = self.trade if trade is None else trade
         return trade_panel(rows, self.indicators(series), self.gravity_if_available(variables))
 
+    def panel_tables(self) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        """The trade, the indicators and the pair data that make up the default panel."""
+        return self.trade, self.indicators(), self.gravity_if_available()
+
     def square_panel(self) -> DataFrame:
         """Country pairs by year, zeros included, with both GDPs and the default pair variables."""
         return pair_panel(square_pairs(self.imports), self.indicator_values, self.gravity())

@@ -1,34 +1,22 @@
 """The nine tables that describe a panel's coverage, gaps and distributions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.operators import coverage
-from tradeloom.operators.panel import attached_families
-from tradeloom.operators.statistics import describe, numeric_variables, widen
+from tradeloom.operators.profile import PanelProfile
+from tradeloom.operators.statistics import widen
+from tradeloom.operators.trade import with_further_measures
 from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.parallel import concurrently
 from tradeloom.plans.sizing import has_rows
-from tradeloom.plans.workspace import materialize
+from tradeloom.plans.workspace import Store, materialize, scratch_tables
 from tradeloom.sinks.datasets import Saved, save
+from tradeloom.sources.filesystem import Location
 
-
-class _Sheet(NamedTuple):
-    build: Callable[[DataFrame], DataFrame]
-    key: tuple[str, ...]
-    also_needs: tuple[str, ...] = ()
-
-
-_COVERAGE_SHEETS = {
-    "Yearly_Reporters": _Sheet(coverage.reporters_per_year, ("year",), ("reporter_iso",)),
-    "CountryYearMatrix": _Sheet(coverage.reporter_year_matrix, ("reporter_iso",), ("year",)),
-    "MissingData": _Sheet(coverage.missing_per_year, ("year",)),
-    "ProductSummary": _Sheet(coverage.rows_per_product, ("year", "cmd_code")),
-    "Unique_Combos_Year": _Sheet(coverage.combinations_per_year, ("year",), coverage.COMBINATION),
-}
 STATISTICS_SHEETS = {"Stats_by_Reporter": "reporter_iso", "Stats_by_Year": "year", "Stats_by_Product": "cmd_code"}
 LEGEND_SHEET = "WB_Variable_Map"
 
@@ -39,46 +27,75 @@ SHEETS = (
 )
 
 
-def write_report(panel: DataFrame, legend: DataFrame, folder: str, file_format: str = "parquet") -> dict[str, Saved]:
-    """Save each table under its name in ``folder``, in key order, and a ``contents`` table that lists them.
+def write_report(
+    trade: DataFrame,
+    indicators: DataFrame,
+    gravity: DataFrame | None,
+    legend: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+) -> dict[str, Saved]:
+    """Report on the panel of these tables: save each sheet in ``folder``, in key order, and their ``contents``.
 
-    Each table scans only the columns it needs, so ``panel`` should be cheap to read again, as a saved one is.
-    A table whose columns the panel lacks is left out, and an empty panel gets no report.
+    A table whose columns the panel lacks is left out, and an empty panel gets no report. Where an earlier report
+    had a table that this one has not, an empty one replaces it, so that no old figure can pass for a new one.
     """
-    spark, columns = panel.sparkSession, set(panel.columns)
-    if not has_rows(panel):
-        return {}
-    saved: dict[str, Saved] = {}
-
-    def save_sheet(name: str, table: DataFrame) -> None:
-        saved[name] = save(table, f"{folder}/{name}", file_format)
-
-    def save_coverage(name: str, sheet: _Sheet) -> None:
-        if columns.issuperset(sheet.key + sheet.also_needs):
-            save_sheet(name, sheet.build(panel).orderBy(*sheet.key))
-
-    def save_statistics() -> None:
-        keys = {name: key for name, key in STATISTICS_SHEETS.items() if key in columns}
-        variables = numeric_variables(panel)
-        if keys and variables:
-            described = materialize(describe_panel(panel, list(keys.values())))
-            tables = {name: widen(described, panel.schema[key], variables).orderBy(key) for name, key in keys.items()}
-            concurrently(spark, *(partial(save_sheet, name, table) for name, table in tables.items()))
-
-    coverage_steps = [partial(save_coverage, name, sheet) for name, sheet in _COVERAGE_SHEETS.items()]
-    concurrently(spark, save_statistics, *coverage_steps, partial(save_sheet, LEGEND_SHEET, legend))
+    spark, saved = trade.sparkSession, {}
+
+    def save_sheets(tables: dict[str, DataFrame]) -> None:
+        steps = (partial(save, table, f"{folder}/{name}", file_format) for name, table in tables.items())
+        saved.update(zip(tables, concurrently(spark, *steps)))
+
+    with scratch_tables(spark) as store:
+        profile = PanelProfile(with_further_measures(trade), indicators, gravity, store, count_nulls=True)
+        if has_rows(profile.counts):
+            concurrently(
+                spark,
+                lambda: save_sheets(_statistics_sheets(profile, store)),
+                lambda: save_sheets({**_coverage_sheets(profile), LEGEND_SHEET: legend}),
+            )
     report = {name: saved[name] for name in SHEETS if name in saved}
-    save(contents(spark, report).coalesce(1), f"{folder}/contents", file_format)
+    close_report(spark, report, folder, file_format)
     return report
 
 
-def describe_panel(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The statistics of all numeric columns of a panel, in long form."""
-    variables = numeric_variables(panel)
-    return describe(panel, keys, variables, repetitive=attached_families(variables))
+def close_report(spark: SparkSession, report: dict[str, Saved], folder: str, file_format: str) -> None:
+    """Save the ``contents``, and empty the other sheets of an earlier report. Without either, nothing is written."""
+    outdated = [name for name in Location(spark, folder).names() if name in SHEETS and name not in report]
+    for name in outdated:
+        save(literal_frame(spark, [], "not_in_this_report string"), f"{folder}/{name}", file_format)
+    if report or outdated:
+        save(contents(spark, report).coalesce(1), f"{folder}/contents", file_format)
+
+
+def describe_panel(
+    trade: DataFrame, indicators: DataFrame, gravity: DataFrame | None, keys: Sequence[str], only_attached: bool = False
+) -> DataFrame:
+    """The statistics of the numeric columns of these tables' panel, in long form."""
+    with scratch_tables(trade.sparkSession) as store:
+        return materialize(PanelProfile(trade, indicators, gravity, store).statistics(keys, only_attached=only_attached))
 
 
 def contents(spark: SparkSession, report: dict[str, Saved]) -> DataFrame:
     """The ``sheet`` name, ``position`` and ``row_count`` of each table of a report."""
     rows = ((name, SHEETS.index(name) + 1, table.rows) for name, table in report.items())
     return literal_frame(spark, rows, "sheet string, position int, row_count bigint")
+
+
+def _coverage_sheets(profile: PanelProfile) -> dict[str, DataFrame]:
+    counts, rows = profile.counts, F.col("rows")
+    sheets = {
+        "Yearly_Reporters": coverage.reporters_per_year(counts).orderBy("year"),
+        "CountryYearMatrix": coverage.reporter_year_matrix(counts, rows).orderBy("reporter_iso"),
+        "MissingData": profile.missing_per_year().orderBy("year"),
+    }
+    if "cmd_code" in counts.columns:
+        sheets["ProductSummary"] = coverage.rows_per_product(counts, rows).orderBy("year", "cmd_code")
+        sheets["Unique_Combos_Year"] = coverage.combinations_per_year(counts).orderBy("year")
+    return sheets
+
+
+def _statistics_sheets(profile: PanelProfile, store: Store) -> dict[str, DataFrame]:
+    keys = {name: key for name, key in STATISTICS_SHEETS.items() if key in profile.counts.columns}
+    described, schema = store(profile.statistics(list(keys.values()))), profile.counts.schema
+    return {name: widen(described, schema[key], profile.variables).orderBy(key) for name, key in keys.items()}

@@ -30,7 +30,7 @@ def run_stored_studies(data: DataFolder, output_dir: str) -> dict[int, StudyOutp
     studies = {row.study_id: study_from_row(row) for row in configs.collect()}
 
     def load_all() -> dict[int, Saved]:
-        loaded = loaded_trade(configs, data.table("trade_flows", as_stored=True), data.codes)
+        loaded = loaded_trade(configs, data.stored_trade(), data.codes)
         return save_many_by_year(loaded, f"{output_dir}/trade_by_year", "study_id", studies)
 
     countries, yearly, gravity = concurrently(

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from tradeloom.operators.indicators import labelled_names, select_values, wide_i
 from tradeloom.operators.panel import trade_panel
 from tradeloom.operators.trade import cap_slices, keep_partners, load_trade
 from tradeloom.pipelines.inputs import DataFolder
-from tradeloom.pipelines.report import write_report
+from tradeloom.pipelines.report import close_report, write_report
 from tradeloom.plans.parallel import concurrently
 from tradeloom.sinks.datasets import Saved, save, save_by_year
 from tradeloom.sources.configs import study_lists
@@ -64,7 +64,7 @@ def save_yearly_trade(data: DataFolder, study: Study, output_dir: str) -> Saved:
     if not is_all(study.reporters):
         for row in studies.reporters_without_code(study_lists(data.spark, study), data.codes).collect():
             log.warning("Skipping the reporter %r, which has no numeric code", row.reporter)
-    trade = data.table("trade_flows", as_stored=True)
+    trade = data.stored_trade(numbered=study.max_records is not None)
     loaded = load_trade(trade, study.years, select_reporters(data.codes, study.reporters), study.trade_slice)
     if study.max_records is not None:
         loaded = cap_slices(loaded, study.max_records).select(*map(quoted, loaded.columns))
@@ -83,13 +83,27 @@ def merge_and_report(
     data: DataFolder, study: Study, output_dir: str, indicators: Saved, yearly: Saved, gravity: DataFrame | None
 ) -> StudyOutputs:
     """From saved indicators and yearly trade, save the merged trade and, if any is left, the panel and report."""
-    merged = save_merged_trade(yearly, study, output_dir)
-    if not study.merge_data or merged is None or not merged.rows:
-        return StudyOutputs(indicators, yearly, merged)
-    panel = save(trade_panel(merged.read(), indicators.read(), gravity), f"{output_dir}/panel", study.file_format)
-    report = write_report(panel.read(), legend(data, study), f"{output_dir}/report", study.file_format)
+    saved = StudyOutputs(indicators, yearly, save_merged_trade(yearly, study, output_dir))
+    return save_panel_and_report(data, study, output_dir, saved, gravity)
+
+
+def save_panel_and_report(
+    data: DataFolder, study: Study, output_dir: str, saved: StudyOutputs, gravity: DataFrame | None
+) -> StudyOutputs:
+    """Add the panel and its report to the saved inputs, unless merging is off or there is no trade."""
+    if not study.merge_data:
+        return saved
+    if saved.merged_trade is None or not saved.merged_trade.rows:
+        close_report(data.spark, {}, f"{output_dir}/report", study.file_format)
+        return saved
+    tables = saved.merged_trade.read(), saved.indicators.read(), gravity
+    panel, report = concurrently(
+        data.spark,
+        lambda: save(trade_panel(*tables), f"{output_dir}/panel", study.file_format),
+        partial(write_report, *tables, legend(data, study), f"{output_dir}/report", study.file_format),
+    )
     variables = () if gravity is None else tuple(gravity.drop(*PAIR).columns)
-    return StudyOutputs(indicators, yearly, merged, panel, variables, report)
+    return replace(saved, panel=panel, gravity_variables=variables, report=report)
 
 
 def legend(data: DataFolder, study: Study) -> DataFrame:

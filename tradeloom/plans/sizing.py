@@ -75,7 +75,7 @@ def _value_bytes(name: str, kind: DataType) -> str:
 def spread(source: DataFrame, row_number: str | None = None, *, size: int | None = None) -> DataFrame:
     """Share a small source evenly among the cores ahead of costly per-row work, such as parsing or encoding.
 
-    Rows are dealt one by one, or in runs of a unique ``row_number``, which keeps similar neighbours together.
+    Rows are dealt one by one, or in runs of a unique ``row_number`` if they have it, which keeps neighbours together.
     A source of more than one row group is already read in parallel, and is returned without a shuffle.
     A stream has no estimate of its own, and needs the ``size`` of its files.
     """
@@ -83,5 +83,5 @@ def spread(source: DataFrame, row_number: str | None = None, *, size: int | None
     tasks = min(source.sparkSession.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)
     if tasks <= 1 or size > ROW_GROUP_BYTES:
         return source
-    runs = [F.expr(f"{quoted(row_number)} DIV {SPREAD_RUN_ROWS}")] if row_number else []
+    runs = [F.expr(f"{quoted(row_number)} DIV {SPREAD_RUN_ROWS}")] if row_number in source.columns else []
     return source.repartition(tasks, *runs)

@@ -7,13 +7,20 @@ from tradeloom.functions.csv_text import csv_fields, csv_lines
 from tradeloom.functions.numbers import decimal_number, whole_number
 from tradeloom.plans.frames import with_costly_columns
 
+# The headers that have a column of their own in a record.
+CHUNK_FIELDS = (
+    "typeCode", "freqCode", "period", "year", "reporterCode", "reporterISO", "flowCode", "partnerISO", "cmdCode",
+    "cmdDesc", "qty", "netWgt", "primaryValue", "isReported",
+)
+
 _DIAGNOSIS = ("file_name", "expected_fields", "found_fields", "line")
 
 
-def chunk_lines(chunks: DataFrame) -> DataFrame:
+def chunk_lines(chunks: DataFrame, *, all_fields: bool = False) -> DataFrame:
     """One row per data line of each ``csv_text``, numbered from 1 and read by that file's own header.
 
     A column that a file lacks is null. ``line`` keeps the text only of lines with a wrong number of fields.
+    With ``all_fields``, ``fields`` lists every cell as its ``path`` (the header), its ``kind`` and its ``value``.
     """
     files = with_costly_columns(chunks, lines=csv_lines(F.col("csv_text")))
     headed = with_costly_columns(files, header=csv_fields(F.get("lines", 0)))
@@ -46,6 +53,7 @@ def chunk_lines(chunks: DataFrame) -> DataFrame:
         F.size("header").alias("expected_fields"),
         F.size("fields").alias("found_fields"),
         F.when(F.size("fields") != F.size("header"), F.col("line")).alias("line"),
+        *([F.zip_with("header", "fields", _named_cell).alias("fields")] if all_fields else []),
     )
 
 
@@ -62,3 +70,7 @@ def ragged_lines(lines: DataFrame) -> DataFrame:
 def _cell(name: str) -> Column:
     place = F.array_position("header", name).cast("int") - 1
     return F.nullif(F.get("fields", place), F.lit(""))
+
+
+def _named_cell(header: Column, cell: Column) -> Column:
+    return F.struct(header.alias("path"), F.lit("text").alias("kind"), F.when(cell != "", cell).alias("value"))

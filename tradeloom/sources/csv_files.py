@@ -16,19 +16,26 @@ _LINES_PER_TASK = 1 << 33
 _SPLIT_PLACES = 1 << 30
 
 
-def read_text_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read CSV with every column as text. Files whose headers differ are an error, and not matched by position."""
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+def read_text_csv(spark: SparkSession, path: str, *, split: bool = False) -> DataFrame:
+    """Read CSV with every column as text. Files whose headers differ are an error, and not matched by position.
+
+    Cells may hold line breaks, so each file is read by one task. If none does, ``split`` lets many share a file.
+    """
+    return spark.read.csv(path, header=True, escape='"', multiLine=not split, enforceSchema=False)
+
+
+def read_ordered_csv(spark: SparkSession, path: str, *, split: bool = False) -> DataFrame:
+    """``read_text_csv`` behind a ``line_no``, from a file or from a folder of files with the same header."""
+    return in_file_order(read_text_csv(spark, path, split=split), "line_no")
 
 
-def read_ordered_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read CSV with every column as text, behind a ``line_no`` that rises in file order but has gaps.
+def in_file_order(lines: DataFrame, number: str) -> DataFrame:
+    """Put a ``number`` that rises in file order, but has gaps, before the columns of a scan of files.
 
-    ``path`` is a file, or a folder of files with the same header that follow each other by name. Spark reads
-    splits in an order of its own, so the number comes from each split's file and offset; this needs neither a
-    shuffle nor a second pass. Set ``multiline`` if cells hold line breaks; single files are then not split.
+    Files follow each other by name. Spark reads splits in an order of its own, so the number comes from each
+    split's file and offset; this needs neither a shuffle nor a second pass.
     """
-    lines = read_text_csv(spark, path, multiline=multiline)
+    spark = lines.sparkSession
     files = sorted(re.sub(_URI_SCHEME, "", uri) for uri in lines.inputFiles())
     places_per_file = _SPLIT_PLACES // max(len(files), 1)
     first_places = literal_frame(
@@ -41,6 +48,6 @@ def read_ordered_csv(spark: SparkSession, path: str, *, multiline: bool = False)
         (F.monotonically_increasing_id() % _LINES_PER_TASK).alias("_line"),
     )
     split_place = F.col("_first") + F.floor(F.col("_share") * places_per_file)
-    line_no = (split_place * _LINES_PER_TASK + F.col("_line")).alias("line_no")
-    cells = [quoted(name) for name in lines.columns if name != "line_no"]
+    line_no = (split_place * _LINES_PER_TASK + F.col("_line")).alias(number)
+    cells = [quoted(name) for name in lines.columns if name != number]
     return located.join(lookup(first_places), "_file", "left").select(line_no, *cells)

@@ -5,13 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.functions.text import zero_pad
 
 
+def read_downloads(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both tables, from the ``.json`` and the ``.csv`` files anywhere below a folder."""
+    return {"trade_responses": read_response_files(spark, folder), "trade_chunks": read_chunk_files(spark, folder)}
+
+
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
-    """JSON answers saved under ``request_year=<year>/reporter_code=<code>``. An answer's id is its path's hash."""
-    files = spark.read.schema("value string, request_year int, reporter_code string").text(path, wholetext=True)
+    """JSON answers in a folder and its subfolders. An answer's id is its path's hash.
+
+    Its request is known if it lies below ``request_year=<year>/reporter_code=<code>``, and is null otherwise.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[jJ][sS][oO][nN]")
     answers = files.selectExpr(
         "xxhash64(_metadata.file_path) AS response_id",
-        "request_year",
-        "reporter_code",
+        "try_cast(regexp_substr(_metadata.file_path, '(?<=/request_year=)[^/]+') AS INT) AS request_year",
+        "regexp_substr(_metadata.file_path, '(?<=/reporter_code=)[^/]+') AS reporter_code",
         "_metadata.file_modification_time AS fetched_at",
         "value AS body",
     )
@@ -20,5 +28,5 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_chunk_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV downloads of any layouts, in a folder and its subfolders. A chunk's id is its path's hash."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     return files.selectExpr("xxhash64(_metadata.file_path) AS chunk_id", "_metadata.file_name", "value AS csv_text")

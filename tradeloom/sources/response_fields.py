@@ -1,49 +1,57 @@
 """Which fields the service's records really have, so that a change of its format does not go unnoticed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import StringType
 
-from tradeloom.sources.responses import RECORD_FIELDS, Field, parse_bodies
+from tradeloom.functions.json_text import parse_json
+from tradeloom.plans.sizing import has_rows
+from tradeloom.plans.workspace import Store, materialize, scratch_tables
+from tradeloom.sources.responses import RECORD_FIELDS, body_records, parse_responses
 
-# Objects nested deeper than this are reported, and kept, as one field.
-MAX_DEPTH = 4
+# Nested objects are opened this many levels at a time, until none is left.
+LEVELS_PER_PASS = 3
 
-_KIND = """
-    CASE regexp_extract(schema_of_variant(value), '^[A-Z]+', 0)
-        WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'text' WHEN 'BOOLEAN' THEN 'flag'
-        WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object' ELSE 'number' END
-"""
+_KINDS = {"VOID": "null", "STRING": "text", "BOOLEAN": "flag", "ARRAY": "list", "OBJECT": "object"}
 
 
 def field_counts(responses: DataFrame) -> DataFrame:
     """For each dotted ``path`` and ``kind`` of value, the number of ``records`` and whether it ``is_declared``."""
-    parsed = parse_bodies(responses, MapType(StringType(), VariantType()))
-    fields = parsed.selectExpr("explode(records) AS record").selectExpr("explode(record) AS (path, value)")
-    for _ in range(MAX_DEPTH - 1):
-        members = "explode_outer(try_variant_get(value, '$', 'map<string, variant>')) AS (name, member)"
-        fields = fields.selectExpr("*", members).selectExpr(
-            "concat_ws('.', path, name) AS path", "if(name IS NULL, value, member) AS value"
-        )
-    counts = fields.groupBy("path", F.expr(f"if(value IS NULL, 'null', {_KIND}) AS kind")).agg(
-        F.count("*").alias("records")
-    )
-    return counts.withColumn("is_declared", F.col("path").isin(sorted(_with_parents(RECORD_FIELDS))))
-
-
-def discover_fields(responses: DataFrame) -> list[Field]:
-    """``RECORD_FIELDS`` and every other field with a value, for flattening answers without leaving any out.
-
-    A further field's column is named by its dotted path, and holds text unless all its values are of one kind.
-    """
-    further = field_counts(responses).where("NOT is_declared AND kind != 'null'")
-    kinds = further.groupBy("path").agg(F.array_join(F.collect_set("kind"), " ")).collect()
-    found = [Field(path, path, kind if kind in ("number", "flag") else "text") for path, kind in sorted(kinds)]
-    # A path cannot be both a value and an object: a declared field stays a value, and otherwise the object wins.
-    found = [field for field in found if not field.path.startswith(tuple(f"{own.path}." for own in RECORD_FIELDS))]
-    leaves = [field for field in found if not any(other.path.startswith(f"{field.path}.") for other in found)]
-    return [*RECORD_FIELDS, *leaves]
-
-
-def _with_parents(fields: tuple[Field, ...]) -> set[str]:
-    return {field.path.rsplit(".", depth)[0] for field in fields for depth in range(MAX_DEPTH)}
+    good = parse_responses(responses, fields=()).where("outcome = 'ok'")
+    records = good.select(F.explode(body_records(StringType())).alias("record"))
+    with scratch_tables(responses.sparkSession) as store:
+        flat = flatten_fields(records.select(object_fields(F.col("record")).alias("fields")), store)
+        counts = materialize(flat.select(F.inline("fields")).groupBy("path", "kind").agg(F.count("*").alias("records")))
+    declared = {own.path.rsplit(".", cut)[0] for own in RECORD_FIELDS for cut in range(own.path.count(".") + 1)}
+    return counts.withColumn("is_declared", F.col("path").isin(sorted(declared)))
+
+
+def object_fields(text: Column, parent: Column | None = None) -> Column:
+    """The members of a JSON object, each with its ``path``, its ``kind`` and its ``value`` as text."""
+
+    def field(member: Column) -> Column:
+        kind, schema = F.lit("number"), F.coalesce(F.schema_of_variant(member["value"]), F.lit("VOID"))
+        for name, label in _KINDS.items():
+            kind = F.when(schema.startswith(name), label).otherwise(kind)
+        path = member["key"] if parent is None else F.concat_ws(".", parent, member["key"])
+        return F.struct(path.alias("path"), kind.alias("kind"), member["value"].cast("string").alias("value"))
+
+    return F.transform(F.map_entries(parse_json(text, "map<string, variant>")), field)
+
+
+def flatten_fields(records: DataFrame, store: Store) -> DataFrame:
+    """Store the records with every object in their ``fields`` replaced by its members, however deep it lies."""
+
+    def has_members(field: Column) -> Column:
+        return (field["kind"] == "object") & (field["value"] != "{}")
+
+    def opened(field: Column) -> Column:
+        return F.when(has_members(field), object_fields(field["value"], field["path"])).otherwise(F.array(field))
+
+    fields = F.col("fields")
+    for _ in range(LEVELS_PER_PASS):
+        fields = F.flatten(F.transform(fields, opened))
+    while True:
+        records = store(records.withColumn("fields", fields))
+        if not has_rows(records.where(F.exists("fields", has_members))):
+            return records

@@ -64,11 +64,7 @@ def parse_bodies(responses: DataFrame, record_type: DataType) -> DataFrame:
     records and are ``no_body``, ``malformed`` (not JSON) or ``unrecognised`` (JSON of another shape).
     """
     body, records = F.col("body"), F.col("records")
-    enveloped = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"dataset":'), body, F.lit("}"))).otherwise(body)
-    envelope = StructType().add("dataset", ArrayType(record_type))
-    parsed = with_costly_columns(
-        responses, is_json=is_json(body), records=parse_json(enveloped, envelope)["dataset"]
-    )
+    parsed = with_costly_columns(responses, is_json=is_json(body), records=body_records(record_type))
     is_good = F.col("is_json") & F.forall(records, lambda record: record.isNotNull())
     outcome = (
         F.when(is_good, F.when(F.size(records) > 0, "ok").otherwise("empty"))
@@ -79,6 +75,13 @@ def parse_bodies(responses: DataFrame, record_type: DataType) -> DataFrame:
     return parsed.withColumns({"outcome": outcome, "records": F.when(is_good, records)}).drop("is_json")
 
 
+def body_records(record_type: DataType) -> Column:
+    """The list of records in ``body``, bare or in its envelope. As strings, they are the records' JSON texts."""
+    body = F.col("body")
+    enveloped = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"dataset":'), body, F.lit("}"))).otherwise(body)
+    return parse_json(enveloped, StructType().add("dataset", ArrayType(record_type)))["dataset"]
+
+
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Each distinct answer with its ``outcome`` and ``record_count``. Bodies are dropped before the shuffle."""
     parsed = parse_responses(responses, fields=())
@@ -86,8 +89,8 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     return distinct_responses(counted.drop("body", "records"))
 
 
-def flat_records(parsed: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) -> DataFrame:
-    """One row per record of the parsed answers, numbered from 1 within its answer."""
+def flat_records(parsed: DataFrame, fields: Sequence[Field] = RECORD_FIELDS, more: Sequence[Column] = ()) -> DataFrame:
+    """One row per record of the parsed answers, numbered from 1 within its answer, with ``more`` columns if given."""
     records = parsed.select("*", F.posexplode("records").alias("place", "record"))
     return records.select(
         "response_id",
@@ -96,6 +99,7 @@ def flat_records(parsed: DataFrame, fields: Sequence[Field] = RECORD_FIELDS) ->
         F.col("reporter_code").alias("request_reporter_code"),
         "fetched_at",
         "request_year",
+        *more,
     )
 
 

@@ -28,6 +28,15 @@ SERVICE_NAMES = {
     "isReported": "is_reported",
 }
 
+# The headers that the two hand-kept sheets usually have.
+SHEET_NAMES = {
+    "country_mapping": {"ISO3": "iso3", "CountryCode": "country_code"},
+    "indicator_catalog": {"ID": "series", "Description": "description"},
+}
+
+# No job can use trade without these. Any other column may be absent, unless a job asks for it.
+TRADE_KEYS = ("ref_period", "reporter_iso", "partner_iso")
+
 TABLES = {
     "trade_flows": TRADE,
     "trade_refetches": TRADE,

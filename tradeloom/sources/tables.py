@@ -1,19 +1,20 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
 
 import logging
+from collections.abc import Mapping
 from enum import Enum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
-from tradeloom.functions.names import require_columns
+from tradeloom.functions.names import as_column, require_columns
 from tradeloom.functions.numbers import decimal_number
-from tradeloom.sources.csv_files import read_ordered_csv, read_text_csv
+from tradeloom.sources.csv_files import in_file_order, read_ordered_csv, read_text_csv
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.schemas import OPTIONAL_TABLES, SERVICE_NAMES, TABLES
+from tradeloom.sources.schemas import OPTIONAL_TABLES, SERVICE_NAMES, SHEET_NAMES, TABLES, TRADE, TRADE_KEYS
 
 log = logging.getLogger(__name__)
 
@@ -39,44 +40,76 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not Location(spark, parquet).exists() and Location(spark, csv).exists() else parquet
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A required table in its declared layout."""
-    path, declared = table_path(spark, data_dir, name), StructType.fromDDL(TABLES[name])
-    if path.endswith(".parquet"):
-        return spark.read.schema(declared).parquet(path)
-    stored = read_as_stored(spark, data_dir, name)
-    require_columns(stored, declared.names, path)
-    return stored.select(*declared.names)
+def read_table(spark: SparkSession, data_dir: str, name: str, *, split_csv: bool = False) -> DataFrame:
+    """The declared columns of ``read_as_stored``, in their declared order."""
+    return _declared_columns(read_as_stored(spark, data_dir, name, split_csv=split_csv), name)
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A required table with the columns that its files have. Known ones get their declared names and types."""
+def read_as_stored(
+    spark: SparkSession, data_dir: str, name: str, *, split_csv: bool = False, numbered: bool = False
+) -> DataFrame:
+    """A required table with every column that any of its files has. Known ones get their declared names and types.
+
+    A missing key column is an error. With ``numbered``, a table without ``row_id`` gets one in file order.
+    """
     path = table_path(spark, data_dir, name)
-    stored = spark.read.parquet(path) if path.endswith(".parquet") else read_text_csv(spark, path)
-    stored = stored.toDF(*(SERVICE_NAMES.get(column, column) for column in stored.columns))
-    types = {field.name: field.dataType for field in stored.schema}
-    known = [field for field in StructType.fromDDL(TABLES[name]) if field.name in types]
-    return stored.withColumns({field.name: _convert(field) for field in known if field.dataType != types[field.name]})
+    stored = _read_parquet(spark, path) if path.endswith(".parquet") else read_text_csv(spark, path, split=split_csv)
+    if numbered and "row_id" not in stored.columns:
+        stored = in_file_order(stored, "row_id")
+    return _standardised(stored, name)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path, mergeSchema=True)
+
+
+def _standardised(stored: DataFrame, name: str) -> DataFrame:
+    declared = StructType.fromDDL(TABLES[name])
+    table = _renamed(stored, SERVICE_NAMES, {field.name: field.dataType for field in declared})
+    needed = TRADE_KEYS if TABLES[name] == TRADE else declared.names
+    require_columns(table, (column for column in needed if column != "ref_period" or "year" not in table.columns), name)
+    return table
+
+
+def _renamed(stored: DataFrame, names: Mapping[str, str], types: Mapping[str, DataType]) -> DataFrame:
+    """Give columns their names and types. Where files call one column differently, the spellings become one."""
+    if all(field.name not in names and types.get(field.name, field.dataType) == field.dataType for field in stored.schema):
+        return stored
+    spellings: dict[str, list[Column]] = {}
+    for field in stored.schema:
+        name = names.get(field.name, field.name)
+        spellings.setdefault(name, []).append(_converted(field, types.get(name, field.dataType)))
+    return stored.select(*(F.coalesce(*columns).alias(name) for name, columns in spellings.items()))
 
 
-def _convert(field: StructField) -> Column:
-    text = F.col(field.name).cast("string")
-    return decimal_number(text) if isinstance(field.dataType, DoubleType) else text.try_cast(field.dataType)
+def _converted(field: StructField, wanted: DataType) -> Column:
+    column = as_column(field.name)
+    if field.dataType.typeName() == wanted.typeName():
+        return column.cast(wanted)
+    text = column.cast("string")
+    return decimal_number(text) if isinstance(wanted, DoubleType) else column.try_cast(wanted)
 
 
-def read_optional(spark: SparkSession, data_dir: str, name: str) -> OptionalTable:
+def _declared_columns(table: DataFrame, name: str) -> DataFrame:
+    if TABLES[name] == TRADE and "ref_period" not in table.columns:
+        table = table.withColumn("ref_period", F.col("year").cast("string"))
+    return table.select(*(column for column in StructType.fromDDL(TABLES[name]).names if column in table.columns))
+
+
+def read_optional(spark: SparkSession, data_dir: str, name: str, *, split_csv: bool = False) -> OptionalTable:
     """A table that a run can do without, or the reason why it has to."""
-    return read_optional_file(spark, table_path(spark, data_dir, name), name)
+    return read_optional_file(spark, table_path(spark, data_dir, name), name, split_csv=split_csv)
 
 
-def read_optional_file(spark: SparkSession, path: str, name: str, *, multiline: bool = False) -> OptionalTable:
+def read_optional_file(spark: SparkSession, path: str, name: str, *, split_csv: bool = False) -> OptionalTable:
     """An optional table from any path. Whatever is not ``.parquet`` is read as CSV and numbered in file order."""
     if not Location(spark, path).exists():
         log.warning("Going on without %s: there is no %s", name, path)
         return Unavailable.ABSENT
     try:
         is_parquet = path.endswith(".parquet")
-        table = spark.read.parquet(path) if is_parquet else read_ordered_csv(spark, path, multiline=multiline)
+        stored = _read_parquet(spark, path) if is_parquet else read_ordered_csv(spark, path, split=split_csv)
+        table = _renamed(stored, SHEET_NAMES.get(name, {}), {})
         require_columns(table, OPTIONAL_TABLES[name], path)
     except (ValueError, PySparkException, Py4JJavaError) as error:
         log.warning("Going on without %s, which cannot be read: %s", name, error)
@@ -87,10 +120,23 @@ def read_optional_file(spark: SparkSession, path: str, name: str, *, multiline:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, *, max_bytes_per_batch: int = 256 << 30
 ) -> DataFrame:
-    """A Parquet table as a stream of the files that land in it, in its declared layout."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
-    table = Location(spark, f"{data_dir}/{name}.parquet")
+    """A Parquet table as a stream of the files that land in it, in its declared layout.
+
+    The files that are there at the start are checked like a table. Any file may use the service's column names.
+    """
+    table, declared = Location(spark, f"{data_dir}/{name}.parquet"), StructType.fromDDL(TABLES[name])
     if not table.exists():
         raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
+    types = {field.name: field.dataType for field in declared}
+    types |= {other: types[own] for other, own in SERVICE_NAMES.items() if own in types}
+    if spark.read.schema(declared).parquet(table.path).inputFiles():
+        landed = _read_parquet(spark, table.path)
+        _standardised(landed, name)
+        types |= {field.name: field.dataType for field in landed.schema}
+        if "year" in landed.columns and not {"period", "ref_period"} & set(landed.columns):
+            types = {column: kind for column, kind in types.items() if column not in ("period", "ref_period")}
+    reader = spark.readStream.schema(StructType([StructField(*column) for column in types.items()]))
     # The file source takes a folder or a pattern but not a file, so a single file is named by a pattern.
-    return reader.parquet(table.path if table.is_folder() else f"{data_dir}/{{{name}}}.parquet")
+    path = table.path if table.is_folder() else f"{data_dir}/{{{name}}}.parquet"
+    stream = reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+    return _declared_columns(_standardised(stream, name), name)
