@@ -118,7 +118,8 @@ def test_three_way_effects_match_dummy_variables(spark, request, folder):
     assert models.gravity_fixed_effects(spark, data_dir).collect() == (expected if is_unique else [])
 
 
-def test_absorbing_collects_nothing_but_sums(pairs, monkeypatch):
+@pytest.mark.parametrize("max_links", [10**6, 0], ids=["in_tasks", "joins"])
+def test_absorbing_collects_nothing_but_sums(pairs, monkeypatch, max_links):
     rows, collect, sizes = pairs.toPandas().assign(ln_distance=0.0), type(pairs).collect, []
 
     def counted_collect(frame):
@@ -129,7 +130,7 @@ def test_absorbing_collects_nothing_but_sums(pairs, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(type(pairs), "collect", counted_collect)
         patch.setattr(type(pairs), "toArrow", None)
-        absorbed = absorb(pairs, effects, columns)
+        absorbed = absorb(pairs, effects, columns, max_links=max_links)
     assert max(sizes) == 1
     dummies = with_dummies(rows, effects)[:, len(COST_TERMS) :]
     residuals = rows[columns] - dummies @ np.linalg.lstsq(dummies, rows[columns])[0]

@@ -2,7 +2,8 @@
 
 By the Frisch-Waugh-Lovell theorem it is enough to regress every column on the effects and keep the residuals.
 The normal equations of those regressions are sparse: they hold the number of rows that each two groups share.
-Conjugate gradients solve them with every vector in a DataFrame, so only two sums per column are ever collected.
+Conjugate gradients solve them on the executors: in one task if they have been counted and fit, and otherwise with
+every vector in a DataFrame. Both give the same effects, and only a few sums per column are ever collected.
 """
 
 from collections.abc import Sequence
@@ -10,15 +11,19 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.arrays import index_labels
 from tradeloom.models.linear import cross_products, symmetric
+from tradeloom.networks import MAX_LINKS_PER_TASK
+from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.sizing import BROADCAST_BYTES
 from tradeloom.plans.workspace import Store, materialize, scratch_tables
 
 # Sums of products of the residuals are off by only the square of this.
-TOLERANCE = 1e-7
+TOLERANCE = 1e-9
 _MAX_ITERATIONS = 10_000
 
 
@@ -32,7 +37,12 @@ class Absorbed(NamedTuple):
 
 
 def absorb(
-    observations: DataFrame, effects: Sequence[Sequence[str]], columns: Sequence[str], *, keep: Sequence[str] = ()
+    observations: DataFrame,
+    effects: Sequence[Sequence[str]],
+    columns: Sequence[str],
+    *,
+    keep: Sequence[str] = (),
+    max_links: int = MAX_LINKS_PER_TASK,
 ) -> Absorbed:
     """Remove several sets of effects, each given by its non-null key columns, from ``columns``.
 
@@ -43,7 +53,13 @@ def absorb(
     with scratch_tables(observations.sparkSession) as store:
         rows = store(observations.select(*named, *keep, *columns))
         n_obs, before = rows.agg(F.count("*"), cross_products(columns)).first()
-        fitted = _fit_effects(rows, labels, columns, store)
+        equations = store(_normal_equations(rows, labels, columns))
+        links, groups = equations.agg(F.count("*"), F.count("gap")).first()
+        strategy = "broadcast" if groups * (200 + 32 * len(columns)) <= BROADCAST_BYTES else "merge"
+        if links <= max_links:
+            fitted = store(_solve_in_tasks(equations, len(columns))).hint(strategy)
+        else:
+            fitted = _solve_by_joins(equations, len(columns), strategy, store)
         for label in labels:
             net = {name: F.col(name) - F.col("_effect")[place] for place, name in enumerate(columns)}
             rows = rows.join(fitted.toDF(label, "_effect"), label).withColumns(net).drop(label, "_effect")
@@ -52,29 +68,60 @@ def absorb(
     return Absorbed(residuals, n_obs, gram, np.diag(symmetric(before)))
 
 
-def _fit_effects(rows: DataFrame, labels: Sequence[str], columns: Sequence[str], store: Store) -> DataFrame:
-    """Each group's ``label`` and ``effect`` on every column, marked for the join that suits their counted number.
+def _normal_equations(rows: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows ``shared`` by each ``label`` and ``other`` group, and as ``gap`` a group's own means of the columns."""
+    ends = F.array(*(F.struct(F.col(a).alias("label"), F.col(b).alias("other")) for a, b in product(labels, labels)))
+    means = F.when(F.col("label") == F.col("other"), F.array(*map(F.avg, columns)))
+    linked = rows.select(F.inline(ends), *columns).groupBy("label", "other")
+    return linked.agg(F.count("*").alias("shared"), means.alias("gap"))
+
+
+def _solve_in_tasks(equations: DataFrame, width: int) -> DataFrame:
+    """Each group's ``label`` and ``effect`` on every column, with the columns solved side by side."""
+    copies = equations.withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    copies = copies.withColumn("gap", F.get("gap", "column"))
+    solved = apply_to_groups(copies, ["column"], _conjugate_gradients, "label string, effect double")
+    in_order = F.sort_array(F.collect_list(F.struct("column", "effect")))
+    return solved.groupBy("label").agg(in_order["effect"].alias("effect"))
+
+
+def _conjugate_gradients(equations: pa.Table) -> dict[str, np.ndarray]:
+    labels, own, other = index_labels(equations["label"], equations["other"])
+    shared, diagonal = equations["shared"].to_numpy(), own == other
+    size, gap, effect = np.zeros((3, len(labels)))
+    size[own[diagonal]], gap[own[diagonal]] = shared[diagonal], equations["gap"].to_numpy()[diagonal]
+    direction, error = gap, size @ gap**2
+    goal = TOLERANCE**2 * error
+    for _ in range(_MAX_ITERATIONS):
+        if error <= goal:
+            return {"label": labels, "effect": effect}
+        image = np.bincount(own, shared * direction[other])
+        step = error / (direction @ image)
+        effect, gap = effect + step * direction, gap - step * image / size
+        previous, error = error, size @ gap**2
+        direction = gap + error / previous * direction
+    raise ArithmeticError(f"The fixed effects did not converge in {_MAX_ITERATIONS} iterations")
 
-    This is the form of Chronopoulos and Gear, which takes one product with the matrix per step. Vectors are kept
-    divided by the size of their group: ``gap`` is the mean residual in it, and ``image`` the matrix times that.
+
+def _solve_by_joins(equations: DataFrame, width: int, strategy: str, store: Store) -> DataFrame:
+    """The same effects from the form of Chronopoulos and Gear, which takes one product with the matrix per step.
+
+    Vectors are kept divided by the size of their group: ``gap`` is the mean residual in it.
     """
-    places = range(len(columns))
-    ends = F.array(*(F.struct(F.col(a).alias("label"), F.col(b).alias("other")) for a, b in product(labels, labels)))
-    matrix = store(rows.select(F.inline(ends)).groupBy("label", "other").agg(F.count("*").alias("shared")))
-    members = rows.withColumn("label", F.explode(F.array(*labels))).groupBy("label")
-    state = store(members.agg(F.count("*").alias("size"), F.array(*map(F.avg, columns)).alias("gap")))
-    strategy = "broadcast" if state.count() * (96 + 8 * len(columns)) <= BROADCAST_BYTES else "merge"
-    state = state.withColumns(dict.fromkeys(["effect", "direction", "change"], F.lit([0.0] * len(columns))))
+    places, matrix = range(width), equations.drop("gap")
+    state = equations.where("label = other").selectExpr("label", "shared AS size", "gap")
+    state = state.withColumns(dict.fromkeys(["effect", "direction", "change"], F.lit([0.0] * width)))
 
     def sums(term: str) -> Column:
         return F.expr(f"array({', '.join(f'coalesce(sum({term.format(place)}), 0)' for place in places)})")
 
-    goal, previous, step = None, np.full(len(columns), np.inf), np.ones(len(columns))
+    goal, previous, step = None, np.full(width, np.inf), np.ones(width)
     for _ in range(_MAX_ITERATIONS):
         gaps = state.selectExpr("label AS other", "gap").hint(strategy)
         images = matrix.join(gaps, "other").groupBy("label").agg(sums("shared * gap[{}]").alias("image"))
         state = store(images.join(state.hint(strategy), "label"))
-        error, curvature = np.array(state.agg(sums("size * gap[{0}] * gap[{0}]"), sums("image[{0}] * gap[{0}]")).first())
+        products = state.agg(sums("size * gap[{0}] * gap[{0}]"), sums("image[{0}] * gap[{0}]"))
+        error, curvature = np.array(products.first())
         goal = TOLERANCE**2 * error if goal is None else goal
         if not (is_open := error > goal).any():
             return state.select("label", "effect").hint(strategy)

@@ -15,7 +15,7 @@ MAX_TREND_YEARS = 20
 # The fit is shrunk towards these coefficients, which weigh as much as this many past steps. So a short history
 # still gives a sound forecast: no drift, and a swing of which half lasts.
 PRIOR = {"intercept": 0.0, "last_deviation": 0.5, "trend_years": 0.0}
-PRIOR_STEPS = 5
+PRIOR_STEPS = 15
 
 # A year counts as at most this far from its flow's median, in logarithms, so that one doubled download or
 # mistyped value does not set the level.
