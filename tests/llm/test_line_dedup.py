@@ -28,7 +28,7 @@ def test_one_line_of_each_component_stays(spark):
     rows = [
         (7, "\n".join([chain[0], "", "Menu", prose(3), "Menu"])),
         (3, "\n".join([prose(4), f"  {chain[-1]}\r", " \t", "ab", ""])),
-        (5, "\n".join(chain[1:-1])),
+        *[(5, "\n".join(chain[1:-1]))] * 2,
         (None, "\n".join(["ab", "abc", prose(5), "\U0001f30d" * 9])),
         (8, f"{long_line}\n{'🌍' * 20}"),
         (9, f"{long_line} and a little more\n{prose(3)[:200]}"),
@@ -45,10 +45,10 @@ def test_one_line_of_each_component_stays(spark):
     found = dedup_lines(with_clashing_columns(documents(spark, rows), "kept", "n_removed").repartition(3)).collect()
     assert len(found) == len(rows)
     assert_untouched(found, "kept")
-    expected = {
-        (key[0], "\n".join(line for n, line in enumerate(parts) if (*key, n) not in gone), sum(at[:2] == key for at in gone))
-        for key, parts in texts.items()
-    }
+    expected = set()
+    for key, parts in texts.items():
+        kept = [line for n, line in enumerate(parts) if (*key, n) not in gone]
+        expected.add((key[0], "\n".join(kept), len(parts) - len(kept)))
     assert {(row.doc_id or 99, row.text, row.n_removed) for row in found} == {*expected, (11, None, 0)}
     assert {row.doc_id: (row.n_lines, row.n_removed) for row in found if row.doc_id in (3, 5, 7, 11, 12)} == {
         3: (3, 0), 5: (8, 8), 7: (4, 2), 11: (0, 0), 12: (0, 0),

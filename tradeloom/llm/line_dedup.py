@@ -93,7 +93,7 @@ def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: one.withField("line", _content(F.get(parts, one["line_no"]))))
 
     picked = texts.join(broadcast_if_small(wanted), "key").select(F.inline(let(F.split("text", "\n"), pick)))
-    return picked.select("line_id", "line")
+    return picked.select("line_id", "line").distinct()
 
 
 def _content(line: Column) -> Column:
