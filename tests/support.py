@@ -78,10 +78,10 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable[..., DataFrame]) ->
     pool.shutdown(cancel_futures=True)
 
 
-def sql_result(statement: str, data_dir: str) -> pa.Table:
+def sql_result(statement: str, data_dir: str, *more_tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in (*TABLES, *OPTIONAL_TABLES):
+        for name in (*TABLES, *OPTIONAL_TABLES, *more_tables):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 

@@ -44,8 +44,9 @@ def sample_records(data_dir: str) -> pd.DataFrame:
         listed = parsed.get("dataset") if isinstance(parsed, dict) else parsed
         records += listed if isinstance(listed, list) else []
     for text in pq.read_table(f"{data_dir}/trade_chunks.parquet")["csv_text"].drop_null().to_pylist():
-        lines = [line for line in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if line]
-        records += [dict(zip(lines[0], (cell or None for cell in line))) for line in lines[1:] if len(line) == len(lines[0])]
+        lines = [line for line in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if line]
+        fitting = [line for line in lines[1:] if len(line) == len(lines[0])]
+        records += [{name: cell or None for name, cell in zip(lines[0], line)} for line in fitting]
     return pd.json_normalize([{**record, "year": record.get("period", record.get("year"))} for record in records])
 
 
@@ -64,7 +65,8 @@ def test_every_numeric_field_is_described(spark, sample_dir):
     }
     found = {tuple(row[:3]): row[3:] for row in describe_download_measures(spark, sample_dir).collect()}
     assert found.keys() == expected.keys() and "quantity.unit.code" in numbers
-    np.testing.assert_allclose(np.array([found[series] for series in expected], float), list(expected.values()), atol=1e-9)
+    figures = np.array([found[series] for series in expected], float)
+    np.testing.assert_allclose(figures, list(expected.values()), atol=1e-9)
 
 
 def test_the_command_line_goes_from_a_folder_of_files_to_a_report(spark, tmp_path):
@@ -85,7 +87,8 @@ def test_the_command_line_goes_from_a_folder_of_files_to_a_report(spark, tmp_pat
     def saved(name: str, *columns: str) -> list[tuple]:
         return rows_of(spark.read.parquet(f"{output}/{name}"), *columns)
 
-    assert saved("panel", "year", f"`{GDP}_reporter`", "Source_2") == [(2015, 4, "x"), *[(2015, 4, None)] * 2, (None,) * 3]
+    panel = saved("panel", "year", f"`{GDP}_reporter`", "Source_2")
+    assert panel == [(2015, 4, "x"), (2015, 4, None), (2015, 4, None), (None, None, None)]
     assert saved("report/Stats_by_Year", "year", "`cost.freight_mean`", "cifvalue_max") == [(2015, 4, 8)]
     assert saved("rejected", "reason", "error_text") == [("unrecognised", "quota")]
     assert saved("ragged_lines", "line", "reason") == [("2015,THA", "wrong_field_count")]

@@ -15,6 +15,7 @@ from tradeloom.jobs.shared_sql import statement
 from tradeloom.models.absorption import absorb
 from tradeloom.models.clustering import importer_types
 from tradeloom.models.design import CLASSIC_TERMS, COST_TERMS, COUNTRY_YEAR_EFFECTS
+from tradeloom.models.equilibrium import cost_scenario
 from tradeloom.models.forecasting import forecast_flows
 from tradeloom.models.likelihood import fit_poisson, link_probabilities
 from tradeloom.models.log_linear import bootstrap_term, fit_classic, fit_per_product, fit_with_effects
@@ -221,6 +222,35 @@ def test_a_planted_pact_effect_is_recovered(spark):
     assert all(row.change_low < row.trade_change < row.change_high < row.change_low + 0.03 for row in found[2:6])
 
 
+def test_the_cost_scenario_clears_every_market(spark, data_dir):
+    found = models.trade_cost_scenario(spark, data_dir).toPandas().sort_values("country")
+    assert len(found) and (found.real_wage_factor < 1).all()
+    square = sql_frame(SQUARE_PANEL, data_dir)
+    for year, members in found.groupby("year"):
+        links = square[square.year == year]
+        sales = links.pivot(index="exporter", columns="importer", values="trade_value")
+        sales = sales.reindex(index=members.country, columns=members.country).fillna(0).to_numpy()
+        gdp = links.groupby("exporter").gdp_exporter.first()[members.country].to_numpy()
+        np.testing.assert_allclose(members.exports, sales.sum(axis=1))
+        sales = sales + np.diag(gdp - sales.sum(axis=1))
+        wages, prices, abroad = members.wage_factor.to_numpy(), members.price_factor.to_numpy(), 1 - np.eye(len(gdp))
+        costs = wages[:, None] * (1 + 0.1 * abroad)
+        new_sales = sales * (costs / prices) ** -4 * wages
+        new_sales *= gdp.sum() / new_sales.sum()
+        np.testing.assert_allclose(prices**-4, np.average(costs**-4, axis=0, weights=sales), rtol=1e-12)
+        np.testing.assert_allclose(new_sales.sum(axis=1), wages * gdp, rtol=1e-11)
+        np.testing.assert_allclose(members.new_exports, (new_sales * abroad).sum(axis=1), rtol=1e-10)
+
+
+def test_only_the_largest_circle_of_solvent_exporters_takes_part(spark):
+    links = [("CCC", "DDD"), ("DDD", "CCC"), ("AAA", "BBB"), ("BBB", "AAA"), ("BBB", "CCC"), ("CCC", "EEE")]
+    rows = [(2015, *link, 1.0, 9.0) for link in links]
+    rows += [(2015, "EEE", "DDD", 9.0, 9.0), (2016, "AAA", "BBB", 1.0, 9.0)]
+    schema = "year int, exporter string, importer string, trade_value double, gdp_exporter double"
+    found = cost_scenario(literal_frame(spark, rows, schema))
+    assert rows_of(found, "year", "country", "wage_factor") == [(2015, "AAA", 1.0), (2015, "BBB", 1.0)]
+
+
 def test_estimated_weights_halve_the_error_of_one_common_price(spark, data_dir):
     lines = sql_frame(statement("SELECT * FROM import_lines"), data_dir)
     is_training = np.isfinite(lines.net_wgt) & (lines.net_wgt > 0) & (lines.year != 2023)

@@ -16,6 +16,7 @@ from tradeloom.networks.communities import community_history
 from tradeloom.networks.complexity import exporter_complexity
 from tradeloom.networks.components import supply_blocs
 from tradeloom.networks.scaling import scale_to_totals
+from tradeloom.operators.relatedness import product_density
 from tradeloom.operators.similarity import product_mix_similarity
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans.frames import literal_frame
@@ -66,6 +67,11 @@ def test_complexity_by_joins_is_the_same(spark, tiny_dir):
     assert_same(exporter_complexity(imports, max_links=0), exporter_complexity(imports))
 
 
+def test_density_does_not_depend_on_the_blocks(spark, tiny_dir):
+    imports = DataFolder(spark, tiny_dir).imports
+    assert_same(product_density(imports, pairs_per_block=200), product_density(imports))
+
+
 def test_similarity_does_not_depend_on_the_blocks(spark, tiny_dir):
     imports = DataFolder(spark, tiny_dir).imports
     assert_same(product_mix_similarity(imports, block_size=5), product_mix_similarity(imports))

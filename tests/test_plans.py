@@ -98,7 +98,8 @@ def test_a_study_skips_other_years_reporters_and_flows(spark, tmp_path, plan_of,
         loaded = loaded_trade(literal_frame(spark, [config], TABLES["study_configs"]), trade, codes)
     else:
         loaded = load_trade(trade, [2015], select_reporters(codes, ["aaa"]), TradeSlice(cmd_level="AG6"))
-    partitions, pushed = (re.search(f"{name}: (.*)", plan_of(loaded))[1] for name in ("PartitionFilters", "PushedFilters"))
+    plan = plan_of(loaded)
+    partitions, pushed = (re.search(f"{name}: (.*)", plan)[1] for name in ("PartitionFilters", "PushedFilters"))
     assert "2015" in partitions
     assert "In(reporter_code, [001,01,1])" in pushed and "EqualTo(flow_code,M)" in pushed
     assert rows_of(loaded, "row_id") == [(1,), (2,), (3,)]

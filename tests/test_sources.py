@@ -94,8 +94,8 @@ def test_undeclared_fields_are_counted_and_can_be_kept(spark):
         ("tags", "text", 1, False),
     ]
     with scratch_tables(spark) as store:
-        records = with_further_fields(download_records(answers, literal_frame(spark, [], TABLES["trade_chunks"]), store))
-        found = rows_of(records, "tags", "`cif.value`", "cif")
+        records = download_records(answers, literal_frame(spark, [], TABLES["trade_chunks"]), store)
+        found = rows_of(with_further_fields(records), "tags", "`cif.value`", "cif")
     assert found == [("[1]", "2", None), ("a", "2.5", None), (None, None, "7")]
 
 

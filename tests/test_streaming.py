@@ -58,7 +58,8 @@ def test_a_small_late_batch_leaves_the_large_files_alone(spark, tmp_path):
     large_files = set(land(0, records + records[:1] * 2500).inputFiles())
     table = land(1, [{"cmd_code": "0", "primary_value": 9.0, "fetched_at": hours(-1)}])
     assert large_files < set(table.inputFiles())
-    assert rows_of(table.where("cmd_code = '0'"), "primary_value", "versions", "first_fetched_at") == [(0, 2502, hours(-1))]
+    hot_record = rows_of(table.where("cmd_code = '0'"), "primary_value", "versions", "first_fetched_at")
+    assert hot_record == [(0, 2502, hours(-1))]
     table = land(2, records)
     assert not large_files & set(table.inputFiles())
     assert rows_of(table.groupBy("versions").count()) == [(2, 4999), (2503, 1)]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import dynamics, geography, prices, structure
 from tradeloom.operators.flows import product_lines
+from tradeloom.operators.relatedness import product_density
 from tradeloom.operators.similarity import product_mix_similarity
 from tradeloom.pipelines.inputs import DataFolder
 
@@ -80,3 +81,13 @@ def trade_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how trade falls off with distance, and how much runs between neighbours or in one language."""
     data = DataFolder(spark, data_dir)
     return geography.distance_bands(data.imports, data.gravity())
+
+
+def constant_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each country's export growth by world demand, its products, its destinations and its market shares."""
+    return dynamics.constant_shares(DataFolder(spark, data_dir).imports)
+
+
+def product_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how close every product lies to a country's specialities, to show where its exports could diversify."""
+    return product_density(DataFolder(spark, data_dir).imports)

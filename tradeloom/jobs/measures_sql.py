@@ -138,3 +138,50 @@ DISTANCE_BANDS = statement("""
                  sum(if(comlang_off = 1, trade_value, 0)) AS comlang_value
           FROM pair_flows LEFT JOIN directed_gravity ON origin = exporter AND destination = importer GROUP BY ALL)
 """)
+
+SALES_AT_CONSTANT_SHARES = statement("""
+    SELECT year, exporter, sum(before) AS value_before, sum(before * of_world) AS at_world_growth,
+        coalesce(sum(before * of_product), 0) AS at_product_growth,
+        coalesce(sum(before * of_market), 0) AS at_market_growth,
+        sum(if(of_market IS NULL, now, 0)) AS new_market_value, sum(now) AS trade_value
+    FROM (
+        SELECT *, sum(now) OVER world / sum(before) OVER world AS of_world,
+            sum(now) OVER product / nullif(sum(before) OVER product, 0) AS of_product,
+            sum(now) OVER market / nullif(sum(before) OVER market, 0) AS of_market
+        FROM (
+            SELECT year, exporter, importer, cmd_code, 0 AS before, trade_value AS now FROM product_flows
+            UNION ALL SELECT try_cast(year + 1::BIGINT AS INT), exporter, importer, cmd_code, trade_value, 0
+            FROM product_flows
+        ) SEMI JOIN (
+            SELECT year, importer FROM product_flows INTERSECT SELECT year + 1::BIGINT, importer FROM product_flows
+        ) USING (year, importer)
+        WINDOW world AS (PARTITION BY year), product AS (PARTITION BY year, cmd_code),
+            market AS (PARTITION BY year, cmd_code, importer)
+    )
+    GROUP BY year, exporter
+""")
+
+PRODUCT_DENSITY = statement("""
+    SELECT * FROM (
+        WITH specialities AS (
+            SELECT year, exporter, cmd_code FROM product_flows GROUP BY year, exporter, cmd_code
+            QUALIFY sum(trade_value) / sum(sum(trade_value)) OVER (PARTITION BY year, exporter) >= (1 - 1e-12)
+                * sum(sum(trade_value)) OVER (PARTITION BY year, cmd_code)
+                / sum(sum(trade_value)) OVER (PARTITION BY year)
+        ), counted AS (
+            SELECT *, count(*) OVER (PARTITION BY year, cmd_code) AS specialists FROM specialities
+        ), proximities AS (
+            SELECT year, a.cmd_code, b.cmd_code AS other, sum(1 / greatest(a.specialists, b.specialists)) AS proximity
+            FROM counted a JOIN counted b USING (year, exporter) WHERE a.cmd_code <> b.cmd_code GROUP BY ALL
+        ), near AS (
+            SELECT p.year, exporter, p.cmd_code, sum(proximity) AS own
+            FROM proximities p JOIN specialities s ON s.year = p.year AND s.cmd_code = other GROUP BY ALL
+        )
+        SELECT year, exporter, cmd_code, specialists IS NOT NULL AS is_specialised, coalesce(own, 0) / total AS density
+        FROM (SELECT DISTINCT year, exporter FROM product_flows)
+        JOIN (SELECT DISTINCT year, cmd_code FROM product_flows) USING (year)
+        LEFT JOIN counted USING (year, exporter, cmd_code)
+        LEFT JOIN near USING (year, exporter, cmd_code)
+        LEFT JOIN (SELECT year, cmd_code, sum(proximity) AS total FROM proximities GROUP BY ALL) USING (year, cmd_code)
+    )
+""")

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.config import DEFAULT_YEARS
+from tradeloom.config import DEFAULT_YEARS, GDP
 from tradeloom.models import likelihood, log_linear
 from tradeloom.models.clustering import importer_types
+from tradeloom.models.equilibrium import cost_scenario
 from tradeloom.models.forecasting import forecast_flows
 from tradeloom.models.pacts import pact_effects
 from tradeloom.models.structural import fit_structural
 from tradeloom.models.weights import estimate_weights
 from tradeloom.operators.flows import FLOW, total_by
-from tradeloom.operators.panel import add_gravity, pair_panel, square_pairs
+from tradeloom.operators.indicators import wide_indicators
+from tradeloom.operators.panel import TRADING_ROLES, add_gravity, add_indicators, pair_panel, square_pairs
 from tradeloom.pipelines.inputs import DataFolder
 
 # The year that predictive models are not trained on, so that it can show how well they do.
@@ -77,3 +79,11 @@ def cluster_importers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _traded(data: DataFolder, *keys: str) -> DataFrame:
     return pair_panel(total_by(data.imports, "year", *keys), data.indicator_values, data.gravity())
+
+
+def trade_cost_scenario(spark: SparkSession, data_dir: str, cost_factor: float = 1.1) -> DataFrame:
+    """Work out how exports, prices and real wages would change if all cross-border trade costs rose by a tenth."""
+    data = DataFolder(spark, data_dir)
+    pairs = total_by(data.imports, "year", "exporter", "importer")
+    gdp = wide_indicators(data.indicator_values, {GDP: "gdp"})
+    return cost_scenario(add_indicators(pairs, gdp, TRADING_ROLES), cost_factor)

@@ -66,3 +66,33 @@ def spells(imports: DataFrame) -> DataFrame:
     return runs.join(lookup(followed), ["importer", "last_year"], "left").selectExpr(
         *FLOW, "first_year", "last_year", "spell_years", "trade_value", "goes_on IS NULL AS is_censored"
     )
+
+
+def constant_shares(imports: DataFrame) -> DataFrame:
+    """What each exporter's sales of the year before would have become with constant shares, at three levels.
+
+    The levels are the world, the product and the market, which is one importer's purchases of one product. Only
+    importers that report in both years count. ``new_market_value`` is sold in markets that did not exist before.
+    """
+    market = ["year", "importer", "cmd_code"]
+    flows = materialize(total_by(imports, "year", *FLOW)).selectExpr(
+        *FLOW, "stack(2, year, 0d, trade_value, try_add(year, 1), trade_value, 0d) AS (year, before, now)"
+    )
+    importer, product = Window.partitionBy("year", "importer"), Window.partitionBy("year", "cmd_code")
+    markets = flows.groupBy(*market).agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    compared = markets.withColumn("in_both", F.least(F.max("before").over(importer), F.max("now").over(importer)) > 0)
+    growth = compared.where("in_both").select(
+        *market,
+        F.try_divide("now", "before").alias("of_market"),
+        F.try_divide(F.sum("now").over(product), F.sum("before").over(product)).alias("of_product"),
+    )
+    exporters = flows.join(growth, market).groupBy("year", "exporter").agg(
+        F.sum("before").alias("value_before"),
+        F.expr("coalesce(sum(before * of_product), 0) AS at_product_growth"),
+        F.expr("coalesce(sum(before * of_market), 0) AS at_market_growth"),
+        F.expr("sum(if(of_market IS NULL, now, 0)) AS new_market_value"),
+        F.sum("now").alias("trade_value"),
+    )
+    world = Window.partitionBy("year")
+    at_world_growth = F.col("value_before") * F.sum("trade_value").over(world) / F.sum("value_before").over(world)
+    return exporters.select(*exporters.columns[:3], at_world_growth.alias("at_world_growth"), *exporters.columns[3:])

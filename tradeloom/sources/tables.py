@@ -73,7 +73,8 @@ def _standardised(stored: DataFrame, name: str) -> DataFrame:
 
 def _renamed(stored: DataFrame, names: Mapping[str, str], types: Mapping[str, DataType]) -> DataFrame:
     """Give columns their names and types. Where files call one column differently, the spellings become one."""
-    if all(field.name not in names and types.get(field.name, field.dataType) == field.dataType for field in stored.schema):
+    has_types = all(types.get(field.name, field.dataType) == field.dataType for field in stored.schema)
+    if has_types and names.keys().isdisjoint(stored.columns):
         return stored
     spellings: dict[str, list[Column]] = {}
     for field in stored.schema:
