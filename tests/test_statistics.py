@@ -13,7 +13,7 @@ from tradeloom.jobs.reports import approx_quartiles, approx_unique_combos, summa
 from tradeloom.operators import statistics
 from tradeloom.operators.correlations import pairwise_correlations
 from tradeloom.operators.coverage import COMBINATION
-from tradeloom.operators.statistics import QUARTILES, STATISTICS, describe
+from tradeloom.operators.statistics import QUARTILES, STATISTICS, CountedGroups, describe, each_group, tally
 from tradeloom.pipelines.inputs import DataFolder
 
 ROWS = 3000
@@ -39,12 +39,17 @@ def values():
 
 
 @pytest.mark.parametrize("sort_limit", [ROWS, 400, 0], ids=["sorted", "mixed", "histograms"])
-def test_statistics_are_exact_for_any_group_size(spark, values, monkeypatch, sort_limit):
+@pytest.mark.parametrize("tallied", [False, True], ids=["rows", "tallies"])
+def test_statistics_are_exact_for_any_group_size(spark, values, monkeypatch, sort_limit, tallied):
     monkeypatch.setattr(statistics, "SORT_LIMIT", sort_limit)
     keys, variables = ["key", "year"], list(values.columns[2:])
-    weights = 1 + np.arange(ROWS) % 7 // 5 * 2
+    weights = 1 + np.arange(ROWS) % 7 // 5 * 2 * tallied
     frame = spark.createDataFrame(pa.table(values.assign(copies=weights))).repartition(5)
-    described = describe(frame, keys, variables, weight="copies").collect()
+    if tallied:
+        tallies = frame.select(each_group(keys), *tally(variables, 0, F.col("copies")))
+        described = CountedGroups(frame, keys).describe_tallies(tallies, variables).collect()
+    else:
+        described = describe(frame, keys, variables).collect()
     found = {tuple(row[:3]): row[3:] for row in described}
     expected = {
         (key, str(group), name): rows[name].describe().to_numpy()

@@ -5,6 +5,7 @@ those narrow keys, and the indicators and pair variables are joined to the count
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from tradeloom.functions.pairs import PAIR
 from tradeloom.operators.coverage import COMBINATION, NEVER_NULL
 from tradeloom.operators.indicators import INDICATOR_KEY
 from tradeloom.operators.panel import REPORTING_ROLES, add_lookups, panel_rows
-from tradeloom.operators.statistics import GROUP, describe_tallies, each_group, numeric_variables, tally
+from tradeloom.operators.statistics import GROUP, CountedGroups, each_group, numeric_variables, tally
+from tradeloom.plans.frames import union_by_name
 from tradeloom.plans.parallel import concurrently
 from tradeloom.plans.workspace import Store
 
@@ -29,7 +31,13 @@ class PanelProfile:
     """
 
     def __init__(
-        self, trade: DataFrame, indicators: DataFrame, gravity: DataFrame | None, store: Store, count_nulls: bool = False
+        self,
+        trade: DataFrame,
+        indicators: DataFrame,
+        gravity: DataFrame | None,
+        store: Store,
+        *,
+        count_nulls: bool = False,
     ) -> None:
         self.rows, self._store = panel_rows(trade), store
         self._nullable = [name for name in self.rows.columns if count_nulls and name not in ("year", *NEVER_NULL)]
@@ -40,7 +48,9 @@ class PanelProfile:
             lambda: None if gravity is None else store(gravity),
         )
         series = [name for name in indicators.columns if name not in INDICATOR_KEY]
-        self._attached = {("year", code): [f"{name}_{role}" for name in series] for role, code in REPORTING_ROLES.items()}
+        self._attached = {
+            ("year", code): [f"{name}_{role}" for name in series] for role, code in REPORTING_ROLES.items()
+        }
         if gravity is not None:
             self._attached[tuple(REPORTING_ROLES.values())] = numeric_variables(gravity.drop(*PAIR))
         self.attached_variables = [name for names in self._attached.values() for name in names]
@@ -48,13 +58,16 @@ class PanelProfile:
 
     def statistics(self, keys: Sequence[str], *, only_attached: bool = False) -> DataFrame:
         """``describe`` of all numeric columns, or only of those from the lookups, which needs no further scan."""
-        own = [] if only_attached else numeric_variables(self.rows)
-        counts = self.counts.select(each_group(keys), *_LOOKUP_KEYS, "rows")
-        tallies = self._attached_tallies(counts, len(own))
-        if own:
-            tallies = tallies.unionByName(self.rows.select(each_group(keys), *tally(own, 0, F.lit(1))))
-        sizes = counts.groupBy(*GROUP).agg(F.sum("rows").alias("rows"))
-        return describe_tallies(tallies, sizes, keys, own + self.attached_variables)
+        groups, tallies = CountedGroups(self.counts, keys, F.col("rows")), self._attached_tallies(keys)
+
+        def describe_attached() -> DataFrame:
+            # The histograms of large groups take several passes.
+            stored = tallies if groups.large is None else self._store(tallies)
+            return groups.describe_tallies(stored, self.attached_variables)
+
+        describe_own = partial(groups.describe_rows, self.rows, numeric_variables(self.rows))
+        steps = [describe_attached] if only_attached else [describe_own, describe_attached]
+        return union_by_name(concurrently(self.rows.sparkSession, *steps))
 
     def missing_per_year(self) -> DataFrame:
         """Per year, the number of missing values in every other column of the panel, under that column's name."""
@@ -74,16 +87,17 @@ class PanelProfile:
         groups = cells.groupBy(*(F.col(cell).alias(key) for cell, key in zip(cells.columns[len(nulls) :], keys)))
         return groups.agg(F.count("*").alias("rows"), *nulls)
 
-    def _attached_tallies(self, counts: DataFrame, first: int) -> DataFrame:
+    def _attached_tallies(self, keys: Sequence[str]) -> DataFrame:
         """For each group, a tally for every row of a lookup that its trade rows meet."""
 
         def cut_to(kept: Sequence[str]) -> list[Column]:
             return [F.when(F.lit(key in kept), F.col(key)).alias(key) for key in _LOOKUP_KEYS]
 
+        counts = self.counts.select(each_group(keys), *_LOOKUP_KEYS, "rows")
         narrow = [F.struct(F.lit(place).alias("lookup"), *cut_to(kept)) for place, kept in enumerate(self._attached)]
         by_lookup = counts.select(*GROUP, "rows", F.inline(F.array(*narrow))).groupBy(*GROUP, "lookup", *_LOOKUP_KEYS)
-        joined = add_lookups(self._store(by_lookup.agg(F.sum("rows").alias("rows"))), self._indicators, self._gravity)
-        chosen = F.lit(None)
+        joined = add_lookups(by_lookup.agg(F.sum("rows").alias("rows")), self._indicators, self._gravity)
+        chosen, first = F.lit(None), 0
         for place, names in enumerate(self._attached.values()):
             chosen = F.when(F.col("lookup") == place, F.struct(*tally(names, first, F.col("rows")))).otherwise(chosen)
             first += len(names)

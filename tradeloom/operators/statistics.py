@@ -1,13 +1,14 @@
 """Descriptive statistics with exact quartiles, for groups of any size, computed in Spark SQL."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from tradeloom.functions.names import as_column
-from tradeloom.functions.numbers import is_finite
+from tradeloom.functions.numbers import finite, is_finite
 from tradeloom.operators.quantiles import describe_series, interpolate
 from tradeloom.plans.frames import literal_array
 from tradeloom.plans.sizing import has_rows, measured_lookup
@@ -30,14 +31,54 @@ def numeric_variables(frame: DataFrame, identifiers: Sequence[str] = ROW_IDENTIF
     return [name for name in numeric if name not in identifiers]
 
 
-def describe(frame: DataFrame, keys: Sequence[str], variables: Sequence[str], *, weight: str | None = None) -> DataFrame:
+def describe(frame: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """``STATISTICS`` of the finite values of each variable, grouped by each of ``keys`` in turn.
 
     One row per ``grouped_by`` (the key's name), ``group_value`` (its non-null value as text) and ``variable``.
-    With ``weight``, each row stands for as many equal rows as that column says.
     """
-    tallies = frame.select(each_group(keys), *tally(variables, 0, as_column(weight) if weight else F.lit(1)))
-    return describe_tallies(tallies, tallies.groupBy(*GROUP).agg(F.count("*").alias("rows")), keys, variables)
+    return CountedGroups(frame, keys).describe_rows(frame, variables)
+
+
+class CountedGroups:
+    """The groups of a table, by each of some keys, with their sizes.
+
+    The values of a group of up to ``SORT_LIMIT`` rows are sorted in one task. A larger group is never brought
+    together, and gets the same exact figures from histograms.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], rows: Column | int = 1) -> None:
+        sizes = counts.select(each_group(keys), F.lit(rows).alias("rows")).groupBy(*GROUP).agg(F.sum("rows"))
+        self._keys, self._sizes = keys, materialize(sizes.toDF(*GROUP, "rows").where("group_value IS NOT NULL"))
+        large = self._sizes.where(F.col("rows") > SORT_LIMIT).select(*GROUP)
+        numbered = large.withColumn("group_id", F.monotonically_increasing_id())
+        self.large = measured_lookup(numbered) if has_rows(large) else None
+
+    def describe_rows(self, frame: DataFrame, variables: Sequence[str]) -> DataFrame:
+        """``describe`` for the rows of the table."""
+        rows = frame.select(each_group(self._keys), *tally(variables, 0, F.lit(1)))
+        return self._describe(rows, variables, partial(_describe_lists, width=max(len(variables), 1)))
+
+    def describe_tallies(self, tallies: DataFrame, variables: Sequence[str]) -> DataFrame:
+        """``describe`` for rows of ``each_group`` and ``tally``, each of which stands for several of the table's."""
+        return self._describe(tallies, variables, _describe_weighted)
+
+    def _describe(
+        self, tallies: DataFrame, variables: Sequence[str], by_sorting: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        tallies = tallies.where("group_value IS NOT NULL")
+        if self.large is None:
+            figures = by_sorting(tallies)
+        else:
+            small = by_sorting(tallies.join(self.large, GROUP, "left_anti"))
+            figures = small.unionByName(_describe_by_histograms(tallies, self.large, len(variables)))
+        wanted = self._sizes.select(*GROUP, F.posexplode(literal_array(variables)).alias("variable", "name"))
+        return wanted.join(figures, [*GROUP, "variable"], "left").select(
+            F.get(literal_array(self._keys), "grouped_by").alias("grouped_by"),
+            "group_value",
+            F.col("name").alias("variable"),
+            F.zeroifnull("count").alias("count"),
+            *STATISTICS[1:],
+        )
 
 
 def each_group(keys: Sequence[str]) -> Column:
@@ -55,30 +96,6 @@ def tally(variables: Sequence[str], first: int, weight: Column) -> list[Column]:
     return [values.alias("values"), F.lit(first).alias("first"), weight.cast("long").alias("weight")]
 
 
-def describe_tallies(tallies: DataFrame, sizes: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    """``describe`` for rows of ``each_group`` and ``tally``. ``sizes`` bounds the ``rows`` of every group.
-
-    A group of up to ``SORT_LIMIT`` rows is sorted in one task. A larger one is never brought together, and gets
-    the same exact figures from histograms.
-    """
-    groups = materialize(sizes.where("group_value IS NOT NULL").withColumn("group_id", F.monotonically_increasing_id()))
-    small, large = tallies.where("group_value IS NOT NULL"), groups.where(F.col("rows") > SORT_LIMIT)
-    if has_rows(large):
-        large = measured_lookup(large.drop("rows"))
-        by_sorting = _describe_by_sorting(small.join(large, GROUP, "left_anti"))
-        figures = by_sorting.unionByName(_describe_by_histograms(tallies, large, len(variables)))
-    else:
-        figures = _describe_by_sorting(small)
-    wanted = groups.select(*GROUP, F.posexplode(literal_array(variables)).alias("variable", "name"))
-    return wanted.join(figures, [*GROUP, "variable"], "left").select(
-        F.get(literal_array(keys), "grouped_by").alias("grouped_by"),
-        "group_value",
-        F.col("name").alias("variable"),
-        F.zeroifnull("count").alias("count"),
-        *STATISTICS[1:],
-    )
-
-
 def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> DataFrame:
     """One grouping of ``describe`` with a row per group and a column ``<variable>_<statistic>`` per figure."""
     by_variable = F.map_from_entries(F.collect_list(F.struct("variable", F.struct(*STATISTICS))))
@@ -95,7 +112,35 @@ def _cells(tallies: DataFrame) -> DataFrame:
     return cells.withColumn("variable", F.col("first") + F.col("place")).drop("values", "first", "place")
 
 
-def _describe_by_sorting(tallies: DataFrame) -> DataFrame:
+def _describe_lists(rows: DataFrame, width: int) -> DataFrame:
+    """Moments and lists of values are gathered before the shuffle, so a task sends one row for each group."""
+
+    def gathered(value: Column) -> Column:
+        moments = F.avg(value).alias("mean"), F.stddev_samp(value).alias("std")
+        return F.struct(F.sort_array(F.collect_list(value)).alias("sorted"), *moments)
+
+    each_variable = F.array(*(gathered(finite(F.get("values", place))) for place in range(width)))
+    groups = rows.groupBy(*GROUP).agg(each_variable.alias("variables"))
+    series = groups.select(*GROUP, F.posexplode("variables").alias("variable", "series"))
+    values, count = F.col("series.sorted"), F.array_size("series.sorted").cast("long")
+    low, high = F.get(values, 0), F.try_element_at(values, F.lit(-1))
+
+    def value_at(rank: Column) -> Column:
+        return F.get(values, rank.cast("int"))
+
+    return series.select(
+        *GROUP,
+        "variable",
+        count.alias("count"),
+        F.when(low == high, low).otherwise(F.col("series.mean")).alias("mean"),
+        F.col("series.std").alias("std"),
+        low.alias("min"),
+        *(interpolate(value_at, count, share).alias(name) for name, share in QUARTILES.items()),
+        high.alias("max"),
+    )
+
+
+def _describe_weighted(tallies: DataFrame) -> DataFrame:
     """Tallies travel whole, and are taken apart only in the task that reads ranks off their summed weights."""
     value, weight = F.col("value"), F.col("weight")
     # A leading hash lets the sort tell most rows apart without comparing their keys.
@@ -126,6 +171,7 @@ def _describe_by_sorting(tallies: DataFrame) -> DataFrame:
 
 def _describe_by_histograms(tallies: DataFrame, groups: DataFrame, width: int) -> DataFrame:
     series = (F.col("group_id") * width + F.col("variable")).alias("series")
-    figures = describe_series(_cells(tallies.join(groups, GROUP)).select(series, "value", "weight"), QUARTILES, SORT_LIMIT)
+    values = _cells(tallies.join(groups, GROUP)).select(series, "value", "weight")
+    figures = describe_series(values, QUARTILES, SORT_LIMIT)
     numbered = figures.selectExpr(f"series DIV {width} AS group_id", f"int(series % {width}) AS variable", *STATISTICS)
     return numbered.join(groups, "group_id").drop("group_id")

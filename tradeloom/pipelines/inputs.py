@@ -116,7 +116,7 @@ class DataFolder:
 
     def panel_tables(self) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """The trade, the indicators and the pair data that make up the default panel."""
-        return self.trade, self.indicators(), self.gravity_if_available()
+        return self.spread_trade, self.indicators(), self.gravity_if_available()
 
     def square_panel(self) -> DataFrame:
         """Country pairs by year, zeros included, with both GDPs and the default pair variables."""

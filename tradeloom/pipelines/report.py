@@ -73,7 +73,8 @@ def describe_panel(
 ) -> DataFrame:
     """The statistics of the numeric columns of these tables' panel, in long form."""
     with scratch_tables(trade.sparkSession) as store:
-        return materialize(PanelProfile(trade, indicators, gravity, store).statistics(keys, only_attached=only_attached))
+        profile = PanelProfile(trade, indicators, gravity, store)
+        return materialize(profile.statistics(keys, only_attached=only_attached))
 
 
 def contents(spark: SparkSession, report: dict[str, Saved]) -> DataFrame:
