@@ -41,12 +41,13 @@ def test_sample_groups_match_all_pairs(spark, sample_dir, tmp_path):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     assert any(prints[a] != prints[b] for a, b in links)
-    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in smallest_reachable(prints, links).items()]
+    firsts = smallest_reachable(prints, links)
+    expected = [(doc_id, f"{value:016x}", firsts[doc_id]) for doc_id, value in prints.items()]
     assert rows_of(group_near_duplicates(spark, str(tmp_path))) == sorted(expected)
 
 
 def test_fingerprints_of_odd_texts(spark):
-    texts = [None, "", " \v\n", "One", "one TWO  É", "a b c d", "a\x1cb c\x85d e f", "so " * 99, prose(1, 50_000)]
+    texts = [None, "", " \v\n", "One", "one\u00a0TWO  É", "a b c d", "a\x1cb c\x85d e f", "so " * 99, prose(1, 50_000)]
     found = rows_of(fingerprint(documents(spark, enumerate(texts))), "doc_id", "fingerprint")
     assert [value % 2**64 for _, value in found] == list(map(plain_fingerprint, texts))
 
@@ -58,7 +59,8 @@ def test_balls_connect_exactly_what_lies_within_the_radius(spark, monkeypatch, r
     for centre in [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(60))]:
         flips = [sum(1 << bit for bit in draw.sample(range(64), bits)) for bits in (0, radius, radius + 1, radius // 2)]
         values |= {(centre ^ flip) - ((centre ^ flip) >> 63 << 64) for flip in flips}
-    links = rows_of(hamming.hamming_links(literal_frame(spark, zip(values), "fingerprint long"), radius))
+    with scratch_tables(spark) as store:
+        links = rows_of(hamming.hamming_links(literal_frame(spark, zip(values), "fingerprint long"), radius, store))
     close = [(a, b) for a, b in combinations(values, 2) if distance(a, b) <= radius]
     assert smallest_reachable(values, links) == smallest_reachable(values, close)
 

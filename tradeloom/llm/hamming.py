@@ -15,36 +15,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import as_lists
+from tradeloom.plans.workspace import Store
 
 # The variants that are sorted together, and that are made at a time.
 VARIANTS_PER_CELL = 1 << 20
-CELLS_PER_TASK = 8
+CELLS_PER_TASK = 4
 
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
+def hamming_links(fingerprints: DataFrame, radius: int, store: Store) -> DataFrame:
     """Links ``a``, ``b`` that connect all the distinct values of ``fingerprint`` that are within the radius.
 
     Variants are shuffled by their hash, to as many cells as it takes to keep each small. Only a ball's worth of
-    fingerprints can share a variant, so that no cell runs hot, however dense a cluster is.
+    fingerprints can share a variant, so that no cell runs hot, however dense a cluster is. Variants with an even
+    and with an odd number of bits never meet and take turns, so that only half of them lie on disk at a time.
     """
     ball = _Ball(radius)
-    cells = int(fingerprints.count() * ball.mean_size) // VARIANTS_PER_CELL + 1
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["fingerprint"].to_numpy().view(np.uint64)
-            step = int(VARIANTS_PER_CELL / ball.mean_size) + 1
-            for first in range(0, len(values), step):
-                yield ball.variants_by_cell(values[first : first + step], cells)
+    step = int(2 * VARIANTS_PER_CELL / ball.mean_size) + 1
+    cells = fingerprints.count() // step + 1
+    dealt = fingerprints.select("fingerprint").repartition(cells // CELLS_PER_TASK + 1)
 
     def meet(cell: pa.Table) -> pa.Table:
         return ball.collisions(cell)
 
-    dealt = fingerprints.select("fingerprint").repartition(cells // CELLS_PER_TASK + 1)
-    variants = dealt.mapInArrow(emit, "cell long, fingerprints array<long>, flips array<int>")
-    pairs = variants.groupBy("cell").applyInArrow(meet, "a long, b long").distinct()
+    def colliding_pairs(parity: int) -> DataFrame:
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = batch["fingerprint"].to_numpy().view(np.uint64)
+                for first in range(0, len(values), step):
+                    yield ball.variants_by_cell(values[first : first + step], parity, cells)
+
+        variants = dealt.mapInArrow(emit, "cell long, fingerprints array<long>, flips array<short>")
+        return store(variants.groupBy("cell").applyInArrow(meet, "a long, b long"))
+
+    pairs = colliding_pairs(0).union(colliding_pairs(1)).distinct()
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
 
 
@@ -59,17 +64,18 @@ class _Ball:
         self.flips, self.inner_size = np.array(inner + shell, np.uint64), len(inner)
         self.mean_size = len(inner) + len(shell) / 2 ** (radius // 2 + 1)
 
-    def variants_by_cell(self, fingerprints: np.ndarray, cells: int) -> pa.RecordBatch:
-        """A row per cell with its variants, each as its fingerprint and the number of the flip that makes it."""
+    def variants_by_cell(self, fingerprints: np.ndarray, parity: int, cells: int) -> pa.RecordBatch:
+        """A row per cell with its variants of one parity, each as its fingerprint and the number of its flip."""
         emitted = fingerprints[:, None] & self.flips == self.flips
         emitted[:, : self.inner_size] = True
+        emitted &= (np.bitwise_count(fingerprints)[:, None] + parity) % 2 == np.bitwise_count(self.flips) % 2
         rows, flips = np.nonzero(emitted)
         variants = fingerprints[rows] ^ self.flips[flips]
         hashes = (variants ^ (variants >> 32)) * HASH_MULTIPLIER >> 32
         cell_of = (hashes * np.uint64(cells) >> 32).astype(np.min_scalar_type(cells))
         order = np.argsort(cell_of, kind="stable")
         used, sizes = np.unique(cell_of[order].astype(np.int64), return_counts=True)
-        lists = [fingerprints[rows[order]].view(np.int64), flips[order].astype(np.int32)]
+        lists = [fingerprints[rows[order]].view(np.int64), flips[order].astype(np.uint16).view(np.int16)]
         return pa.record_batch([used, *(as_lists(part, sizes) for part in lists)], ["cell", "fingerprints", "flips"])
 
     def collisions(self, cell: pa.Table) -> pa.Table:
@@ -78,6 +84,7 @@ class _Ball:
         That one is within the radius of all the others, so these pairs connect as much as all pairs would.
         """
         owners, flips = (cell[name].combine_chunks().flatten().to_numpy() for name in ("fingerprints", "flips"))
+        flips = flips.view(np.uint16)
         variants = owners.view(np.uint64) ^ self.flips[flips]
         order = np.argsort(variants)
         repeated = np.diff(variants[order]) == 0

@@ -75,7 +75,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     keyed = docs.select(document_key().alias("key"), "doc_id", "text")
     with scratch_tables(docs.sparkSession) as store:
         prints = store(fingerprint(keyed, shingle_words, ["key", "doc_id"]))
-        forest = Forest().union(hamming_links(prints.select("fingerprint").distinct(), max_distance), store)
+        links = hamming_links(store(prints.select("fingerprint").distinct()), max_distance, store)
+        forest = Forest().union(links, store)
         rooted = forest.find(prints, "fingerprint", "root")
         leaders = rooted.groupBy("root").agg(F.min(F.struct("key", "doc_id")).alias("leader"))
         return materialize(rooted.join(store(leaders), "root"))
