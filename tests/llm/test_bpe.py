@@ -24,10 +24,10 @@ ODD_TEXTS = [
     "",
     "  two  spaces \t\n\n and a tail  ",
     "It's THEY'RE 'll x'd'd 12345 3.14 ½ Ⅷ",
-    "ΟΔΟΣ İstanbul ǅ ẞ é ́ ﬁ µª Ёж",
+    "ΟΔΟΣ İstanbul ǅ ẞ e\u0301 \u0301 ﬁ µª Ёж",
     "a<|endoftext|>b  <|startoftext|> <|ENDOFTEXT|> <|endoftext|",
-    "no break em\x1cseparator\x85next᠎​﻿\x00 x\vy\fz",
-    "漢字かな交じり文。\U0001f468‍\U0001f469 word</w> ?!...",
+    "no\u00a0break\u2003em\x1cseparator\x85next\u180e\u200b\ufeff\x00 x\vy\fz",
+    "漢字かな交じり文。\U0001f468\u200d\U0001f469 word</w> ?!...",
 ]
 
 

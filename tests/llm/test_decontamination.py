@@ -41,10 +41,8 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, rules, hits_pe
         return "".join(draw.choices("abcé", k=count))
 
     items = [*map(letters, (11, 20, 33, 60, 120, 200)), "ab" * 25]
-    texts = [
-        letters(draw.choice([0, 40])) + garbled(item, draw.randint(0, len(item) // 4), draw) + letters(draw.choice([0, 9]))
-        for item in items * 10
-    ]
+    texts = [garbled(item, draw.randint(0, len(item) // 4), draw) for item in items * 10]
+    texts = [letters(draw.choice([0, 40])) + text + letters(draw.choice([0, 9])) for text in texts]
     found = PassageIndex(pa.array(range(len(items))), pa.array(items), rules).search(pa.array(texts)).to_pylist()
     for text, matches in zip(texts, found):
         expected = {}
@@ -58,7 +56,7 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, rules, hits_pe
 
 def test_leaks_are_located_in_the_original_text(spark):
     short, long = prose(1, 15), prose(2, 200)
-    shouted = short.upper().replace(" ", " \n ")
+    shouted = short.upper().replace(" ", " \n\u00a0")
     items = [(1, short), (1, short), (2, long), (3, None), (4, ""), (5, "too short"), (None, prose(3, 12))]
     benchmark = literal_frame(spark, items, "item_id long, text string")
     leaking = [(0, f"İ\U0001f30d   {shouted}!"), (1, prose(4, 100_000) + long[300:550]), (None, prose(3, 12))]

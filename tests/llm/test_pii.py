@@ -45,12 +45,13 @@ def test_identifiers_are_the_leftmost_valid_matches(spark):
     draw = random.Random(4)
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", *("".join(draw.choices(pieces, k=12)) for _ in range(3000))]
     found = corpus(spark, texts).select(entity_spans(F.col("text"))).collect()
-    assert [[(span.kind, span.start, span.end) for span in spans] for (spans,) in found] == list(map(plain_spans, texts))
+    assert [[(at.kind, at.start, at.end) for at in spans] for (spans,) in found] == list(map(plain_spans, texts))
 
 
 def test_overlapping_many_and_very_long_matches_are_replaced(spark):
     expected = {
-        "﻿\U0001f30d a@b.example﻿ or 10.0.0.1@b.example, Jo Doe": "﻿\U0001f30d [EMAIL]﻿ or [EMAIL], [NAME]",
+        "\ufeff\U0001f30d a@b.example\ufeff": "\ufeff\U0001f30d [EMAIL]\ufeff",
+        "or 10.0.0.1@b.example, Jo Doe": "or [EMAIL], [NAME]",
         "call +000000000000, jo doer": "call [PHONE], jo doer",
         "é 1.1.1.1," * 20_000: "é [IP]," * 20_000,
         "a@b" + ".c" * 50_000: "[EMAIL]",

@@ -30,7 +30,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         307: prose(307, 50_000),
     }
     docs = [*texts.items(), (60, texts[60]), (None, prose(308))]
-    data_dir = write_tables(tmp_path, docs, [(number, int(number < 20)) for number in range(200)], [(1, prose(999, 20))])
+    labels = [(number, int(number < 20)) for number in range(200)]
+    data_dir = write_tables(tmp_path, docs, labels, [(1, prose(999, 20))])
     result = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/output")
 
     remaining, given = {*texts, None}, jobs.read_table(spark, data_dir, "documents")

@@ -27,7 +27,7 @@ def test_measures_of_odd_texts(spark):
     expected = {
         None: (0, 0, 0, 0, 0, True, True),
         " \n \n": (0, 0, 0, 0, 0, True, True),
-        "é \U0001f30d\v<b>\n\nx\nx \nx\n": (5, 9, 2, 1, 0, True, True),
+        "é\u00a0\U0001f30d\v<b>\n\nx\nx \nx\n": (5, 9, 2, 1, 0, True, True),
         "a b c d a b\nc a a a a": (11, 11, 0, 0, 10, True, True),
         at_the_limit: (50, 125, 0, 0, 25, False, False),
         f"so {at_the_limit}": (51, 127, 0, 0, 26, True, True),

@@ -78,7 +78,9 @@ def test_subtotals_tell_a_null_value_from_a_sum(spark):
 
 
 def test_documents_are_counted_with_the_tokenizer(spark):
-    texts, library = [None, "", "Two words", prose(1, 20_000)], Tokenizer.from_str(json.dumps(read_tokenizer(TOKENIZER)))
+    texts = [None, "", "Two words", prose(1, 20_000)]
+    library = Tokenizer.from_str(json.dumps(read_tokenizer(TOKENIZER)))
     schema = "doc_id long, source string, lang string, text string"
     found = document_counts(literal_frame(spark, [(None, None, "en", text) for text in texts], schema), TOKENIZER)
-    assert rows_of(found, "tokenizer_version", "n_tokens") == [("word_bpe_49k", len(library.encode(text or ""))) for text in texts]
+    expected = [("word_bpe_49k", len(library.encode(text or ""))) for text in texts]
+    assert rows_of(found, "tokenizer_version", "n_tokens") == expected

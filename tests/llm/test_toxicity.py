@@ -25,7 +25,8 @@ def graded_text(number: int) -> str:
 def model(spark):
     labels = [*((number, number % 4) for number in range(400)), (3, 0), (4, None), (None, 3), (9999, 1)]
     docs = corpus(spark, map(graded_text, range(400))).union(documents(spark, [(1, graded_text(1)), (None, None)]))
-    return train_severity_model(with_clashing_columns(docs, "grade"), literal_frame(spark, labels, "doc_id long, grade int"))
+    grades = literal_frame(spark, labels, "doc_id long, grade int")
+    return train_severity_model(with_clashing_columns(docs, "grade"), grades)
 
 
 def test_the_fit_recovers_planted_weights_and_thresholds():
