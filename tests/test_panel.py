@@ -11,6 +11,7 @@ from tradeloom.jobs.panels import sample_panel
 from tradeloom.operators.gravity import collapse_gravity
 from tradeloom.operators.indicators import labelled_names, wide_indicators
 from tradeloom.operators.panel import sample_pairs, trade_panel
+from tradeloom.operators.profile import Lookups
 from tradeloom.operators.trade import keep_partners, select_slice
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.report import SHEETS, write_report
@@ -66,9 +67,11 @@ def legend(spark):
     return literal_frame(spark, [(GDP, LABEL)], "series string, description string")
 
 
-@pytest.fixture(scope="module")
-def report(panel, legend, tmp_path_factory):
-    saved = write_report(panel, legend, str(tmp_path_factory.mktemp("report")))
+@pytest.fixture(scope="module", params=["finished_panel", "trade_and_lookups"])
+def report(request, panel, trade, indicators, raw_gravity, legend, tmp_path_factory):
+    lookups = Lookups(indicators, collapse_gravity(raw_gravity, ["distw_harmonic", "contig"]))
+    rows, lookups = (panel, None) if request.param == "finished_panel" else (trade, lookups)
+    saved = write_report(rows, legend, str(tmp_path_factory.mktemp("report")), lookups=lookups)
     return {name: table.read() for name, table in saved.items()}
 
 

@@ -19,7 +19,8 @@ from tradeloom.sinks.datasets import save
 def summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the nine coverage, missing-data and statistics tables of the panel, and list them."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
-    return contents(spark, write_report(*data.panel_tables(), legend(data, Study()), f"{folder}/report"))
+    report = write_report(data.spread_trade, legend(data, Study()), f"{folder}/report", lookups=data.lookups())
+    return contents(spark, report)
 
 
 def yearly_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def unique_combos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric panel column by reporter, year and product, in one table that is easy to chart."""
-    return describe_panel(*DataFolder(spark, data_dir).panel_tables(), list(STATISTICS_SHEETS.values()))
+    data = DataFolder(spark, data_dir)
+    return describe_panel(data.spread_trade, data.lookups(), list(STATISTICS_SHEETS.values()))
 
 
 def stats_by_reporter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +82,11 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The measures go into sketches. Indicators and pair variables have so few values that counting them is cheaper.
     """
-    trade, *lookups = DataFolder(spark, data_dir).panel_tables()
-    rows = panel_rows(trade)
+    data = DataFolder(spark, data_dir)
+    rows = panel_rows(data.trade)
     sketched = sketches.approximate_quartiles(rows, "year", numeric_variables(rows))
-    counted = describe_panel(trade, *lookups, ["year"], only_attached=True).selectExpr("*", "int(group_value) AS year")
-    return sketched.union(counted.select(*sketched.columns))
+    counted = describe_panel(data.trade, data.lookups(), ["year"], only_attached=True)
+    return sketched.union(counted.selectExpr("*", "int(group_value) AS year").select(*sketched.columns))
 
 
 def approx_unique_combos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,6 +96,7 @@ def approx_unique_combos(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _wide_statistics(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    data = DataFolder(spark, data_dir)
     with scratch_tables(spark) as store:
-        profile = PanelProfile(*DataFolder(spark, data_dir).panel_tables(), store)
+        profile = PanelProfile(data.spread_trade, data.lookups(), store)
         return widen(materialize(profile.statistics([key])), profile.counts.schema[key], profile.variables)

@@ -40,7 +40,8 @@ def panel_rows(trade: DataFrame) -> DataFrame:
     """The trade's own columns of a ``trade_panel``."""
     names = list(dict.fromkeys("year" if name == "ref_period" else name for name in trade.columns))
     measures = {name: finite(name) for name, kind in trade.dtypes if kind in ("double", "float")}
-    return with_year(trade.withColumns(measures)).select(*map(quoted, names))
+    rows = trade.withColumns(measures)
+    return (with_year(rows) if "year" in names else rows).select(*map(quoted, names))
 
 
 def add_lookups(rows: DataFrame, indicators: DataFrame, gravity: DataFrame | None) -> DataFrame:

@@ -6,6 +6,7 @@ those narrow keys, and the indicators and pair variables are joined to the count
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,60 +24,61 @@ from tradeloom.plans.workspace import Store
 _LOOKUP_KEYS = ("year", *REPORTING_ROLES.values())
 
 
+class Lookups(NamedTuple):
+    """The tables that ``trade_panel`` joins to the trade rows."""
+
+    indicators: DataFrame
+    gravity: DataFrame | None = None
+
+    def variables_by_key(self) -> dict[tuple[str, ...], list[str]]:
+        """The numeric columns that a panel gets from them, by the keys on which they depend."""
+        series = numeric_variables(self.indicators.drop(*INDICATOR_KEY))
+        found = {("year", code): [f"{name}_{role}" for name in series] for role, code in REPORTING_ROLES.items()}
+        if self.gravity is not None:
+            found[tuple(REPORTING_ROLES.values())] = numeric_variables(self.gravity.drop(*PAIR))
+        return found
+
+
 class PanelProfile:
-    """The statistics and gaps of ``trade_panel(trade, indicators, gravity)``, valid while the stored tables are.
+    """The statistics and gaps of the panel of some trade rows and ``lookups``, or of a finished panel without any.
 
     ``counts`` has the number of ``rows`` of each year, reporter, partner and product, from one scan of the trade.
-    ``missing_per_year`` needs ``count_nulls``, which makes that scan read every column.
+    ``missing_per_year`` needs ``count_nulls``, which makes that scan read every column. A profile is valid for as
+    long as the tables of ``store`` are.
     """
 
-    def __init__(
-        self,
-        trade: DataFrame,
-        indicators: DataFrame,
-        gravity: DataFrame | None,
-        store: Store,
-        *,
-        count_nulls: bool = False,
-    ) -> None:
+    def __init__(self, trade: DataFrame, lookups: Lookups | None, store: Store, *, count_nulls: bool = False) -> None:
         self.rows, self._store = panel_rows(trade), store
         self._nullable = [name for name in self.rows.columns if count_nulls and name not in ("year", *NEVER_NULL)]
-        self.counts, self._indicators, self._gravity = concurrently(
-            trade.sparkSession,
-            lambda: store(self._count_rows()),
-            lambda: store(indicators),
-            lambda: None if gravity is None else store(gravity),
-        )
-        series = [name for name in indicators.columns if name not in INDICATOR_KEY]
-        self._attached = {
-            ("year", code): [f"{name}_{role}" for name in series] for role, code in REPORTING_ROLES.items()
-        }
-        if gravity is not None:
-            self._attached[tuple(REPORTING_ROLES.values())] = numeric_variables(gravity.drop(*PAIR))
-        self.attached_variables = [name for names in self._attached.values() for name in names]
-        self.variables = numeric_variables(self.rows) + self.attached_variables
+        tables = [table for table in (self._count_rows(), *(lookups or ())) if table is not None]
+        self.counts, *stored = concurrently(trade.sparkSession, *(partial(store, table) for table in tables))
+        self._lookups = Lookups(*stored) if lookups else None
+        self._attached = [name for names in lookups.variables_by_key().values() for name in names] if lookups else []
+        self.variables = numeric_variables(self.rows) + self._attached
 
     def statistics(self, keys: Sequence[str], *, only_attached: bool = False) -> DataFrame:
         """``describe`` of all numeric columns, or only of those from the lookups, which needs no further scan."""
-        groups, tallies = CountedGroups(self.counts, keys, F.col("rows")), self._attached_tallies(keys)
+        groups = CountedGroups(self.counts, keys, F.col("rows"))
 
         def describe_attached() -> DataFrame:
+            tallies = self._attached_tallies(keys)
             # The histograms of large groups take several passes.
-            stored = tallies if groups.large is None else self._store(tallies)
-            return groups.describe_tallies(stored, self.attached_variables)
+            return groups.describe_tallies(tallies if groups.large is None else self._store(tallies), self._attached)
 
-        describe_own = partial(groups.describe_rows, self.rows, numeric_variables(self.rows))
-        steps = [describe_attached] if only_attached else [describe_own, describe_attached]
+        steps = [] if only_attached else [partial(groups.describe_rows, self.rows, numeric_variables(self.rows))]
+        steps += [describe_attached] if self._attached else []
         return union_by_name(concurrently(self.rows.sparkSession, *steps))
 
     def missing_per_year(self) -> DataFrame:
         """Per year, the number of missing values in every other column of the panel, under that column's name."""
         sums = ["rows", *(f"nulls_{place}" for place in range(len(self._nullable)))]
-        dated = self.counts.where("year IS NOT NULL").select(*_LOOKUP_KEYS, *sums)
-        joined = add_lookups(dated, self._indicators, self._gravity)
+        dated = self.counts.where("year IS NOT NULL")
+        joined = add_lookups(dated, *self._lookups) if self._lookups else dated
         attached = joined.columns[len(dated.columns) :]
         own = [f"sum(v{place})" for place in range(2, len(sums) + 1)]
         unmatched = [f"sum(if(v{len(sums) + place} IS NULL, v1, 0))" for place in range(1, len(attached) + 1)]
+        if not own + unmatched:
+            return dated.select("year")
         yearly = by_position(joined, ["year", *sums, *attached]).groupBy("v0").agg(*map(F.expr, own + unmatched))
         return yearly.toDF("year", *self._nullable, *attached)
 
@@ -93,12 +95,13 @@ class PanelProfile:
         def cut_to(kept: Sequence[str]) -> list[Column]:
             return [F.when(F.lit(key in kept), F.col(key)).alias(key) for key in _LOOKUP_KEYS]
 
+        variables = self._lookups.variables_by_key()
         counts = self.counts.select(each_group(keys), *_LOOKUP_KEYS, "rows")
-        narrow = [F.struct(F.lit(place).alias("lookup"), *cut_to(kept)) for place, kept in enumerate(self._attached)]
+        narrow = [F.struct(F.lit(place).alias("lookup"), *cut_to(kept)) for place, kept in enumerate(variables)]
         by_lookup = counts.select(*GROUP, "rows", F.inline(F.array(*narrow))).groupBy(*GROUP, "lookup", *_LOOKUP_KEYS)
-        joined = add_lookups(by_lookup.agg(F.sum("rows").alias("rows")), self._indicators, self._gravity)
+        joined = add_lookups(by_lookup.agg(F.sum("rows").alias("rows")), *self._lookups)
         chosen, first = F.lit(None), 0
-        for place, names in enumerate(self._attached.values()):
+        for place, names in enumerate(variables.values()):
             chosen = F.when(F.col("lookup") == place, F.struct(*tally(names, first, F.col("rows")))).otherwise(chosen)
             first += len(names)
         return joined.select(*GROUP, F.inline(F.array(chosen)))

@@ -12,6 +12,7 @@ from tradeloom.operators.flows import import_lines
 from tradeloom.operators.gravity import collapse_gravity
 from tradeloom.operators.indicators import plain_names, wide_indicators
 from tradeloom.operators.panel import pair_panel, square_pairs, trade_panel
+from tradeloom.operators.profile import Lookups
 from tradeloom.plans.sizing import spread
 from tradeloom.sources.standard_codes import standard_codes
 from tradeloom.sources.tables import OptionalTable, available, read_as_stored, read_optional, read_table
@@ -114,9 +115,9 @@ class DataFolder:
         rows = self.trade if trade is None else trade
         return trade_panel(rows, self.indicators(series), self.gravity_if_available(variables))
 
-    def panel_tables(self) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-        """The trade, the indicators and the pair data that make up the default panel."""
-        return self.spread_trade, self.indicators(), self.gravity_if_available()
+    def lookups(self) -> Lookups:
+        """The indicators and the pair data of the default panel."""
+        return Lookups(self.indicators(), self.gravity_if_available())
 
     def square_panel(self) -> DataFrame:
         """Country pairs by year, zeros included, with both GDPs and the default pair variables."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import coverage
-from tradeloom.operators.profile import PanelProfile
+from tradeloom.operators.profile import Lookups, PanelProfile
 from tradeloom.operators.statistics import widen
 from tradeloom.operators.trade import with_further_measures
 from tradeloom.plans.frames import literal_frame
@@ -28,26 +28,22 @@ SHEETS = (
 
 
 def write_report(
-    trade: DataFrame,
-    indicators: DataFrame,
-    gravity: DataFrame | None,
-    legend: DataFrame,
-    folder: str,
-    file_format: str = "parquet",
+    panel: DataFrame, legend: DataFrame, folder: str, file_format: str = "parquet", *, lookups: Lookups | None = None
 ) -> dict[str, Saved]:
-    """Report on the panel of these tables: save each sheet in ``folder``, in key order, and their ``contents``.
+    """Save each table under its name in ``folder``, in key order, and a ``contents`` table that lists them.
 
+    It is much cheaper to pass only the trade rows as ``panel``, together with the ``lookups`` that complete them.
     A table whose columns the panel lacks is left out, and an empty panel gets no report. Where an earlier report
     had a table that this one has not, an empty one replaces it, so that no old figure can pass for a new one.
     """
-    spark, saved = trade.sparkSession, {}
+    spark, saved = panel.sparkSession, {}
 
     def save_sheets(tables: dict[str, DataFrame]) -> None:
         steps = (partial(save, table, f"{folder}/{name}", file_format) for name, table in tables.items())
         saved.update(zip(tables, concurrently(spark, *steps)))
 
     with scratch_tables(spark) as store:
-        profile = PanelProfile(with_further_measures(trade), indicators, gravity, store, count_nulls=True)
+        profile = PanelProfile(with_further_measures(panel), lookups, store, count_nulls=True)
         if has_rows(profile.counts):
             concurrently(
                 spark,
@@ -68,13 +64,10 @@ def close_report(spark: SparkSession, report: dict[str, Saved], folder: str, fil
         save(contents(spark, report).coalesce(1), f"{folder}/contents", file_format)
 
 
-def describe_panel(
-    trade: DataFrame, indicators: DataFrame, gravity: DataFrame | None, keys: Sequence[str], only_attached: bool = False
-) -> DataFrame:
+def describe_panel(trade: DataFrame, lookups: Lookups, keys: Sequence[str], only_attached: bool = False) -> DataFrame:
     """The statistics of the numeric columns of these tables' panel, in long form."""
     with scratch_tables(trade.sparkSession) as store:
-        profile = PanelProfile(trade, indicators, gravity, store)
-        return materialize(profile.statistics(keys, only_attached=only_attached))
+        return materialize(PanelProfile(trade, lookups, store).statistics(keys, only_attached=only_attached))
 
 
 def contents(spark: SparkSession, report: dict[str, Saved]) -> DataFrame:
@@ -86,17 +79,22 @@ def contents(spark: SparkSession, report: dict[str, Saved]) -> DataFrame:
 def _coverage_sheets(profile: PanelProfile) -> dict[str, DataFrame]:
     counts, rows = profile.counts, F.col("rows")
     sheets = {
-        "Yearly_Reporters": coverage.reporters_per_year(counts).orderBy("year"),
-        "CountryYearMatrix": coverage.reporter_year_matrix(counts, rows).orderBy("reporter_iso"),
-        "MissingData": profile.missing_per_year().orderBy("year"),
+        "Yearly_Reporters": (partial(coverage.reporters_per_year, counts), ["year"], ["reporter_iso"]),
+        "CountryYearMatrix": (partial(coverage.reporter_year_matrix, counts, rows), ["reporter_iso"], ["year"]),
+        "MissingData": (profile.missing_per_year, ["year"], []),
+        "ProductSummary": (partial(coverage.rows_per_product, counts, rows), ["year", "cmd_code"], []),
+        "Unique_Combos_Year": (partial(coverage.combinations_per_year, counts), ["year"], coverage.COMBINATION),
+    }
+    return {
+        name: build().orderBy(*key)
+        for name, (build, key, also_needs) in sheets.items()
+        if {*key, *also_needs} <= set(counts.columns)
     }
-    if "cmd_code" in counts.columns:
-        sheets["ProductSummary"] = coverage.rows_per_product(counts, rows).orderBy("year", "cmd_code")
-        sheets["Unique_Combos_Year"] = coverage.combinations_per_year(counts).orderBy("year")
-    return sheets
 
 
 def _statistics_sheets(profile: PanelProfile, store: Store) -> dict[str, DataFrame]:
     keys = {name: key for name, key in STATISTICS_SHEETS.items() if key in profile.counts.columns}
+    if not keys or not profile.variables:
+        return {}
     described, schema = store(profile.statistics(list(keys.values()))), profile.counts.schema
     return {name: widen(described, schema[key], profile.variables).orderBy(key) for name, key in keys.items()}

@@ -14,6 +14,7 @@ from tradeloom.operators import studies
 from tradeloom.operators.countries import select_economies, select_reporters
 from tradeloom.operators.indicators import labelled_names, select_values, wide_indicators
 from tradeloom.operators.panel import trade_panel
+from tradeloom.operators.profile import Lookups
 from tradeloom.operators.trade import cap_slices, keep_partners, load_trade
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.report import close_report, write_report
@@ -96,11 +97,11 @@ def save_panel_and_report(
     if saved.merged_trade is None or not saved.merged_trade.rows:
         close_report(data.spark, {}, f"{output_dir}/report", study.file_format)
         return saved
-    tables = saved.merged_trade.read(), saved.indicators.read(), gravity
+    trade, lookups = saved.merged_trade.read(), Lookups(saved.indicators.read(), gravity)
     panel, report = concurrently(
         data.spark,
-        lambda: save(trade_panel(*tables), f"{output_dir}/panel", study.file_format),
-        partial(write_report, *tables, legend(data, study), f"{output_dir}/report", study.file_format),
+        lambda: save(trade_panel(trade, *lookups), f"{output_dir}/panel", study.file_format),
+        partial(write_report, trade, legend(data, study), f"{output_dir}/report", study.file_format, lookups=lookups),
     )
     variables = () if gravity is None else tuple(gravity.drop(*PAIR).columns)
     return replace(saved, panel=panel, gravity_variables=variables, report=report)
