@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Where grades can be separated perfectly, further steps only stretch the weights.
+MAX_STEPS = 400
+
 
 class SparseRows(NamedTuple):
     """The non-zero cells of a matrix with ``count`` rows."""
@@ -58,10 +61,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a halving line search, until a step no longer lowers the loss."""
+    """Limited-memory BFGS with a halving line search, for ``MAX_STEPS`` or until the loss no longer falls."""
     value, slope = loss(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=12)
-    while True:
+    for _ in range(MAX_STEPS):
         step = -_apply_inverse_curvature(slope, history)
         with np.errstate(all="ignore"):
             while not (trial := loss(point + step))[0] <= value + 1e-4 * (slope @ step):
@@ -71,6 +74,7 @@ def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
         if step @ (trial[1] - slope) > 0:
             history.append((step, trial[1] - slope))
         point, (value, slope) = point + step, trial
+    return point
 
 
 def _apply_inverse_curvature(slope: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
