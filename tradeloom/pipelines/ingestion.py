@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.plans.workspace import materialize
+from tradeloom.plans.workspace import scratch_tables
 from tradeloom.sinks.datasets import Saved, read_dataset, save, save_by_year
 from tradeloom.sources.chunks import chunk_lines, chunk_records, ragged_lines
 from tradeloom.sources.filesystem import Location
@@ -25,15 +25,17 @@ def save_responses(
 ) -> tuple[Saved, Saved]:
     """Parse distinct answers once; save their records by request year, and the answers without any apart."""
     rejected_body = F.when(F.col("outcome") != "ok", F.col("body"))
-    parsed = materialize(parse_responses(responses, fields).withColumn("body", rejected_body))
-    records = save_by_year(flat_records(parsed, fields), records_path, year="request_year")
-    return records, save(rejects(parsed), rejects_path)
+    with scratch_tables(responses.sparkSession) as store:
+        parsed = store(parse_responses(responses, fields).withColumn("body", rejected_body))
+        records = save_by_year(flat_records(parsed, fields), records_path, year="request_year")
+        return records, save(rejects(parsed), rejects_path)
 
 
 def save_chunks(chunks: DataFrame, records_path: str, ragged_path: str) -> tuple[Saved, Saved]:
     """Parse downloaded CSV files once; save their records as one table, and ill-fitting lines apart."""
-    lines = materialize(chunk_lines(chunks))
-    return save(chunk_records(lines), records_path), save(ragged_lines(lines), ragged_path)
+    with scratch_tables(chunks.sparkSession) as store:
+        lines = store(chunk_lines(chunks))
+        return save(chunk_records(lines), records_path), save(ragged_lines(lines), ragged_path)
 
 
 class YearlyCollection:

@@ -98,9 +98,11 @@ def save_panel_and_report(
         close_report(data.spark, {}, f"{output_dir}/report", study.file_format)
         return saved
     trade, lookups = saved.merged_trade.read(), Lookups(saved.indicators.read(), gravity)
+    # Later readers can skip the years of a Parquet panel. A CSV file has to hold all its columns.
+    by_year = ["year"] if study.file_format == "parquet" else []
     panel, report = concurrently(
         data.spark,
-        lambda: save(trade_panel(trade, *lookups), f"{output_dir}/panel", study.file_format),
+        lambda: save(trade_panel(trade, *lookups), f"{output_dir}/panel", study.file_format, partition_by=by_year),
         partial(write_report, trade, legend(data, study), f"{output_dir}/report", study.file_format, lookups=lookups),
     )
     variables = () if gravity is None else tuple(gravity.drop(*PAIR).columns)
