@@ -13,7 +13,7 @@ from tradeloom.jobs.reports import approx_quartiles, approx_unique_combos, summa
 from tradeloom.operators import statistics
 from tradeloom.operators.correlations import pairwise_correlations
 from tradeloom.operators.coverage import COMBINATION
-from tradeloom.operators.statistics import QUARTILES, STATISTICS, CountedGroups, describe, each_group, tally
+from tradeloom.operators.statistics import GROUP, QUARTILES, STATISTICS, CountedGroups, describe, tally
 from tradeloom.pipelines.inputs import DataFolder
 
 ROWS = 3000
@@ -46,8 +46,9 @@ def test_statistics_are_exact_for_any_group_size(spark, values, monkeypatch, sor
     weights = 1 + np.arange(ROWS) % 7 // 5 * 2 * tallied
     frame = spark.createDataFrame(pa.table(values.assign(copies=weights))).repartition(5)
     if tallied:
-        tallies = frame.select(each_group(keys), *tally(variables, 0, F.col("copies")))
-        described = CountedGroups(frame, keys).describe_tallies(tallies, variables).collect()
+        columns = [*GROUP, *tally(variables, 0, F.col("copies"))]
+        groups = CountedGroups(frame, keys)
+        described = groups.describe_tallies(frame, variables, lambda counts: counts.select(columns)).collect()
     else:
         described = describe(frame, keys, variables).collect()
     found = {tuple(row[:3]): row[3:] for row in described}

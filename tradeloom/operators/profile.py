@@ -16,7 +16,7 @@ from tradeloom.functions.pairs import PAIR
 from tradeloom.operators.coverage import COMBINATION, NEVER_NULL
 from tradeloom.operators.indicators import INDICATOR_KEY
 from tradeloom.operators.panel import REPORTING_ROLES, add_lookups, panel_rows
-from tradeloom.operators.statistics import GROUP, CountedGroups, each_group, numeric_variables, tally
+from tradeloom.operators.statistics import GROUP, CountedGroups, numeric_variables, tally
 from tradeloom.plans.frames import union_by_name
 from tradeloom.plans.parallel import concurrently
 from tradeloom.plans.workspace import Store
@@ -42,31 +42,30 @@ class Lookups(NamedTuple):
 class PanelProfile:
     """The statistics and gaps of the panel of some trade rows and ``lookups``, or of a finished panel without any.
 
-    ``counts`` has the number of ``rows`` of each year, reporter, partner and product, from one scan of the trade.
-    ``missing_per_year`` needs ``count_nulls``, which makes that scan read every column. A profile is valid for as
-    long as the tables of ``store`` are.
+    ``counts`` has the number of ``rows`` of each year, reporter, partner and product. ``for_report`` adds the nulls
+    of every column, which ``missing_per_year`` needs, and stores the counts, so that all tables share one scan. A
+    profile is valid for as long as the tables of ``store`` are.
     """
 
-    def __init__(self, trade: DataFrame, lookups: Lookups | None, store: Store, *, count_nulls: bool = False) -> None:
-        self.rows, self._store = panel_rows(trade), store
-        self._nullable = [name for name in self.rows.columns if count_nulls and name not in ("year", *NEVER_NULL)]
-        tables = [table for table in (self._count_rows(), *(lookups or ())) if table is not None]
-        self.counts, *stored = concurrently(trade.sparkSession, *(partial(store, table) for table in tables))
+    def __init__(self, trade: DataFrame, lookups: Lookups | None, store: Store, *, for_report: bool = False) -> None:
+        self.rows = panel_rows(trade)
+        self._nullable = [name for name in self.rows.columns if for_report and name not in ("year", *NEVER_NULL)]
+        self.counts, *stored = concurrently(
+            trade.sparkSession,
+            lambda: store(self._count_rows()) if for_report else self._count_rows(),
+            *(partial(store, table) for table in lookups or () if table is not None),
+        )
+        self._sized = (self.counts, F.col("rows")) if for_report else (self.rows, 1)
         self._lookups = Lookups(*stored) if lookups else None
         self._attached = [name for names in lookups.variables_by_key().values() for name in names] if lookups else []
         self.variables = numeric_variables(self.rows) + self._attached
 
     def statistics(self, keys: Sequence[str], *, only_attached: bool = False) -> DataFrame:
         """``describe`` of all numeric columns, or only of those from the lookups, which needs no further scan."""
-        groups = CountedGroups(self.counts, keys, F.col("rows"))
-
-        def describe_attached() -> DataFrame:
-            tallies = self._attached_tallies(keys)
-            # The histograms of large groups take several passes.
-            return groups.describe_tallies(tallies if groups.large is None else self._store(tallies), self._attached)
-
+        groups = CountedGroups(self._sized[0], keys, rows=self._sized[1])
         steps = [] if only_attached else [partial(groups.describe_rows, self.rows, numeric_variables(self.rows))]
-        steps += [describe_attached] if self._attached else []
+        if self._attached:
+            steps.append(partial(groups.describe_tallies, self.counts, self._attached, self._attached_tallies))
         return union_by_name(concurrently(self.rows.sparkSession, *steps))
 
     def missing_per_year(self) -> DataFrame:
@@ -89,14 +88,13 @@ class PanelProfile:
         groups = cells.groupBy(*(F.col(cell).alias(key) for cell, key in zip(cells.columns[len(nulls) :], keys)))
         return groups.agg(F.count("*").alias("rows"), *nulls)
 
-    def _attached_tallies(self, keys: Sequence[str]) -> DataFrame:
+    def _attached_tallies(self, counts: DataFrame) -> DataFrame:
         """For each group, a tally for every row of a lookup that its trade rows meet."""
 
         def cut_to(kept: Sequence[str]) -> list[Column]:
             return [F.when(F.lit(key in kept), F.col(key)).alias(key) for key in _LOOKUP_KEYS]
 
         variables = self._lookups.variables_by_key()
-        counts = self.counts.select(each_group(keys), *_LOOKUP_KEYS, "rows")
         narrow = [F.struct(F.lit(place).alias("lookup"), *cut_to(kept)) for place, kept in enumerate(variables)]
         by_lookup = counts.select(*GROUP, "rows", F.inline(F.array(*narrow))).groupBy(*GROUP, "lookup", *_LOOKUP_KEYS)
         joined = add_lookups(by_lookup.agg(F.sum("rows").alias("rows")), *self._lookups)

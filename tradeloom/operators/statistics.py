@@ -1,7 +1,6 @@
 """Descriptive statistics with exact quartiles, for groups of any size, computed in Spark SQL."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,35 +48,45 @@ class CountedGroups:
     def __init__(self, counts: DataFrame, keys: Sequence[str], rows: Column | int = 1) -> None:
         sizes = counts.select(each_group(keys), F.lit(rows).alias("rows")).groupBy(*GROUP).agg(F.sum("rows"))
         self._keys, self._sizes = keys, materialize(sizes.toDF(*GROUP, "rows").where("group_value IS NOT NULL"))
-        large = self._sizes.where(F.col("rows") > SORT_LIMIT).select(*GROUP)
-        numbered = large.withColumn("group_id", F.monotonically_increasing_id())
-        self.large = measured_lookup(numbered) if has_rows(large) else None
+        self._large_groups = self._sizes.where(F.col("rows") > SORT_LIMIT).select(*GROUP)
+        numbered = self._large_groups.withColumn("group_id", F.monotonically_increasing_id())
+        self._large = measured_lookup(numbered) if has_rows(self._large_groups) else None
 
     def describe_rows(self, frame: DataFrame, variables: Sequence[str]) -> DataFrame:
         """``describe`` for the rows of the table."""
-        rows = frame.select(each_group(self._keys), *tally(variables, 0, F.lit(1)))
-        return self._describe(rows, variables, partial(_describe_lists, width=max(len(variables), 1)))
+        small, large = self._split(frame.select(each_group(self._keys), *tally(variables, 0, F.lit(1))))
+        figures = _describe_lists(small, max(len(variables), 1)).where(F.col("variable") < len(variables))
+        return self._labelled(figures, large, variables)
 
-    def describe_tallies(self, tallies: DataFrame, variables: Sequence[str]) -> DataFrame:
-        """``describe`` for rows of ``each_group`` and ``tally``, each of which stands for several of the table's."""
-        return self._describe(tallies, variables, _describe_weighted)
-
-    def _describe(
-        self, tallies: DataFrame, variables: Sequence[str], by_sorting: Callable[[DataFrame], DataFrame]
+    def describe_tallies(
+        self, counts: DataFrame, variables: Sequence[str], to_tallies: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        tallies = tallies.where("group_value IS NOT NULL")
-        if self.large is None:
-            figures = by_sorting(tallies)
-        else:
-            small = by_sorting(tallies.join(self.large, GROUP, "left_anti"))
-            figures = small.unionByName(_describe_by_histograms(tallies, self.large, len(variables)))
-        wanted = self._sizes.select(*GROUP, F.posexplode(literal_array(variables)).alias("variable", "name"))
-        return wanted.join(figures, [*GROUP, "variable"], "left").select(
+        """``describe`` from ``counts``, each of which stands for several rows of the table.
+
+        ``to_tallies`` gets them with the ``GROUP`` columns, and returns those with a ``tally``. For the small groups
+        it runs in the task that sorts them, so that it can aggregate by group without another shuffle.
+        """
+        small, large = self._split(counts.select(each_group(self._keys), "*"))
+        found = _describe_weighted(to_tallies(small.repartition(*GROUP)))
+        figures = _for_every_variable(self._sizes.where(F.col("rows") <= SORT_LIMIT), found, len(variables))
+        return self._labelled(figures, None if large is None else materialize(to_tallies(large)), variables)
+
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        rows = rows.where("group_value IS NOT NULL")
+        if self._large is None:
+            return rows, None
+        return rows.join(self._large, GROUP, "left_anti"), rows.join(self._large, GROUP, "left_semi")
+
+    def _labelled(self, figures: DataFrame, large: DataFrame | None, variables: Sequence[str]) -> DataFrame:
+        """The figures of the small groups and those of the large ones' tallies, with names in place of numbers."""
+        if large is not None:
+            found = _describe_by_histograms(large, self._large, len(variables))
+            figures = figures.unionByName(_for_every_variable(self._large_groups, found, len(variables)))
+        return figures.select(
             F.get(literal_array(self._keys), "grouped_by").alias("grouped_by"),
             "group_value",
-            F.col("name").alias("variable"),
-            F.zeroifnull("count").alias("count"),
-            *STATISTICS[1:],
+            F.get(literal_array(variables), "variable").alias("variable"),
+            *STATISTICS,
         )
 
 
@@ -107,6 +116,12 @@ def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> D
     return listed.selectExpr("key", *cells).toDF(key.name, *names)
 
 
+def _for_every_variable(groups: DataFrame, figures: DataFrame, width: int) -> DataFrame:
+    """Add a row with the count 0 for each variable of which a group has no value."""
+    wanted = groups.select(*GROUP, F.explode(F.lit(list(range(width))).cast("array<int>")).alias("variable"))
+    return wanted.join(figures, [*GROUP, "variable"], "left").fillna(0, ["count"])
+
+
 def _cells(tallies: DataFrame) -> DataFrame:
     cells = tallies.select("*", F.posexplode("values").alias("place", "value")).where(is_finite("value"))
     return cells.withColumn("variable", F.col("first") + F.col("place")).drop("values", "first", "place")
@@ -141,10 +156,10 @@ def _describe_lists(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _describe_weighted(tallies: DataFrame) -> DataFrame:
-    """Tallies travel whole, and are taken apart only in the task that reads ranks off their summed weights."""
+    """Sort the values of each variable, and read the ranks off their summed weights."""
     value, weight = F.col("value"), F.col("weight")
     # A leading hash lets the sort tell most rows apart without comparing their keys.
-    cells = _cells(tallies.repartition(*GROUP)).withColumn("series", F.xxhash64(*GROUP, "variable"))
+    cells = _cells(tallies).withColumn("series", F.xxhash64(*GROUP, "variable"))
     series = Window.partitionBy("series", *GROUP, "variable").orderBy("value")
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = cells.withColumns(

@@ -43,7 +43,7 @@ def write_report(
         saved.update(zip(tables, concurrently(spark, *steps)))
 
     with scratch_tables(spark) as store:
-        profile = PanelProfile(with_further_measures(panel), lookups, store, count_nulls=True)
+        profile = PanelProfile(with_further_measures(panel), lookups, store, for_report=True)
         if has_rows(profile.counts):
             concurrently(
                 spark,
@@ -86,7 +86,7 @@ def _coverage_sheets(profile: PanelProfile) -> dict[str, DataFrame]:
         "Unique_Combos_Year": (partial(coverage.combinations_per_year, counts), ["year"], coverage.COMBINATION),
     }
     return {
-        name: build().orderBy(*key)
+        name: _in_order(build(), *key)
         for name, (build, key, also_needs) in sheets.items()
         if {*key, *also_needs} <= set(counts.columns)
     }
@@ -97,4 +97,9 @@ def _statistics_sheets(profile: PanelProfile, store: Store) -> dict[str, DataFra
     if not keys or not profile.variables:
         return {}
     described, schema = store(profile.statistics(list(keys.values()))), profile.counts.schema
-    return {name: widen(described, schema[key], profile.variables).orderBy(key) for name, key in keys.items()}
+    return {name: _in_order(widen(described, schema[key], profile.variables), key) for name, key in keys.items()}
+
+
+def _in_order(sheet: DataFrame, *key: str) -> DataFrame:
+    """A sheet with a row per year or reporter becomes one file, which spares the sampling pass of a full sort."""
+    return sheet.orderBy(*key) if "cmd_code" in key else sheet.coalesce(1).sortWithinPartitions(*key)
