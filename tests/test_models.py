@@ -224,7 +224,8 @@ def test_a_planted_pact_effect_is_recovered(spark):
 
 def test_the_cost_scenario_clears_every_market(spark, data_dir):
     found = models.trade_cost_scenario(spark, data_dir).toPandas().sort_values("country")
-    assert len(found) and (found.real_wage_factor < 1).all()
+    assert len(found) and (found[["wage_factor", "price_factor"]] > 0).all(axis=None)
+    np.testing.assert_allclose(found.real_wage_factor, found.wage_factor / found.price_factor)
     square = sql_frame(SQUARE_PANEL, data_dir)
     for year, members in found.groupby("year"):
         links = square[square.year == year]

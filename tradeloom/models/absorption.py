@@ -44,7 +44,7 @@ def absorb(
     keep: Sequence[str] = (),
     max_links: int = MAX_LINKS_PER_TASK,
 ) -> Absorbed:
-    """Remove several sets of effects, each given by its non-null key columns, from ``columns``.
+    """Remove several sets of effects, each given by its key columns, from ``columns``. None of them may be null.
 
     ``keep`` names further columns that the residuals should carry.
     """

@@ -78,7 +78,8 @@ def bootstrap_term(pairs: DataFrame, term: str = "ln_distance", replicates: int
 
 def fit_with_effects(flows: DataFrame) -> DataFrame:
     """Log product flows on trade costs, net of exporter-year, importer-year and product effects."""
-    absorbed = absorb(with_cost_terms(flows), [*COUNTRY_YEAR_EFFECTS, ["cmd_code"]], [*COST_TERMS, "ln_value"])
+    observations = with_cost_terms(flows.where("trade_value > 0"))
+    absorbed = absorb(observations, [*COUNTRY_YEAR_EFFECTS, ["cmd_code"]], [*COST_TERMS, "ln_value"])
     coefficients = least_squares(absorbed.gram, absorbed.scale)
     return coefficient_table(flows.sparkSession, COST_TERMS, coefficients, absorbed.n_obs)
 
