@@ -26,6 +26,7 @@ from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans.frames import literal_frame
 
 COUNTRIES = [letter * 3 for letter in "ABCDEFGHIJKL"]
+LINKS_WITH_GDP = "year int, exporter string, importer string, trade_value double, gdp_exporter double"
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -243,12 +244,23 @@ def test_the_cost_scenario_clears_every_market(spark, data_dir):
         np.testing.assert_allclose(members.new_exports, (new_sales * abroad).sum(axis=1), rtol=1e-10)
 
 
+def test_lopsided_networks_reach_an_equilibrium(spark):
+    draw, rows = np.random.default_rng(11), []
+    for year in range(60):
+        links = {*itertools.pairwise([*COUNTRIES, "AAA"]), *itertools.pairwise(draw.permutation(COUNTRIES).tolist())}
+        values = dict(zip(sorted(links), draw.lognormal(0, 4, len(links))))
+        exports = {country: sum(value for link, value in values.items() if link[0] == country) for country in COUNTRIES}
+        gdp = {country: sold * (1 + draw.lognormal(3, 2)) for country, sold in exports.items()}
+        rows += [(year, *link, value, gdp[link[0]]) for link, value in values.items()]
+    found = cost_scenario(literal_frame(spark, rows, LINKS_WITH_GDP))
+    assert found.where("wage_factor > 0 AND new_exports > 0").count() == 60 * len(COUNTRIES)
+
+
 def test_only_the_largest_circle_of_solvent_exporters_takes_part(spark):
     links = [("CCC", "DDD"), ("DDD", "CCC"), ("AAA", "BBB"), ("BBB", "AAA"), ("BBB", "CCC"), ("CCC", "EEE")]
     rows = [(2015, *link, 1.0, 9.0) for link in links]
     rows += [(2015, "EEE", "DDD", 9.0, 9.0), (2016, "AAA", "BBB", 1.0, 9.0)]
-    schema = "year int, exporter string, importer string, trade_value double, gdp_exporter double"
-    found = cost_scenario(literal_frame(spark, rows, schema))
+    found = cost_scenario(literal_frame(spark, rows, LINKS_WITH_GDP))
     assert rows_of(found, "year", "country", "wage_factor") == [(2015, "AAA", 1.0), (2015, "BBB", 1.0)]
 
 

@@ -58,7 +58,7 @@ def _largest_circle(linked: np.ndarray) -> np.ndarray:
 
 def _clear_markets(trade: np.ndarray, gdp: np.ndarray, cost_factor: float, elasticity: float) -> tuple[np.ndarray, ...]:
     """Newton's method on log wages. Home sales cancel from the equations, and so cannot drown out a little trade."""
-    deficit, volume = trade.sum(axis=0) - trade.sum(axis=1), trade.sum(axis=0) + trade.sum(axis=1)
+    deficit = trade.sum(axis=0) - trade.sum(axis=1)
     spending, abroad, wages = gdp + deficit, 1 - np.eye(len(gdp)), np.ones(len(gdp))
     weights = (trade * cost_factor**-elasticity + np.diag(gdp - trade.sum(axis=1))) / spending
     for _ in range(_MAX_NEWTON_STEPS):
@@ -67,12 +67,16 @@ def _clear_markets(trade: np.ndarray, gdp: np.ndarray, cost_factor: float, elast
         flows = shares * wages * spending * abroad
         sold, bought, world_deficit = flows.sum(axis=1), flows.sum(axis=0), wages @ deficit / (wages @ gdp)
         transfer = wages * (deficit - world_deficit * gdp)
+        income_share = wages * gdp / (wages @ gdp)
+        volume = sold + bought + wages * np.abs(deficit) + income_share * sold.sum()
         excess = (sold - bought + transfer) / volume
         if np.abs(excess).max() <= TOLERANCE:
             return wages, offers.sum(axis=0) ** (-1 / elasticity), flows / (1 + world_deficit)
         by_prices = elasticity * (flows @ shares.T - np.diag(sold) + flows.T - bought[:, None] * shares.T)
-        by_incomes = flows + np.diag(transfer - bought) - np.outer(wages * gdp / (wages @ gdp), transfer)
-        step = np.linalg.lstsq((by_prices + by_incomes) / volume[:, None], -excess, rcond=1e-13)[0]
+        by_incomes = flows + np.diag(transfer - bought) - np.outer(income_share, transfer)
+        # Far from the solution, this damping makes each wage follow the excess demand for its goods.
+        slopes = (by_prices + by_incomes) / volume[:, None] - np.diag(np.abs(excess)) / _MAX_LOG_STEP
+        step = np.linalg.lstsq(slopes, -excess, rcond=1e-13)[0]
         wages = wages * np.exp(step / max(1.0, np.abs(step).max() / _MAX_LOG_STEP))
         wages /= np.average(wages, weights=gdp)
     raise ArithmeticError("No wages were found that clear all markets")
