@@ -34,7 +34,8 @@ def hamming_links(fingerprints: DataFrame, radius: int, store: Store) -> DataFra
     ball = _Ball(radius)
     step = int(2 * VARIANTS_PER_CELL / ball.mean_size) + 1
     cells = fingerprints.count() // step + 1
-    dealt = fingerprints.select("fingerprint").repartition(cells // CELLS_PER_TASK + 1)
+    tasks = min(cells // CELLS_PER_TASK + 1, int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = fingerprints.select("fingerprint").repartition(tasks)
 
     def meet(cell: pa.Table) -> pa.Table:
         return ball.collisions(cell)
