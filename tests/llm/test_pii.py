@@ -77,6 +77,7 @@ def town_corpus(spark):
     return documents(spark, rows)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_revealing_words_are_generalised_or_removed(spark):
     found = sanitise(with_clashing_columns(town_corpus(spark), "spans")).collect()
     assert_untouched(found)

@@ -1,5 +1,7 @@
 """The whole pipeline on planted cases, and every job on empty tables. The insult is a made-up word."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import prose
 from tests.support import rows_of, write_rows
@@ -17,6 +19,7 @@ def write_tables(folder, docs, labels, items) -> str:
     return str(folder)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
     texts = {number: prose(number) + " blorp" * 3 * (number < 20) for number in range(200)}
     texts |= {

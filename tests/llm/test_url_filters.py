@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.support import assert_untouched, with_clashing_columns
 from tests.support import hours, rows_of
 from tradeloom.llm.url_filters import ACTIONS, filter_urls, validity_intervals
@@ -12,6 +14,7 @@ ENTRIES = "pattern string, action string, category string, effective_at timestam
 CAPTURES = "url string, fetched_at timestamp"
 
 
+@pytest.mark.usefixtures("either_join")
 def test_every_capture_gets_the_verdict_of_its_time(spark):
     draw = random.Random(5)
     hosts, paths = ["a.example", "www.a.example", "ba.example", "b.test"], ["", "/x", "/x/y", "/xy"]
