@@ -43,14 +43,14 @@ def encode(docs: DataFrame, tokenizer: str, keep: Sequence[str] | None = None) -
     ``tokenizer`` is a file's path, or its name in the folder ``$TOKENIZER_DIR``. A null or empty text has no
     tokens. A special token that is written out in a text gets its own id. Each row is encoded on its own.
     """
-    encoder = TextEncoder(read_tokenizer(tokenizer))
-    return map_slices(docs, "text", lambda texts: [encoder.encode(texts)], "token_ids array<int>", keep)
+    codec = _Codec(tokenizer)
+    return map_slices(docs, "text", lambda texts: [codec.encode(texts)], "token_ids array<int>", keep)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``n_tokens``, the length of what ``encode`` gives."""
-    encoder = TextEncoder(read_tokenizer(tokenizer))
-    return map_slices(docs, "text", lambda texts: [encoder.encode(texts).value_lengths()], "n_tokens long", keep)
+    codec = _Codec(tokenizer)
+    return map_slices(docs, "text", lambda texts: [codec.encode(texts).value_lengths()], "n_tokens long", keep)
 
 
 def decode(encoded: DataFrame, tokenizer: str, keep: Sequence[str] | None = None) -> DataFrame:
@@ -59,26 +59,45 @@ def decode(encoded: DataFrame, tokenizer: str, keep: Sequence[str] | None = None
     A null list is empty, and null or unknown ids are skipped. Bytes that are no UTF-8 become U+FFFD. If the file
     names no decoder, the result is the tokens as the vocabulary spells them, joined by spaces.
     """
-    decoder = TextDecoder(read_tokenizer(tokenizer))
-    return map_slices(encoded, "token_ids", lambda ids: [decoder.decode(ids)], "decoded string", keep)
+    codec = _Codec(tokenizer)
+    return map_slices(encoded, "token_ids", lambda ids: [codec.decode(ids)], "decoded string", keep)
 
 
 def round_trip(docs: DataFrame, tokenizer: str, keep: Sequence[str] | None = None) -> DataFrame:
     """``encode`` and then ``decode``, in one Python worker per task instead of two."""
-    settings = read_tokenizer(tokenizer)
-    encoder, decoder = TextEncoder(settings), TextDecoder(settings)
+    codec = _Codec(tokenizer)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
-        ids = encoder.encode(texts)
-        return [ids, decoder.decode(ids)]
+        ids = codec.encode(texts)
+        return [ids, codec.decode(ids)]
 
     return map_slices(docs, "text", there_and_back, "token_ids array<int>, decoded string", keep)
 
 
 def read_tokenizer(tokenizer: str) -> dict:
-    """The content of a tokenizer file. Executors get it by broadcast, and need no copy of the file."""
+    """The settings in a tokenizer file."""
+    return json.loads(_read_file(tokenizer))
+
+
+def _read_file(tokenizer: str) -> bytes:
     path = Path(tokenizer)
-    return json.loads((path if path.exists() else os.environ.get("TOKENIZER_DIR", ".") / path).read_bytes())
+    return (path if path.exists() else os.environ.get("TOKENIZER_DIR", ".") / path).read_bytes()
+
+
+class _Codec:
+    """Travels as the bytes of a tokenizer file, of which executors need no copy, and builds its tables in the task."""
+
+    def __init__(self, tokenizer: str) -> None:
+        self._file, self._encoder, self._decoder = _read_file(tokenizer), None, None
+        _require_supported(json.loads(self._file))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        self._encoder = self._encoder or TextEncoder(json.loads(self._file))
+        return self._encoder.encode(texts)
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        self._decoder = self._decoder or TextDecoder(json.loads(self._file))
+        return self._decoder.decode(lists)
 
 
 class WordSplitter:
