@@ -110,9 +110,9 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, limit: int) -> Dat
     sample = given.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(limit)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.withColumn("example", F.xxhash64(whole_text()))
+    distinct = _first_by(_first_by(texts, "doc_id", F.asc("example")), "example", F.desc("grade"))
     schema = "cells array<struct<feature: int, value: float>>"
-    described = map_slices(texts, "text", _feature_cells, schema, ["doc_id", "example", "grade"])
-    return _first_by(_first_by(described, "doc_id", F.asc("example")), "example", F.desc("grade"))
+    return map_slices(distinct, "text", _feature_cells, schema, ["example", "grade"])
 
 
 def _first_by(rows: DataFrame, key: str, order: Column) -> DataFrame:
