@@ -148,7 +148,7 @@ def _describe_lists(rows: DataFrame, width: int) -> DataFrame:
         "variable",
         count.alias("count"),
         F.when(low == high, low).otherwise(F.col("series.mean")).alias("mean"),
-        F.col("series.std").alias("std"),
+        F.when((low == high) & (count > 1), 0.0).otherwise(F.col("series.std")).alias("std"),
         low.alias("min"),
         *(interpolate(value_at, count, share).alias(name) for name, share in QUARTILES.items()),
         high.alias("max"),
