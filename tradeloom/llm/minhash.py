@@ -1,6 +1,7 @@
 """Grouping similar lines: MinHash of character shingles, banding, exact Jaccard verification and union-find."""
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -55,10 +56,9 @@ def with_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
     wide = lines.select(*keys, fixed_width(F.col("line")).alias("wide"))
     last = _last_shingle(F.col("wide"), similarity)
     firsts = F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_ROW * CHAR_BYTES))
-    hashes = {
-        f"hash_{step}": _shingle_hash(F.col("wide"), F.least(F.col("first") + step * CHAR_BYTES, "last"), similarity)
-        for step in range(SHINGLES_PER_ROW)
-    }
+    starts = [F.least(F.col("first") + step * CHAR_BYTES, "last") for step in range(SHINGLES_PER_ROW)]
+    shingles = [_shingle(F.col("wide"), start, similarity) for start in starts]
+    hashes = {f"hash_{step}": F.xxhash64(shingle) for step, shingle in enumerate(shingles)}
     hashed = wide.select("*", last.alias("last"), F.explode(firsts).alias("first")).withColumns(hashes)
 
     def minimum(band: int, row: int) -> Column:
@@ -103,16 +103,18 @@ def link_similar(members: DataFrame, texts: DataFrame, similarity: Similarity, s
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs whose lines reach the threshold, by the Jaccard index of their whole sets of shingles."""
-    both = pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-
-    def similar(sets: Column) -> Column:
-        common = F.array_size(F.array_intersect(sets[0], sets[1]))
-        sizes = F.array_size(sets[0]) + F.array_size(sets[1])
-        return common * (1 + similarity.threshold) + ROUNDING_SLACK >= sizes * similarity.threshold
+    """The distinct pairs whose lines reach the threshold, by the Jaccard index of their whole sets of shingles.
 
-    sets = F.array(_shingle_set(F.col("line_a"), similarity), _shingle_set(F.col("line_b"), similarity))
-    return both.where(let(sets, similar)).select("a", "b")
+    The last bit of each hash is replaced by the line that it comes from. Once both lines' hashes are sorted
+    together, a shared shingle is a step in that bit alone, and each shingle of the union begins with a larger step.
+    """
+    both = pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    from_a = _shingle_hashes(F.col("line_a"), similarity, lambda shingle: F.xxhash64(shingle).bitwiseAND(-2))
+    from_b = _shingle_hashes(F.col("line_b"), similarity, lambda shingle: F.xxhash64(shingle).bitwiseOR(1))
+    steps = _distinct_in_order(both, ["a", "b"], F.concat(from_a, from_b)).groupBy("a", "b")
+    counts = steps.agg(F.count("*").alias("sizes"), F.expr("count_if((hash ^ previous) = 1)").alias("common"))
+    threshold = similarity.threshold
+    return counts.where(counts.common * (1 + threshold) + ROUNDING_SLACK >= counts.sizes * threshold).select("a", "b")
 
 
 def _unsettled(members: DataFrame, forest: Forest, store: Store) -> DataFrame:
@@ -130,7 +132,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     Two lines differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020).
     """
-    shingles = texts.select("line_id", F.explode(_shingle_set(F.col("line"), similarity)).alias("hash"))
+    shingles = _distinct_in_order(texts, ["line_id"], _shingle_hashes(F.col("line"), similarity, F.xxhash64))
     words = [
         F.expr(f"bit_xor(if(shiftrightunsigned(hash, 60) = {place}, shiftleft(1L, int(hash & 63)), 0L))").alias(name)
         for place, name in enumerate(SKETCH_WORDS)
@@ -160,17 +162,29 @@ def _probed_pairs(members: DataFrame, turn: tuple[int, int], threshold: float) -
     )
 
 
-def _shingle_set(line: Column, similarity: Similarity) -> Column:
+def _distinct_in_order(rows: DataFrame, keys: list[str], hashes: Column) -> DataFrame:
+    """A row for each distinct ``hash`` of an array, with the next smaller one as ``previous``.
+
+    Spark sorts an array of longs several times as fast as it builds the hash sets of its set functions.
+    """
+    ordered = rows.select(*keys, F.sort_array(hashes).alias("hashes"))
+    # For an inner generator, Spark would compute the array again to test it for being empty.
+    steps = ordered.select("*", F.posexplode_outer("hashes").alias("place", "hash"))
+    steps = steps.select(*keys, "hash", F.get("hashes", F.col("place") - 1).alias("previous"))
+    return steps.where(~steps.hash.eqNullSafe(steps.previous))
+
+
+def _shingle_hashes(line: Column, similarity: Similarity, hashed: Callable[[Column], Column]) -> Column:
     def hashes(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_shingle(wide, similarity), F.lit(CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle_hash(wide, start, similarity))
+        return F.transform(starts, lambda start: hashed(_shingle(wide, start, similarity)))
 
-    return F.array_distinct(let(fixed_width(line), hashes))
+    return let(fixed_width(line), hashes)
 
 
 def _last_shingle(wide: Column, similarity: Similarity) -> Column:
     return F.greatest(F.length(wide) - (similarity.shingle_chars * CHAR_BYTES - 1), F.lit(1))
 
 
-def _shingle_hash(wide: Column, start: Column, similarity: Similarity) -> Column:
-    return F.xxhash64(F.substring(wide, start, F.lit(similarity.shingle_chars * CHAR_BYTES)))
+def _shingle(wide: Column, start: Column, similarity: Similarity) -> Column:
+    return F.substring(wide, start, F.lit(similarity.shingle_chars * CHAR_BYTES))
