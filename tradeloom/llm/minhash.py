@@ -58,7 +58,8 @@ def with_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
     firsts = F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_ROW * CHAR_BYTES))
     starts = [F.least(F.col("first") + step * CHAR_BYTES, "last") for step in range(SHINGLES_PER_ROW)]
     shingles = [_shingle(F.col("wide"), start, similarity) for start in starts]
-    hashes = {f"hash_{step}": F.xxhash64(shingle) for step, shingle in enumerate(shingles)}
+    # The checksum is quick on a short input. Its rare collisions touch only the choice of candidates.
+    hashes = {f"hash_{step}": F.xxhash64(F.crc32(shingle)) for step, shingle in enumerate(shingles)}
     hashed = wide.select("*", last.alias("last"), F.explode(firsts).alias("first")).withColumns(hashes)
 
     def minimum(band: int, row: int) -> Column:
