@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.arrays import let
 from tradeloom.llm.documents import broadcast_if_small, document_key, packed, unpacked
 from tradeloom.llm.minhash import Similarity, link_similar, with_buckets
-from tradeloom.plans.workspace import materialize, scratch_tables
+from tradeloom.plans.workspace import Store, materialize, scratch_tables
 
 PADDING = " \t\v\f\r"
 
@@ -59,12 +59,23 @@ def _kept_lines(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = store(banded.join(broadcast_if_small(store(buckets.where("size > 1"))), "bucket"))
         suspects = members.select("line_id", "key", "line_no").distinct()
 
-        forest = link_similar(members, store(_texts_of(suspects, texts)), similarity, store)
+        forest = link_similar(members, _texts_of(suspects, texts, store), similarity, store)
         groups = forest.find(suspects, "line_id", "root").groupBy("root")
         firsts = groups.agg(F.min_by("line_id", F.struct("key", "line_no")).alias("line_id"))
         repeats = store(suspects.select("line_id").join(firsts, "line_id", "anti"))
         kept = lines.join(broadcast_if_small(repeats), "line_id", "anti")
-        return materialize(kept.groupBy("key").agg(F.collect_list("line_no").alias("kept")))
+        return materialize(_per_document(kept, F.col("line_no"), "kept"))
+
+
+def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each document's ``key`` and the list of its lines' values.
+
+    A document's lines lie scattered over all tasks, where a partial aggregation finds nothing to merge. Grouping by
+    the key's fields lets Spark sort by a number, which is much faster than by a struct.
+    """
+    scattered = lines.select("key.*", value.alias(name)).repartition("rank", "digest")
+    gathered = scattered.groupBy("rank", "digest").agg(F.collect_list(name).alias(name))
+    return gathered.select(F.struct("rank", "digest").alias("key"), name)
 
 
 def _signed_lines(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -85,15 +96,15 @@ def _signed_lines(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.select(line_id.alias("line_id"), F.struct("rank", "digest").alias("key"), "line_no", "buckets")
 
 
-def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(lines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """The ``line`` for each ``line_id``, read from the documents again, which costs less than storing all lines."""
-    wanted = lines.groupBy("key").agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
+    wanted = store(_per_document(lines, F.struct("line_id", "line_no"), "wanted"))
 
     def pick(parts: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", _content(F.get(parts, one["line_no"]))))
 
     picked = texts.join(broadcast_if_small(wanted), "key").select(F.inline(let(F.split("text", "\n"), pick)))
-    return picked.select("line_id", "line").distinct()
+    return store(picked.select("line_id", "line").distinct())
 
 
 def _content(line: Column) -> Column:
