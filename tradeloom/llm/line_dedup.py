@@ -41,12 +41,13 @@ def _cleaned(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each packed row with the numbers of its ``kept`` lines, its new ``text``, ``n_lines`` and ``n_removed``."""
     rows = packed(docs, document_key()).join(broadcast_if_small(_kept_lines(docs, similarity)), "key", "left")
     rows = rows.select("row", F.coalesce("kept", F.array()).alias("kept"), F.split("row.text", "\n").alias("lines"))
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(_content(line) == "", number)))
-    rows = rows.withColumn("blank", blank)
+    numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
+    rows = rows.withColumn("blank", F.filter(numbers, lambda number: _is_blank(F.get("lines", number))))
     remaining = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.get("lines", number))
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("long")
     n_removed = n_lines - F.array_size("kept")
-    return rows.withColumns({"text": F.array_join(remaining, "\n"), "n_lines": n_lines, "n_removed": n_removed})
+    text = F.when(n_removed > 0, F.array_join(remaining, "\n")).otherwise(F.col("row.text"))
+    return rows.withColumns({"text": text, "n_lines": n_lines, "n_removed": n_removed})
 
 
 def _kept_lines(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,6 +108,11 @@ def _texts_of(lines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     return store(picked.select("line_id", "line").distinct())
 
 
+def _is_blank(line: Column) -> Column:
+    """All padding sorts before the first visible character, so that one comparison clears most lines."""
+    return (line < "!") & (F.btrim(line, F.lit(PADDING)) == "")
+
+
 def _content(line: Column) -> Column:
     """A line without its padding. ``btrim`` walks through all of a line, so it is left to those that have some."""
     padded = [edge(mark) for mark in PADDING for edge in (line.startswith, line.endswith)]
