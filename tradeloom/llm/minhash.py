@@ -14,7 +14,7 @@ from tradeloom.llm.union_find import Forest
 from tradeloom.plans.workspace import Store
 
 # Shingles are hashed this many to a row, which spares the aggregation most of its lookups.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 32
 
 # Each round tries this many times as many lines of an unsettled bucket as the round before.
 PROBE_GROWTH = 64
