@@ -83,11 +83,14 @@ def link_similar(members: DataFrame, texts: DataFrame, similarity: Similarity, s
     """The components that all similar pairs within buckets make, found without listing those pairs.
 
     ``members`` has ``bucket``, its ``size`` and its ``pivot`` line for every ``line_id``, and ``texts`` the ``line``.
-    Comparing each line with the pivots settles most buckets. In the rest, ever more lines take their turn as probes
-    against the lines of other components, until all have. So no link is lost, and a large group of near copies
-    has become one component long before its pairs would be reached.
+    A bucket of two is one pair. Most larger ones are settled by comparing each line with the first of its pivots.
+    In the rest, ever more lines take their turn as probes against the lines of other components, until all have.
+    So no link is lost, and a large group of near copies has become one component long before its pairs would be
+    reached.
     """
-    to_pivots = members.select(F.col("line_id").alias("a"), F.col("pivot").alias("b")).where("a != b")
+    others = members.where("line_id != pivot")
+    first_pivots = others.where("size > 2").groupBy("line_id").agg(F.min("pivot"))
+    to_pivots = others.where("size = 2").select("line_id", "pivot").union(first_pivots).toDF("a", "b")
     forest = Forest().union(_verified(to_pivots, texts, similarity), store)
 
     unsettled = _unsettled(members.where("size > 2"), forest, store)
