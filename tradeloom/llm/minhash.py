@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import CHAR_BYTES, fixed_width, let
+from tradeloom.llm.documents import broadcast_if_small
 from tradeloom.llm.union_find import Forest
 from tradeloom.plans.workspace import Store
 
@@ -96,7 +97,8 @@ def link_similar(members: DataFrame, texts: DataFrame, similarity: Similarity, s
     unsettled = _unsettled(members.where("size > 2"), forest, store)
     largest, tried = unsettled.agg(F.max("size")).first()[0] or 0, 0
     if largest:
-        sketches = store(_sketches(texts.join(unsettled, "line_id", "semi"), similarity))
+        texts = store(texts.join(broadcast_if_small(unsettled.select("line_id")), "line_id", "semi"))
+        sketches = store(_sketches(texts, similarity))
     while tried < largest:
         if tried:
             unsettled = _unsettled(unsettled.where(F.col("size") > tried), forest, store)
