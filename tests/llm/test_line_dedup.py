@@ -36,6 +36,7 @@ def test_one_line_of_each_component_stays(spark):
         (10, prose(7)),
         (11, None),
         (12, ""),
+        (13, "\x01\n\t\x01\n\f\n" + "la " * 40 + "\n" + "la " * 9),
     ]
     texts = {(99 if doc_id is None else doc_id, text): text.split("\n") for doc_id, text in rows if text is not None}
     lines = {(*key, n): line.strip(PADDING) for key, parts in texts.items() for n, line in enumerate(parts)}
@@ -76,6 +77,17 @@ def test_no_link_within_a_bucket_is_lost(spark, monkeypatch):
         assert dict(rows_of(forest.find(texts, "line_id", "root"), "line_id", "root")) == expected
 
 
+def test_a_line_is_linked_beyond_its_first_pivot(spark):
+    lines = {0: prose(0), 1: prose(1), 2: prose(2), 3: prose(3), 4: prose(1) + " and", 5: prose(3) + " or"}
+    buckets = [(0, 2, 4), (1, 2, 4), (0, 5), (3, 5)]
+    rows = [(line_id, number, min(ids), len(ids)) for number, ids in enumerate(buckets) for line_id in ids]
+    members = literal_frame(spark, rows, "line_id long, bucket long, pivot long, size long")
+    texts = literal_frame(spark, lines.items(), "line_id long, line string")
+    with scratch_tables(spark) as store:
+        roots = link_similar(members, texts, Similarity(), store).find(texts, "line_id", "root")
+        assert dict(rows_of(roots, "line_id", "root")) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 1, 5: 3}
+
+
 def test_banding_finds_pairs_at_the_threshold_and_few_others(spark):
     rows = []
     for pair in range(2000):
