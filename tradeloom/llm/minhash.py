@@ -84,14 +84,14 @@ def link_similar(members: DataFrame, texts: DataFrame, similarity: Similarity, s
     """The components that all similar pairs within buckets make, found without listing those pairs.
 
     ``members`` has ``bucket``, its ``size`` and its ``pivot`` line for every ``line_id``, and ``texts`` the ``line``.
-    A bucket of two is one pair. Most larger ones are settled by comparing each line with the first of its pivots.
-    In the rest, ever more lines take their turn as probes against the lines of other components, until all have.
-    So no link is lost, and a large group of near copies has become one component long before its pairs would be
-    reached.
+    A bucket of two is one pair. Most larger ones are settled by comparing each line with the pivots that it meets in
+    several bands. In the rest, ever more lines take their turn as probes against the lines of other components, until
+    all have. So no link is lost, and a large group of near copies has become one component long before its pairs
+    would be reached.
     """
-    others = members.where("line_id != pivot")
-    first_pivots = others.where("size > 2").groupBy("line_id").agg(F.min("pivot"))
-    to_pivots = others.where("size = 2").select("line_id", "pivot").union(first_pivots).toDF("a", "b")
+    meetings = members.where("line_id != pivot").groupBy(F.col("line_id").alias("a"), F.col("pivot").alias("b"))
+    met = meetings.agg(F.count("*").alias("bands"), F.min("size").alias("size"))
+    to_pivots = met.where("size = 2 OR bands > 1").select("a", "b")
     forest = Forest().union(_verified(to_pivots, texts, similarity), store)
 
     unsettled = _unsettled(members.where("size > 2"), forest, store)
@@ -115,6 +115,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     together, a shared shingle is a step in that bit alone, and each shingle of the union begins with a larger step.
     """
     both = pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    # Grouping by the join's own keys would keep Spark from splitting the pairs of a hot pivot among tasks.
+    both = both.withColumns({"a": F.greatest("a", "b"), "b": F.least("a", "b")})
     from_a = _shingle_hashes(F.col("line_a"), similarity, lambda shingle: F.xxhash64(shingle).bitwiseAND(-2))
     from_b = _shingle_hashes(F.col("line_b"), similarity, lambda shingle: F.xxhash64(shingle).bitwiseOR(1))
     steps = _distinct_in_order(both, ["a", "b"], F.concat(from_a, from_b)).groupBy("a", "b")
