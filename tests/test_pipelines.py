@@ -159,6 +159,18 @@ def test_empty_trade_writes_no_panel(spark, data_dir, output):
     assert not output.exists()
 
 
+@pytest.mark.parametrize("job", [build_panel, stream_panel])
+def test_a_panel_saved_by_year_keeps_its_rows_and_lets_readers_skip_years(spark, data_dir, output, capsys, job):
+    periods = ["2015", "2015.0", "2016", "201601", "n/a"]
+    write_rows(data_dir / "trade_flows.parquet", trade_rows(*({"ref_period": period} for period in periods)), TRADE)
+    by_year = job(spark, str(data_dir), str(output), partition_by=["year"])
+    assert_same(by_year, build_panel(spark, str(data_dir)))
+    wanted = by_year.where("year = 2015")
+    wanted.explain("formatted")
+    assert "2015" in capsys.readouterr().out.split("PartitionFilters:")[1].splitlines()[0]
+    assert (by_year.count(), wanted.count()) == (5, 2)
+
+
 def test_the_command_line_runs_studies_and_jobs(spark, data_dir, output, tmp_path, capsys):
     config, folders = tmp_path / "study.json", ["--data", str(data_dir), "--output", str(output)]
     config.write_text(json.dumps({"years": [2015], "trade_slice": {"flow_code": ["M", "X"]}, "merge_data": False}))

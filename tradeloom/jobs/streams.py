@@ -1,5 +1,7 @@
 """Streaming jobs, each run until it has caught up. With the same ``output_dir``, a later call resumes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.pipelines.inputs import DataFolder
@@ -25,10 +27,13 @@ def stream_download_health(spark: SparkSession, data_dir: str, output_dir: str |
     return start_health(responses, _folder(spark, output_dir, "health")).finish()
 
 
-def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Add indicators and pair variables to trade rows as they arrive, and append them to the panel."""
     data, folder = DataFolder(spark, data_dir), _folder(spark, output_dir, "panel")
-    return start_panel(_spread_trade(data), data.indicators(), data.gravity_if_available(), folder).finish()
+    lookups = data.indicators(), data.gravity_if_available()
+    return start_panel(_spread_trade(data), *lookups, folder, partition_by=partition_by).finish()
 
 
 def stream_latest_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

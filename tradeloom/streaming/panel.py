@@ -1,5 +1,6 @@
 """Growing a panel as trade rows arrive."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,19 @@ from tradeloom.streaming.queries import RunningStream, stream_writer
 
 
 def start_panel(
-    trade: DataFrame, indicators: DataFrame, gravity: DataFrame | None, folder: str, every: str | None = None
+    trade: DataFrame,
+    indicators: DataFrame,
+    gravity: DataFrame | None,
+    folder: str,
+    every: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> RunningStream:
     """Append the enriched rows to ``<folder>/panel``, whose file log makes each batch appear exactly once.
 
-    The lookups are computed once, at the start, and not for every batch.
+    The lookups are computed once, at the start, and not for every batch. ``partition_by`` names the columns by which
+    readers can skip folders, and has to stay the same when the stream resumes.
     """
     spark, path = trade.sparkSession, f"{folder}/panel"
     panel = trade_panel(trade, materialize(indicators), None if gravity is None else materialize(gravity))
-    query = stream_writer(panel, folder, every).start(path, "parquet")
+    query = stream_writer(panel, folder, every).start(path, "parquet", partitionBy=list(partition_by) or None)
     return RunningStream(query, partial(read_dataset, spark, path, panel.schema))
