@@ -15,13 +15,20 @@ from tradeloom.llm.qgrams import MatchRules, PassageIndex
 from tradeloom.plans.frames import literal_frame
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    points, places = np.array([ord(character) for character in text], int), np.arange(len(text) + 1)
-    row = np.zeros(len(places), int)
-    for character in passage:
-        row = np.minimum(row + 1, np.append(row[0] + 1, row[:-1] + (points != ord(character))))
-        row = np.minimum.accumulate(row - places) + places
-    return row.min()
+def fewest_edits(item: str, text: str, rules: MatchRules) -> int | None:
+    """The fewest edits of any passage within its budget, from one full table for each offset of the item."""
+    wanted, points = (np.array([ord(character) for character in value], int) for value in (item, text))
+    places, found = np.arange(len(text) + 1), []
+    shortest = max(min(len(item), rules.excerpt_chars, rules.passage_chars), rules.min_chars)
+    rows = np.zeros((len(item), len(places)), int)
+    for length in range(1, min(len(item), rules.passage_chars) + 1):
+        rows = rows[: len(item) - length + 1]
+        replaced = rows[:, :-1] + (points != wanted[length - 1 :, None])
+        rows = np.minimum(rows + 1, np.hstack([rows[:, :1] + 1, replaced]))
+        rows = np.minimum.accumulate(rows - places, axis=1) + places
+        if length >= shortest and rows.min() <= rules.edit_budget(length):
+            found.append(rows.min())
+    return min(found, default=None)
 
 
 def garbled(text: str, edits: int, draw: random.Random) -> str:
@@ -35,6 +42,7 @@ def garbled(text: str, edits: int, draw: random.Random) -> str:
 @pytest.mark.parametrize("hits_per_step", [50, 1 << 21])
 def test_the_filter_loses_no_match_within_the_budget(monkeypatch, rules, hits_per_step):
     monkeypatch.setattr(qgrams, "HITS_PER_STEP", hits_per_step)
+    monkeypatch.setattr(qgrams, "CHARS_PER_STEP", min(10 * hits_per_step, qgrams.CHARS_PER_STEP))
     draw = random.Random(3)
 
     def letters(count: int) -> str:
@@ -45,15 +53,31 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, rules, hits_pe
     texts = [letters(draw.choice([0, 40])) + text + letters(draw.choice([0, 9])) for text in texts]
     found = PassageIndex(pa.array(range(len(items))), pa.array(items), rules).search(pa.array(texts)).to_pylist()
     for text, matches in zip(texts, found):
-        expected = {}
-        for item_id, item in enumerate(items):
-            edits = [(fewest_edits(part, text), rules.edit_budget(len(part))) for part in rules.passages(item)]
-            if edits and min(edits)[0] <= min(edits)[1]:
-                expected[item_id] = min(edits)[0]
+        edits = [fewest_edits(item, text, rules) for item in items]
+        expected = {item_id: count for item_id, count in enumerate(edits) if count is not None}
         assert {match["item_id"]: match["edits"] for match in matches} == expected
     assert 15 < sum(map(bool, found)) < len(texts)
 
 
+@pytest.mark.parametrize("length", [80, 100, 120, 140])
+def test_a_verbatim_excerpt_is_found_at_every_offset(length):
+    item = prose(6, 60).replace(" ", "-")
+    texts = [f"0123456789{item[start : start + length]}0123456789" for start in range(len(item) - length + 1)]
+    found = PassageIndex(pa.array([7]), pa.array([item]), MatchRules()).search(pa.array(texts)).to_pylist()
+    assert found == [[{"item_id": 7, "edits": 0, "start": 10, "end": 10 + min(length, 120)}]] * len(texts)
+
+
+@pytest.mark.parametrize("length", [80, 100, 120])
+def test_an_excerpt_may_spend_its_whole_budget_in_the_middle_but_no_more(length):
+    item, budget = prose(6, 60).replace(" ", "-"), length // 10
+    index = PassageIndex(pa.array([7]), pa.array([item]), MatchRules())
+    excerpts = [item[start : start + length] for start in range(len(item) - length + 1)]
+    for edits, expected in [(budget, [budget]), (budget + 1, [])]:
+        texts = [text[: length // 2] + "#" * edits + text[length // 2 + edits :] for text in excerpts]
+        found = index.search(pa.array(texts)).to_pylist()
+        assert [[match["edits"] for match in matches] for matches in found] == [expected] * len(texts)
+
+
 def test_leaks_are_located_in_the_original_text(spark):
     short, long = prose(1, 15), prose(2, 200)
     shouted = short.upper().replace(" ", " \n\u00a0")

@@ -22,8 +22,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: the best match of each benchmark item (``item_id``, ``text``) in the text.
 
-    A match has its ``edits``, and its ``start`` and ``end`` in code points of the original text. Of equally good
-    ones the earliest counts. Null and empty texts match nothing on either side, and a repeated item counts once.
+    A match has its ``edits``, and its ``start`` and ``end`` in code points of the original text. Of those with the
+    fewest edits the longest counts, and then the earliest. Null and empty texts match nothing on either side, and
+    a repeated item counts once.
     """
     found = packed(docs, document_key()).join(_leaks(docs, benchmark, rules, block_chars), "key", "left")
     return unpacked(found, contaminated=F.col("leaks").isNotNull(), leaks=F.coalesce("leaks", F.array().cast(LEAKS)))

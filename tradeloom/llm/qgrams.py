@@ -3,8 +3,10 @@
 If a passage of m characters occurs with at most k edits, at least m + 1 - q(k + 1) of its q-grams are untouched,
 and they lie on k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991). Counting shared q-grams in overlapping bands
 of diagonals therefore discards almost every place without losing a match (Rasmussen, Stoye and Myers, 2006).
+A common phrase passes that count too, so the places that remain are counted again with grams of half the size.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +15,9 @@ import pyarrow.compute as pc
 
 from tradeloom.llm.batches import as_lists, lowered_code_points, ranges
 
-# Shared q-grams are listed, and bands aligned, this many at a time, however repetitive a text is.
+# Shared q-grams are listed, and characters aligned, this many at a time, however repetitive a text is.
 HITS_PER_STEP = 1 << 21
-BANDS_PER_STEP = 1 << 12
+CHARS_PER_STEP = 1 << 12
 
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -27,74 +29,90 @@ IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 class MatchRules:
     """What counts as an occurrence of an item. Case is ignored, and every run of white space is one space.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that a part of a long one is found
-    too; a shorter item is one passage. An item below ``min_chars`` proves nothing and never matches. A passage may
-    differ by ``error_rate`` of its length in inserted, deleted and replaced characters.
+    Every stretch of an item from ``excerpt_chars`` to ``passage_chars`` long is a passage, wherever it starts; a
+    shorter item is one passage. An item below ``min_chars`` proves nothing and never matches. A passage may differ
+    by ``error_rate`` of its length in inserted, deleted and replaced characters.
     """
 
     q: int = 8
     error_rate: float = 0.1
     passage_chars: int = 120
     min_chars: int = 20
+    excerpt_chars: int = 80
 
     def __post_init__(self) -> None:
         if not (1 <= self.q <= self.min_chars <= self.passage_chars and 0 <= self.error_rate * self.q < 1):
             raise ValueError("Matching needs 1 <= q <= min_chars <= passage_chars and an error rate below 1 / q")
+        if self.excerpt_chars < self.min_chars:
+            raise ValueError("Matching needs min_chars <= excerpt_chars")
 
     def edit_budget(self, length: int) -> int:
         """The edits allowed in a passage. In a very short one, they are few enough to leave a q-gram untouched."""
         return min(int(self.error_rate * length + 1e-9), length // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """The distinct passages of an item that is in lower case already."""
-        text = " ".join(item.replace("\0", " ").split())
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, (self.passage_chars + 1) // 2), last] if len(text) >= self.min_chars else []
-        return list(dict.fromkeys(text[start : start + self.passage_chars] for start in starts))
+    def passage_lengths(self, item_chars: int) -> range:
+        """The lengths of the passages of an item that has ``min_chars`` at least."""
+        longest = min(item_chars, self.passage_chars)
+        return range(min(self.excerpt_chars, longest), longest + 1)
+
+    def shared_grams(self, item_chars: int, size: int) -> int:
+        """The grams of some size that every match of any passage of an item leaves untouched."""
+        return min(length + 1 - size * (self.edit_budget(length) + 1) for length in self.passage_lengths(item_chars))
 
 
 class PassageIndex:
-    """The q-grams of some items' passages in a hash table. Colliding hashes add candidates, and lose none."""
+    """The q-grams of some items in a hash table, each at its place. Colliding hashes add candidates, and lose none.
+
+    The items lie in one array, further apart than a passage is long. A key is the number of a band of diagonals
+    times the length of that array, plus a place in it.
+    """
 
     def __init__(self, item_ids: pa.Array, items: pa.Array, rules: MatchRules) -> None:
-        cut = [rules.passages(item) for item in pc.utf8_lower(items).to_pylist()]
-        passages = [passage for parts in cut for passage in parts]
-        self._q, self._item_ids = rules.q, item_ids
-        self._items = np.repeat(np.arange(len(cut)), np.array([len(parts) for parts in cut], int))
-        self._lengths = np.array([len(passage) for passage in passages], int)
-        self._budgets = np.array([rules.edit_budget(len(passage)) for passage in passages], int)
-        self._needed = self._lengths + 1 - rules.q * (self._budgets + 1)
-        self._half_band = rules.edit_budget(rules.passage_chars) + 1
-        self._points = np.array(passages, f"U{rules.passage_chars}").view(np.uint32).reshape(-1, rules.passage_chars)
-
-        places = ranges(np.arange(len(passages)) * rules.passage_chars, self._lengths - rules.q + 1)
-        hashes = self._gram_hashes(self._points.ravel())[places]
+        texts = [" ".join(item.replace("\0", " ").split()) for item in items.to_pylist()]
+        kept = np.flatnonzero([len(text) >= rules.min_chars for text in texts])
+        lengths = np.array([len(text) for text in texts], int)[kept]
+        self._q, self._longest, self._item_ids = rules.q, rules.passage_chars, item_ids.take(kept)
+        self._points, self._starts = lowered_code_points(pa.array(texts, pa.string()).take(kept), gap=self._longest + 1)
+        self._ends = self._starts + lengths
+        distinct, which = np.unique(lengths, return_inverse=True)
+        self._shortest = np.array([rules.passage_lengths(length)[0] for length in distinct], int)[which]
+        self._half_q = (rules.q + 1) // 2
+        self._needed = {
+            size: np.array([rules.shared_grams(length, size) for length in distinct], int)[which]
+            for size in (self._q, self._half_q)
+        }
+        self._half_band = rules.edit_budget(self._longest) + 1
+        # By length. The last entry stands for all that is longer than a passage.
+        self._budgets = np.array([*map(rules.edit_budget, range(self._longest + 1)), -1])
+
+        places = ranges(self._starts, lengths - rules.q + 1)
+        hashes = self._gram_hashes(self._points)[places]
         order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._passages, self._offsets = np.divmod(places[order].astype(np.int32), rules.passage_chars)
+        self._hashes, self._places = hashes[order], places[order].astype(np.int32)
         self._shift = 32 - min(len(hashes).bit_length() + 3, 22)
         sizes = np.bincount(self._hashes >> self._shift, minlength=1 << (32 - self._shift))
         self._occupied, self._firsts = sizes > 0, np.append(0, np.cumsum(sizes)).astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, its best match with every item that it holds: the fewest edits, then the earliest."""
-        points, text_starts = lowered_code_points(texts, gap=self._half_band)
+        """For each text, its best match with every item that it holds: the fewest edits, the longest, the earliest."""
+        # The gap is so wide that matches in two texts never end at the same key.
+        points, text_starts = lowered_code_points(texts, gap=3 * self._half_band)
         spaces = IS_SPACE.take(points, mode="clip")
         origins = np.flatnonzero(~(spaces & np.roll(spaces, 1)))
         points = np.where(spaces, np.uint32(ord(" ")), points)[origins]
 
-        passages, diagonals = self._dense_bands(points)
-        steps = np.array_split(np.arange(len(passages)), len(passages) // BANDS_PER_STEP + 1)
-        edits, starts, ends = np.hstack([self._align(points, passages[step], diagonals[step]) for step in steps])
-        found = edits <= self._budgets[passages]
-        items, edits = self._items[passages[found]], edits[found]
-        starts, ends = origins.take(starts[found], mode="clip"), origins.take(ends[found] - 1, mode="clip") + 1
+        steps = (keys for hits in self._hits(points) for keys in self._dense_stretches(hits, self._q))
+        recounted = (self._short_hits(points, keys) for keys in steps)
+        steps = (keys for hits in recounted for keys in self._dense_stretches(hits, self._half_q))
+        found = [part for keys in steps for part in self._align(points, keys)]
+        items, edits, lengths, starts, ends = np.hstack([np.empty((5, 0), int), *found])
+        starts, ends = origins.take(starts, mode="clip"), origins.take(ends - 1, mode="clip") + 1
 
         # A match can reach into the gap beside its text, but crossing a gap would take more than the budget.
         rows = np.searchsorted(text_starts, ends) - 1
         sizes = pc.utf8_length(texts).fill_null(0).to_numpy()[rows]
         starts, ends = (np.clip(places - text_starts[rows], 0, sizes) for places in (starts, ends))
-        order = np.lexsort((ends, starts, edits, items, rows))
+        order = np.lexsort((ends, starts, -lengths, edits, items, rows))
         best = order[np.unique((rows * len(self._item_ids) + items)[order], return_index=True)[1]]
         fields = [self._item_ids.take(items[best]), edits[best], starts[best], ends[best]]
         matches = pa.StructArray.from_arrays(fields, ["item_id", "edits", "start", "end"])
@@ -107,52 +125,85 @@ class PassageIndex:
             hashes *= HASH_MULTIPLIER
         return hashes
 
-    def _dense_bands(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the first diagonal of each band that holds as many shared q-grams as the lemma demands.
-
-        Hits are counted in half bands, and a band is two neighbouring halves, so that bands overlap.
-        """
+    def _hits(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """The sorted keys of the shared q-grams, in steps. Bands overlap by half, so each q-gram has two keys."""
         hashes = self._gram_hashes(points)
         positions = np.flatnonzero(self._occupied.take(hashes >> self._shift))
         slots = hashes[positions] >> self._shift
         firsts = self._firsts.take(slots)
         sizes = self._firsts.take(slots + 1) - firsts
-        lead = self._points.shape[1]
-        halves_per_passage = (len(points) + lead) // self._half_band + 2
+        span = len(self._points)
 
         # The hits of one match lie within this many positions, by which neighbouring steps overlap.
-        overlap = lead + self._half_band
+        overlap = self._longest + self._half_band
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // HITS_PER_STEP, prepend=-1))
-        dense = [np.empty(0, np.int64)]
         for begin, end in zip(cuts, [*cuts[1:], len(positions)]):
             step = slice(begin, end + overlap)
             entries, at = ranges(firsts[step], sizes[step]), np.repeat(positions[step], sizes[step])
             shared = self._hashes[entries] == hashes[at]
-            entries, at = entries[shared], at[shared]
-            own_half = (at - self._offsets[entries] + lead) // self._half_band
-            keys = self._passages[entries] * np.int64(halves_per_passage) + own_half
-            halves, counts = np.unique(keys, return_counts=True)
-            counts[:-1] += np.where(np.diff(halves) == 1, counts[1:], 0)
-            dense.append(halves[counts >= self._needed[halves // halves_per_passage]])
-        passages, halves = np.divmod(np.unique(np.concatenate(dense)), halves_per_passage)
-        return passages, halves * self._half_band - lead
-
-    def _align(self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The edits, start and end of the best alignment of each whole passage around its band.
-
-        All bands advance together, one character of their passage at a time. A cell holds its edits times the
-        width, plus the column where its alignment began.
+            places = self._places[entries[shared]]
+            keys = (at[shared] - places + span) // self._half_band * span + places
+            yield np.sort(np.concatenate([keys - span, keys]))
+
+    def _short_hits(self, points: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Those keys at which a gram of half the size is shared, on any diagonal of the band."""
+        places, corners = self._locate(keys)
+        same = points.take(corners + np.arange(2 * self._half_band)[:, None], mode="clip") == self._points[places]
+        for _ in range(self._half_q - 1):
+            same = same[:, :-1] & same[:, 1:]
+        return keys[np.flatnonzero(same.any(axis=0))]
+
+    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place in the items, and the place in the texts that the first diagonal of its band leads to."""
+        bands, places = np.divmod(keys, len(self._points))
+        return places, places + bands * self._half_band - len(self._points)
+
+    def _dense_stretches(self, hits: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """In steps, the keys of every window, at any offset along a band, with as many hits as the lemma demands."""
+        places = hits % len(self._points)
+        items = np.searchsorted(self._ends, places)
+        lasts = np.arange(len(hits)) + self._needed[size][items] - 1
+        spare = self._longest - (hits.take(lasts, mode="clip") + size - hits)
+        dense = (lasts < len(hits)) & (spare >= 0)
+        if not dense.any():
+            return
+        hits, places, items, spare = hits[dense], places[dense], items[dense], spare[dense]
+        lows = hits - np.minimum(spare, places - self._starts[items])
+        highs = hits + np.minimum(self._longest, self._ends[items] - places) + 1
+        lows[1:] = np.maximum(lows[1:], highs[:-1])
+        totals = np.cumsum(highs - lows)
+        for begin in range(0, totals[-1], CHARS_PER_STEP):
+            numbers = np.arange(begin, min(begin + CHARS_PER_STEP + self._longest, totals[-1]))
+            windows = np.searchsorted(totals, numbers, side="right")
+            yield highs[windows] - totals[windows] + numbers
+
+    def _align(self, points: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """The item, edits, length, start and end of the best matching passage, if any, that ends before each key.
+
+        There is a cell for each key and each diagonal of its band. It holds where the longest alignment that ends
+        there began: the number of that key times the width, plus the diagonal. Each pass allows one edit more,
+        which is spent on the last mismatch of the diagonal, so passages at all offsets are aligned at once.
         """
-        width = 4 * self._half_band
-        columns, lengths = np.arange(width, dtype=np.int32), self._lengths[passages]
-        corner = diagonals - self._half_band
-        region = points.take(corner[:, None] + np.arange(self._points.shape[1] + width), mode="clip")
-        wanted, insertions = self._points[passages], columns * width
-        cells = np.tile(columns, (len(passages), 1))
-        for row in range(lengths.max(initial=0)):
-            reached = cells + (region[:, row : row + width] != wanted[:, row, None]) * np.int32(width)
-            np.minimum(reached[:, :-1], cells[:, 1:] + width, out=reached[:, :-1])
-            reached = np.minimum.accumulate(reached - insertions, axis=1) + insertions
-            np.copyto(cells, reached, where=(row < lengths)[:, None])
-        edits, first = np.divmod(cells.min(axis=1), width)
-        return np.array([edits, corner + first, corner + lengths + cells.argmin(axis=1)])
+        places, corners = self._locate(keys)
+        items, width = np.searchsorted(self._ends, places), 2 * self._half_band
+        numbers, diagonals = np.arange(len(keys), dtype=np.int32), np.arange(width, dtype=np.int32)[:, None]
+        own, firsts = numbers * width + diagonals, np.flatnonzero(np.diff(keys, prepend=keys[0]) != 1)
+        differs = points.take(corners - 1 + diagonals, mode="clip") != self._points[places - 1]
+        differs[:, firsts] = True
+        mismatches = np.maximum.accumulate(differs.ravel() * np.arange(own.size)).reshape(own.shape)
+
+        edited, shortest, unmatched = own.copy(), self._shortest[items], np.ones(len(keys), bool)
+        for edits in range(self._half_band):
+            cells = edited.take(mismatches)
+            began = cells.min(axis=0)
+            lengths = numbers - began // width
+            at = np.flatnonzero(unmatched & (lengths >= shortest) & (edits <= self._budgets.take(lengths, mode="clip")))
+            if len(at):
+                unmatched[at] = False
+                starts = corners[at] - lengths[at] + began[at] % width
+                ends = corners[at] + cells[:, at].argmin(axis=0)
+                yield np.array([items[at], np.full(len(at), edits), lengths[at], starts, ends])
+            edited[:, 1:] = cells[:, :-1]
+            np.minimum(edited[:-1, 1:], cells[1:, :-1], out=edited[:-1, 1:])
+            np.minimum(edited[1:], cells[:-1], out=edited[1:])
+            edited[:, firsts] = own[:, firsts]
