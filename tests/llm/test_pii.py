@@ -96,15 +96,50 @@ def test_revealing_words_are_generalised_or_removed(spark):
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
-    docs = town_corpus(spark).union(documents(spark, [(8, "Quillford " + "." * 60 + " a@x.example")]))
-    words = sum(len(re.findall("[A-Za-z]+", text or "")) for (text,) in rows_of(docs, "text"))
-    information = math.log2(words / 8)
+    more = [(8, "Quillford " + "." * 60 + " a@x.example"), (9, "Quillford, Quillford")]
+    docs = town_corpus(spark).union(documents(spark, more))
+    information = math.log2(sum(bool(text) for (text,) in rows_of(docs, "text")) / 3)
     assert rows_of(revealing_terms(docs, Protection(max_disclosure=0.8))) == [
-        ("quillford", pytest.approx((information + math.log2(2 / 3)) / information), "qui*"),
+        ("quillford", pytest.approx((information + math.log2(3 / 4)) / information), "qui*"),
         ("zyxologist", pytest.approx(1), ""),
     ]
 
 
+def test_a_word_far_from_its_identifier_is_hidden(spark):
+    filler = "the mayor of the quiet town is in the mail " * 5
+    letters = [f"Quillford {verb} {filler}Quillford, a@x.example" for verb in ("says", "writes")]
+    found = sanitise(corpus(spark, [*letters, *[filler] * 50])).where("doc_id < 3")
+    assert rows_of(found, "doc_id", "sanitised") == [
+        (0, f"qui* says {filler}qui*, [EMAIL]"),
+        (1, f"qui* writes {filler}qui*, [EMAIL]"),
+        (2, filler),
+    ]
+
+
+@pytest.mark.parametrize("limit", [0.6, Protection().max_disclosure])
+def test_the_frequency_bound_loses_no_revealing_word(spark, limit):
+    draw, rows = random.Random(5), []
+    for _ in range(150):
+        people = draw.sample(range(26), draw.randint(0, 2))
+        own = [chr(97 + person) * size for person in people for size in (2, 4, 5) if draw.random() < 0.7]
+        addresses = {f"{person}@{host}.example" for person in people for host in "xy"[: 1 + person % 2]}
+        rows.append((addresses, ["the", chr(97 + draw.randrange(26)) * draw.randint(2, 9), *own]))
+    rows += rows[:20]
+    texts = [" ".join([*sorted(addresses), "." * 200, *words]) for addresses, words in rows]
+
+    expected = {}
+    for address in set().union(*(addresses for addresses, _ in rows)):
+        holders = [(text, words) for text, (addresses, words) in zip(texts, rows) if address in addresses]
+        for word in {word for _, words in holders for word in words}:
+            together = [text for text, words in holders if word in words]
+            mutual = math.log2(len(rows) * len(together) / len(holders) / sum(word in words for _, words in rows))
+            disclosure = mutual / math.log2(len(rows) / len(holders))
+            if len(set(together)) >= 2 and disclosure > expected.get(word, limit):
+                expected[word] = disclosure
+    found = revealing_terms(corpus(spark, texts), Protection(max_disclosure=limit))
+    assert expected and dict(rows_of(found, "term", "disclosure")) == pytest.approx(expected)
+
+
 def test_the_sample_report(spark, sample_dir):
     texts = sample_texts(sample_dir)
     found = find_personal_data(spark, sample_dir).collect()

@@ -1,8 +1,9 @@
 """Hiding personal data, and the words that would give it away. All of it runs in Spark SQL.
 
 A word discloses an entity to the degree that their pointwise mutual information reaches the entity's information
-content (Sánchez and Batet, 2016). Both are estimated from every word of the corpus. A disclosure of 1 means that
-the word occurs only beside that entity, so that hiding the entity alone would protect nobody.
+content (Sánchez and Batet, 2016). Both are estimated by counting the documents that hold the word, the entity, and
+both. A disclosure of 1 means that the word occurs only in documents with that entity, so that hiding the entity
+alone would protect nobody.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import characters, fixed_width, let
 from tradeloom.llm.documents import broadcast_if_small, document_key, packed, unpacked, whole_text
 from tradeloom.llm.spans import LETTER, digits_of, entity_spans, no_spans, replace_spans, spans_of, whole_words
 from tradeloom.plans.workspace import Store, materialize, scratch_tables
@@ -27,13 +27,12 @@ class Protection:
     """What is protected, and when a word counts as revealing it.
 
     The entities are all e-mail addresses, IP addresses, card numbers and phone numbers, and the given ``names``.
-    A word goes with an entity where it lies within ``context_chars`` of it. It is revealing if it does so in at
-    least ``min_texts`` different texts, and its disclosure exceeds ``max_disclosure``. ``generalise`` maps a
-    lower-case word to a broader term, such as its parent in a taxonomy, or to null if there is none.
+    A word goes with every entity of its document, however far apart they are. It is revealing if it does so in at
+    least ``min_texts`` different texts, and its disclosure exceeds ``max_disclosure``. ``generalise`` is an SQL
+    expression from a lower-case word to a broader term, such as its parent in a taxonomy, or to null if there is none.
     """
 
     names: Sequence[str] = ()
-    context_chars: int = 60
     min_texts: int = 2
     max_disclosure: float = 0.98
     generalise: Callable[[Column], Column] = first_letters
@@ -60,66 +59,89 @@ def revealing_terms(docs: DataFrame, protection: Protection = Protection()) -> D
     That is its generalisation, or empty if there is none or if that is revealing too.
     """
     with scratch_tables(docs.sparkSession) as store:
-        words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-        vocabulary = store(words.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("occurrences")))
-        revealing = _disclosures(store(_contexts(docs, protection)), vocabulary, protection, store)
+        revealing = _disclosures(store(_contents(docs, protection)), protection, store)
         terms = revealing.where(~F.col("general")).withColumn("broader", protection.generalise(F.col("term")))
         too_narrow = revealing.where("general").select(F.col("term").alias("broader"), F.lit("").alias("removal"))
         replacement = F.coalesce("removal", "broader", F.lit("")).alias("replacement")
         return materialize(terms.join(too_narrow, "broader", "left").select("term", "disclosure", replacement))
 
 
-def _contexts(docs: DataFrame, protection: Protection) -> DataFrame:
-    """A row for each whole ``word`` near each mention of an ``entity``, with a ``text_hash``.
+def _contents(docs: DataFrame, protection: Protection) -> DataFrame:
+    """The ``text_hash`` of each document with a text, its distinct ``entities``, and its other distinct ``words``."""
 
-    The context is of fixed width, so the rows grow with the mentions and not with mentions times words.
-    """
-    width = F.lit(protection.context_chars + 1)
-    margin = F.repeat(F.lit(" "), width)
-
-    def mention(wide: Column, span: Column) -> Column:
+    def entity(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), digits_of(span["value"])).otherwise(F.lower(span["value"]))
-        before, after = characters(wide, span["start"], width), characters(wide, span["end"] + width, width)
-        # The context has one character too many at either end, so a word that touches an end does not fit in.
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{LETTER}+|{LETTER}++\z", "")
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), context.alias("context"))
-
-    def mentions(spans: Column) -> Column:
-        padded = fixed_width(F.concat(margin, "text", margin))
-        found = let(padded, lambda wide: F.transform(spans, lambda span: mention(wide, span)))
-        return F.when(F.array_size(spans) > 0, found)
-
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
-    found = texts.select("text_hash", F.inline(let(entity_spans(whole_text(), protection.names), mentions)))
-    words = found.select("entity", "text_hash", F.explode(_words(F.col("context"))).alias("word"))
-    return words.withColumn("word", F.lower("word"))
-
-
-def _disclosures(contexts: DataFrame, vocabulary: DataFrame, protection: Protection, store: Store) -> DataFrame:
-    """Every revealing ``term`` and its ``disclosure``, among the words and, marked ``general``, the broader terms."""
-    levels = F.inline(
-        F.array(
-            F.struct(F.lit(False).alias("general"), F.col("word").alias("term")),
-            F.struct(F.lit(True).alias("general"), protection.generalise(F.col("word")).alias("term")),
-        )
+        return F.xxhash64(span["kind"], value)
+
+    found = docs.where(F.col("text") != "").select("text", entity_spans(whole_text(), protection.names).alias("spans"))
+    blanks = F.transform("spans", lambda span: span.withField("replacement", F.lit(" ")))
+    words = F.transform(_words(replace_spans(F.col("text"), F.col("blanks"))), lambda word: F.lower(word))
+    return found.withColumn("blanks", blanks).select(
+        F.xxhash64("text").alias("text_hash"),
+        F.array_distinct(F.transform("spans", entity)).alias("entities"),
+        F.array_distinct(words).alias("words"),
     )
-    all_words = vocabulary.agg(F.sum("occurrences")).first()[0] or 0
-    by_term = vocabulary.select(levels, "occurrences").groupBy("general", "term")
-    by_entity = contexts.groupBy("entity").agg(F.count("*").alias("near_entity"))
-    pairs = contexts.select(levels, "entity", "text_hash").groupBy("general", "term", "entity")
-    pairs = pairs.agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+
+
+def _disclosures(contents: DataFrame, protection: Protection, store: Store) -> DataFrame:
+    """Every revealing ``term`` and its ``disclosure``, among the words and, marked ``general``, the broader terms.
+
+    A term shares at most all of an entity's documents. The two are paired only if that would make it revealing.
+    """
+    total = contents.count()
+
+    def disclosure(together: Column, with_entity: Column) -> Column:
+        return 1 + F.try_divide(F.log2(together / F.col("with_term")), F.log2(total / with_entity))
+
+    def may_reveal(with_entity: Column) -> Column:
+        return disclosure(with_entity, with_entity) > protection.max_disclosure
+
+    holders = store(_recurring_entities(contents, total, protection, store))
+    commonest = holders.agg(F.max("commonest")).first()[0] or 1
+    counts = _terms(contents, protection).groupBy("general", "term").agg(F.count("*").alias("with_term"))
+    rare = store(counts.where((F.col("with_term") >= protection.min_texts) & may_reveal(F.lit(commonest))))
+
     # Spark splits the hot keys of a join with a stored table, but not of one that continues an aggregation.
-    occurrences = store(by_term.agg(F.sum("occurrences").alias("occurrences")))
-    supported = pairs.where(F.col("texts") >= protection.min_texts)
-    counted = supported.join(occurrences, ["general", "term"]).join(by_entity, "entity")
-
-    information = F.log2(all_words / F.col("near_entity"))
-    mutual = information + F.log2(F.least(F.col("together") / F.col("occurrences"), F.lit(1.0)))
-    disclosure = F.max(F.when(information > 0, mutual / information)).alias("disclosure")
-    highest = counted.groupBy("general", "term").agg(disclosure)
+    texts = contents.drop("entities").join(broadcast_if_small(holders), "text_hash")
+    texts = store(texts.drop("entities").dropDuplicates(["text_hash"]))
+    terms = _terms(texts, protection, "text_hash", "commonest").join(broadcast_if_small(rare), ["general", "term"])
+    by_text = terms.where(may_reveal(F.col("commonest"))).groupBy("text_hash")
+    candidates = store(by_text.agg(F.collect_list(F.struct("general", "term", "with_term")).alias("terms")))
+
+    pairs = candidates.join(broadcast_if_small(holders), "text_hash").select("copies", "terms", F.inline("entities"))
+    pairs = pairs.select("copies", "entity", "with_entity", F.inline("terms")).where(may_reveal(F.col("with_entity")))
+    pairs = pairs.groupBy("general", "term", "with_term", "entity", "with_entity")
+    counted = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    supported = counted.where(F.col("texts") >= protection.min_texts).groupBy("general", "term")
+    highest = supported.agg(F.max(disclosure(F.col("together"), F.col("with_entity"))).alias("disclosure"))
     return store(highest.where(F.col("disclosure") > protection.max_disclosure))
 
 
+def _recurring_entities(contents: DataFrame, total: int, protection: Protection, store: Store) -> DataFrame:
+    """By ``text_hash``, the text's ``copies``, its recurring ``entities``, and the documents of the ``commonest``.
+
+    Entities that occur in the very same texts are disclosed alike, so a repeated list of addresses counts as one.
+    An entity that is in all ``total`` documents holds no information.
+    """
+    found = contents.select("text_hash", F.explode("entities").alias("value"))
+    mentions = store(found.groupBy("text_hash", "value").agg(F.count("*").alias("copies")))
+    counts = mentions.groupBy("value").agg(
+        F.bit_xor("text_hash").alias("entity"), F.sum("copies").alias("with_entity"), F.count("*").alias("texts")
+    )
+    recurring = store(counts.where((F.col("texts") >= protection.min_texts) & (F.col("with_entity") < total)))
+    by_text = mentions.join(broadcast_if_small(recurring), "value").groupBy("text_hash", "copies")
+    entities = F.collect_set(F.struct("entity", "with_entity"))
+    return by_text.agg(entities.alias("entities"), F.max("with_entity").alias("commonest"))
+
+
+def _terms(texts: DataFrame, protection: Protection, *keep: str) -> DataFrame:
+    """A row for each of a text's ``words`` and, marked ``general``, for each distinct broader term of them."""
+    broader = F.array_distinct(F.transform("words", lambda word: protection.generalise(word)))
+    levels = texts.select(*keep, F.posexplode(F.array("words", broader)).alias("level", "terms"))
+    terms = levels.select(*keep, (F.col("level") == 1).alias("general"), F.explode("terms").alias("term"))
+    return terms.where(F.col("term").isNotNull())
+
+
 def _terms_by_document(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """By document ``key``, ``terms``: a map from its revealing words, as they are written, to their replacements."""
     texts = docs.select(document_key().alias("key"), "text")
