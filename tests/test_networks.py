@@ -16,10 +16,12 @@ from tradeloom.networks.communities import community_history
 from tradeloom.networks.complexity import exporter_complexity
 from tradeloom.networks.components import supply_blocs
 from tradeloom.networks.scaling import scale_to_totals
+from tradeloom.operators import relatedness
 from tradeloom.operators.relatedness import product_density
 from tradeloom.operators.similarity import product_mix_similarity
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans.frames import literal_frame
+from tradeloom.plans.groups import apply_to_groups, groups_fit
 
 CODES = ["".join(letters) for letters in itertools.product("ABCDEF", repeat=3)]
 
@@ -72,6 +74,20 @@ def test_density_does_not_depend_on_the_blocks(spark, tiny_dir):
     assert_same(product_density(imports, pairs_per_block=200), product_density(imports))
 
 
+def test_a_density_task_gets_only_two_blocks_of_products(spark, monkeypatch):
+    flows = [(2020, CODES[(n + step) % 7], "XXX", f"{100 + n:06}", 1.0 + n) for n in range(60) for step in (0, 1)]
+    imports = imports_frame(spark, flows)
+    expected = product_density(imports).toArrow()
+    assert expected.num_rows == 7 * 60
+
+    def apply_to_small_groups(frame, keys, *rest):
+        assert groups_fit(frame.select(*keys, "cmd_code").distinct(), keys, 30)
+        return apply_to_groups(frame, keys, *rest)
+
+    monkeypatch.setattr(relatedness, "apply_to_groups", apply_to_small_groups)
+    assert_same(product_density(imports, pairs_per_block=36), expected)
+
+
 def test_similarity_does_not_depend_on_the_blocks(spark, tiny_dir):
     imports = DataFolder(spark, tiny_dir).imports
     assert_same(product_mix_similarity(imports, block_size=5), product_mix_similarity(imports))

@@ -1,12 +1,14 @@
 """How close each product lies to those that a country specialises in: the density of Hidalgo and others (2007).
 
-A self-join on the exporter would emit a row for every two of its products. Instead each task takes a block of one
-year's products, and multiplies it with that year's table of specialities.
+A self-join on the exporter would emit a row for every two of its products. Instead each task takes two blocks of one
+year's products and compares them as matrices, and the sums of these tiles are added up.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import index_labels
@@ -14,7 +16,7 @@ from tradeloom.operators.structure import revealed_advantage
 from tradeloom.plans.groups import apply_to_groups
 from tradeloom.plans.workspace import materialize
 
-# A task compares this many pairs of products, however many products there are.
+# A task compares about this many pairs of products, however many products there are.
 PAIRS_PER_BLOCK = 4_000_000
 
 # Sums in different orders can put a share that equals the world's a rounding error below it.
@@ -28,25 +30,40 @@ def product_density(imports: DataFrame, pairs_per_block: int = PAIRS_PER_BLOCK)
     """
     specialised = revealed_advantage(imports).where(F.col("rca") >= _AT_LEAST_ONE)
     specialities = materialize(specialised.select("year", "exporter", "cmd_code"))
-    blocks = specialities.select("cmd_code").distinct().count() ** 2 // pairs_per_block + 1
-    copies = specialities.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tiles = copies.withColumn("in_block", F.pmod(F.xxhash64("cmd_code"), F.lit(blocks)) == F.col("block"))
-    schema = "exporter string, cmd_code string, is_specialised boolean, density double"
-    return apply_to_groups(tiles, ["year", "block"], _block_density, schema).drop("block")
-
-
-def _block_density(specialities: pa.Table) -> dict[str, np.ndarray]:
-    (exporters, exporter), (products, product) = (index_labels(specialities[key]) for key in ("exporter", "cmd_code"))
-    matrix = np.zeros((len(products), len(exporters)))
-    matrix[product, exporter] = 1
-    block, specialists = np.unique(product[specialities["in_block"].to_numpy()]), matrix.sum(axis=1)
-    proximity = matrix[block] @ matrix.T / np.maximum(specialists[block, None], specialists)
-    proximity[np.arange(len(block)), block] = 0
-    with np.errstate(invalid="ignore"):
-        density = proximity @ matrix / proximity.sum(axis=1, keepdims=True)
+    blocks = specialities.select("cmd_code").distinct().count() // isqrt(pairs_per_block) + 1
+    placed = specialities.withColumn("home", F.pmod(F.xxhash64("cmd_code"), F.lit(blocks)))
+    copies = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    scored = copies.selectExpr(*specialities.columns, "home AS block", "partner AS other", "true AS is_scored")
+    around = copies.selectExpr(*specialities.columns, "partner AS block", "home AS other", "false AS is_scored")
+    schema = "exporter string, cmd_code string, is_total boolean, is_specialised boolean, proximity double"
+    tiles = apply_to_groups(scored.union(around), ["year", "block", "other"], _tile_sums, schema)
+    sums = tiles.groupBy("year", "exporter", "cmd_code", "is_total").agg(
+        F.bool_or("is_specialised").alias("is_specialised"), F.sum("proximity").alias("proximity")
+    )
+    total = F.max(F.when(F.col("is_total"), F.col("proximity"))).over(Window.partitionBy("year", "cmd_code"))
+    shares = sums.withColumn("density", F.try_divide("proximity", total))
+    return shares.where("NOT is_total").drop("is_total", "proximity")
+
+
+def _tile_sums(specialities: pa.Table) -> dict[str, np.ndarray]:
+    """Each scored product's proximity to each exporter's specialities in the other block, and to that whole block."""
+    exporters, exporter = index_labels(specialities["exporter"])
+    products, product = index_labels(specialities["cmd_code"])
+    is_scored, is_total = specialities["is_scored"].to_numpy(), np.arange(len(exporters) + 1) == len(exporters)
+
+    def block(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        members, member = np.unique(product[rows], return_inverse=True)
+        matrix = np.zeros((len(members), len(is_total)))
+        matrix[member, exporter[rows]] = 1
+        return members, matrix
+
+    (own, scored), (others, around) = block(is_scored), block(~is_scored)
+    proximity = scored @ around.T / np.maximum(scored.sum(axis=1)[:, None], around.sum(axis=1))
+    proximity[own[:, None] == others] = 0
     return {
-        "exporter": np.tile(exporters, len(block)),
-        "cmd_code": np.repeat(products[block], len(exporters)),
-        "is_specialised": matrix[block].ravel() > 0,
-        "density": density.ravel(),
+        "exporter": np.tile(np.append(exporters, None), len(own)),
+        "cmd_code": np.repeat(products[own], len(is_total)),
+        "is_total": np.tile(is_total, len(own)),
+        "is_specialised": scored.ravel() > 0,
+        "proximity": (proximity @ (around + is_total)).ravel(),
     }
