@@ -61,6 +61,24 @@ def test_labels_without_contrast_give_a_constant_model(spark, labels, grade):
     assert rows_of(score_toxicity(docs, constant), "expected_severity", "toxic") == [(grade, grade > 0)] * 2
 
 
+def test_a_passage_that_many_examples_share_adds_no_rows(spark, monkeypatch):
+    passage = " ".join(WORDS[:100])
+    docs = documents(spark, [(number, f"item{number} {passage if number % 2 else 'plain'}") for number in range(200)])
+    labels = literal_frame(spark, [(number, number % 2) for number in range(200)], "doc_id long, grade int")
+    to_arrow, sizes = type(docs).toArrow, []
+
+    def counted(frame):
+        table = to_arrow(frame)
+        sizes.extend([len(table)] * ("example" in frame.columns))
+        return table
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", counted)
+        fitted = train_severity_model(docs, labels, training=Training(min_z=0.5))
+    assert len(fitted.features) > 50 and max(sizes) == 200
+    assert rows_of(score_toxicity(docs, fitted), "doc_id", "grade") == rows_of(labels)
+
+
 def test_held_out_sample_labels(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     fitted = train_severity_model(docs, labels.where("doc_id % 4 > 0"), "toxic", Training(top_grade_steps=2))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,13 @@ from tradeloom.llm.batches import as_lists, map_slices
 from tradeloom.llm.documents import whole_text
 from tradeloom.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from tradeloom.llm.word_features import FEATURE_BITS, word_features
-from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.workspace import scratch_tables
 
 # A feature's lean towards high or low grades is shrunk as if this many average examples had it as well.
 LEAN_SMOOTHING = 5
 
+_CELLS = "cells array<struct<feature: int, value: float>>"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -89,17 +91,15 @@ def train_severity_model(
     """
     with scratch_tables(docs.sparkSession) as store:
         examples = store(_examples(docs, labels, grade, training.max_examples))
-        graded = examples.select("example", "grade").toArrow().sort_by("example")
-        cells = examples.select("example", "grade", F.inline("cells"))
-        features, leans = _telling_features(cells, training)
-        chosen = literal_frame(docs.sparkSession, zip(features.tolist()), "feature int")
-        found = cells.join(F.broadcast(chosen), "feature").drop("grade").toArrow()
+        features, leans = _telling_features(examples.select("grade", F.inline("cells")), training)
+        narrowed = map_slices(examples, "cells", partial(_chosen_cells, features), _CELLS, ["example", "grade"])
+        graded = narrowed.toArrow().sort_by("example")
 
     # Scaling a feature by its lean lets the penalty spare the features that tell most.
-    found = found.sort_by([("example", "ascending"), ("feature", "ascending")])
-    columns = np.searchsorted(features, found["feature"].to_numpy())
-    rows = np.searchsorted(graded["example"].to_numpy(), found["example"].to_numpy())
-    matrix = SparseRows(len(graded), rows, columns, found["value"].to_numpy() * leans[columns])
+    lists = graded["cells"].combine_chunks()
+    found, rows = lists.flatten(), lists.value_parent_indices().to_numpy()
+    columns = np.searchsorted(features, found.field("feature").to_numpy())
+    matrix = SparseRows(len(graded), rows, columns, found.field("value").to_numpy() * leans[columns])
     grades, thresholds, weights = _fit(matrix, len(features), graded["grade"].to_numpy(), training)
     return SeverityModel(grades, thresholds, features, weights * leans)
 
@@ -111,8 +111,7 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, limit: int) -> Dat
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.withColumn("example", F.xxhash64(whole_text()))
     distinct = _first_by(_first_by(texts, "doc_id", F.asc("example")), "example", F.desc("grade"))
-    schema = "cells array<struct<feature: int, value: float>>"
-    return map_slices(distinct, "text", _feature_cells, schema, ["example", "grade"])
+    return map_slices(distinct, "text", _feature_cells, _CELLS, ["example", "grade"])
 
 
 def _first_by(rows: DataFrame, key: str, order: Column) -> DataFrame:
@@ -128,6 +127,13 @@ def _feature_cells(texts: pa.Array) -> list[pa.Array]:
     return [as_lists(cells, np.bincount(found.rows, minlength=len(texts)))]
 
 
+def _chosen_cells(features: np.ndarray, lists: pa.Array) -> list[pa.Array]:
+    """Each example's list of cells, with only those of ``features`` left in it."""
+    cells, owners = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    is_chosen = np.isin(cells.field("feature").to_numpy(), features)
+    return [as_lists(cells.filter(is_chosen), np.bincount(owners[is_chosen], minlength=len(lists)))]
+
+
 def _telling_features(cells: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The selected features in rising order, and how far each one's mean grade leans from the overall mean."""
     mean, deviation = cells.agg(F.avg("grade"), F.stddev_pop("grade")).first()
