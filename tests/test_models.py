@@ -1,6 +1,7 @@
 """Models against brute-force fits with a column for every effect, and against held-out years."""
 
 import itertools
+from contextlib import nullcontext
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from tests.support import assert_same, imports_frame, rows_of, sql_frame
 from tradeloom.jobs import models
 from tradeloom.jobs.panels_sql import SQUARE_PANEL
 from tradeloom.jobs.shared_sql import statement
+from tradeloom.models import absorption
 from tradeloom.models.absorption import absorb
 from tradeloom.models.clustering import importer_types
 from tradeloom.models.design import CLASSIC_TERMS, COST_TERMS, COUNTRY_YEAR_EFFECTS
@@ -24,6 +26,7 @@ from tradeloom.models.structural import fit_structural
 from tradeloom.models.weights import estimate_weights
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.plans.frames import literal_frame
+from tradeloom.plans.workspace import scratch_tables
 
 COUNTRIES = [letter * 3 for letter in "ABCDEFGHIJKL"]
 LINKS_WITH_GDP = "year int, exporter string, importer string, trade_value double, gdp_exporter double"
@@ -139,6 +142,26 @@ def test_absorbing_collects_nothing_but_sums(pairs, monkeypatch, max_links):
     np.testing.assert_allclose(absorbed.gram, residuals.T @ residuals, rtol=1e-9)
 
 
+@pytest.mark.parametrize("others", [COUNTRY_YEAR_EFFECTS, ()], ids=["three_way", "one_way"])
+def test_the_steps_of_a_large_absorption_broadcast_nothing(spark, monkeypatch, capsys, others):
+    cells = itertools.product(COUNTRIES[:4], COUNTRIES[4:9], range(2000, 2003))
+    rows = pd.DataFrame(cells, columns=["exporter", "importer", "year"]).iloc[1:].reset_index(drop=True)
+    rows = rows.assign(**dict.fromkeys(COST_TERMS, 0.1), value=np.random.default_rng(3).normal(size=len(rows)))
+    effects, columns = [("exporter", "importer"), *others], ["contig", "value"]
+    with scratch_tables(spark) as store:
+
+        def explained(frame):
+            frame.explain()
+            return store(frame)
+
+        monkeypatch.setattr(absorption, "scratch_tables", lambda _: nullcontext(explained))
+        absorbed = absorb(spark.createDataFrame(pa.table(rows)), effects, columns, max_links=0)
+    assert "Broadcast" not in capsys.readouterr().out
+    dummies = with_dummies(rows, effects)[:, len(COST_TERMS) :]
+    residuals = rows[columns] - dummies @ np.linalg.lstsq(dummies, rows[columns])[0]
+    np.testing.assert_allclose(absorbed.gram, residuals.T @ residuals, rtol=1e-9, atol=1e-12)
+
+
 def test_poisson_coefficients(spark, data_dir):
     rows = with_terms(sql_frame(SQUARE_PANEL, data_dir), gdp=True)
     design = rows[list(CLASSIC_TERMS)].to_numpy()

@@ -2,24 +2,25 @@
 
 By the Frisch-Waugh-Lovell theorem it is enough to regress every column on the effects and keep the residuals.
 The normal equations of those regressions are sparse: they hold the number of rows that each two groups share.
-Conjugate gradients solve them on the executors: in one task if they have been counted and fit, and otherwise with
-every vector in a DataFrame. Both give the same effects, and only a few sums per column are ever collected.
+Conjugate gradients solve them on the executors, in one task if they fit. Otherwise the effect with the most groups
+is swept out by subtracting its means, the rows are dealt into tiles, and the vectors of the other effects stay in
+a DataFrame that meets the tiles by shuffle. Both give the same residuals, and a step collects only a few sums.
 """
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import index_labels
 from tradeloom.models.linear import cross_products, symmetric
 from tradeloom.networks import MAX_LINKS_PER_TASK
 from tradeloom.plans.groups import apply_to_groups
-from tradeloom.plans.sizing import BROADCAST_BYTES
+from tradeloom.plans.sizing import BROADCAST_BYTES, task_count
 from tradeloom.plans.workspace import Store, materialize, scratch_tables
 
 # Sums of products of the residuals are off by only the square of this.
@@ -52,20 +53,35 @@ def absorb(
     named = [F.concat_ws("|", F.lit(place), *keys).alias(labels[place]) for place, keys in enumerate(effects)]
     with scratch_tables(observations.sparkSession) as store:
         rows = store(observations.select(*named, *keep, *columns))
-        n_obs, before = rows.agg(F.count("*"), cross_products(columns)).first()
-        equations = store(_normal_equations(rows, labels, columns))
-        links, groups = equations.agg(F.count("*"), F.count("gap")).first()
-        strategy = "broadcast" if groups * (200 + 32 * len(columns)) <= BROADCAST_BYTES else "merge"
-        if links <= max_links:
-            fitted = store(_solve_in_tasks(equations, len(columns))).hint(strategy)
+        distinct = [F.approx_count_distinct(F.xxhash64(*ends)) for ends in combinations_with_replacement(labels, 2)]
+        n_obs, before, counts = rows.agg(F.count("*"), cross_products(columns), F.array(*distinct)).first()
+        scale, links = np.diag(symmetric(before)), symmetric(counts)
+        if links.sum() <= max_links:
+            fitted = store(_solve_in_tasks(_normal_equations(rows, labels, columns), len(columns)))
+            rows = _without_effects(rows, fitted, labels, columns)
         else:
-            fitted = _solve_by_joins(equations, len(columns), strategy, store)
-        for label in labels:
-            net = {name: F.col(name) - F.col("_effect")[place] for place, name in enumerate(columns)}
-            rows = rows.join(fitted.toDF(label, "_effect"), label).withColumns(net).drop(label, "_effect")
+            swept = labels.pop(np.diag(links).argmax())
+            if labels:
+                tiled = rows.withColumn("_tile", F.pmod(F.xxhash64(swept), F.lit(task_count(rows, n_obs))))
+                fitted = _solve_in_tiles(tiled, swept, labels, columns, TOLERANCE**2 * scale, store)
+                rows = _without_effects(rows, fitted, labels, columns)
+            rows = _without_means(rows, swept, columns)
         residuals = materialize(rows)
     gram = symmetric(residuals.agg(cross_products(columns)).first()[0])
-    return Absorbed(residuals, n_obs, gram, np.diag(symmetric(before)))
+    return Absorbed(residuals, n_obs, gram, scale)
+
+
+def _without_effects(rows: DataFrame, fitted: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    strategy = "broadcast" if fitted.count() * (200 + 32 * len(columns)) <= BROADCAST_BYTES else "merge"
+    net = {name: F.col(name) - F.col("_effect")[place] for place, name in enumerate(columns)}
+    for label in labels:
+        rows = rows.join(fitted.toDF(label, "_effect").hint(strategy), label).withColumns(net).drop(label, "_effect")
+    return rows
+
+
+def _without_means(rows: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(label)
+    return rows.withColumns({name: F.col(name) - F.avg(name).over(group) for name in columns}).drop(label)
 
 
 def _normal_equations(rows: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -103,28 +119,35 @@ def _conjugate_gradients(equations: pa.Table) -> dict[str, np.ndarray]:
     raise ArithmeticError(f"The fixed effects did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def _solve_by_joins(equations: DataFrame, width: int, strategy: str, store: Store) -> DataFrame:
-    """The same effects from the form of Chronopoulos and Gear, which takes one product with the matrix per step.
+def _solve_in_tiles(
+    rows: DataFrame, swept: str, labels: Sequence[str], columns: Sequence[str], goal: np.ndarray, store: Store
+) -> DataFrame:
+    """The effects of ``labels`` net of that of ``swept``, each group of which has to lie in one ``_tile``.
 
-    Vectors are kept divided by the size of their group: ``gap`` is the mean residual in it.
+    The form of Chronopoulos and Gear takes one product with the matrix per step. Vectors are kept divided by the
+    size of their group: ``gap`` is the mean residual in it. A column is solved when its error is within ``goal``.
     """
-    places, matrix = range(width), equations.drop("gap")
-    state = equations.where("label = other").selectExpr("label", "shared AS size", "gap")
+    places = range(width := len(columns))
+    groups = rows.select("_tile", swept, *labels)
+    tiles = store(apply_to_groups(groups, ["_tile"], _number_groups, "swept array<int>, others array<int>"))
+    members = _without_means(rows, swept, columns).withColumn("label", F.explode(F.array(*labels))).groupBy("label")
+    means = F.array(*map(F.avg, columns))
+    state = store(members.agg(F.count("*").alias("size"), F.collect_set("_tile").alias("tiles"), means.alias("gap")))
     state = state.withColumns(dict.fromkeys(["effect", "direction", "change"], F.lit([0.0] * width)))
 
     def sums(term: str) -> Column:
         return F.expr(f"array({', '.join(f'coalesce(sum({term.format(place)}), 0)' for place in places)})")
 
-    goal, previous, step = None, np.full(width, np.inf), np.ones(width)
+    previous, step = np.full(width, np.inf), np.ones(width)
     for _ in range(_MAX_ITERATIONS):
-        gaps = state.selectExpr("label AS other", "gap").hint(strategy)
-        images = matrix.join(gaps, "other").groupBy("label").agg(sums("shared * gap[{}]").alias("image"))
-        state = store(images.join(state.hint(strategy), "label"))
+        gaps = state.selectExpr("explode(tiles) AS _tile", "label", "gap").groupBy("_tile")
+        shares = tiles.groupBy("_tile").cogroup(gaps).applyInArrow(_tile_product, "label string, image array<double>")
+        images = shares.groupBy("label").agg(sums("image[{}]").alias("image"))
+        state = store(images.join(state.hint("merge"), "label"))
         products = state.agg(sums("size * gap[{0}] * gap[{0}]"), sums("image[{0}] * gap[{0}]"))
         error, curvature = np.array(products.first())
-        goal = TOLERANCE**2 * error if goal is None else goal
         if not (is_open := error > goal).any():
-            return state.select("label", "effect").hint(strategy)
+            return state.select("label", "effect")
         with np.errstate(divide="ignore", invalid="ignore"):
             momentum = np.where(is_open, error / previous, 0)
             step, previous = np.where(is_open, error / (curvature - momentum * error / step), 0), error
@@ -138,5 +161,24 @@ def _solve_by_joins(equations: DataFrame, width: int, strategy: str, store: Stor
     raise ArithmeticError(f"The fixed effects did not converge in {_MAX_ITERATIONS} iterations")
 
 
+def _number_groups(tile: pa.Table) -> dict[str, list[np.ndarray]]:
+    """A tile as one row: each observation's swept group, and its other groups by their place in label order."""
+    swept, *others = tile.columns
+    numbers = {"swept": index_labels(swept)[1], "others": np.concatenate(index_labels(*others)[1:])}
+    return {name: [values.astype(np.int32)] for name, values in numbers.items()}
+
+
+def _tile_product(tile: pa.Table, gaps: pa.Table) -> pa.Table:
+    """A tile's share of the product of the normal equations with the ``gap`` of every group that it has rows of."""
+    swept, others = (tile[name][0].values.to_numpy().astype(np.intp) for name in ("swept", "others"))
+    others, sizes, gaps = others.reshape(-1, len(swept)), np.bincount(swept), gaps.sort_by("label")
+    images = []
+    for gap in gaps["gap"].combine_chunks().flatten().to_numpy().reshape(len(gaps), -1).T:
+        fitted = gap[others].sum(axis=0)
+        net = fitted - (np.bincount(swept, fitted) / sizes)[swept]
+        images.append(sum(np.bincount(groups, net, len(gaps)) for groups in others))
+    return pa.table({"label": gaps["label"], "image": list(np.column_stack(images))})
+
+
 def _plus(vector: Column, factors: np.ndarray, other: str) -> Column:
     return F.transform(vector, lambda value, place: value + F.get(F.lit(factors), place) * F.get(other, place))

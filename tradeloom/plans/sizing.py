@@ -1,5 +1,6 @@
 """Size checks that decide between a cheap plan for small data and a general one for the rest."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ ROW_GROUP_BYTES = 128 * MEBIBYTE
 SPREAD_TASK_BYTES = MEBIBYTE // 8
 SPREAD_RUN_ROWS = 512
 
+# The rows that a task is given where it has to hold about all of them at once.
+TASK_ROWS = 250_000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate, as ``explain("cost")`` shows it. No job runs."""
@@ -30,6 +34,11 @@ def has_rows(frame: DataFrame) -> bool:
     return bool(frame.select().take(1))
 
 
+def task_count(frame: DataFrame, rows: int) -> int:
+    """The tasks that share a frame of so many rows with about ``TASK_ROWS`` each, and at least one for every core."""
+    return max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+
+
 def lookup(table: DataFrame, unique_by: Sequence[str] = ()) -> DataFrame:
     """Prepare the small side of a join so that the large side need not be shuffled.
 
