@@ -205,6 +205,16 @@ def test_csv_is_conventional_and_loses_nothing(spark, output):
     assert [line[-1] for line in lines] == [row[0] or "" for row in rows]
 
 
+def test_a_large_csv_export_comes_in_headed_files_that_tasks_can_share(spark, output):
+    frame = spark.range(0, 250_000, numPartitions=1).selectExpr(
+        "id", "'two\\nlines' AS note", *(f"{place} AS c{place}" for place in range(38))
+    )
+    read_back = save(frame, str(output), "csv").read()
+    assert rows_of(read_back.groupBy(F.input_file_name()).count(), "count") == [(50_000,), (100_000,), (100_000,)]
+    assert all(Path(path).read_text().startswith("id,note,c0,") for path in data_files(output))
+    assert_same(read_back, frame)
+
+
 def test_every_row_is_either_accepted_or_set_aside(spark, odd_dir, output):
     broken = validate_trade(spark, odd_dir, str(output))
     accepted = spark.read.parquet(f"{output}/validated/status=accepted")
