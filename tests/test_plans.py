@@ -16,6 +16,7 @@ from tradeloom.jobs.panels import panel_last_known_indicators, panel_yearly_grav
 from tradeloom.jobs.studies import study_trade
 from tradeloom.operators.countries import select_reporters
 from tradeloom.operators.ranking import number_rows
+from tradeloom.operators.reconciliation import world_against_partners
 from tradeloom.operators.studies import loaded_trade
 from tradeloom.operators.trade import load_trade, with_year
 from tradeloom.operators.validation import with_reasons
@@ -113,6 +114,17 @@ def test_validation_shuffles_only_the_rows_that_may_be_copies(large_inputs, tiny
     assert all("LeftSemi" in branch.rpartition("Exchange hash")[2] for branch in branches if "Exchange hash" in branch)
 
 
+@pytest.mark.parametrize("products", [200, 600])
+def test_world_totals_are_checked_in_more_tasks_as_the_trade_grows(spark, monkeypatch, plan_of, products):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    partners = ("W00", "BBB", "BBB", "CCC", None)
+    rows = [{"cmd_code": str(code), "partner_iso": partner} for code in range(products) for partner in partners]
+    checked = world_against_partners(trade_frame(spark, *rows))
+    assert plan_of(checked).count(") Exchange") == 1
+    assert checked.rdd.getNumPartitions() >= len(rows) // 50
+    assert rows_of(checked, "world_value", "partner_value", "partner_count") == [(1.0, 4.0, 2)] * products
+
+
 def test_scratch_tables_go_with_their_block_and_leave_the_session_as_it_was(spark):
     settings = spark.conf.getAll
     with scratch_tables(spark) as store:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradeloom.config import WORLD, Choice, TradeSlice
@@ -10,7 +10,7 @@ from tradeloom.functions.numbers import is_finite
 from tradeloom.functions.text import chapter_of
 from tradeloom.operators.flows import FLOW, both_directions_by
 from tradeloom.operators.trade import select_slice, with_year
-from tradeloom.plans.sizing import lookup
+from tradeloom.plans.sizing import lookup, task_count
 from tradeloom.plans.workspace import materialize
 
 
@@ -38,7 +38,7 @@ def world_against_partners(trade: DataFrame) -> DataFrame:
     """Each reported world total beside the sum over partners, and ``coverage``, their ratio."""
     key = ["year", "reporter_iso", "flow_code", "cmd_code"]
     is_world, value = F.col("partner_iso").eqNullSafe(WORLD), F.col("primary_value")
-    products = _valued_rows(trade, None, key).groupBy(*key).agg(
+    products = _grouped(_valued_rows(trade, None, key), key, trade.count()).agg(
         F.sum(F.when(is_world, value)).alias("world_value"),
         F.sum(F.when(is_world, 0.0).otherwise(value)).alias("partner_value"),
         F.count_distinct(F.when(~is_world, F.col("partner_iso"))).alias("partner_count"),
@@ -88,3 +88,12 @@ def reconciled_flows(lines: DataFrame, max_gap: float = 2.0, prior_flows: int =
 def _valued_rows(trade: DataFrame, levels: Choice, key: Sequence[str]) -> DataFrame:
     rows = select_slice(trade, TradeSlice(cmd_level=levels, flow_code=None)).where(is_finite("primary_value"))
     return with_year(rows).dropna(subset=list(key))
+
+
+def _grouped(rows: DataFrame, key: Sequence[str], at_most: int) -> GroupedData:
+    """Group ``at_most`` so many rows in tasks of a fixed size, with a single shuffle.
+
+    A distinct count holds an entry for nearly every trade row, so aggregating ahead of the shuffle saves little,
+    and Spark would size the tasks by compressed bytes, a small fraction of what the entries take in memory.
+    """
+    return rows.repartition(task_count(rows, at_most), *key).groupBy(*key)
