@@ -16,7 +16,7 @@ from tradeloom.jobs.panels import panel_last_known_indicators, panel_yearly_grav
 from tradeloom.jobs.studies import study_trade
 from tradeloom.operators.countries import select_reporters
 from tradeloom.operators.ranking import number_rows
-from tradeloom.operators.reconciliation import world_against_partners
+from tradeloom.operators.reconciliation import chapters_against_lines, world_against_partners
 from tradeloom.operators.studies import loaded_trade
 from tradeloom.operators.trade import load_trade, with_year
 from tradeloom.operators.validation import with_reasons
@@ -125,6 +125,17 @@ def test_world_totals_are_checked_in_more_tasks_as_the_trade_grows(spark, monkey
     assert rows_of(checked, "world_value", "partner_value", "partner_count") == [(1.0, 4.0, 2)] * products
 
 
+@pytest.mark.parametrize("partners", [200, 600])
+def test_chapters_are_checked_in_more_tasks_as_the_trade_grows(spark, monkeypatch, plan_of, partners):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    codes = ("01", "010101", "010101", "010102")
+    rows = [{"cmd_code": code, "partner_iso": str(partner)} for partner in range(partners) for code in codes]
+    checked = chapters_against_lines(trade_frame(spark, *rows))
+    assert plan_of(checked).count(") Exchange") == 1
+    assert checked.rdd.getNumPartitions() >= len(rows) // 50
+    assert rows_of(checked, "chapter_value", "line_value", "line_count") == [(1.0, 3.0, 2)] * partners
+
+
 def test_scratch_tables_go_with_their_block_and_leave_the_session_as_it_was(spark):
     settings = spark.conf.getAll
     with scratch_tables(spark) as store:

@@ -19,7 +19,7 @@ def chapters_against_lines(trade: DataFrame, tolerance: float = 0.5) -> DataFram
     key = ["year", "reporter_iso", "partner_iso", "flow_code"]
     rows = _valued_rows(trade, ("AG2", "AG6"), key).where(F.col("partner_iso") != WORLD)
     is_line, value = F.length("cmd_code") == 6, F.col("primary_value")
-    chapters = rows.groupBy(*key, chapter_of("cmd_code").alias("chapter")).agg(
+    chapters = _grouped(rows.withColumn("chapter", chapter_of("cmd_code")), [*key, "chapter"], trade.count()).agg(
         F.sum(F.when(~is_line, value)).alias("chapter_value"),
         F.sum(F.when(is_line, value)).alias("line_value"),
         F.count_distinct(F.when(is_line, F.col("cmd_code"))).alias("line_count"),
