@@ -1,6 +1,7 @@
 """Versions of trade records: which is the newest, and what a later download changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tradeloom.functions.names import quoted
 from tradeloom.functions.numbers import finite
 from tradeloom.operators.trade import with_year
 from tradeloom.plans.sizing import lookup
+from tradeloom.plans.workspace import materialize
 from tradeloom.sources.schemas import RECORD_KEY
 
 # What a download replaces as a whole.
@@ -18,6 +20,9 @@ SLICE = ["year", "reporter_iso"]
 BYTES_PER_REPORTER_BUCKET = 32 << 30
 MAX_REPORTER_BUCKETS = 256
 
+# A Bloom filter of records has at most this many 64-bit words, however large the table is.
+FILTER_WORDS = 1 << 20
+
 
 def record_partitions(table_bytes: int = 0) -> str:
     """SQL that partitions a table of records of some expected size by calendar year and bucket of reporters.
@@ -49,10 +54,21 @@ def newest_records(
     return newest.select(*RECORD_KEY, "_newest.*", *aggregates).select(*map(quoted, rows.columns))
 
 
+def reduce_repeats(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(rows)``, for a function that makes one row of each record's rows and leaves a single row as it is.
+
+    Most records come once. Counting hashes finds the others, and only their rows are shuffled. ``rows`` is read
+    three times.
+    """
+    repeated = rows.groupBy(_record_hash()).count().where("count > 1")
+    contested, single = _split_by_hash(rows, repeated)
+    return single.unionByName(reduce(contested))
+
+
 def merge_download(saved: DataFrame, download: DataFrame) -> DataFrame:
     """One row per record of either input: the latest fetched, then the download's, then the highest ``row_id``."""
     rows = saved.withColumn("_is_new", F.lit(False)).unionByName(download.withColumn("_is_new", F.lit(True)))
-    return newest_records(rows, ["fetched_at", "_is_new", "row_id"]).drop("_is_new")
+    return reduce_repeats(rows, partial(newest_records, order=["fetched_at", "_is_new", "row_id"])).drop("_is_new")
 
 
 def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -84,4 +100,21 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _by_record(rows: DataFrame, *more_keys: str) -> GroupedData:
     """Spark aggregates structs by sorting, and a leading hash settles most comparisons without the eleven keys."""
-    return rows.withColumn("_hash", F.xxhash64(*RECORD_KEY)).groupBy("_hash", *RECORD_KEY, *more_keys)
+    return rows.select("*", _record_hash()).groupBy("_hash", *RECORD_KEY, *more_keys)
+
+
+def _record_hash() -> Column:
+    return F.xxhash64(*RECORD_KEY).alias("_hash")
+
+
+def _split_by_hash(rows: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the records that may be among ``hashes``, by a Bloom filter, and all other rows.
+
+    The rows of one record are never parted. A filter that fills up only puts more records in the first part.
+    """
+    word = F.expr(f"pmod(shiftright(_hash, 18), {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = F.broadcast(materialize(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    hashed = rows.select("*", _record_hash())
+    return tuple(hashed.join(words, is_marked, how).drop("_hash") for how in ("left_semi", "left_anti"))

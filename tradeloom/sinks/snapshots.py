@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom.plans.frames import literal_frame
 from tradeloom.plans.sizing import estimated_bytes
+from tradeloom.sinks.partitions import unsorted_partitions
 from tradeloom.sources.filesystem import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -79,7 +80,7 @@ class SnapshotTable:
             touched = {f"part={part}" for (part,) in changes.selectExpr(last.partition_by).distinct().collect()}
         layers = last.layers()
         saved = self._read_reduced(last, {part: layers.pop(part) for part in touched & layers.keys()})
-        layers |= {part: [folder] for part, folder in self._write(last, combine(saved, changes)).items()}
+        layers |= {part: [folder] for part, folder in self._write(last, combine, saved, changes).items()}
         self._commit(last, layers, batch_id)
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
@@ -92,14 +93,14 @@ class SnapshotTable:
         if batch_id <= last.batch_id:
             return
         layers, due = last.layers(), {}
-        for part, folder in self._write(last, self._reduce(changes)).items():
+        for part, folder in self._write(last, self._reduce, changes).items():
             stack = layers[part] = [*layers.get(part, []), folder]
             sizes = [(self._root / f"data/{layer}/{part}").size() for layer in stack]
             outgrown = [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= COMPACTION_SHARE * size]
             if outgrown:
                 layers[part], due[part] = stack[: outgrown[0]], stack[outgrown[0] :]
         if due:
-            for part, folder in self._write(last, self._reduce(self._read(last, due))).items():
+            for part, folder in self._write(last, self._reduce, self._read(last, due)).items():
                 layers[part].append(folder)
         self._commit(last, layers, batch_id)
 
@@ -141,14 +142,15 @@ class SnapshotTable:
             return literal_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, last: _Snapshot, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder, and name that folder for each partition that got some."""
+    def _write(self, last: _Snapshot, build: Combine | Reduce, *inputs: DataFrame) -> dict[str, str]:
+        """Write ``build(*inputs)`` to a new folder, and name that folder for each partition that got rows."""
         folder = f"{last.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         target = self._root / f"data/{folder}"
-        placed = rows.withColumn("part", F.expr(last.partition_by))
-        if estimated_bytes(rows) > REBALANCE_BYTES:
+        placed = build(*inputs).withColumn("part", F.expr(last.partition_by))
+        if sum(map(estimated_bytes, inputs)) > REBALANCE_BYTES:
             placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(target.path)
+        with unsorted_partitions(placed) as rows:
+            rows.write.partitionBy("part").parquet(target.path)
         return {part: folder for part in target.names() if part.startswith("part=")}
 
     def _commit(self, last: _Snapshot, layers: dict[str, list[str]], batch_id: int | None) -> None:
