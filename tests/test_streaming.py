@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same, hours, rows_of, sql_result, trade_rows, write_rows
 from tests.test_jobs_against_sql import STATEMENTS
 from tradeloom.jobs import streams
+from tradeloom.operators.records import newest_records
 from tradeloom.sources.schemas import TRADE
 from tradeloom.sources.tables import stream_table
 from tradeloom.streaming.records import start_mirror_alerts
@@ -65,6 +66,23 @@ def test_a_small_late_batch_leaves_the_large_files_alone(spark, tmp_path):
     assert rows_of(table.groupBy("versions").count()) == [(2, 4999), (2503, 1)]
 
 
+def test_a_batch_shuffles_only_the_records_that_it_repeats(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counted(rows, **aggregates):
+        sizes.append(rows.count())
+        return newest_records(rows, **aggregates)
+
+    monkeypatch.setattr("tradeloom.streaming.records.newest_records", counted)
+    monkeypatch.setattr("tradeloom.sinks.partitions.SORTED_WRITE_BYTES", 0)
+    changes = [{"cmd_code": str(code)} for code in range(1000)] + [{"cmd_code": "0", "fetched_at": hours(-1)}]
+    write_rows(tmp_path / "trade_flows.parquet" / "0.parquet", trade_rows(*changes), TRADE)
+    table = streams.stream_latest_records(spark, str(tmp_path), f"{tmp_path}/output")
+    expected = [(1, 2, hours(-1)), *((row, 1, hours(0)) for row in range(2, 1001))]
+    assert rows_of(table, "row_id", "versions", "first_fetched_at") == expected
+    assert sizes == [2]
+
+
 def test_a_revision_settles_an_alert_and_a_late_old_version_does_not(spark, tmp_path):
     landing = tmp_path / "trade_flows.parquet"
     landing.mkdir()

@@ -1,10 +1,12 @@
 """Keeping the newest version of each record, and the disagreements between the two reports of a flow."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.flows import FLOW, product_lines
-from tradeloom.operators.records import newest_records, record_partitions
+from tradeloom.operators.records import newest_records, record_partitions, reduce_repeats
 from tradeloom.sinks.snapshots import SnapshotTable
 from tradeloom.streaming.queries import RunningStream, start_merging, stream_writer
 
@@ -20,18 +22,22 @@ def start_latest_records(
     ``expected_bytes``, the size that it will grow to, decides on the first start how finely it is partitioned.
     """
     rows = trade.selectExpr("*", "1L AS versions", "fetched_at AS first_fetched_at")
-    table = latest_records_table(trade.sparkSession, folder)
+    table = SnapshotTable(trade.sparkSession, f"{folder}/table", partial(reduce_repeats, reduce=_latest))
     table.create(rows.schema, record_partitions(expected_bytes))
-    return RunningStream(stream_writer(rows, folder, every).foreachBatch(table.append).start(), table.read)
+    query = stream_writer(rows, folder, every).foreachBatch(table.append).start()
+    return RunningStream(query, latest_records_table(trade.sparkSession, folder).read)
 
 
 def latest_records_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The table that ``start_latest_records`` keeps in a folder. A batch costs about as much as it brings."""
+    """The table that ``start_latest_records`` keeps in a folder. A batch costs about as much as it brings.
+
+    Unlike the stream, a reader does not look for the repeated records first, so that its filters reach the scan.
+    """
+    return SnapshotTable(spark, f"{folder}/table", _latest)
 
-    def reduce(rows: DataFrame) -> DataFrame:
-        return newest_records(rows, versions=F.sum("versions"), first_fetched_at=F.min("first_fetched_at"))
 
-    return SnapshotTable(spark, f"{folder}/table", reduce)
+def _latest(rows: DataFrame) -> DataFrame:
+    return newest_records(rows, versions=F.sum("versions"), first_fetched_at=F.min("first_fetched_at"))
 
 
 def start_mirror_alerts(
