@@ -66,6 +66,16 @@ def test_statistics_are_exact_for_any_group_size(spark, values, monkeypatch, sor
     assert found["key", "hot", "constant"][STATISTICS.index("std")] == 0
 
 
+def test_tallies_are_described_without_sorting_a_row_per_value(spark, capsys):
+    counts = spark.createDataFrame(pa.table({"key": ["a"] * 3, "x": [4.0, None, 1.0], "copies": [3, 5, 1]}))
+    columns = [*GROUP, *tally(["x"], 0, F.col("copies"))]
+    groups = CountedGroups(counts, ["key"], F.col("copies"))
+    described = groups.describe_tallies(counts, ["x"], lambda rows: rows.select(columns))
+    described.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert described.collect() == [("key", "a", "x", 4, 3.25, 1.5, 1.0, 3.25, 4.0, 4.0, 4.0)]
+
+
 def test_a_report_with_large_groups_is_exact_and_reads_the_trade_five_times(spark, tiny_dir, tmp_path, monkeypatch):
     trade, rows_read = DataFolder(spark, tiny_dir).trade, spark.sparkContext.accumulator(0)
 

@@ -52,9 +52,13 @@ def rows_per_product(panel: DataFrame, weight: Column | int = 1) -> DataFrame:
     return products.groupBy("year", "cmd_code").agg(F.sum(F.lit(weight)).alias("obs_count"))
 
 
-def combinations_per_year(panel: DataFrame) -> DataFrame:
-    """The exact number of reporter, partner and product combinations in each year; null counts as a value."""
-    combinations = _dated(panel).select("year", *COMBINATION).distinct()
+def combinations_per_year(panel: DataFrame, *, is_distinct: bool = False) -> DataFrame:
+    """The exact number of reporter, partner and product combinations in each year; null counts as a value.
+
+    ``is_distinct`` promises one row per year and combination, which spares their shuffle.
+    """
+    rows = _dated(panel).select("year", *COMBINATION)
+    combinations = rows if is_distinct else rows.distinct()
     return combinations.groupBy("year").agg(F.count("*").alias("unique_combos"))
 
 

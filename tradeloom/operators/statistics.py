@@ -1,16 +1,16 @@
 """Descriptive statistics with exact quartiles, for groups of any size, computed in Spark SQL."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from tradeloom.functions.names import as_column
-from tradeloom.functions.numbers import finite, is_finite
+from tradeloom.functions.numbers import finite
 from tradeloom.operators.quantiles import describe_series, interpolate
 from tradeloom.plans.frames import literal_array
-from tradeloom.plans.sizing import has_rows, measured_lookup
+from tradeloom.plans.sizing import BROADCAST_BYTES, task_count
 from tradeloom.plans.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -19,7 +19,9 @@ STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
 # The most rows of one group that a task sorts.
 SORT_LIMIT = 250_000
 
-GROUP = ["grouped_by", "group_value"]
+# Groups are worked on under a number, which Spark hashes and sorts far faster than the text of their label.
+GROUP = ["group_id"]
+_LABEL = ["grouped_by", "group_value"]
 
 ROW_IDENTIFIERS = ("row_id", "source_id", "record_no")
 
@@ -46,43 +48,57 @@ class CountedGroups:
     """
 
     def __init__(self, counts: DataFrame, keys: Sequence[str], rows: Column | int = 1) -> None:
-        sizes = counts.select(each_group(keys), F.lit(rows).alias("rows")).groupBy(*GROUP).agg(F.sum("rows"))
-        self._keys, self._sizes = keys, materialize(sizes.toDF(*GROUP, "rows").where("group_value IS NOT NULL"))
-        self._large_groups = self._sizes.where(F.col("rows") > SORT_LIMIT).select(*GROUP)
-        numbered = self._large_groups.withColumn("group_id", F.monotonically_increasing_id())
-        self._large = measured_lookup(numbered) if has_rows(self._large_groups) else None
+        sizes = counts.select(each_group(keys), F.lit(rows).alias("rows")).groupBy(*_LABEL).agg(F.sum("rows"))
+        sizes = sizes.toDF(*_LABEL, "rows").where("group_value IS NOT NULL")
+        self._keys, self._groups = keys, materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
+        is_large = F.col("rows") > SORT_LIMIT
+        self._small_rows, has_large, size = self._groups.agg(
+            F.sum(F.when(~is_large, F.col("rows"))), F.bool_or(is_large), F.sum(48 + F.octet_length("group_value"))
+        ).first()
+        self._strategy = "broadcast" if (size or 0) <= BROADCAST_BYTES else "merge"
+        self._small, self._large = self._groups.where(~is_large), self._groups.where(is_large) if has_large else None
 
     def describe_rows(self, frame: DataFrame, variables: Sequence[str]) -> DataFrame:
         """``describe`` for the rows of the table."""
         small, large = self._split(frame.select(each_group(self._keys), *tally(variables, 0, F.lit(1))))
-        figures = _describe_lists(small, max(len(variables), 1)).where(F.col("variable") < len(variables))
+        figures = _describe_lists(small, max(len(variables), 1))
         return self._labelled(figures, large, variables)
 
     def describe_tallies(
-        self, counts: DataFrame, variables: Sequence[str], to_tallies: Callable[[DataFrame], DataFrame]
+        self,
+        counts: DataFrame,
+        variables: Sequence[str],
+        to_tallies: Callable[[DataFrame], DataFrame],
+        coarser: DataFrame | None = None,
     ) -> DataFrame:
         """``describe`` from ``counts``, each of which stands for several rows of the table.
 
         ``to_tallies`` gets them with the ``GROUP`` columns, and returns those with a ``tally``. For the small groups
-        it runs in the task that sorts them, so that it can aggregate by group without another shuffle.
+        it runs in the task that sorts them, so that it can aggregate by group without another shuffle. The same
+        counts by fewer keys, ``coarser``, serve the groups of those keys; only their columns are then passed on.
         """
-        small, large = self._split(counts.select(each_group(self._keys), "*"))
-        found = _describe_weighted(to_tallies(small.repartition(*GROUP)))
-        figures = _for_every_variable(self._sizes.where(F.col("rows") <= SORT_LIMIT), found, len(variables))
+        rows = counts.select(each_group(self._keys), "*")
+        if coarser is not None and (served := set(self._keys) & set(coarser.columns)):
+            rows = coarser.select(each_group(self._keys, served), "*")
+            if others := set(self._keys) - served:
+                rows = rows.union(counts.select(each_group(self._keys, others), *map(as_column, coarser.columns)))
+        small, large = self._split(rows)
+        figures = _describe_weighted(to_tallies(small.repartition(task_count(small, self._small_rows or 0), *GROUP)))
         return self._labelled(figures, None if large is None else materialize(to_tallies(large)), variables)
 
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        rows = rows.where("group_value IS NOT NULL")
-        if self._large is None:
-            return rows, None
-        return rows.join(self._large, GROUP, "left_anti"), rows.join(self._large, GROUP, "left_semi")
+        """The rows of the small groups and those of the large ones, with their number in place of their label."""
+
+        def of(groups: DataFrame) -> DataFrame:
+            return rows.join(groups.drop("rows").hint(self._strategy), _LABEL).drop(*_LABEL)
+
+        return of(self._small), None if self._large is None else of(self._large)
 
     def _labelled(self, figures: DataFrame, large: DataFrame | None, variables: Sequence[str]) -> DataFrame:
         """The figures of the small groups and those of the large ones' tallies, with names in place of numbers."""
         if large is not None:
-            found = _describe_by_histograms(large, self._large, len(variables))
-            figures = figures.unionByName(_for_every_variable(self._large_groups, found, len(variables)))
-        return figures.select(
+            figures = figures.unionByName(_describe_by_histograms(large, len(variables)))
+        return _for_every_variable(self._groups, figures, len(variables)).select(
             F.get(literal_array(self._keys), "grouped_by").alias("grouped_by"),
             "group_value",
             F.get(literal_array(variables), "variable").alias("variable"),
@@ -90,18 +106,19 @@ class CountedGroups:
         )
 
 
-def each_group(keys: Sequence[str]) -> Column:
-    """A generator that repeats a row once per key, with the key's number and its value as ``GROUP``."""
+def each_group(keys: Sequence[str], only: Collection[str] | None = None) -> Column:
+    """A generator that repeats a row once per key, with the key's number and its value as the group's label."""
     groups = [
         F.struct(F.lit(place).alias("grouped_by"), as_column(key).cast("string").alias("group_value"))
         for place, key in enumerate(keys)
+        if only is None or key in only
     ]
     return F.inline(F.array(*groups))
 
 
 def tally(variables: Sequence[str], first: int, weight: Column) -> list[Column]:
-    """The ``values`` of some variables, which are numbered from ``first``, and the rows that they stand for."""
-    values = F.array(*(as_column(name).cast("double") for name in variables)).cast("array<double>")
+    """The finite ``values`` of some variables, which are numbered from ``first``, and the rows that they stand for."""
+    values = F.array(*(finite(as_column(name).cast("double")) for name in variables)).cast("array<double>")
     return [values.alias("values"), F.lit(first).alias("first"), weight.cast("long").alias("weight")]
 
 
@@ -118,12 +135,12 @@ def widen(described: DataFrame, key: StructField, variables: Sequence[str]) -> D
 
 def _for_every_variable(groups: DataFrame, figures: DataFrame, width: int) -> DataFrame:
     """Add a row with the count 0 for each variable of which a group has no value."""
-    wanted = groups.select(*GROUP, F.explode(F.lit(list(range(width))).cast("array<int>")).alias("variable"))
-    return wanted.join(figures, [*GROUP, "variable"], "left").fillna(0, ["count"])
+    wanted = groups.select("*", F.explode(F.lit(list(range(width))).cast("array<int>")).alias("variable"))
+    return wanted.join(figures.hint("merge"), [*GROUP, "variable"], "left").fillna(0, ["count"])
 
 
 def _cells(tallies: DataFrame) -> DataFrame:
-    cells = tallies.select("*", F.posexplode("values").alias("place", "value")).where(is_finite("value"))
+    cells = tallies.select("*", F.posexplode("values").alias("place", "value")).where("value IS NOT NULL")
     return cells.withColumn("variable", F.col("first") + F.col("place")).drop("values", "first", "place")
 
 
@@ -134,10 +151,15 @@ def _describe_lists(rows: DataFrame, width: int) -> DataFrame:
         moments = F.avg(value).alias("mean"), F.stddev_samp(value).alias("std")
         return F.struct(F.sort_array(F.collect_list(value)).alias("sorted"), *moments)
 
-    each_variable = F.array(*(gathered(finite(F.get("values", place))) for place in range(width)))
+    each_variable = F.array(*(gathered(F.get("values", place)) for place in range(width)))
     groups = rows.groupBy(*GROUP).agg(each_variable.alias("variables"))
     series = groups.select(*GROUP, F.posexplode("variables").alias("variable", "series"))
-    values, count = F.col("series.sorted"), F.array_size("series.sorted").cast("long")
+    return _describe_sorted(series.select(*GROUP, "variable", "series.*"))
+
+
+def _describe_sorted(series: DataFrame) -> DataFrame:
+    """The figures of each group and variable, from its ``sorted`` values and their ``mean`` and ``std``."""
+    values, count = F.col("sorted"), F.array_size("sorted").cast("long")
     low, high = F.get(values, 0), F.try_element_at(values, F.lit(-1))
 
     def value_at(rank: Column) -> Column:
@@ -147,8 +169,8 @@ def _describe_lists(rows: DataFrame, width: int) -> DataFrame:
         *GROUP,
         "variable",
         count.alias("count"),
-        F.when(low == high, low).otherwise(F.col("series.mean")).alias("mean"),
-        F.when((low == high) & (count > 1), 0.0).otherwise(F.col("series.std")).alias("std"),
+        F.when(low == high, low).otherwise(F.col("mean")).alias("mean"),
+        F.when((low == high) & (count > 1), 0.0).otherwise(F.col("std")).alias("std"),
         low.alias("min"),
         *(interpolate(value_at, count, share).alias(name) for name, share in QUARTILES.items()),
         high.alias("max"),
@@ -156,37 +178,25 @@ def _describe_lists(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _describe_weighted(tallies: DataFrame) -> DataFrame:
-    """Sort the values of each variable, and read the ranks off their summed weights."""
-    value, weight = F.col("value"), F.col("weight")
-    # A leading hash lets the sort tell most rows apart without comparing their keys.
-    cells = _cells(tallies).withColumn("series", F.xxhash64(*GROUP, "variable"))
-    series = Window.partitionBy("series", *GROUP, "variable").orderBy("value")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = cells.withColumns(
-        {
-            "up_to": F.sum(weight).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "count": F.sum(weight).over(whole),
-            "total": F.sum(weight * value).over(whole),
-        }
-    )
-    count, centre = F.col("count"), F.col("total") / F.col("count")
-    is_constant, squares = F.min(value) == F.max(value), F.sum(weight * (value - centre) * (value - centre))
+    """Gather a group's tallies in one row, and sort each variable within it. Sums run in the order of the values."""
+    filled = tallies.where(F.array_max("values").isNotNull()).groupBy(*GROUP, "first")
+    gathered = filled.agg(F.expr("collect_list(struct(values, int(weight) AS weight)) AS tallies"))
+    series = gathered.selectExpr("*", "explode(sequence(0, size(tallies[0].values) - 1)) AS place")
+    cells = "transform(tallies, (tally, turn) -> struct(tally.values[place] AS value, turn, tally.weight AS weight))"
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("up_to") > rank, value))
+    def total(term: str) -> str:
+        return f"aggregate(cells, 0d, (total, cell) -> total + cell.weight * {term})"
 
-    return ranked.groupBy(*GROUP, "variable", "count").agg(
-        F.when(is_constant, F.min(value)).otherwise(F.max(centre)).alias("mean"),
-        F.when(count > 1, F.when(is_constant, 0.0).otherwise(F.sqrt(squares / (count - 1)))).alias("std"),
-        F.min(value).alias("min"),
-        *(interpolate(value_at, count, share).alias(name) for name, share in QUARTILES.items()),
-        F.max(value).alias("max"),
-    )
+    in_order = f"sort_array(filter({cells}, cell -> cell.value IS NOT NULL))"
+    series = series.selectExpr(*GROUP, "first + place AS variable", f"{in_order} AS cells")
+    repeated = "flatten(transform(cells, cell -> array_repeat(cell.value, cell.weight)))"
+    series = series.selectExpr("*", f"{repeated} AS sorted")
+    series = series.selectExpr("*", f"try_divide({total('cell.value')}, size(sorted)) AS mean")
+    variance = f"{total('pow(cell.value - mean, 2)')} / (size(sorted) - 1)"
+    return _describe_sorted(series.selectExpr("*", f"if(size(sorted) > 1, sqrt({variance}), NULL) AS std"))
 
 
-def _describe_by_histograms(tallies: DataFrame, groups: DataFrame, width: int) -> DataFrame:
+def _describe_by_histograms(tallies: DataFrame, width: int) -> DataFrame:
     series = (F.col("group_id") * width + F.col("variable")).alias("series")
-    values = _cells(tallies.join(groups, GROUP)).select(series, "value", "weight")
-    figures = describe_series(values, QUARTILES, SORT_LIMIT)
-    numbered = figures.selectExpr(f"series DIV {width} AS group_id", f"int(series % {width}) AS variable", *STATISTICS)
-    return numbered.join(groups, "group_id").drop("group_id")
+    figures = describe_series(_cells(tallies).select(series, "value", "weight"), QUARTILES, SORT_LIMIT)
+    return figures.selectExpr(f"series DIV {width} AS group_id", f"int(series % {width}) AS variable", *STATISTICS)

@@ -78,12 +78,13 @@ def contents(spark: SparkSession, report: dict[str, Saved]) -> DataFrame:
 
 def _coverage_sheets(profile: PanelProfile) -> dict[str, DataFrame]:
     counts, rows = profile.counts, F.col("rows")
+    combinations = partial(coverage.combinations_per_year, counts, is_distinct=True)
     sheets = {
         "Yearly_Reporters": (partial(coverage.reporters_per_year, counts), ["year"], ["reporter_iso"]),
         "CountryYearMatrix": (partial(coverage.reporter_year_matrix, counts, rows), ["reporter_iso"], ["year"]),
         "MissingData": (profile.missing_per_year, ["year"], []),
         "ProductSummary": (partial(coverage.rows_per_product, counts, rows), ["year", "cmd_code"], []),
-        "Unique_Combos_Year": (partial(coverage.combinations_per_year, counts), ["year"], coverage.COMBINATION),
+        "Unique_Combos_Year": (combinations, ["year"], coverage.COMBINATION),
     }
     return {
         name: _in_order(build(), *key)
