@@ -26,6 +26,7 @@ from tradeloom.pipelines.refresh import replace_slices, upsert_download
 from tradeloom.pipelines.report import SHEETS
 from tradeloom.pipelines.study import legend, run_study
 from tradeloom.plans.frames import literal_frame
+from tradeloom.sinks import datasets, partitions
 from tradeloom.sinks.datasets import save, save_by_year
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.schemas import TABLES, TRADE
@@ -85,6 +86,22 @@ def test_no_panel_is_written_without_merging_or_without_trade(spark, data_dir, o
     assert (output / "trade_AG2_merged").exists() == (merged_rows is not None)
 
 
+def test_a_large_study_panel_is_saved_by_year_without_sorting_its_rows(spark, data_dir, output, monkeypatch):
+    writer, open_files = datasets._writer, []
+
+    def watched(frame, file_format):
+        if {"row_id", "contig"} <= set(frame.columns):
+            open_files.append(int(frame.sparkSession.conf.get(partitions.OPEN_FILES_SETTING)))
+        return writer(frame, file_format)
+
+    monkeypatch.setattr(datasets, "_writer", watched)
+    monkeypatch.setattr(partitions, "SORTED_WRITE_BYTES", 0)
+    panel = run(spark, data_dir, output).panel
+    assert open_files == [partitions.MAX_OPEN_FILES]
+    assert (panel.rows, panel.spark, names_in(output / "panel")) == (2, spark, {"year=2015", "year=2016"})
+    assert rows_of(panel.read(), "row_id", "year", "Output, in $_partner") == [(1, 2015, 9.0), (3, 2016, None)]
+
+
 def test_years_of_an_earlier_run_stay_saved_but_are_not_merged(spark, data_dir, output):
     run(spark, data_dir, output, merge_data=False)
     untouched = data_files(output / "trade_AG2_by_year" / "year=2016")

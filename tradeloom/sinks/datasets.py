@@ -1,6 +1,7 @@
 """Saving frames as Parquet or conventional CSV, whole or year by year."""
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom.functions.names import quoted
 from tradeloom.plans.frames import literal_frame
+from tradeloom.sinks.partitions import unsorted_partitions
 from tradeloom.sources.filesystem import Location
 
 # Spark's defaults escape quotes with backslashes, trim cells and drop microseconds.
@@ -59,9 +61,10 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType, file_format
 
 def save(frame: DataFrame, path: str, file_format: str = "parquet", *, partition_by: Iterable[str] = ()) -> Saved:
     """Save a frame in place of an earlier dataset. Its rows are counted as they are written."""
-    written = Observation()
-    _writer(frame.observe(written, F.count("*").alias("rows")), file_format).partitionBy(*partition_by).save(path)
-    return Saved(frame.sparkSession, path, frame.schema, file_format, written.get["rows"])
+    written, partitions = Observation(), list(partition_by)
+    with unsorted_partitions(frame) if partitions else nullcontext(frame) as rows:
+        _writer(rows.observe(written, F.count("*").alias("rows")), file_format).partitionBy(*partitions).save(path)
+        return Saved(frame.sparkSession, path, frame.schema, file_format, written.get["rows"])
 
 
 def save_by_year(frame: DataFrame, path: str, file_format: str = "parquet", *, year: str = "year") -> Saved:
