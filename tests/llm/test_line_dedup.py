@@ -1,9 +1,12 @@
 """Line deduplication and its parts against comparisons of all pairs."""
 
 import random
+import struct
+import zlib
 from itertools import combinations
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_untouched, documents, prose, smallest_reachable, with_clashing_columns
@@ -102,6 +105,31 @@ def test_banding_finds_pairs_at_the_threshold_and_few_others(spark):
         assert len({pairs[0] for pairs in shared if pairs[0] % 4 == length}) >= 0.96 * 500
 
 
+def plain_buckets(line: str, similarity: Similarity) -> list[int]:
+    def signed(number: int) -> int:
+        return (number + 2**63) % 2**64 - 2**63
+
+    shingles = {line[at : at + 8].encode("utf-32-be") for at in range(max(len(line) - 7, 1))}
+    hashes = [xxhash.xxh64_intdigest(struct.pack("<q", zlib.crc32(shingle)), 42) for shingle in shingles]
+    buckets = []
+    for band in range(similarity.bands):
+        bucket = xxhash.xxh64_intdigest(struct.pack("<i", band), 42)
+        for row in range(similarity.rows):
+            shift, mask = minhash._permutation(band, row, similarity)
+            bucket = xxhash.xxh64_intdigest(struct.pack("<q", min(signed(h << shift) ^ mask for h in hashes)), bucket)
+        buckets.append(signed(bucket))
+    return buckets
+
+
+def test_signatures_cover_every_shingle_without_checked_sums(spark, capsys):
+    lines = {length: ("é🌍" + prose(length, 100))[:length] for length in range(1, 140)}
+    signed = with_buckets(literal_frame(spark, lines.items(), "length int, line string"), Similarity())
+    assert dict(signed.collect()) == {length: plain_buckets(line, Similarity()) for length, line in lines.items()}
+    signed.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "crc32" in plan and " + " not in plan
+
+
 @pytest.mark.parametrize("settings", [{"threshold": 0}, {"threshold": 1.1}, {"bands": 0}, {"shingle_chars": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):

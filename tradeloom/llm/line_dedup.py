@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.arrays import let
 from tradeloom.llm.documents import broadcast_if_small, document_key, packed, unpacked
 from tradeloom.llm.minhash import Similarity, link_similar, with_buckets
+from tradeloom.llm.repeats import repeated_hashes
 from tradeloom.plans.workspace import Store, materialize, scratch_tables
 
 PADDING = " \t\v\f\r"
@@ -55,9 +56,7 @@ def _kept_lines(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_key().alias("key"), "text")
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_signed_lines(texts, similarity))
-        banded = lines.select("line_id", "key", "line_no", F.explode("buckets").alias("bucket"))
-        buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("line_id").alias("pivot"))
-        members = store(banded.join(broadcast_if_small(store(buckets.where("size > 1"))), "bucket"))
+        members = _bucket_members(lines, similarity, store)
         suspects = members.select("line_id", "key", "line_no").distinct()
 
         forest = link_similar(members, _texts_of(suspects, texts, store), similarity, store)
@@ -68,6 +67,15 @@ def _kept_lines(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(_per_document(kept, F.col("line_no"), "kept"))
 
 
+def _bucket_members(lines: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """A row for each line in each ``bucket`` that it shares, with that bucket's ``size`` and ``pivot`` line."""
+    shared = store(repeated_hashes(lines, "buckets", similarity.bands).toDF("bucket"))
+    banded = lines.select("line_id", "key", "line_no", F.explode("buckets").alias("bucket"))
+    members = store(banded.join(broadcast_if_small(shared), "bucket"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("line_id").alias("pivot"))
+    return store(members.join(broadcast_if_small(store(buckets)), "bucket"))
+
+
 def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
     """Each document's ``key`` and the list of its lines' values.
 

@@ -1,4 +1,8 @@
-"""Grouping similar lines: MinHash of character shingles, banding, exact Jaccard verification and union-find."""
+"""Grouping similar lines: MinHash of character shingles, banding, exact Jaccard verification and union-find.
+
+The loops over shingles and over pairs of sketches add no integers. Spark checks every such sum for overflow, and a
+loop that is full of those checks is slow to compile and to run.
+"""
 
 import random
 from collections.abc import Callable
@@ -14,7 +18,7 @@ from tradeloom.llm.documents import broadcast_if_small
 from tradeloom.llm.union_find import Forest
 from tradeloom.plans.workspace import Store
 
-# Shingles are hashed this many to a row, which spares the aggregation most of its lookups.
+# Shingles are hashed this many to a row, which spares the aggregation most of its lookups. It must be a power of two.
 SHINGLES_PER_ROW = 32
 
 # Each round tries this many times as many lines of an unsettled bucket as the round before.
@@ -57,7 +61,7 @@ def with_buckets(lines: DataFrame, similarity: Similarity) -> DataFrame:
     wide = lines.select(*keys, fixed_width(F.col("line")).alias("wide"))
     last = _last_shingle(F.col("wide"), similarity)
     firsts = F.sequence(F.lit(1), last, F.lit(SHINGLES_PER_ROW * CHAR_BYTES))
-    starts = [F.least(F.col("first") + step * CHAR_BYTES, "last") for step in range(SHINGLES_PER_ROW)]
+    starts = [F.least(F.col("first").bitwiseOR(step * CHAR_BYTES), "last") for step in range(SHINGLES_PER_ROW)]
     shingles = [_shingle(F.col("wide"), start, similarity) for start in starts]
     # The checksum is quick on a short input. Its rare collisions touch only the choice of candidates.
     hashes = {f"hash_{step}": F.xxhash64(F.crc32(shingle)) for step, shingle in enumerate(shingles)}
@@ -120,7 +124,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     from_a = _shingle_hashes(F.col("line_a"), similarity, lambda shingle: F.xxhash64(shingle).bitwiseAND(-2))
     from_b = _shingle_hashes(F.col("line_b"), similarity, lambda shingle: F.xxhash64(shingle).bitwiseOR(1))
     steps = _distinct_in_order(both, ["a", "b"], F.concat(from_a, from_b)).groupBy("a", "b")
-    counts = steps.agg(F.count("*").alias("sizes"), F.expr("count_if((hash ^ previous) = 1)").alias("common"))
+    counts = steps.agg(F.expr("sum(1D) AS sizes"), F.expr("sum(if((hash ^ previous) = 1, 1D, 0D)) AS common"))
     threshold = similarity.threshold
     return counts.where(counts.common * (1 + threshold) + ROUNDING_SLACK >= counts.sizes * threshold).select("a", "b")
 
@@ -145,7 +149,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr(f"bit_xor(if(shiftrightunsigned(hash, 60) = {place}, shiftleft(1L, int(hash & 63)), 0L))").alias(name)
         for place, name in enumerate(SKETCH_WORDS)
     ]
-    return shingles.groupBy("line_id").agg(F.count("*").alias("shingles"), *words)
+    return shingles.groupBy("line_id").agg(F.expr("sum(1D) AS shingles"), *words)
 
 
 def _probed_pairs(members: DataFrame, turn: tuple[int, int], threshold: float) -> DataFrame:
@@ -160,9 +164,9 @@ def _probed_pairs(members: DataFrame, turn: tuple[int, int], threshold: float) -
     probes = probes.withColumn("outsider", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("outsider")))))
     probes = probes.withColumn("slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / SLICE_LINES))))
 
-    differing = reduce(add, (F.expr(f"bit_count(line.{word} ^ probe.{word})") for word in SKETCH_WORDS))
+    differing = reduce(add, (F.expr(f"double(bit_count(line.{word} ^ probe.{word}))") for word in SKETCH_WORDS))
     allowed = F.expr("line.shingles + probe.shingles") * ((1 - threshold) / (1 + threshold)) + ROUNDING_SLACK
-    possible = F.greatest(differing, F.expr("abs(line.shingles - probe.shingles)")) <= allowed
+    possible = (F.expr("abs(line.shingles - probe.shingles)") <= allowed) & (differing <= allowed)
     met = lines.alias("line").join(probes.alias("probe"), ["bucket", "outsider", "slice"])
     ends = "line.line_id", "probe.line_id"
     return met.where(F.expr("line.root != probe.root") & possible).select(
@@ -178,7 +182,7 @@ def _distinct_in_order(rows: DataFrame, keys: list[str], hashes: Column) -> Data
     ordered = rows.select(*keys, F.sort_array(hashes).alias("hashes"))
     # For an inner generator, Spark would compute the array again to test it for being empty.
     steps = ordered.select("*", F.posexplode_outer("hashes").alias("place", "hash"))
-    steps = steps.select(*keys, "hash", F.get("hashes", F.col("place") - 1).alias("previous"))
+    steps = steps.select(*keys, "hash", F.expr("if(place > 0, element_at(hashes, place), NULL) AS previous"))
     return steps.where(~steps.hash.eqNullSafe(steps.previous))
 
 
