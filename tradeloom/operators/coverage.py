@@ -52,13 +52,14 @@ def rows_per_product(panel: DataFrame, weight: Column | int = 1) -> DataFrame:
     return products.groupBy("year", "cmd_code").agg(F.sum(F.lit(weight)).alias("obs_count"))
 
 
-def combinations_per_year(panel: DataFrame, *, is_distinct: bool = False) -> DataFrame:
+def combinations_per_year(panel: DataFrame, *, counted: Column | None = None) -> DataFrame:
     """The exact number of reporter, partner and product combinations in each year; null counts as a value.
 
-    ``is_distinct`` promises one row per year and combination, which spares their shuffle.
+    ``counted`` promises that each row stands for so many combinations that no other has, which spares their shuffle.
     """
-    rows = _dated(panel).select("year", *COMBINATION)
-    combinations = rows if is_distinct else rows.distinct()
+    if counted is not None:
+        return _dated(panel).groupBy("year").agg(F.sum(counted).alias("unique_combos"))
+    combinations = _dated(panel).select("year", *COMBINATION).distinct()
     return combinations.groupBy("year").agg(F.count("*").alias("unique_combos"))
 
 

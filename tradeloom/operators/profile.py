@@ -42,9 +42,10 @@ class Lookups(NamedTuple):
 class PanelProfile:
     """The statistics and gaps of the panel of some trade rows and ``lookups``, or of a finished panel without any.
 
-    ``counts`` has the number of ``rows`` of each year, reporter, partner and product. ``for_report`` adds the nulls
-    of every column, which ``missing_per_year`` needs, and stores the counts, so that all tables share one scan. A
-    profile is valid for as long as the tables of ``store`` are.
+    ``counts`` has the number of ``rows`` of each year, reporter, partner and product, and the far smaller ``by_pair``
+    the ``rows`` and ``products`` of each year, reporter and partner. ``for_report`` adds the nulls of every column,
+    which ``missing_per_year`` needs, and stores the counts, so that all tables share one scan. A profile is valid for
+    as long as the tables of ``store`` are.
     """
 
     def __init__(self, trade: DataFrame, lookups: Lookups | None, store: Store, *, for_report: bool = False) -> None:
@@ -55,7 +56,7 @@ class PanelProfile:
             lambda: store(self._count_rows()) if for_report else self._count_rows(),
             *(partial(store, table) for table in lookups or () if table is not None),
         )
-        self._by_pair = store(self._sum_over_products()) if for_report and lookups else None
+        self.by_pair = store(self._sum_over_products()) if for_report else None
         self._sized = (self.counts, F.col("rows")) if for_report else (self.rows, 1)
         self._lookups = Lookups(*stored) if lookups else None
         self._attached = [name for names in lookups.variables_by_key().values() for name in names] if lookups else []
@@ -66,14 +67,14 @@ class PanelProfile:
         groups = CountedGroups(self._sized[0], keys, rows=self._sized[1])
         steps = [] if only_attached else [partial(groups.describe_rows, self.rows, numeric_variables(self.rows))]
         if self._attached:
-            coarser = None if self._by_pair is None else self._by_pair.select(*_LOOKUP_KEYS, "rows")
+            coarser = None if self.by_pair is None else self.by_pair.select(*_LOOKUP_KEYS, "rows")
             steps.append(partial(groups.describe_tallies, self.counts, self._attached, self._attached_tallies, coarser))
         return union_by_name(concurrently(self.rows.sparkSession, *steps))
 
     def missing_per_year(self) -> DataFrame:
         """Per year, the number of missing values in every other column of the panel, under that column's name."""
         sums = ["rows", *(f"nulls_{place}" for place in range(len(self._nullable)))]
-        dated = (self.counts if self._by_pair is None else self._by_pair).where("year IS NOT NULL")
+        dated = self.by_pair.where("year IS NOT NULL").drop("products")
         joined = add_lookups(dated, *self._lookups) if self._lookups else dated
         attached = joined.columns[len(dated.columns) :]
         own = [f"sum(v{place})" for place in range(2, len(sums) + 1)]
@@ -91,9 +92,10 @@ class PanelProfile:
         return groups.agg(F.count("*").alias("rows"), *nulls)
 
     def _sum_over_products(self) -> DataFrame:
-        """The counts by year and pair alone, which is all that the lookups need unless products are asked for."""
+        """The counts by year and pair alone, which is all that a table needs unless it names products."""
+        keys = [name for name in _LOOKUP_KEYS if name in self.counts.columns]
         sums = [F.sum(name).alias(name) for name in self.counts.drop("year", *COMBINATION).columns]
-        return self.counts.groupBy(*_LOOKUP_KEYS).agg(*sums)
+        return self.counts.groupBy(*keys).agg(*sums, F.count("*").alias("products"))
 
     def _attached_tallies(self, counts: DataFrame) -> DataFrame:
         """For each group, a tally for every row of a lookup that its trade rows meet."""

@@ -52,15 +52,19 @@ class CountedGroups:
         sizes = sizes.toDF(*_LABEL, "rows").where("group_value IS NOT NULL")
         self._keys, self._groups = keys, materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
         is_large = F.col("rows") > SORT_LIMIT
-        self._small_rows, has_large, size = self._groups.agg(
-            F.sum(F.when(~is_large, F.col("rows"))), F.bool_or(is_large), F.sum(48 + F.octet_length("group_value"))
+        self._small_rows, with_large, size = self._groups.agg(
+            F.sum(F.when(~is_large, F.col("rows"))),
+            F.collect_set(F.when(is_large, F.col("grouped_by"))),
+            F.sum(48 + F.octet_length("group_value")),
         ).first()
         self._strategy = "broadcast" if (size or 0) <= BROADCAST_BYTES else "merge"
-        self._small, self._large = self._groups.where(~is_large), self._groups.where(is_large) if has_large else None
+        self._small, self._large = self._groups.where(~is_large), self._groups.where(is_large)
+        self._large_keys = {keys[place] for place in with_large}
 
     def describe_rows(self, frame: DataFrame, variables: Sequence[str]) -> DataFrame:
         """``describe`` for the rows of the table."""
-        small, large = self._split(frame.select(each_group(self._keys), *tally(variables, 0, F.lit(1))))
+        values = tally(variables, 0, F.lit(1))
+        small, large = self._split(lambda keys: frame.select(each_group(self._keys, keys), *values))
         figures = _describe_lists(small, max(len(variables), 1))
         return self._labelled(figures, large, variables)
 
@@ -77,22 +81,29 @@ class CountedGroups:
         it runs in the task that sorts them, so that it can aggregate by group without another shuffle. The same
         counts by fewer keys, ``coarser``, serve the groups of those keys; only their columns are then passed on.
         """
-        rows = counts.select(each_group(self._keys), "*")
-        if coarser is not None and (served := set(self._keys) & set(coarser.columns)):
+
+        def rows_by(keys: set[str]) -> DataFrame:
+            if coarser is None or not (served := keys & set(coarser.columns)):
+                return counts.select(each_group(self._keys, keys), "*")
             rows = coarser.select(each_group(self._keys, served), "*")
-            if others := set(self._keys) - served:
+            if others := keys - served:
                 rows = rows.union(counts.select(each_group(self._keys, others), *map(as_column, coarser.columns)))
-        small, large = self._split(rows)
+            return rows
+
+        small, large = self._split(rows_by)
         figures = _describe_weighted(to_tallies(small.repartition(task_count(small, self._small_rows or 0), *GROUP)))
         return self._labelled(figures, None if large is None else materialize(to_tallies(large)), variables)
 
-    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the small groups and those of the large ones, with their number in place of their label."""
+    def _split(self, rows_by: Callable[[set[str]], DataFrame]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the small groups and those of the large ones, with their number in place of their label.
+
+        ``rows_by`` labels the rows by some of the keys. Large groups are looked for only under keys that have any.
+        """
 
-        def of(groups: DataFrame) -> DataFrame:
-            return rows.join(groups.drop("rows").hint(self._strategy), _LABEL).drop(*_LABEL)
+        def of(groups: DataFrame, keys: set[str]) -> DataFrame:
+            return rows_by(keys).join(groups.drop("rows").hint(self._strategy), _LABEL).drop(*_LABEL)
 
-        return of(self._small), None if self._large is None else of(self._large)
+        return of(self._small, set(self._keys)), of(self._large, self._large_keys) if self._large_keys else None
 
     def _labelled(self, figures: DataFrame, large: DataFrame | None, variables: Sequence[str]) -> DataFrame:
         """The figures of the small groups and those of the large ones' tallies, with names in place of numbers."""

@@ -77,11 +77,11 @@ def contents(spark: SparkSession, report: dict[str, Saved]) -> DataFrame:
 
 
 def _coverage_sheets(profile: PanelProfile) -> dict[str, DataFrame]:
-    counts, rows = profile.counts, F.col("rows")
-    combinations = partial(coverage.combinations_per_year, counts, is_distinct=True)
+    counts, by_pair, rows = profile.counts, profile.by_pair, F.col("rows")
+    combinations = partial(coverage.combinations_per_year, by_pair, counted=F.col("products"))
     sheets = {
-        "Yearly_Reporters": (partial(coverage.reporters_per_year, counts), ["year"], ["reporter_iso"]),
-        "CountryYearMatrix": (partial(coverage.reporter_year_matrix, counts, rows), ["reporter_iso"], ["year"]),
+        "Yearly_Reporters": (partial(coverage.reporters_per_year, by_pair), ["year"], ["reporter_iso"]),
+        "CountryYearMatrix": (partial(coverage.reporter_year_matrix, by_pair, rows), ["reporter_iso"], ["year"]),
         "MissingData": (profile.missing_per_year, ["year"], []),
         "ProductSummary": (partial(coverage.rows_per_product, counts, rows), ["year", "cmd_code"], []),
         "Unique_Combos_Year": (combinations, ["year"], coverage.COMBINATION),

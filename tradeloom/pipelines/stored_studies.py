@@ -6,23 +6,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.config import Study
+from tradeloom.config import Study, distinct_entries
 from tradeloom.functions.names import quoted
 from tradeloom.functions.pairs import PAIR
 from tradeloom.operators.gravity import choose_variables, collapse_gravity
+from tradeloom.operators.indicators import select_values
 from tradeloom.operators.studies import economies, loaded_trade
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.study import StudyOutputs, merge_and_report, save_indicators
 from tradeloom.plans.parallel import concurrently
 from tradeloom.plans.sizing import spread
-from tradeloom.plans.workspace import materialize
+from tradeloom.plans.workspace import Store, scratch_tables
 from tradeloom.sinks.datasets import Saved, save_many_by_year
 from tradeloom.sources.configs import study_from_row
 from tradeloom.sources.tables import available
 
 
 def run_stored_studies(data: DataFolder, output_dir: str) -> dict[int, StudyOutputs]:
-    """Run every row of ``study_configs`` with one scan of the trade table and one of the pair data.
+    """Run every row of ``study_configs`` with one scan each of the trade, the indicators and the pair data.
 
     Yearly trade goes to ``trade_by_year/study_id=<id>``, and a study's other outputs to ``study_<id>``.
     """
@@ -33,19 +34,32 @@ def run_stored_studies(data: DataFolder, output_dir: str) -> dict[int, StudyOutp
         loaded = loaded_trade(configs, data.stored_trade(), data.codes)
         return save_many_by_year(loaded, f"{output_dir}/trade_by_year", "study_id", studies)
 
-    countries, yearly, gravity = concurrently(
-        data.spark, partial(materialize, economies(configs, data.codes)), load_all, partial(_gravity, data, studies)
-    )
+    # The planner knows the size of a scratch table, so a study can join a small one without copying and measuring it.
+    with scratch_tables(data.spark) as store:
+        countries = store(economies(configs, data.codes))
+        values, yearly, gravity = concurrently(
+            data.spark,
+            partial(store, _wanted_values(data, studies, countries)),
+            load_all,
+            partial(_gravity, data, studies, store),
+        )
 
-    def finish(study_id: int) -> StudyOutputs:
-        study, folder = studies[study_id], f"{output_dir}/study_{study_id}"
-        indicators = save_indicators(data, study, folder, countries.where(F.col("study_id") == study_id))
-        return merge_and_report(data, study, folder, indicators, yearly[study_id], gravity.get(study_id))
+        def finish(study_id: int) -> StudyOutputs:
+            study, folder = studies[study_id], f"{output_dir}/study_{study_id}"
+            indicators = save_indicators(data, study, folder, countries.where(F.col("study_id") == study_id), values)
+            return merge_and_report(data, study, folder, indicators, yearly[study_id], gravity.get(study_id))
 
-    return dict(zip(studies, concurrently(data.spark, *(partial(finish, study_id) for study_id in studies))))
+        return dict(zip(studies, concurrently(data.spark, *(partial(finish, study_id) for study_id in studies))))
 
 
-def _gravity(data: DataFolder, studies: Mapping[int, Study]) -> dict[int, DataFrame]:
+def _wanted_values(data: DataFolder, studies: Mapping[int, Study], countries: DataFrame) -> DataFrame:
+    """The indicator rows of the series, years and countries that any study asks for."""
+    series = distinct_entries(code for study in studies.values() for code in study.series)
+    years = [year for study in studies.values() for year in study.years]
+    return select_values(data.indicator_values, years, countries).where(F.col("series").isin(series))
+
+
+def _gravity(data: DataFolder, studies: Mapping[int, Study], store: Store) -> dict[int, DataFrame]:
     """The pair data of each study that can use any. Variables collapse independently, so one table serves all."""
     raw = available(data.optional("gravity_raw"))
     chosen = {
@@ -56,5 +70,5 @@ def _gravity(data: DataFolder, studies: Mapping[int, Study]) -> dict[int, DataFr
     if not chosen:
         return {}
     wanted = [name for names in chosen.values() for name in names]
-    collapsed = materialize(collapse_gravity(spread(raw, "line_no"), wanted))
+    collapsed = store(collapse_gravity(spread(raw, "line_no"), wanted))
     return {study_id: collapsed.select(*PAIR, *map(quoted, names)) for study_id, names in chosen.items()}

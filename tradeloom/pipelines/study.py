@@ -51,12 +51,19 @@ def run_study(data: DataFolder, study: Study, output_dir: str) -> StudyOutputs:
     return merge_and_report(data, study, output_dir, indicators, yearly, gravity)
 
 
-def save_indicators(data: DataFolder, study: Study, output_dir: str, countries: DataFrame | None = None) -> Saved:
-    """Save the study's series, one row per country and year; ``countries`` if they are already resolved."""
+def save_indicators(
+    data: DataFolder, study: Study, output_dir: str, countries: DataFrame | None = None, values: DataFrame | None = None
+) -> Saved:
+    """Save the study's series, one row per country and year.
+
+    Pass its ``countries`` if they are already resolved, and ``values`` if the indicator table is already cut down.
+    """
+    if values is None:
+        values = data.indicator_values
     if countries is None:
         countries = select_economies(data.codes, study.reporters, study.partners)
     names = labelled_names(study.series, None if study.use_codes else data.catalog)
-    wide = wide_indicators(select_values(data.indicator_values, study.years, countries), names)
+    wide = wide_indicators(select_values(values, study.years, countries), names)
     return save(wide, f"{output_dir}/indicators", study.file_format)
 
 

@@ -79,19 +79,19 @@ def save_by_year(frame: DataFrame, path: str, file_format: str = "parquet", *, y
 def save_many_by_year(frame: DataFrame, path: str, owner: str, owners: Iterable[int]) -> dict[int, Saved]:
     """``save_by_year`` into ``<path>/<owner>=<value>`` for each value of the ``owner`` column, in one write."""
     spark, partitions, observation = frame.sparkSession, [owner, "year"], Observation()
-    label = F.concat_ws("/", *partitions)
+    years: dict[int, list[int]] = {value: [] for value in owners}
+    counts = [F.count_if(F.col(owner) == value).alias(f"rows_{value}") for value in years]
+    datasets = F.collect_set(F.struct(*partitions)).alias("datasets")
     # Rebalancing gives each dataset few files, and lets adaptive execution split those that are large.
-    observed = frame.hint("rebalance", *partitions).observe(observation, F.collect_set(label).alias("written"))
+    observed = frame.hint("rebalance", *partitions).observe(observation, datasets, *counts)
     _replace_partitions(observed, path, partitions, "parquet")
 
-    written = read_dataset(spark, path, frame.schema).where(label.isin(list(observation.get["written"])))
-    rows: dict[int, dict[int, int]] = {value: {} for value in owners}
-    for value, year, count in sorted(written.groupBy(*partitions).count().collect()):
-        rows[value][year] = count
-    schema = frame.drop(owner).schema
+    written, schema = observation.get, frame.drop(owner).schema
+    for value, year in sorted(written["datasets"]):
+        years[value].append(year)
     return {
-        value: Saved(spark, f"{path}/{owner}={value}", schema, "parquet", sum(by_year.values()), tuple(by_year))
-        for value, by_year in rows.items()
+        value: Saved(spark, f"{path}/{owner}={value}", schema, "parquet", written[f"rows_{value}"], tuple(years[value]))
+        for value in years
     }
 
 
