@@ -1,15 +1,19 @@
 """How often studies and reports read their tables and how much their tasks hold, with results on odd rows."""
 
+import re
+
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, trade_frame
+from tests.support import assert_same, rows_of, trade_frame
 from tradeloom.operators import statistics
-from tradeloom.operators.profile import Lookups
-from tradeloom.operators.statistics import GROUP, CountedGroups, tally
+from tradeloom.operators.profile import Lookups, PanelProfile
+from tradeloom.operators.statistics import GROUP, CountedGroups, describe, tally
 from tradeloom.pipelines.inputs import DataFolder
 from tradeloom.pipelines.report import write_report
 from tradeloom.pipelines.stored_studies import run_stored_studies
+from tradeloom.plans import sizing
 from tradeloom.plans.frames import literal_frame
 from tradeloom.sinks import datasets
 from tradeloom.sources.schemas import TABLES
@@ -90,3 +94,36 @@ def test_a_report_counts_repeated_rows_and_null_keys(spark, tmp_path):
     assert missing == [(2015, 3, 5, 0, 2, 6), (2016, 1, 1, 0, 1, 1)]
     described = rows_of(report["Stats_by_Year"], "year", "primary_value_count", "gdp_reporter_count")
     assert described == [(2015, 6, 4), (2016, 1, 0)]
+
+
+def test_missing_values_need_no_counter_per_column_and_product(spark):
+    widths = []
+
+    def store(table):
+        widths.append(len(table.columns))
+        return table
+
+    trade = trade_frame(spark, {}, {}, {"cmd_code": None, "qty": 1.0})
+    for panel in (trade.select("ref_period", "reporter_iso", "partner_iso", "cmd_code", "qty"), trade):
+        profile = PanelProfile(panel, None, store, for_report=True)
+        assert rows_of(profile.missing_per_year(), "year", "cmd_code", "qty") == [(2015, 1, 2)]
+        assert rows_of(profile.counts, "cmd_code", "rows") == [("010101", 2), (None, 1)]
+    assert max(widths) <= 6
+    only_years = PanelProfile(trade.select("ref_period"), None, store, for_report=True)
+    assert rows_of(only_years.missing_per_year()) == [(2015,)]
+    assert PanelProfile(trade.limit(0), None, store, for_report=True).counts.isEmpty()
+
+
+@pytest.mark.parametrize("row_count", [2000, 4000])
+def test_values_are_gathered_in_more_tasks_as_the_rows_grow(spark, monkeypatch, capsys, row_count):
+    frame = spark.range(row_count).selectExpr("id % 200 AS key", "nullif(id % 7, 0) * 0.1d AS x", "double('nan') AS y")
+    frame = frame.union(frame.limit(3).withColumn("key", F.lit(None)))
+    expected = describe(frame, ["key"], ["x", "y"]).toArrow()
+    for module in (sizing, statistics):
+        monkeypatch.setattr(module, "TASK_ROWS", 100, raising=False)
+    described = describe(frame, ["key"], ["x", "y"])
+    described.explain()
+    before_gathering = capsys.readouterr().out.partition("partial_collect_list")[2]
+    tasks = re.findall(r"Exchange hashpartitioning\(group_id#\d+L, (\d+)\)", before_gathering)
+    assert len(tasks) == 1 and int(tasks[0]) >= row_count // 100
+    assert_same(described, expected, tolerance=1e-12)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.names import by_position
+from tradeloom.functions.names import as_column, by_position
 from tradeloom.functions.pairs import PAIR
 from tradeloom.operators.coverage import COMBINATION, NEVER_NULL
 from tradeloom.operators.indicators import INDICATOR_KEY
@@ -51,12 +51,14 @@ class PanelProfile:
     def __init__(self, trade: DataFrame, lookups: Lookups | None, store: Store, *, for_report: bool = False) -> None:
         self.rows = panel_rows(trade)
         self._nullable = [name for name in self.rows.columns if for_report and name not in ("year", *NEVER_NULL)]
-        self.counts, *stored = concurrently(
+        counted, *stored = concurrently(
             trade.sparkSession,
             lambda: store(self._count_rows()) if for_report else self._count_rows(),
             *(partial(store, table) for table in lookups or () if table is not None),
         )
-        self.by_pair = store(self._sum_over_products()) if for_report else None
+        self.counts = _without_gaps(counted)
+        self._pairs_and_gaps = store(self._sum_over_products(counted)) if for_report else None
+        self.by_pair = _without_gaps(self._pairs_and_gaps) if for_report else None
         self._sized = (self.counts, F.col("rows")) if for_report else (self.rows, 1)
         self._lookups = Lookups(*stored) if lookups else None
         self._attached = [name for names in lookups.variables_by_key().values() for name in names] if lookups else []
@@ -73,29 +75,36 @@ class PanelProfile:
 
     def missing_per_year(self) -> DataFrame:
         """Per year, the number of missing values in every other column of the panel, under that column's name."""
-        sums = ["rows", *(f"nulls_{place}" for place in range(len(self._nullable)))]
-        dated = self.by_pair.where("year IS NOT NULL").drop("products")
+        dated = self._pairs_and_gaps.where("year IS NOT NULL").drop("products")
         joined = add_lookups(dated, *self._lookups) if self._lookups else dated
         attached = joined.columns[len(dated.columns) :]
-        own = [f"sum(v{place})" for place in range(2, len(sums) + 1)]
-        unmatched = [f"sum(if(v{len(sums) + place} IS NULL, v1, 0))" for place in range(1, len(attached) + 1)]
+        cells = by_position(joined, ["year", "rows", "_gaps", *attached])
+        year, rows, gaps, *looked_up = cells.columns
+        own = [f"{gaps}[{place}]" for place in range(len(self._nullable))]
+        unmatched = [f"{gaps} IS NULL AND {cell} IS NULL" for cell in looked_up]
         if not own + unmatched:
             return dated.select("year")
-        yearly = by_position(joined, ["year", *sums, *attached]).groupBy("v0").agg(*map(F.expr, own + unmatched))
+        yearly = cells.groupBy(year).agg(*(F.expr(f"sum(if({lacks}, {rows}, 0))") for lacks in own + unmatched))
         return yearly.toDF("year", *self._nullable, *attached)
 
     def _count_rows(self) -> DataFrame:
-        keys = [name for name in ("year", *COMBINATION) if name in self.rows.columns]
-        cells = by_position(self.rows, [*self._nullable, *keys])
-        nulls = [F.expr(f"count_if(v{place} IS NULL) AS nulls_{place}") for place in range(len(self._nullable))]
-        groups = cells.groupBy(*(F.col(cell).alias(key) for cell, key in zip(cells.columns[len(nulls) :], keys)))
-        return groups.agg(F.count("*").alias("rows"), *nulls)
+        """The ``rows`` by year and combination and, apart from those, by year and ``_gaps``: which columns are null.
 
-    def _sum_over_products(self) -> DataFrame:
+        There are almost as many combinations as rows, so a counter per column in each would fill a task's memory.
+        """
+        keys = [name for name in ("year", *COMBINATION) if name in self.rows.columns]
+        if not self._nullable:
+            counts = self.rows.groupBy(*keys).agg(F.count("*").alias("rows"))
+            return counts.withColumn("_gaps", F.lit(None).cast("array<boolean>"))
+        gaps = F.array(*(as_column(name).isNull() for name in self._nullable))
+        flagged = self.rows.select(*keys, gaps.alias("_gaps"))
+        by_gaps = ["year", "_gaps"] if "year" in keys else ["_gaps"]
+        return flagged.groupingSets([keys, by_gaps], *keys, "_gaps").agg(F.count("*").alias("rows"))
+
+    def _sum_over_products(self, counted: DataFrame) -> DataFrame:
         """The counts by year and pair alone, which is all that a table needs unless it names products."""
-        keys = [name for name in _LOOKUP_KEYS if name in self.counts.columns]
-        sums = [F.sum(name).alias(name) for name in self.counts.drop("year", *COMBINATION).columns]
-        return self.counts.groupBy(*keys).agg(*sums, F.count("*").alias("products"))
+        keys = [name for name in _LOOKUP_KEYS if name in self.rows.columns]
+        return counted.groupBy(*keys, "_gaps").agg(F.sum("rows").alias("rows"), F.count("*").alias("products"))
 
     def _attached_tallies(self, counts: DataFrame) -> DataFrame:
         """For each group, a tally for every row of a lookup that its trade rows meet."""
@@ -112,3 +121,8 @@ class PanelProfile:
             chosen = F.when(F.col("lookup") == place, F.struct(*tally(names, first, F.col("rows")))).otherwise(chosen)
             first += len(names)
         return joined.select(*GROUP, F.inline(F.array(chosen)))
+
+
+def _without_gaps(counted: DataFrame) -> DataFrame:
+    """Leave out the counts by year and ``_gaps``, so that every trade row is counted once."""
+    return counted.where("_gaps IS NULL").drop("_gaps")

@@ -10,7 +10,7 @@ from tradeloom.functions.names import as_column
 from tradeloom.functions.numbers import finite
 from tradeloom.operators.quantiles import describe_series, interpolate
 from tradeloom.plans.frames import literal_array
-from tradeloom.plans.sizing import BROADCAST_BYTES, task_count
+from tradeloom.plans.sizing import BROADCAST_BYTES, TASK_ROWS, task_count
 from tradeloom.plans.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -65,7 +65,7 @@ class CountedGroups:
         """``describe`` for the rows of the table."""
         values = tally(variables, 0, F.lit(1))
         small, large = self._split(lambda keys: frame.select(each_group(self._keys, keys), *values))
-        figures = _describe_lists(small, max(len(variables), 1))
+        figures = _describe_lists(small, max(len(variables), 1), self._small_rows or 0)
         return self._labelled(figures, large, variables)
 
     def describe_tallies(
@@ -155,15 +155,22 @@ def _cells(tallies: DataFrame) -> DataFrame:
     return cells.withColumn("variable", F.col("first") + F.col("place")).drop("values", "first", "place")
 
 
-def _describe_lists(rows: DataFrame, width: int) -> DataFrame:
-    """Moments and lists of values are gathered before the shuffle, so a task sends one row for each group."""
+def _describe_lists(rows: DataFrame, width: int, row_count: int) -> DataFrame:
+    """Gather each group's moments and lists of values.
+
+    A task sorts all its rows to do so. Unless one task could hold them all, they are first dealt out by group to
+    tasks of a bounded size, since a split of a compressed file may have millions.
+    """
 
     def gathered(value: Column) -> Column:
         moments = F.avg(value).alias("mean"), F.stddev_samp(value).alias("std")
         return F.struct(F.sort_array(F.collect_list(value)).alias("sorted"), *moments)
 
-    each_variable = F.array(*(gathered(F.get("values", place)) for place in range(width)))
-    groups = rows.groupBy(*GROUP).agg(each_variable.alias("variables"))
+    cells = rows.select(*GROUP, *(F.get("values", place).alias(f"v{place}") for place in range(width)))
+    if row_count > TASK_ROWS:
+        cells = cells.repartition(task_count(cells, row_count), *GROUP)
+    each_variable = F.array(*(gathered(F.col(f"v{place}")) for place in range(width)))
+    groups = cells.groupBy(*GROUP).agg(each_variable.alias("variables"))
     series = groups.select(*GROUP, F.posexplode("variables").alias("variable", "series"))
     return _describe_sorted(series.select(*GROUP, "variable", "series.*"))
 
