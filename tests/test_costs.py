@@ -1,4 +1,4 @@
-"""How often studies and reports read their tables and how much their tasks hold, with results on odd rows."""
+"""How often jobs read their tables and how much their tasks hold, with results on odd rows."""
 
 import re
 
@@ -10,12 +10,14 @@ from tests.support import assert_same, rows_of, trade_frame
 from tradeloom.operators import statistics
 from tradeloom.operators.profile import Lookups, PanelProfile
 from tradeloom.operators.statistics import GROUP, CountedGroups, describe, tally
+from tradeloom.operators.trade import with_year
 from tradeloom.pipelines.inputs import DataFolder
+from tradeloom.pipelines.refresh import replace_slices
 from tradeloom.pipelines.report import write_report
 from tradeloom.pipelines.stored_studies import run_stored_studies
 from tradeloom.plans import sizing
 from tradeloom.plans.frames import literal_frame
-from tradeloom.sinks import datasets
+from tradeloom.sinks import datasets, partitions
 from tradeloom.sources.schemas import TABLES
 
 
@@ -127,3 +129,26 @@ def test_values_are_gathered_in_more_tasks_as_the_rows_grow(spark, monkeypatch,
     tasks = re.findall(r"Exchange hashpartitioning\(group_id#\d+L, (\d+)\)", before_gathering)
     assert len(tasks) == 1 and int(tasks[0]) >= row_count // 100
     assert_same(described, expected, tolerance=1e-12)
+
+
+@pytest.mark.parametrize("year_count", [2, partitions.MAX_OPEN_FILES + 2])
+def test_a_large_dataset_is_saved_and_refreshed_with_a_file_open_per_year(spark, tmp_path, monkeypatch, year_count):
+    writer, open_files = datasets._writer, []
+
+    def watched(frame, file_format):
+        open_files.append(int(frame.sparkSession.conf.get(partitions.OPEN_FILES_SETTING)))
+        return writer(frame, file_format)
+
+    monkeypatch.setattr(datasets, "_writer", watched)
+    monkeypatch.setattr(partitions, "SORTED_WRITE_BYTES", 0)
+    years = tuple(range(2015, 2015 + year_count))
+    kept = [{"row_id": 1, "ref_period": str(year), "reporter_iso": iso} for iso in ("CCC", "", None) for year in years]
+    fresh = [{"row_id": 2}, {"row_id": 2}]
+    first = datasets.save_by_year(with_year(trade_frame(spark, *kept, {})).coalesce(1), str(tmp_path))
+    later = replace_slices(str(tmp_path), with_year(trade_frame(spark, *fresh, {"reporter_iso": None})))
+    assert (first.rows, first.years, later.rows, later.years) == (len(kept) + 1, years, 5, (2015,))
+    assert open_files == [partitions.MAX_OPEN_FILES] * 2
+    assert spark.conf.get(partitions.OPEN_FILES_SETTING) == "0"
+    unchanged = replace_slices(str(tmp_path), with_year(trade_frame(spark, {"ref_period": None})))
+    assert (unchanged.rows, unchanged.years) == (0, ())
+    assert_same(unchanged.read(), with_year(trade_frame(spark, *kept, *fresh)))

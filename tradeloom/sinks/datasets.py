refresh_panel: save large datasets by year without sorting them

Symptom: Each task sorted all its wide panel rows by year before writing them, which spills once a split outgrows the task's memory.
Evidence: With the profiler on 4 million trade rows, a task of the first save held 421 MB for about 630,000 rows, and a task of the refresh 71 MB.
Fix: save_by_year keeps a file open for each year, as other large partitioned writes already do, so rows go straight to their files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 1114 s, shuffle 0.23 -> 0.23 GB, spill 1.89 -> 0.00 GB, read 2.02 -> 1.96 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 976 -> 103 MB; at 6 GB of input CPU 4872 -> 4699 s, shuffle 0.03 -> 0.03 GB, spill 18.23 -> 0.00 GB, read 12.18 -> 11.67 GB, longest task 60 -> 47 s, peak JVM execution memory of a task 1213 -> 105 MB; with hot keys, at 1 GB of input CPU 1329 -> 1120 s, shuffle 0.23 -> 0.23 GB, spill 1.96 -> 0.00 GB, read 2.18 -> 2.12 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 976 -> 103 MB.

@@ -70,9 +70,10 @@ def save(frame: DataFrame, path: str, file_format: str = "parquet", *, partition
 def save_by_year(frame: DataFrame, path: str, file_format: str = "parquet", *, year: str = "year") -> Saved:
     """Save one dataset per year. A year with rows replaces its dataset, and all other years stay as they are."""
     written = Observation()
-    observed = frame.observe(written, F.count("*").alias("rows"), F.collect_set(year).alias("years"))
-    _replace_partitions(observed, path, [year], file_format)
-    years = tuple(sorted(written.get["years"]))
+    with unsorted_partitions(frame) as rows:
+        observed = rows.observe(written, F.count("*").alias("rows"), F.collect_set(year).alias("years"))
+        _replace_partitions(observed, path, [year], file_format)
+        years = tuple(sorted(written.get["years"]))
     return Saved(frame.sparkSession, path, frame.schema, file_format, written.get["rows"], years, year)
 
 
